@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderwake.functions.times import SECOND
+from orderwake.functions.times import MILLISECOND, SECOND, shifted
 from orderwake.schemas import NEW, UNDER_WAY
 
 # The labels that the reports show: the three fulfilment stages, and where unassigned couriers are counted.
@@ -23,6 +23,11 @@ def has_status(*statuses: str) -> Column:
     return F.col("status").isin(*statuses)
 
 
+def first_time(status: str) -> Column:
+    """Aggregate to the least ``event_time`` among the rows with ``status``."""
+    return F.min(F.when(has_status(status), F.col("event_time")))
+
+
 def stage() -> Column:
     """The fulfilment stage of the row's ``status``. Unknown statuses count as closed."""
     return F.when(has_status(NEW), OPEN).when(has_status(*UNDER_WAY), IN_PROGRESS).otherwise(CLOSED)
@@ -48,11 +53,31 @@ def route_length() -> Column:
     return F.array_size("route")
 
 
-def spread_delay(seconds: Column, *seed: Column | str) -> Column:
+def ready_time() -> Column:
+    """When the production of a new order ends: 5 to 9 seconds after its ``event_time``."""
+    return shifted("event_time", _spread_delay(F.lit(PRODUCTION_SECONDS)))
+
+
+def shipped_time() -> Column:
+    """When a ready order counts as shipped: a millisecond after its ``event_time``, however long it waited."""
+    return shifted("event_time", MILLISECOND)
+
+
+def trip_end(start: Column | str) -> Column:
+    """When a trip from ``start`` ends: it takes between one and two seconds per street of its ``distance``."""
+    return shifted(start, _spread_delay(F.col("distance")))
+
+
+def or_zero(value: Column | str) -> Column:
+    """A number, with 0 for null."""
+    return F.coalesce(value, F.lit(0))
+
+
+def _spread_delay(seconds: Column) -> Column:
     """A delay of at least ``seconds`` and less than twice that, in microseconds; 0 unless ``seconds`` > 0.
 
-    The whole number of seconds is drawn from a hash of ``seed`` instead of a random generator, so a retried
-    task or a replayed batch arrives at the same delay.
+    The whole number of seconds comes from a hash of the order's ``id`` and ``event_time``, not from a random
+    generator, so a retried task, a replayed batch and a repeated message all arrive at the same delay.
     """
     least = seconds.cast("long")
-    return F.when(least > 0, (least + F.pmod(F.xxhash64(*seed), least)) * SECOND).otherwise(0)
+    return F.when(least > 0, (least + F.pmod(F.xxhash64("id", "event_time"), least)) * SECOND).otherwise(0)

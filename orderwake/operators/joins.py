@@ -34,10 +34,8 @@ def as_of(rows: DataFrame, updates: DataFrame, keys: Sequence[str], time: str, v
     after it; either is null if there is none. Both sides carry ``keys``, ``time`` and ``seq``, which orders
     updates of equal time. Spark drops the work for whichever of the two columns isn't used.
     """
-    merged = (
-        updates.select(*keys, time, "seq", value.alias("_update"), F.lit(0).alias("_side"))
-        .unionByName(rows.withColumn("_side", F.lit(1)), allowMissingColumns=True)
-    )
+    values = updates.select(*keys, time, "seq", value.alias("_update"), F.lit(0).alias("_side"))
+    merged = values.unionByName(rows.withColumn("_side", F.lit(1)), allowMissingColumns=True)
     timeline = Timeline(merged, keys, [time, "_side", "seq"])
     scanned = timeline.scan(earlier=previous("_update"), later=following("_update")).rows()
     return scanned.where(F.col("_side") == 1).select(*rows.columns, "earlier", "later")

@@ -18,9 +18,9 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return ranked.where(F.col(rank) <= limit)
 
 
-def latest_by_key(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
-    """Read a changelog as a keyed table: each key's whole row with the highest ``order``."""
-    return top_rows(rows, keys, [F.desc(order)], 1, "_rank").drop("_rank")
+def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Read a changelog as a keyed table: each key's whole row that comes last in ``order``."""
+    return top_rows(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
 
 
 def earliest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,14 +32,13 @@ class Pattern:
         """The rows that can start, end or break a run. A middle row can do none of these."""
         return rows.where(F.col(self.time).isNotNull() & ~self.middle)
 
-    def matches(self, rows: DataFrame) -> DataFrame:
-        """The end row of every match, with the whole start row in the struct column ``start``.
+    def matches(self, rows: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+        """The end row of every match, with the time and ``details`` of its first row in the struct ``start``.
 
         Middle rows are dropped at the scan, after which a match is just two neighbouring rows.
         """
         timeline = Timeline(self.deciding_rows(rows), [self.key], [self.time, self.tiebreak])
-        details = [name for name in rows.columns if name != self.key]
-        paired = timeline.scan(start=previous(F.struct(*details, self.start.alias("_starts")))).rows()
+        paired = timeline.scan(start=previous(F.struct(self.time, *details, self.start.alias("_starts")))).rows()
         start = F.col("start")
         in_time = elapsed(start[self.time], self.time) < self.within
         return paired.where(self.end & start["_starts"] & in_time).withColumn("start", start.dropFields("_starts"))

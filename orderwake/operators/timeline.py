@@ -39,10 +39,10 @@ def position() -> Scan:
     return running_sum(F.lit(1))
 
 
-def group_size() -> Scan:
-    """The number of rows in the row's group."""
+def group_sum(value: Column | str) -> Scan:
+    """The sum of a non-null integer over the row's whole group."""
     everything = _framed(F.sum, Window.unboundedFollowing)
-    return Scan(F.lit(1), everything, _ignoring_order(F.sum), everything, F.greatest)
+    return Scan(value, everything, _ignoring_order(F.sum), everything, lambda own, carried: F.coalesce(carried, own))
 
 
 def group_min(value: Column | str) -> Scan:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     IntegerType,
     LongType,
@@ -30,6 +31,7 @@ TEXTS = ArrayType(StringType())
 INT = IntegerType()
 LONG = LongType()
 TIME = TimestampType()
+FLAG = BooleanType()
 
 
 def schema(*bases: StructType, **columns: DataType) -> StructType:

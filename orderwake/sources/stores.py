@@ -1,144 +1,84 @@
-"""Parquet outputs that a stream can write exactly once: an append-only log and a keyed table.
+"""Parquet sinks for ``foreachBatch`` that a replayed batch leaves unchanged: a log and a keyed table.
 
-Both are a folder of numbered, immutable ``version=N`` segments. A segment is written under a hidden name and
-then renamed, so readers see all of it or nothing; like Spark's own checkpoints, this needs storage with an
-atomic rename. A small ``_commit.json`` inside records which micro-batch wrote it, which lets a replayed
-batch skip the write and read the rows as they were before it. One job writes to a folder at a time.
+Each write becomes one subfolder, named after the micro-batch that made it, and is skipped if that subfolder
+is there already. It is written under a hidden name and then renamed, so readers see all of it or nothing;
+like Spark's own checkpoints, this needs storage with an atomic rename.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
-from typing import Any
+from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from orderwake.operators.latest import latest_by_key
-from orderwake.schemas import LONG, schema
-from orderwake.sources.tables import hadoop_path, no_rows
+from orderwake.schemas import FLAG, LONG, TIME, schema
+from orderwake.session import cached
+from orderwake.sources.tables import hadoop_path, no_rows, read_folder, stream_folder
 
-DELETED = "_deleted"
-COMPACT_AFTER = 32
+COMPACT_AFTER = 30
+MAX_BROADCAST_HASHES = 4_000_000
 
+_DELETED = "_deleted"
+_VERSION = "_version"
+_SNAPSHOT = "snapshot"
+_CHANGES = "changes"
 
-@dataclass(frozen=True)
-class Batch:
-    """A micro-batch: the id of its streaming query, which survives restarts, and its number."""
 
-    query: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Commit:
-    """A version of a folder. Its rows are those of the segments from ``base`` to ``version``."""
-
-    version: int = 0
-    base: int = 1
-    last_batches: dict[str, list[int]] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-    def version_of(self, batch: Batch | None) -> int | None:
-        """The version that ``batch`` wrote, if it has been written already."""
-        number, version = self.last_batches.get(batch.query, (None, None)) if batch else (None, None)
-        return version if batch and number == batch.number else None
-
-
-class _Segments:
+class _Folder:
     def __init__(self, spark: SparkSession, path: str, columns: StructType):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = columns
         self._files, self._root = hadoop_path(spark, self.path)
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._java = spark._jvm.java
-        self._written: list[int] = []
 
-    def create(self) -> None:
-        """Make the folder if it is missing, so that a stream can wait on it."""
-        self._files.mkdirs(self._root)
+    def _child(self, name: str):
+        return self._root.suffix(f"/{name}")
 
-    def notes(self, before: Batch | None = None) -> dict[str, Any]:
-        """The few scalars that the writer stored along with the rows, such as its clock."""
-        return self._commit(before).notes
+    def _add_part(self, name: str, rows: DataFrame, layout: StructType) -> None:
+        hidden = f"_writing-{uuid.uuid4().hex}"
+        rows.select(layout.names).to(layout).write.parquet(f"{self.path}/{hidden}")
+        if self._files.exists(self._child(name)) or not self._files.rename(self._child(hidden), self._child(name)):
+            raise RuntimeError(f"another job wrote {self.path}/{name} first")
 
-    def _commit(self, before: Batch | None = None) -> Commit:
-        """The newest version, or the one that ``before`` found when it first ran."""
-        if not self._files.exists(self._root):
-            return Commit()
-        segments = self._files.listStatus(self._root, self._hadoop.GlobFilter("version=*"))
-        if not len(segments):
-            return Commit()
-        self._java.util.Arrays.sort(segments)
-        newest = self._load(int(segments[len(segments) - 1].getPath().getName().removeprefix("version=")))
-        replayed = newest.version_of(before)
-        return self._load(replayed - 1) if replayed else newest
-
-    def _load(self, version: int) -> Commit:
-        if not version:
-            return Commit()
-        stream = self._files.open(self._hadoop.Path(f"{self._segment(version)}/_commit.json"))
-        try:
-            return Commit(**json.loads(bytes(stream.readAllBytes())))
-        finally:
-            stream.close()
-
-    def _segment(self, version: int) -> str:
-        return f"{self.path}/version={version:010d}"
-
-    def _stage(self, rows: DataFrame) -> str:
-        staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
-        rows.write.parquet(staged)
-        return staged
-
-    def _publish(self, staged: str, last: Commit, batch: Batch | None, notes: dict | None, restart: bool) -> Commit:
-        """Make a staged segment the version after ``last``; with ``restart`` it replaces all earlier rows."""
-        version = last.version + 1
-        batches = {**last.last_batches, batch.query: [batch.number, version]} if batch else last.last_batches
-        commit = Commit(version, version if restart else last.base, batches, {**last.notes, **(notes or {})})
-        stream = self._files.create(self._hadoop.Path(f"{staged}/_commit.json"))
-        try:
-            stream.write(json.dumps(asdict(commit)).encode())
-        finally:
-            stream.close()
-        target = self._hadoop.Path(self._segment(version))
-        if self._files.exists(target) or not self._files.rename(self._hadoop.Path(staged), target):
-            raise RuntimeError(f"another job wrote version {version} of {self.path} first")
-        self._written.append(version)
-        return commit
-
-
-class AppendLog(_Segments):
-    """Rows that are only ever added. The folder is plain Parquet, to be read at once or as a stream."""
-
-    def append(self, rows: DataFrame, batch: Batch | None = None, notes: dict | None = None) -> DataFrame:
+
+class AppendLog(_Folder):
+    """Rows that are only ever added, by any number of jobs. The folder is plain Parquet."""
+
+    def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows`` unless ``batch`` already has, and return them as they are stored."""
-        last = self._commit()
-        version = last.version_of(batch)
-        if not version:
-            staged = self._stage(rows.select(self.schema.names).to(self.schema))
-            version = self._publish(staged, last, batch, notes, restart=False).version
-        return self._read(self._segment(version))
+        name = batch or uuid.uuid4().hex
+        if not self._files.exists(self._child(name)):
+            self._add_part(name, rows, self.schema)
+        return read_folder(self.spark, f"{self.path}/{name}", self.schema)
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        return self._read(self.path) if self._commit().version else no_rows(self.spark, self.schema)
+        if not self._files.exists(self._root):
+            return no_rows(self.spark, self.schema)
+        return read_folder(self.spark, self.path, self.schema)
+
+    def create(self) -> None:
+        """Make the folder if it is missing, so that a stream can wait on it."""
+        self._files.mkdirs(self._root)
+
+    def stream(self) -> DataFrame:
+        """All rows, from the earliest on, as they are added."""
+        return stream_folder(self.spark, self.path, self.schema)
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(path)
 
+class KeyedTable(_Folder):
+    """One row per non-null key, changed by one job at a time: ``MERGE`` for plain Parquet.
 
-class KeyedTable(_Segments):
-    """One row per non-null key, changed by upserts and deletes.
+    An upsert writes only the changed rows, and readers lay them over the last snapshot. After
+    ``compact_after`` upserts a new snapshot is written. Once two snapshots have superseded a part that this
+    object wrote, it is removed; parts of earlier runs are left to the storage's retention rules.
 
-    An upsert writes only the changed rows; readers lay them over the last full snapshot, and every
-    ``compact_after`` upserts a new snapshot is written. Once two snapshots have superseded a segment that
-    this object wrote, it is removed. Segments of earlier runs are left to the storage's retention rules.
+    Reads take ``before``, a batch, and then show the table as that batch found it when it first ran.
     """
 
     def __init__(
@@ -146,74 +86,101 @@ class KeyedTable(_Segments):
     ):
         super().__init__(spark, path, columns)
         self.keys = list(keys)
+        self._layout = schema(columns, **{_DELETED: FLAG, _VERSION: LONG})
         self._compact_after = compact_after
+        self._own_parts: list[str] = []
 
-    def exists(self, before: Batch | None = None) -> bool:
+    def exists(self, before: str | None = None) -> bool:
         """Whether anything, even an empty snapshot, has been written."""
-        return self._commit(before).version > 0
-
-    def read(self, before: Batch | None = None) -> DataFrame:
-        """The current rows, or the rows as batch ``before`` found them."""
-        commit = self._commit(before)
-        if not commit.version:
-            return no_rows(self.spark, self.schema)
-        rows = self._read(commit.base, commit.base)
-        if commit.version > commit.base:
-            changes = self._read(commit.base + 1, commit.version)
-            rows = rows.join(changes, self.keys, "anti").unionByName(latest_by_key(changes, self.keys, "version"))
-        return rows.where(~F.col(DELETED)).select(self.schema.names)
-
-    def rows_for(self, wanted: DataFrame, before: Batch | None = None) -> DataFrame:
-        """The rows whose keys occur in ``wanted``, which has one row per key. Only these are shuffled."""
-        commit = self._commit(before)
-        if not commit.version:
-            return no_rows(self.spark, self.schema)
-        rows = self._read(commit.base, commit.version).join(wanted.select(self.keys), self.keys, "semi")
-        if commit.version > commit.base:
-            rows = latest_by_key(rows, self.keys, "version")
-        return rows.where(~F.col(DELETED)).select(self.schema.names)
-
-    def with_stored(self, rows: DataFrame, before: Batch | None = None) -> DataFrame:
-        """Add the struct ``stored`` to rows of distinct keys: the table's row for the key, or null."""
-        stored = self.rows_for(rows, before).select(*self.keys, F.struct(*self.schema.names).alias("stored"))
-        return rows.join(stored, self.keys, "left")
-
-    def upsert(
-        self, rows: DataFrame, batch: Batch | None = None, delete: Column | None = None, notes: dict | None = None
-    ) -> None:
-        """Insert or replace rows of distinct keys; for those that meet ``delete``, remove the key instead."""
-        commit = self._write(rows, batch, delete, notes, restart=False)
-        if commit.version - commit.base >= self._compact_after:
+        return bool(self._parts(before))
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """All rows."""
+        parts = _from_last_snapshot(self._parts(before))
+        rows = self._scan(parts[:1])
+        if parts[1:]:
+            changes = self._scan(parts[1:])
+            rows = rows.join(changes, self.keys, "anti").unionByName(latest_by_key(changes, self.keys, [_VERSION]))
+        return self._visible(rows)
+
+    def rows_for(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows whose keys occur in ``wanted``, which is read several times and should be cached.
+
+        Unless the keys are too many to broadcast their hashes, the table is filtered as it is scanned and only
+        the hits are shuffled. If the first key is a time, files of earlier times are skipped.
+        """
+        parts = _from_last_snapshot(self._parts(before))
+        rows = self._scan(parts)
+        if parts:
+            keys = wanted.select(self.keys).distinct()
+            if self.schema[self.keys[0]].dataType == TIME:
+                rows = rows.where(F.col(self.keys[0]) >= wanted.agg(F.min(self.keys[0])).scalar())
+            if keys.count() <= MAX_BROADCAST_HASHES:
+                hashes = F.broadcast(keys.select(F.xxhash64(*self.keys).alias("_hash")))
+                rows = rows.join(hashes, F.xxhash64(*self.keys) == F.col("_hash"), "semi")
+            rows = latest_by_key(rows.join(keys, self.keys, "semi"), self.keys, [_VERSION])
+        return self._visible(rows)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        resolve: Callable[[DataFrame], DataFrame],
+        batch: str | None = None,
+        delete: Column | None = None,
+    ) -> DataFrame:
+        """Upsert what ``resolve`` makes of ``changes``, given each key's row, or null, in the struct ``stored``."""
+        if not self.exists(batch):
+            return self.upsert(resolve(changes.withColumn("stored", F.lit(None).cast(self.schema))), batch, delete)
+        with cached(changes):
+            stored = self.rows_for(changes, batch).select(*self.keys, F.struct(*self.schema.names).alias("stored"))
+            return self.upsert(resolve(changes.join(stored, self.keys, "left")), batch, delete)
+
+    def upsert(self, rows: DataFrame, batch: str | None = None, delete: Column | None = None) -> DataFrame:
+        """Insert or replace rows of distinct keys; for those that meet ``delete``, remove the key instead.
+
+        Returns the rows as they are stored, the deleting ones included.
+        """
+        if len(_from_last_snapshot(self._parts())) > self._compact_after:
             self.replace(self.read())
+        return self._write(_CHANGES, rows, batch, F.lit(False) if delete is None else delete.eqNullSafe(True))
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, notes: dict | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, batch, None, notes, restart=True)
+    def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as they are stored."""
+        return self._write(_SNAPSHOT, rows, batch, F.lit(False))
 
     def clear(self) -> None:
         """Remove all rows and keep the schema, creating the table if it is missing."""
         self.replace(no_rows(self.spark, self.schema))
 
-    def _write(
-        self, rows: DataFrame, batch: Batch | None, delete: Column | None, notes: dict | None, restart: bool
-    ) -> Commit:
-        last = self._commit()
-        if last.version_of(batch):
-            return last
-        flagged = rows.withColumn(DELETED, F.lit(False) if delete is None else F.coalesce(delete, F.lit(False)))
-        if not last.version:
-            flagged = flagged.where(~F.col(DELETED))
-        layout = schema(self.schema, **{DELETED: BooleanType()})
-        commit = self._publish(self._stage(flagged.select(layout.names).to(layout)), last, batch, notes, restart)
-        if restart:
-            self._remove_own_segments_before(last.base)
-        return commit
-
-    def _read(self, first: int, last: int) -> DataFrame:
-        layout = schema(self.schema, **{DELETED: BooleanType(), "version": LONG})
-        segments = [self._segment(version) for version in range(first, last + 1)]
-        return self.spark.read.schema(layout).option("basePath", self.path).parquet(*segments)
-
-    def _remove_own_segments_before(self, version: int) -> None:
-        while self._written[0] < version:
-            self._files.delete(self._hadoop.Path(self._segment(self._written.pop(0))), True)
+    def _write(self, kind: str, rows: DataFrame, batch: str | None, deleted: Column) -> DataFrame:
+        parts = self._parts()
+        name = next((part for part in parts if _is_from(part, batch)), None)
+        if not name:
+            version = int(parts[-1].partition(".")[0]) + 1 if parts else 1
+            name = f"{version:012d}.{kind}.{batch or uuid.uuid4().hex}"
+            self._add_part(name, rows.withColumns({_DELETED: deleted, _VERSION: F.lit(version)}), self._layout)
+            self._own_parts.append(name)
+            while kind == _SNAPSHOT and parts and self._own_parts[0] < _from_last_snapshot(parts)[0]:
+                self._files.delete(self._child(self._own_parts.pop(0)), True)
+        return self._scan([name]).select(self.schema.names)
+
+    def _parts(self, before: str | None = None) -> list[str]:
+        listed = self._files.listStatus(self._root) if self._files.exists(self._root) else []
+        names = sorted(name for name in (entry.getPath().getName() for entry in listed) if name[0].isdigit())
+        return list(takewhile(lambda part: not _is_from(part, before), names))
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return no_rows(self.spark, self._layout)
+        return self.spark.read.schema(self._layout).parquet(*[f"{self.path}/{part}" for part in parts])
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(_DELETED)).select(self.schema.names)
+
+
+def _is_from(part: str, batch: str | None) -> bool:
+    return batch is not None and part.endswith(f".{batch}")
+
+
+def _from_last_snapshot(parts: list[str]) -> list[str]:
+    return parts[max((index for index, part in enumerate(parts) if f".{_SNAPSHOT}." in part), default=0) :]

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderwake.schemas import TABLES
+from orderwake.session import settings_under
+
+STREAM_OPTIONS = "spark.orderwake.stream."
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,27 +23,37 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_folder(spark, table_path(data_dir, name), TABLES[name])
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several of the declared tables of a data folder."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows in a Parquet file, or under a folder at any depth."""
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def stream_folder(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """The same rows as a stream, from the oldest file on, ``max_files`` per batch or all that are there."""
+def stream_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The same rows as a stream, from the oldest file on.
+
+    A micro-batch takes all files that are there, so the order of rows inside and among them doesn't matter.
+    Settings under ``spark.orderwake.stream.`` become reader options. ``maxFilesPerTrigger`` cuts a backlog
+    into smaller batches, which is safe if the files were written in ``seq`` order.
+    """
     files, location = hadoop_path(spark, path)
     if files.isFile(location):
         # The file source takes a folder or a glob, but not the plain name of a file.
         path = f"{location.getParent().toString()}/{{{location.getName()}}}"
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
+    options = {"recursiveFileLookup": "true", **settings_under(spark, STREAM_OPTIONS)}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` behind a path, for any storage that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
