@@ -63,9 +63,9 @@ def shipped_time() -> Column:
     return shifted("event_time", MILLISECOND)
 
 
-def trip_end(start: Column | str) -> Column:
-    """When a trip from ``start`` ends: it takes between one and two seconds per street of its ``distance``."""
-    return shifted(start, _spread_delay(F.col("distance")))
+def trip_time() -> Column:
+    """How long an order's trip takes, in microseconds: between one and two seconds per street of its ``distance``."""
+    return _spread_delay(F.col("distance"))
 
 
 def or_zero(value: Column | str) -> Column:

@@ -63,7 +63,12 @@ def typed(value: Column, kind: DataType) -> Column:
 
 def parse_time(text: Column) -> Column:
     """A message time as a UTC instant, or null if it is malformed or names no real time."""
-    return F.when(text.rlike(_TIME_TEXT), F.concat(text, F.lit("Z")).try_cast(TIME))
+    return F.when(text.rlike(_TIME_TEXT), utc_time(text))
+
+
+def utc_time(text: Column) -> Column:
+    """Any date and time that Spark can read, taken as UTC."""
+    return F.concat(text, F.lit("Z")).try_cast(TIME)
 
 
 def to_object(**fields: Column) -> Column:

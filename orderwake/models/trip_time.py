@@ -64,3 +64,7 @@ def predict_last_day(order_log: DataFrame) -> DataFrame:
     is_test = utc_date("start_time") >= last_day(order_log)
     model = PaceModel.fit(trips.where(~is_test))
     return trips.where(is_test).select("id", "distance", "actual_ms", model.predicted_ms().alias("predicted_ms"))
+
+
+def _band() -> Column:
+    return F.least("distance", F.lit(LONGEST_BAND))

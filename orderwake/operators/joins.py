@@ -1,8 +1,9 @@
-"""Joins whose keys may be hot."""
+"""Ways to combine tables, whose keys may be hot."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from orderwake.operators.hot_keys import find_hot_keys
 from orderwake.operators.timeline import Timeline, following, previous
 
 
+def stacked(*tables: DataFrame) -> DataFrame:
+    """All rows of ``tables``, repeats included. Columns are matched by name, and missing ones are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key; ``how`` is left, inner, semi or anti.
 
@@ -35,7 +41,6 @@ def as_of(rows: DataFrame, updates: DataFrame, keys: Sequence[str], time: str, v
     updates of equal time. Spark drops the work for whichever of the two columns isn't used.
     """
     values = updates.select(*keys, time, "seq", value.alias("_update"), F.lit(0).alias("_side"))
-    merged = values.unionByName(rows.withColumn("_side", F.lit(1)), allowMissingColumns=True)
-    timeline = Timeline(merged, keys, [time, "_side", "seq"])
+    timeline = Timeline(stacked(values, rows.withColumn("_side", F.lit(1))), keys, [time, "_side", "seq"])
     scanned = timeline.scan(earlier=previous("_update"), later=following("_update")).rows()
     return scanned.where(F.col("_side") == 1).select(*rows.columns, "earlier", "later")

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.orders import has_status, or_zero, shipped_time
 from orderwake.operators.counters import floored_counter
-from orderwake.operators.joins import lookup
+from orderwake.operators.joins import lookup, stacked
 from orderwake.operators.latest import top_rows
 from orderwake.operators.rationing import assign_rounds
 from orderwake.operators.timeline import numbered
+from orderwake.plans import steps
 from orderwake.plans.state import current_couriers, current_orders, current_routes
 from orderwake.schemas import DELIVERED, READY, SHIPPED
 from orderwake.session import materialise, side_by_side
@@ -24,6 +25,9 @@ from orderwake.session import materialise, side_by_side
 MAX_LOAD = 2
 LOCATION = ["delivery_location"]
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+SEAT_BYTES = 64
+
 # What can become of a ready order.
 DISPATCHED = "shipped"
 NO_ROUTE = "no_route"
@@ -67,49 +71,68 @@ def load_trace(order_log: DataFrame, opening: DataFrame | None = None) -> DataFr
     that locations start from; its rows are returned too, without ``seq`` and ``status``.
     """
     rows = order_log.where(has_status(SHIPPED, DELIVERED))
-    steps = rows.select("seq", *LOCATION, "status", F.when(has_status(SHIPPED), 1).otherwise(-1).alias("step"))
+    moves = rows.select("seq", *LOCATION, "status", F.when(has_status(SHIPPED), 1).otherwise(-1).alias("step"))
     if opening is not None:
-        balances = opening.select(*LOCATION, F.col("current_load").alias("step"))
-        steps = steps.unionByName(balances, allowMissingColumns=True)
-    return floored_counter(steps, LOCATION, ["seq"], F.col("step")).drop("step")
+        moves = stacked(moves, opening.select(*LOCATION, F.col("current_load").alias("step")))
+    return floored_counter(moves, LOCATION, ["seq"], F.col("step")).drop("step")
 
 
-def with_couriers(turns: DataFrame, pool: DataFrame, pool_size: int) -> DataFrame:
-    """Give the rows, numbered by ``turn`` from 1, the couriers of ``pool`` in rotation, the longest free first.
+def load_figures(order_log: DataFrame, earlier: DataFrame, max_load: int = MAX_LOAD) -> DataFrame:
+    """Sum up the ``load_trace`` per location, going on from the ``earlier`` result of this function.
 
-    Adds ``bunny_name`` and the ``courier_time`` of its last message. Nobody goes twice before all have gone.
+    ``over_limit_count`` are the shipments that found the load at ``max_load`` or above, and ``ignored_count`` the
+    deliveries that found it at 0.
     """
-    seats = numbered(pool, ["arrived_at", "seq"], "seat")
-    seated = turns.withColumn("seat", F.pmod(F.col("turn") - 1, F.lit(max(pool_size, 1))) + 1)
-    couriers = seats.select("seat", "bunny_name", F.col("event_time").alias("courier_time"))
-    # With fewer seats than partitions, each seat is copied so that its turns spread over several tasks.
-    copies = -(-int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions")) // max(pool_size, 1))
-    copied = couriers.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    salted = seated.withColumn("copy", F.pmod(F.hash("turn"), F.lit(copies)))
-    return salted.join(copied, ["seat", "copy"]).drop("seat", "copy")
-
-
-def dispatch_pass(
-    ready: DataFrame, locations: DataFrame, pool: DataFrame, max_load: int, order: Sequence[str] = ("seq",)
-) -> DataFrame:
-    """Serve ``ready`` orders once, in ``order``, with the couriers of ``pool``; nobody returns meanwhile.
+    traces = load_trace(order_log, earlier).groupBy(LOCATION)
+    figures = traces.agg(
+        F.max_by("level", "seq").alias("current_load"),
+        F.max("level").alias("peak_load"),
+        F.count_if(has_status(SHIPPED) & (F.col("level") > max_load)).alias("over_limit_count"),
+        F.max("absorbed").alias("ignored_count"),
+    )
+    peaks = [F.max(name).alias(name) for name in ("current_load", "peak_load")]
+    counts = [F.sum(name).alias(name) for name in ("over_limit_count", "ignored_count")]
+    return stacked(figures, earlier.drop("current_load")).groupBy(LOCATION).agg(*peaks, *counts)
+
+
+class Pool:
+    """Couriers lined up in ``order``, by default the longest free first. They should be cached or materialised."""
+
+    def __init__(self, couriers: DataFrame, order: Sequence[str] = ("arrived_at", "seq")):
+        self.size, size_in_bytes = couriers.agg(F.count("*"), F.sum(F.octet_length("bunny_name") + SEAT_BYTES)).first()
+        seats = numbered(couriers, order, "seat").withColumnRenamed("event_time", "courier_time")
+        seats = seats.drop("seq", "arrived_at", "location")
+        # A pool too large to broadcast has enough seats to spread a shuffle evenly.
+        self._seats = F.broadcast(seats) if (size_in_bytes or 0) <= MAX_BROADCAST_BYTES else seats
+
+    def in_rotation(self, orders: DataFrame, turn: Column) -> DataFrame:
+        """Add ``bunny_name`` and its last message's ``courier_time``. From ``turn`` 1 on, all go before one goes twice."""
+        seated = orders.withColumn("seat", F.pmod(turn - 1, F.lit(max(self.size, 1))) + 1)
+        return seated.join(self._seats, "seat").drop("seat")
+
+    def by_lot(self, orders: DataFrame) -> DataFrame:
+        """The same, but a hash of ``seq`` picks the courier, so the orders needn't be numbered first."""
+        return self.in_rotation(orders, F.shiftrightunsigned(F.xxhash64("seq"), 1))
+
+
+def dispatch_pass(ready: DataFrame, locations: DataFrame, pool: Pool, max_load: int) -> DataFrame:
+    """Serve ``ready`` orders once, by ``seq``, with the couriers of ``pool``; nobody returns meanwhile.
 
     ``locations`` has the ``distance`` and ``load`` of each location with a route. The result adds ``outcome``
-    and, for orders that ship, ``turn``, ``distance``, ``shipped_time`` and the courier. All three inputs are read
+    and, for orders that ship, ``turn``, ``distance``, ``shipped_time`` and the courier. Both tables are read
     several times, so they should be cached or materialised.
     """
-    first_in_line = top_rows(ready, LOCATION, order, max_load, "place").join(locations, LOCATION)
+    first_in_line = top_rows(ready, LOCATION, ["seq"], max_load, "place").join(locations, LOCATION)
     with_slot = first_in_line.where(F.col("load") + F.col("place") <= max_load)
-    pool_size = pool.count()
-    turns = numbered(materialise(with_slot), order, "turn").where(F.col("turn") <= pool_size)
-    shipments = materialise(with_couriers(turns, pool, pool_size).drop("place", "load"))
+    turns = numbered(materialise(with_slot), ["seq"], "turn").where(F.col("turn") <= pool.size)
+    shipments = materialise(pool.in_rotation(turns, F.col("turn")).drop("place", "load"))
 
     # Shipments are a prefix of their location's queue, so all who wait there find the same load.
-    served = shipments.groupBy(LOCATION).agg(F.count("*").alias("added"), F.max(F.struct(*order)).alias("last_served"))
+    served = shipments.groupBy(LOCATION).agg(F.count("*").alias("added"), F.max("seq").alias("last_served"))
     final_loads = locations.join(served, LOCATION, "left").select(
         *LOCATION, "last_served", (F.col("load") + or_zero("added")).alias("load")
     )
-    behind = F.col("last_served").isNull() | (F.struct(*order) > F.col("last_served"))
+    behind = F.col("last_served").isNull() | (F.col("seq") > F.col("last_served"))
     reason = (
         F.when(F.col("load").isNull(), NO_ROUTE)
         .when(F.col("load") >= max_load, LOCATION_FULL)
@@ -117,7 +140,7 @@ def dispatch_pass(
     )
     waiting = lookup(ready, final_loads, LOCATION).where(behind).select(*ready.columns, reason.alias("outcome"))
     shipped = shipments.withColumns({"outcome": F.lit(DISPATCHED), "shipped_time": shipped_time()})
-    return waiting.unionByName(shipped, allowMissingColumns=True)
+    return stacked(waiting, shipped)
 
 
 def dispatch_round(
@@ -127,22 +150,16 @@ def dispatch_round(
     orders, pool = side_by_side(
         order_log.sparkSession,
         lambda: orders_now(order_log, READY, SHIPPED),
-        lambda: materialise(free_couriers(courier_log)),
+        lambda: Pool(materialise(free_couriers(courier_log))),
     )
     loads = orders.groupBy(LOCATION).agg(F.count_if(has_status(SHIPPED)).alias("load"))
     locations = materialise(loads.join(routes_now(route_log).drop("route"), LOCATION))
     return dispatch_pass(orders.where(has_status(READY)).drop("status"), locations, pool, max_load)
 
 
-def shipped_orders(decisions: DataFrame) -> DataFrame:
-    """The orders that a dispatch decided to ship, as Shipped order rows."""
-    changes = {"status": F.lit(SHIPPED), "event_time": F.col("shipped_time"), "bunny": F.array("bunny_name")}
-    return decisions.where(F.col("outcome") == DISPATCHED).withColumns(changes)
-
-
 def write_decisions(decisions: DataFrame, folder: str) -> None:
     """Write a pass as three new tables under ``folder``: ``shipped``, ``allocations`` and ``waiting``."""
-    shipped = shipped_orders(decisions)
+    shipped = steps.ship(decisions.where(F.col("outcome") == DISPATCHED))
     orders = shipped.select("id", "delivery_location", "event_time", "status", "bunny", "distance")
     allocations = shipped.select("bunny_name", *LOCATION, "courier_time").toDF("bunny_name", "location", "event_time")
     waiting = decisions.where(F.col("outcome") != DISPATCHED).select("id", "seq", *LOCATION, "event_time", "outcome")
@@ -200,8 +217,7 @@ def backlog_rounds(
     )
     flagged = materialise(lookup(backlog, _routed_locations(route_log).withColumn("routed", F.lit(True)), LOCATION))
     planned = assign_rounds(flagged.where("routed"), "delivery_location", max_load, pool_size)
-    everyone = planned.unionByName(flagged.where(F.col("routed").isNull()), allowMissingColumns=True)
-    return everyone.select("id", "delivery_location", "round_no")
+    return stacked(planned, flagged.where(F.col("routed").isNull())).select("id", "delivery_location", "round_no")
 
 
 def _routed_locations(route_log: DataFrame) -> DataFrame:

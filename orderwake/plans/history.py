@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.orders import STAGES, courier, stage
 from orderwake.functions.times import MINUTE, floored, utc_date
+from orderwake.operators.joins import stacked
 from orderwake.operators.timeline import Timeline, following, max_before, position, previous, running_sum
 from orderwake.schemas import STATUSES
 from orderwake.session import materialise
@@ -50,6 +51,17 @@ def status_transitions(order_log: DataFrame) -> DataFrame:
     return counts.withColumn("is_expected", (step > 0) & F.get(life_cycle, step - 2).eqNullSafe(F.col("from_status")))
 
 
+def stage_deltas(staged: DataFrame, opening: DataFrame) -> DataFrame:
+    """For each row that changes its order's ``stage``: ``delta`` 1 for the new stage and -1 for the old, if any.
+
+    ``opening`` holds the stages that orders had before these rows.
+    """
+    rows = Timeline(stacked(staged, opening), ["id"], ["seq"]).scan(old=previous("stage")).rows()
+    changes = rows.where(F.col("seq").isNotNull() & ~F.col("stage").eqNullSafe(F.col("old")))
+    both = F.stack(F.lit(2), F.lit(-1), "old", F.lit(1), "stage").alias("delta", "stage")
+    return changes.select("seq", "id", both).where(F.col("stage").isNotNull())
+
+
 def fulfilment_timeline(order_log: DataFrame) -> DataFrame:
     """The orders per stage at the end of every minute in which a message arrived.
 

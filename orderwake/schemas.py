@@ -18,6 +18,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from orderwake.functions.times import MINUTE, SECOND
+
 # The statuses of an order, in the order of its life cycle.
 NEW = "New"
 READY = "EggIsReady"
@@ -26,6 +28,10 @@ DELIVERED = "Delivered"
 STATUSES = (NEW, READY, SHIPPED, DELIVERED)
 UNDER_WAY = (READY, SHIPPED)
 
+# How far a row's event time may lag behind the greatest one before it in its log without being late.
+ORDER_LATENESS = SECOND
+COURIER_LATENESS = MINUTE
+
 TEXT = StringType()
 TEXTS = ArrayType(StringType())
 INT = IntegerType()

@@ -13,12 +13,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from orderwake.functions import strict_json
 from orderwake.functions.orders import courier
+from orderwake.operators.joins import stacked
 from orderwake.operators.latest import latest_by_key
-from orderwake.schemas import INT, MESSAGES, STATUSES, TEXT, TEXTS, TIME, schema
+from orderwake.schemas import ARRIVAL, INT, MESSAGES, STATUSES, TEXT, TEXTS, TIME, schema
 
 REJECTS = schema(MESSAGES, topic=TEXT, reason=TEXT)
 
@@ -49,8 +50,13 @@ class Format:
     def columns(self) -> list[str]:
         return [field.column for field in self.fields]
 
+    @property
+    def log(self) -> StructType:
+        """The schema of the decoded topic."""
+        return schema(ARRIVAL, **{field.column: field.kind for field in self.fields})
+
     def decode(self, messages: DataFrame) -> DataFrame:
-        """Add a column per field, ``is_delete``, and ``reason``, which is null unless the message is rejected.
+        """Add ``topic``, a column per field, ``is_delete``, and ``reason``: null unless the message is rejected.
 
         Of a delete only the key column has a meaning, and of a rejected message none.
         """
@@ -73,32 +79,43 @@ class Format:
         if "status" in self.columns:
             reason = reason.when(~F.col("status").isin(*STATUSES), "bad_status")
         judged = strict_json.with_once(typed, reason=reason).drop("_json")
-        return judged.withColumns({**times, **defaults, "is_delete": no_value & F.col("reason").isNull()})
+        is_delete = no_value & F.col("reason").isNull()
+        return judged.withColumns({**times, **defaults, "topic": F.lit(self.topic), "is_delete": is_delete})
 
     def records(self, decoded: DataFrame, *extra: str) -> DataFrame:
         """The valid messages among ``decoded``, as rows of the topic's log."""
-        valid = decoded.where(F.col("reason").isNull() & ~F.col("is_delete"))
-        return valid.select("seq", "arrived_at", *self.columns, *extra)
+        return self._usable(decoded).where(~F.col("is_delete")).select(*self.log.names, *extra)
 
     def changes(self, decoded: DataFrame) -> DataFrame:
         """The deciding message of each key: its valid message or delete that arrived last."""
-        usable = decoded.where(F.col("reason").isNull()).select("seq", "arrived_at", *self.columns, "is_delete")
-        return latest_by_key(usable, [self.key.column])
+        return latest_by_key(self._usable(decoded).select(*self.log.names, "is_delete"), [self.key.column])
 
     def current(self, decoded: DataFrame) -> DataFrame:
         """The topic as a keyed table: each key's last valid message, unless it was deleted afterwards."""
         return self.changes(decoded).where(~F.col("is_delete")).drop("is_delete")
 
-    def rejects(self, decoded: DataFrame) -> DataFrame:
-        """The rejected messages as they were sent, with the topic and the reason."""
-        rejected = decoded.where(F.col("reason").isNotNull())
-        return rejected.withColumn("topic", F.lit(self.topic)).select(REJECTS.names)
+    def from_log(self, log: DataFrame) -> DataFrame:
+        """The rows of a stored log in the shape of decoded, valid messages."""
+        return log.withColumns({"topic": F.lit(self.topic), "is_delete": F.lit(False), "reason": F.lit(None).cast(TEXT)})
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``msg_key`` and ``msg_value``, made from the columns of this format that ``rows`` has."""
         values = {field.name: F.col(field.column) for field in self.fields if field.column in rows.columns}
-        key = strict_json.to_object(**{self.key.name: values[self.key.name]})
-        return rows.withColumns({"msg_key": key, "msg_value": strict_json.to_object(**values)})
+        return rows.withColumns({"msg_key": self.encoded_key(), "msg_value": strict_json.to_object(**values)})
+
+    def encoded_key(self) -> Column:
+        """The message key of a row."""
+        return strict_json.to_object(**{self.key.name: F.col(self.key.column)})
+
+    def parse(self, messages: DataFrame) -> DataFrame:
+        """Add a column per field without judging it: the cheap way to read back what ``encode`` wrote."""
+        layout = schema(**{field.name: TEXT if field.kind == TIME else field.kind for field in self.fields})
+        value = F.from_json("msg_value", layout)
+        texts = messages.withColumns({field.column: value[field.name] for field in self.fields})
+        return texts.withColumns({f.column: strict_json.utc_time(F.col(f.column)) for f in self.fields if f.kind == TIME})
+
+    def _usable(self, decoded: DataFrame) -> DataFrame:
+        return decoded.where((F.col("topic") == self.topic) & F.col("reason").isNull())
 
 
 # The fields of the three topics, in the order in which they are written.
@@ -124,6 +141,18 @@ COURIERS = Format(
 ROUTES = Format("route", (Field("location", "location", TEXT), Field("route", "route", TEXTS)))
 
 
+def rejects(decoded: DataFrame) -> DataFrame:
+    """The rejected messages as they were sent, with the topic and the reason."""
+    return decoded.where(F.col("reason").isNotNull()).select(REJECTS.names)
+
+
+def reference_events(courier_messages: DataFrame, route_messages: DataFrame) -> DataFrame:
+    """The valid messages of the courier and route topics as one table or stream, told apart by ``kind``."""
+    couriers = COURIERS.records(COURIERS.decode(courier_messages), "topic")
+    routes = ROUTES.records(ROUTES.decode(route_messages), "topic")
+    return stacked(couriers, routes).select(F.col("topic").alias("kind"), *COURIERS.log.names, "route")
+
+
 def encode_orders(orders: DataFrame) -> DataFrame:
     """Encode orders as the services send them: with one courier or none, and a distance of 0 for null."""
     normal = {"bunny": F.array_compact(F.array(courier())), "distance": F.coalesce("distance", F.lit(0))}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from orderwake.session import cached
 from orderwake.sources.tables import hadoop_path, no_rows, read_folder, stream_folder
 
 COMPACT_AFTER = 30
+MIN_PART_COST = 32 * 2**20
 MAX_BROADCAST_HASHES = 4_000_000
 
 _DELETED = "_deleted"
@@ -52,7 +54,9 @@ class AppendLog(_Folder):
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows`` unless ``batch`` already has, and return them as they are stored."""
         name = batch or uuid.uuid4().hex
-        if not self._files.exists(self._child(name)):
+        if self._files.exists(self._child(name)):
+            _discard(rows)
+        else:
             self._add_part(name, rows, self.schema)
         return read_folder(self.spark, f"{self.path}/{name}", self.schema)
 
@@ -66,17 +70,17 @@ class AppendLog(_Folder):
         """Make the folder if it is missing, so that a stream can wait on it."""
         self._files.mkdirs(self._root)
 
-    def stream(self) -> DataFrame:
+    def stream(self, paced: bool = True) -> DataFrame:
         """All rows, from the earliest on, as they are added."""
-        return stream_folder(self.spark, self.path, self.schema)
+        return stream_folder(self.spark, self.path, self.schema, paced)
 
 
 class KeyedTable(_Folder):
     """One row per non-null key, changed by one job at a time: ``MERGE`` for plain Parquet.
 
-    An upsert writes only the changed rows, and readers lay them over the last snapshot. After
-    ``compact_after`` upserts a new snapshot is written. Once two snapshots have superseded a part that this
-    object wrote, it is removed; parts of earlier runs are left to the storage's retention rules.
+    An upsert writes only the changed rows, and readers lay them over the last snapshot. Every ``compact_after``
+    upserts, a new snapshot is written if the changes have become as costly to read as the old one. Once two
+    snapshots have superseded a part that this object wrote, it is removed; parts of earlier runs are left alone.
 
     Reads take ``before``, a batch, and then show the table as that batch found it when it first ran.
     """
@@ -135,12 +139,18 @@ class KeyedTable(_Folder):
             stored = self.rows_for(changes, batch).select(*self.keys, F.struct(*self.schema.names).alias("stored"))
             return self.upsert(resolve(changes.join(stored, self.keys, "left")), batch, delete)
 
+    def add(self, amounts: DataFrame, batch: str | None = None, delete: Column | None = None) -> DataFrame:
+        """``merge`` by adding each column that is not a key to its stored value."""
+        names = [name for name in self.schema.names if name not in self.keys]
+        sums = {name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0)) for name in names}
+        return self.merge(amounts, lambda rows: rows.withColumns(sums), batch, delete)
+
     def upsert(self, rows: DataFrame, batch: str | None = None, delete: Column | None = None) -> DataFrame:
         """Insert or replace rows of distinct keys; for those that meet ``delete``, remove the key instead.
 
         Returns the rows as they are stored, the deleting ones included.
         """
-        if len(_from_last_snapshot(self._parts())) > self._compact_after:
+        if self._needs_snapshot():
             self.replace(self.read())
         return self._write(_CHANGES, rows, batch, F.lit(False) if delete is None else delete.eqNullSafe(True))
 
@@ -152,10 +162,19 @@ class KeyedTable(_Folder):
         """Remove all rows and keep the schema, creating the table if it is missing."""
         self.replace(no_rows(self.spark, self.schema))
 
+    def _needs_snapshot(self) -> bool:
+        parts = _from_last_snapshot(self._parts())
+        if len(parts) < 2 or len(parts) % self._compact_after:
+            return False
+        sizes = [self._files.getContentSummary(self._child(part)).getLength() for part in parts]
+        return sum(max(size, MIN_PART_COST) for size in sizes[1:]) >= sizes[0]
+
     def _write(self, kind: str, rows: DataFrame, batch: str | None, deleted: Column) -> DataFrame:
         parts = self._parts()
         name = next((part for part in parts if _is_from(part, batch)), None)
-        if not name:
+        if name:
+            _discard(rows)
+        else:
             version = int(parts[-1].partition(".")[0]) + 1 if parts else 1
             name = f"{version:012d}.{kind}.{batch or uuid.uuid4().hex}"
             self._add_part(name, rows.withColumns({_DELETED: deleted, _VERSION: F.lit(version)}), self._layout)
@@ -178,6 +197,23 @@ class KeyedTable(_Folder):
         return rows.where(~F.col(_DELETED)).select(self.schema.names)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The columns of a kind of keyed table."""
+
+    keys: StructType
+    values: StructType
+
+    def at(self, spark: SparkSession, path: str) -> KeyedTable:
+        """The table of this kind at ``path``."""
+        return KeyedTable(spark, path, schema(self.keys, self.values), self.keys.names)
+
+
+def _discard(rows: DataFrame) -> None:
+    """Compute the rows of a replayed batch all the same: Spark's stateful operators commit only when read."""
+    rows.write.format("noop").mode("append").save()
+
+
 def _is_from(part: str, batch: str | None) -> bool:
     return batch is not None and part.endswith(f".{batch}")
 

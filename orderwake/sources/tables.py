@@ -33,19 +33,23 @@ def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def stream_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stream_folder(spark: SparkSession, path: str, schema: StructType, paced: bool = True) -> DataFrame:
     """The same rows as a stream, from the oldest file on.
 
     A micro-batch takes all files that are there, so the order of rows inside and among them doesn't matter.
-    Settings under ``spark.orderwake.stream.`` become reader options. ``maxFilesPerTrigger`` cuts a backlog
-    into smaller batches, which is safe if the files were written in ``seq`` order.
+    If the stream is ``paced``, settings under ``spark.orderwake.stream.`` become reader options:
+    ``maxFilesPerTrigger`` cuts a backlog into smaller batches, provided the files were written in ``seq`` order.
     """
     files, location = hadoop_path(spark, path)
     if files.isFile(location):
         # The file source takes a folder or a glob, but not the plain name of a file.
         path = f"{location.getParent().toString()}/{{{location.getName()}}}"
-    options = {"recursiveFileLookup": "true", **settings_under(spark, STREAM_OPTIONS)}
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **pace(spark, paced)).parquet(path)
+
+
+def pace(spark: SparkSession, paced: bool) -> dict[str, str]:
+    """The reader options that limit a stream's batches, or none for a stream that must be read to its end."""
+    return settings_under(spark, STREAM_OPTIONS) if paced else {}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from orderwake.schemas import MESSAGES
 from orderwake.session import settings_under
 from orderwake.sources.stores import AppendLog
-from orderwake.sources.tables import STREAM_OPTIONS
+from orderwake.sources.tables import pace
 
 KAFKA_SCHEME = "kafka://"
 KAFKA_OPTIONS = "spark.orderwake.kafka."
@@ -38,9 +38,9 @@ class KafkaTopic:
         """All messages that the topic retains."""
         return from_kafka(self.spark.read.format("kafka").options(subscribe=self.name, **self.options).load())
 
-    def stream(self) -> DataFrame:
+    def stream(self, paced: bool = True) -> DataFrame:
         """The messages from the query's saved position, or from the earliest if it has none."""
-        options = {"startingOffsets": "earliest", **self.options, **settings_under(self.spark, STREAM_OPTIONS)}
+        options = {"startingOffsets": "earliest", **self.options, **pace(self.spark, paced)}
         return from_kafka(self.spark.readStream.format("kafka").options(subscribe=self.name, **options).load())
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
