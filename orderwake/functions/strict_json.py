@@ -3,11 +3,18 @@
 On its own ``from_json`` is forgiving: it ignores whatever follows the first value and turns numbers into
 strings. Here fields are parsed as variants, which keep their JSON type, and the text is parsed as the first
 element of an array whose second element must come out intact.
+
+That is costly, and nearly all messages are *plain*: compact, in the declared field order and without escapes.
+One regular expression recognises these and cuts out their values, so only the others are parsed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import operator
+import re
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,43 +29,57 @@ _TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,3})?\z"
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": TIME_FORMAT}
 
-# What ``schema_of_variant`` calls the JSON values that each column type accepts.
-_JSON_TYPES = {TEXT: ["STRING"], TIME: ["STRING"], INT: ["BIGINT"], TEXTS: ["ARRAY<STRING>", "ARRAY<VOID>"]}
+# What ``schema_of_variant`` calls the JSON values that each column type accepts, and how their plain ones look.
+_JSON_TYPES = {TEXT: ["STRING"], INT: ["BIGINT"], TEXTS: ["ARRAY<STRING>", "ARRAY<VOID>"]}
+_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_VALUES = {TEXT: _STRING, INT: r"0|[1-9]\d{0,8}", TEXTS: rf"\[(?:null|{_STRING}(?:,{_STRING})*+)?\]"}
+_SEPARATOR = "\x1f"
 
 
-def with_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+@dataclass(frozen=True)
+class Field:
+    """A field of a JSON object and the column that it is decoded into."""
 
-    After ``withColumns`` the optimizer copies an expression into every later filter on it; it doesn't look
-    through a generator.
-    """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
-
-
-def with_object(rows: DataFrame, name: str, text: Column, fields: Iterable[str]) -> DataFrame:
-    """Add ``name``: a struct of the variant ``fields`` of ``text``, or null unless it is exactly one JSON object."""
-    members = ", ".join(f"`{field}`: variant" for field in fields)
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"$seal":"'), seal, F.lit('"}]}'))
-    layout = f"items array<struct<{members}, `$seal`: string>>, broken string"
-    parsed = F.col(name)
-    intact = parsed.broken.isNull() & (F.get(parsed.items, 1)["$seal"] == seal)
-    return with_once(rows, **{name: F.from_json(wrapped, layout, _READ_OPTIONS)}).withColumn(
-        name, F.when(intact, F.get(parsed.items, 0))
-    )
+    name: str
+    column: str
+    kind: DataType
+    required: bool = True
+    default: int | None = None
 
+    @property
+    def sent_as(self) -> DataType:
+        return TEXT if self.kind == TIME else self.kind
 
-def is_absent(value: Column) -> Column:
-    """Whether a variant field is missing or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
 
+def with_fields(rows: DataFrame, text: Column, fields: Sequence[Field]) -> DataFrame:
+    """Add a column for each field of the JSON object ``text``; it is null if the field is absent or mistyped.
 
-def typed(value: Column, kind: DataType) -> Column:
-    """A variant field as ``kind``, or null if it holds another JSON type. Times stay text: see ``parse_time``."""
-    target = TEXT if kind == TIME else kind
-    fits = F.schema_of_variant(value).isin(_JSON_TYPES[kind])
-    return F.when(fits, F.try_variant_get(value, "$", target.simpleString()))
+    Also adds ``flaw``, the first that applies of not_object, missing_field, wrong_type and bad_time, else null.
+    """
+    tokens, parsed = F.col("_tokens"), F.col("_parsed")
+    is_plain = tokens[0] != ""
+    rows = _with_object(_with_once(rows, _tokens=_plain_tokens(text, fields)), F.when(~is_plain, text), fields)
+
+    values = {
+        field.column: F.when(is_plain, _from_token(tokens[index], field.sent_as)).otherwise(
+            _from_variant(parsed[field.name], field.sent_as)
+        )
+        for index, field in enumerate(fields)
+    }
+    times = {f"_{field.column}": parse_time(F.col(field.column)) for field in fields if field.kind == TIME}
+    rows = _with_once(_with_once(rows, **values), **times)
+
+    is_null = {field: F.isnull(field.column) for field in fields}
+    was_sent = {field: parsed[field.name].isNotNull() & ~F.is_variant_null(parsed[field.name]) for field in fields}
+    flaw = (
+        F.when(~is_plain & parsed.isNull(), "not_object")
+        .when(_any(is_null[field] & ~was_sent[field] for field in fields if field.required), "missing_field")
+        .when(_any(is_null[field] & was_sent[field] for field in fields), "wrong_type")
+        .when(_any(F.isnull(name) for name in times), "bad_time")
+    )
+    final = {name.removeprefix("_"): F.col(name) for name in times}
+    final |= {f.column: F.coalesce(f.column, F.lit(f.default)) for f in fields if f.default is not None}
+    return rows.withColumns({**final, "flaw": flaw}).drop("_tokens", "_parsed", *times)
 
 
 def parse_time(text: Column) -> Column:
@@ -68,9 +89,58 @@ def parse_time(text: Column) -> Column:
 
 def utc_time(text: Column) -> Column:
     """Any date and time that Spark can read, taken as UTC."""
-    return F.concat(text, F.lit("Z")).try_cast(TIME)
+    return F.concat(text, F.lit("Z")).try_cast("timestamp")
 
 
 def to_object(**fields: Column) -> Column:
     """A compact JSON object with every field present, in order. Times are UTC, rounded down to milliseconds."""
     return F.to_json(F.struct(*[value.alias(name) for name, value in fields.items()]), _WRITE_OPTIONS)
+
+
+def _with_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    After ``withColumns`` the optimizer copies an expression into every later filter on it; it doesn't look
+    through a generator.
+    """
+    if not columns:
+        return rows
+    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
+def _plain_tokens(text: Column, fields: Sequence[Field]) -> Column:
+    """The JSON text of each field of a plain object, empty where it is absent; all empty for any other text."""
+    first, *others = [f'"{re.escape(field.name)}":(?:null|({_PLAIN_VALUES[field.sent_as]}))' for field in fields]
+    members = rf'(?:"\$type":{_STRING},)?{first}' + "".join(f"(?:,{member})?" for member in others)
+    groups = _SEPARATOR.join(f"${number}" for number in range(1, len(fields) + 1))
+    return F.split(F.regexp_replace(F.coalesce(text, F.lit("")), rf"(?s)\A(?:\{{{members}\}}|.*)\z", groups), _SEPARATOR)
+
+
+def _from_token(token: Column, kind: DataType) -> Column:
+    if kind == TEXTS:
+        strings = F.split(F.substring(token, 3, F.length(token) - 4), '","')
+        value = F.when(token == "[]", F.array()).when(token == "[null]", F.array(F.lit(None))).otherwise(strings)
+    else:
+        value = F.btrim(token, F.lit('"')) if kind == TEXT else token.try_cast("int")
+    return F.when(token != "", value)
+
+
+def _with_object(rows: DataFrame, text: Column, fields: Sequence[Field]) -> DataFrame:
+    """Add ``_parsed``: a struct of the fields as variants, or null unless ``text`` is exactly one JSON object."""
+    members = ", ".join(f"`{field.name}`: variant" for field in fields)
+    seal = F.when(text.isNotNull(), F.xxhash64(text).cast("string"))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"$seal":"'), seal, F.lit('"}]}'))
+    layout = f"items array<struct<{members}, `$seal`: string>>, broken string"
+    parsed = F.col("_parsed")
+    intact = parsed.broken.isNull() & (F.get(parsed.items, 1)["$seal"] == seal)
+    wrappers = _with_once(rows, _parsed=F.from_json(wrapped, layout, _READ_OPTIONS))
+    return wrappers.withColumn("_parsed", F.when(intact, F.get(parsed.items, 0)))
+
+
+def _from_variant(value: Column, kind: DataType) -> Column:
+    fits = F.schema_of_variant(value).isin(_JSON_TYPES[kind])
+    return F.when(fits, F.try_variant_get(value, "$", kind.simpleString()))
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))

@@ -34,18 +34,17 @@ class HotKeys:
         """Whether the row's key is hot."""
         return self.point[0].isin(sorted({cut[0] for cut in self.cuts}))
 
-    def slice_number(self) -> Column:
-        """The number of cuts before the row, found by binary search; 0 for keys that aren't hot."""
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
-
-        def search(point: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                return F.when(F.get(cuts, passed + stride - 1) < point, passed + stride).otherwise(passed)
-
-            return F.aggregate(strides, F.lit(0), advance)
-
-        return F.when(self.test(), F.transform(F.array(F.array(*self.point)), search)[0]).otherwise(0)
+    def sliced(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add ``name``, the number of cuts before the row; 0 for keys that aren't hot.
+
+        It is a binary search with one projection per halving, so that it stays in generated code.
+        """
+        point, passed = F.col("_point"), F.col(name)
+        rows = rows.withColumns({"_point": F.when(self.test(), F.array(*self.point)), name: F.lit(0)})
+        for power in reversed(range(len(self.cuts).bit_length())):
+            middles = F.from_json(F.lit(json.dumps(self.cuts[2**power - 1 :: 2 * 2**power])), "array<array<bigint>>")
+            rows = rows.withColumn(name, 2 * passed + F.when(point > F.get(middles, passed), 1).otherwise(0))
+        return rows.drop("_point")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:

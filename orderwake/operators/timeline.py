@@ -100,7 +100,7 @@ class Timeline:
         self._keys = list(keys)
         self._order = list(order)
         self._hot = find_hot_keys(rows, keys, order)
-        self._rows = rows.withColumn(_SLICE, self._hot.slice_number()) if self._hot else rows
+        self._rows = self._hot.sliced(rows, _SLICE) if self._hot else rows
 
     def rows(self) -> DataFrame:
         """The input rows with the columns that the scans added."""

@@ -46,17 +46,9 @@ def key_faults(messages: DataFrame, form: Format) -> DataFrame:
 
     Brokers partition and compact by key, so such a message can overtake or erase another record's.
     """
-    field = form.key
-    records = form.records(form.decode(messages), "msg_key")
-    # A key that is spelt exactly as this library writes it needs no parsing.
-    doubtful = records.where(~F.col("msg_key").eqNullSafe(form.encoded_key()))
-    parsed = strict_json.with_object(doubtful, "_key", F.col("msg_key"), [field.name])
-    value_key, sent_key = F.col(field.column), strict_json.typed(F.col("_key")[field.name], TEXT)
-    problem = F.when(F.col("msg_key").isNull(), "no_key").when(sent_key.isNull(), "bad_key").otherwise("other_key")
-    return parsed.where(~sent_key.eqNullSafe(value_key)).select(
-        F.lit(form.topic).alias("topic"),
-        "seq",
-        value_key.alias("value_key"),
-        sent_key.alias("sent_key"),
-        problem.alias("problem"),
-    )
+    records = form.records(form.decode(messages), "topic", "msg_key")
+    keyed = strict_json.with_fields(records, F.col("msg_key"), [strict_json.Field(form.key.name, "sent_key", TEXT)])
+    value_key, sent_key = F.col(form.key.column), F.col("sent_key")
+    problem = F.when(F.isnull("msg_key"), "no_key").when(sent_key.isNull(), "bad_key").otherwise("other_key")
+    faulty = keyed.where(~sent_key.eqNullSafe(value_key))
+    return faulty.select("topic", "seq", value_key.alias("value_key"), "sent_key", problem.alias("problem"))

@@ -6,17 +6,15 @@ has no value but a key that names a record, and otherwise rejected with a reason
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from orderwake.functions import strict_json
-from orderwake.functions.orders import courier
+from orderwake.functions.orders import courier, has_status, or_zero
+from orderwake.functions.strict_json import Field
 from orderwake.operators.joins import stacked
 from orderwake.operators.latest import latest_by_key
 from orderwake.schemas import ARRIVAL, INT, MESSAGES, STATUSES, TEXT, TEXTS, TIME, schema
@@ -24,17 +22,6 @@ from orderwake.schemas import ARRIVAL, INT, MESSAGES, STATUSES, TEXT, TEXTS, TIM
 REJECTS = schema(MESSAGES, topic=TEXT, reason=TEXT)
 
 
-@dataclass(frozen=True)
-class Field:
-    """A field of a message and the column that it is decoded into."""
-
-    name: str
-    column: str
-    kind: DataType
-    required: bool = True
-    default: int | None = None
-
-
 @dataclass(frozen=True)
 class Format:
     """The messages of one topic. The first field is the key."""
@@ -60,27 +47,13 @@ class Format:
 
         Of a delete only the key column has a meaning, and of a rejected message none.
         """
-        names = [field.name for field in self.fields]
-        parsed = strict_json.with_object(messages, "_json", F.coalesce("msg_value", "msg_key"), names)
-        raw = {field: F.col("_json")[field.name] for field in self.fields}
-        typed = strict_json.with_once(parsed, **{f.column: strict_json.typed(raw[f], f.kind) for f in self.fields})
-        times = {f.column: strict_json.parse_time(F.col(f.column)) for f in self.fields if f.kind == TIME}
-        defaults = {f.column: F.coalesce(f.column, F.lit(f.default)) for f in self.fields if f.default is not None}
-
-        no_value = F.col("msg_value").isNull()
-        absent = {field: strict_json.is_absent(value) for field, value in raw.items()}
-        reason = (
-            F.when(no_value, F.when(F.col(self.key.column).isNull(), "bad_delete"))
-            .when(F.col("_json").isNull(), "not_object")
-            .when(_any(absent[field] for field in self.fields if field.required), "missing_field")
-            .when(_any(~absent[field] & F.col(field.column).isNull() for field in self.fields), "wrong_type")
-            .when(_any(time.isNull() for time in times.values()), "bad_time")
-        )
+        parsed = strict_json.with_fields(messages, F.coalesce("msg_value", "msg_key"), self.fields)
+        flaw, no_value, no_key = F.col("flaw"), F.isnull("msg_value"), F.isnull(self.key.column)
         if "status" in self.columns:
-            reason = reason.when(~F.col("status").isin(*STATUSES), "bad_status")
-        judged = strict_json.with_once(typed, reason=reason).drop("_json")
-        is_delete = no_value & F.col("reason").isNull()
-        return judged.withColumns({**times, **defaults, "topic": F.lit(self.topic), "is_delete": is_delete})
+            flaw = F.coalesce(flaw, F.when(~has_status(*STATUSES), "bad_status"))
+        reason = F.when(no_value, F.when(no_key, "bad_delete")).otherwise(flaw)
+        verdict = {"topic": F.lit(self.topic), "is_delete": no_value & ~no_key, "reason": reason}
+        return parsed.withColumns(verdict).drop("flaw")
 
     def records(self, decoded: DataFrame, *extra: str) -> DataFrame:
         """The valid messages among ``decoded``, as rows of the topic's log."""
@@ -109,10 +82,9 @@ class Format:
 
     def parse(self, messages: DataFrame) -> DataFrame:
         """Add a column per field without judging it: the cheap way to read back what ``encode`` wrote."""
-        layout = schema(**{field.name: TEXT if field.kind == TIME else field.kind for field in self.fields})
-        value = F.from_json("msg_value", layout)
-        texts = messages.withColumns({field.column: value[field.name] for field in self.fields})
-        return texts.withColumns({f.column: strict_json.utc_time(F.col(f.column)) for f in self.fields if f.kind == TIME})
+        value = F.from_json("msg_value", schema(**{field.name: field.sent_as for field in self.fields}))
+        times = {field.column: strict_json.utc_time(value[field.name]) for field in self.fields if field.kind == TIME}
+        return messages.withColumns({field.column: value[field.name] for field in self.fields} | times)
 
     def _usable(self, decoded: DataFrame) -> DataFrame:
         return decoded.where((F.col("topic") == self.topic) & F.col("reason").isNull())
@@ -155,9 +127,5 @@ def reference_events(courier_messages: DataFrame, route_messages: DataFrame) ->
 
 def encode_orders(orders: DataFrame) -> DataFrame:
     """Encode orders as the services send them: with one courier or none, and a distance of 0 for null."""
-    normal = {"bunny": F.array_compact(F.array(courier())), "distance": F.coalesce("distance", F.lit(0))}
+    normal = {"bunny": F.array_compact(F.array(courier())), "distance": or_zero("distance")}
     return ORDERS.encode(orders.withColumns(normal))
-
-
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))

@@ -22,9 +22,11 @@ BATCH_INTERVAL = "5 seconds"
 MAX_PARTITIONS = 2**22
 
 # State per order outgrows the heap, so it goes to RocksDB unless the session says otherwise.
+_STORE = "spark.sql.streaming.stateStore"
 STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 Handler = Callable[[DataFrame, str], object]
