@@ -4,17 +4,17 @@ On its own ``from_json`` is forgiving: it ignores whatever follows the first val
 strings. Here fields are parsed as variants, which keep their JSON type, and the text is parsed as the first
 element of an array whose second element must come out intact.
 
-That is costly, and nearly all messages are *plain*: compact, in the declared field order and without escapes.
-One regular expression recognises these and cuts out their values, so only the others are parsed.
+That is costly, and nearly all messages are *plain*: complete, compact, in the declared field order and without
+escapes. A regular expression recognises these, and their values are simply cut out of the text.
 """
 
 from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,21 +24,29 @@ from orderwake.schemas import INT, TEXT, TEXTS, TIME
 
 # How times are written in messages. Readers also accept fewer fraction digits, or none.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
-_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,3})?\z"
+_TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,3})?"
 
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": TIME_FORMAT}
 
-# What ``schema_of_variant`` calls the JSON values that each column type accepts, and how their plain ones look.
+# What ``schema_of_variant`` calls the JSON values that each column type accepts.
 _JSON_TYPES = {TEXT: ["STRING"], INT: ["BIGINT"], TEXTS: ["ARRAY<STRING>", "ARRAY<VOID>"]}
-_STRING = r'"[^"\\\x00-\x1f]*+"'
-_PLAIN_VALUES = {TEXT: _STRING, INT: r"0|[1-9]\d{0,8}", TEXTS: rf"\[(?:null|{_STRING}(?:,{_STRING})*+)?\]"}
-_SEPARATOR = "\x1f"
+
+# The values of a plain message. Some producers put a type tag before the first field.
+_STRING = r'"[^"\\\x00-\x1f]*"'
+_LISTED_STRING = r'"[^"\\\x00-\x1f\]]*"'
+_TYPE_TAG = rf'"\$type":{_STRING},'
+_PLAIN_VALUES = {
+    TEXT: _STRING,
+    TIME: f'"{_TIME_PATTERN}"',
+    INT: r"0|[1-9]\d{0,8}",
+    TEXTS: rf"\[(?:null|{_LISTED_STRING}(?:,{_LISTED_STRING})*+)?\]",
+}
 
 
 @dataclass(frozen=True)
 class Field:
-    """A field of a JSON object and the column that it is decoded into."""
+    """A field of a JSON object and the column that it is decoded into. Times and first fields must be required."""
 
     name: str
     column: str
@@ -56,39 +64,22 @@ def with_fields(rows: DataFrame, text: Column, fields: Sequence[Field]) -> DataF
 
     Also adds ``flaw``, the first that applies of not_object, missing_field, wrong_type and bad_time, else null.
     """
-    tokens, parsed = F.col("_tokens"), F.col("_parsed")
-    is_plain = tokens[0] != ""
-    rows = _with_object(_with_once(rows, _tokens=_plain_tokens(text, fields)), F.when(~is_plain, text), fields)
-
-    values = {
-        field.column: F.when(is_plain, _from_token(tokens[index], field.sent_as)).otherwise(
-            _from_variant(parsed[field.name], field.sent_as)
-        )
-        for index, field in enumerate(fields)
-    }
-    times = {f"_{field.column}": parse_time(F.col(field.column)) for field in fields if field.kind == TIME}
-    rows = _with_once(_with_once(rows, **values), **times)
+    parsed, values, verdict = _decoding(tuple(fields))
+    decoded = unpacked(unpacked(rows.withColumn("_text", text), parsed), values)
+    return decoded.withColumns(verdict).drop("_text", "_parsed")
 
-    is_null = {field: F.isnull(field.column) for field in fields}
-    was_sent = {field: parsed[field.name].isNotNull() & ~F.is_variant_null(parsed[field.name]) for field in fields}
-    flaw = (
-        F.when(~is_plain & parsed.isNull(), "not_object")
-        .when(_any(is_null[field] & ~was_sent[field] for field in fields if field.required), "missing_field")
-        .when(_any(is_null[field] & was_sent[field] for field in fields), "wrong_type")
-        .when(_any(F.isnull(name) for name in times), "bad_time")
-    )
-    final = {name.removeprefix("_"): F.col(name) for name in times}
-    final |= {f.column: F.coalesce(f.column, F.lit(f.default)) for f in fields if f.default is not None}
-    return rows.withColumns({**final, "flaw": flaw}).drop("_tokens", "_parsed", *times)
 
+def unpacked(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a costly ``struct`` as columns, so that it is computed once per row.
 
-def parse_time(text: Column) -> Column:
-    """A message time as a UTC instant, or null if it is malformed or names no real time."""
-    return F.when(text.rlike(_TIME_TEXT), utc_time(text))
+    After ``withColumns`` the optimizer copies an expression into every later filter on it; it doesn't look
+    through a generator.
+    """
+    return rows.select("*", F.inline(F.array(struct)))
 
 
 def utc_time(text: Column) -> Column:
-    """Any date and time that Spark can read, taken as UTC."""
+    """Any date and time that Spark can read, taken as UTC; null if it names no real time."""
     return F.concat(text, F.lit("Z")).try_cast("timestamp")
 
 
@@ -97,44 +88,77 @@ def to_object(**fields: Column) -> Column:
     return F.to_json(F.struct(*[value.alias(name) for name, value in fields.items()]), _WRITE_OPTIONS)
 
 
-def _with_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+@cache
+def _decoding(fields: tuple[Field, ...]) -> tuple[Column, Column, dict[str, Column]]:
+    """The three steps that decode ``_text``: parse it unless it is plain, take the values, and judge them."""
+    text, is_plain = F.col("_text"), F.isnull("_parsed")
+    parsed = F.when(text.rlike(_plain_pattern(fields)), None).otherwise(_parse(text, fields))
+    values = [F.when(is_plain, _cut(text, f)).otherwise(F.col(f"_parsed.{f.column}")).alias(f.column) for f in fields]
+    bad_time = _any(F.isnull(field.column) for field in fields if field.kind == TIME)
+    flaw = F.coalesce("_parsed.flaw", F.when(bad_time, "bad_time"))
+    defaults = {f.column: F.coalesce(f.column, F.lit(f.default)) for f in fields if f.default is not None}
+    return F.struct(parsed.alias("_parsed")), F.struct(*values), {**defaults, "flaw": flaw}
+
+
+def _plain_pattern(fields: Sequence[Field]) -> str:
+    def member(field: Field) -> str:
+        name, value = f'"{re.escape(field.name)}"', _PLAIN_VALUES[field.kind]
+        return f",{name}:(?:{value})" if field.required else f"(?:,{name}:(?:null|{value}))?"
+
+    members = "".join(map(member, fields)).removeprefix(",")
+    return rf"\A\{{(?:{_TYPE_TAG})?{members}\}}\z"
 
-    After ``withColumns`` the optimizer copies an expression into every later filter on it; it doesn't look
-    through a generator.
-    """
-    if not columns:
-        return rows
-    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
 
+def _cut(text: Column, field: Field) -> Column:
+    """A field of a plain object. No string there holds a quote, so the field's name can't be mistaken."""
 
-def _plain_tokens(text: Column, fields: Sequence[Field]) -> Column:
-    """The JSON text of each field of a plain object, empty where it is absent; all empty for any other text."""
-    first, *others = [f'"{re.escape(field.name)}":(?:null|({_PLAIN_VALUES[field.sent_as]}))' for field in fields]
-    members = rf'(?:"\$type":{_STRING},)?{first}' + "".join(f"(?:,{member})?" for member in others)
-    groups = _SEPARATOR.join(f"${number}" for number in range(1, len(fields) + 1))
-    return F.split(F.regexp_replace(F.coalesce(text, F.lit("")), rf"(?s)\A(?:\{{{members}\}}|.*)\z", groups), _SEPARATOR)
+    def starts(opening: str) -> Column:
+        return text.contains(f'"{field.name}":{opening}')
 
+    def between(opening: str, closing: str) -> Column:
+        return F.substring_index(F.substring_index(text, f'"{field.name}":{opening}', -1), closing, 1)
 
-def _from_token(token: Column, kind: DataType) -> Column:
-    if kind == TEXTS:
-        strings = F.split(F.substring(token, 3, F.length(token) - 4), '","')
-        value = F.when(token == "[]", F.array()).when(token == "[null]", F.array(F.lit(None))).otherwise(strings)
-    else:
-        value = F.btrim(token, F.lit('"')) if kind == TEXT else token.try_cast("int")
-    return F.when(token != "", value)
+    if field.kind == TEXTS:
+        strings = F.when(starts('["'), F.split(between('["', '"]'), '","'))
+        return strings.when(starts("[]"), F.array()).when(starts("[null]"), F.array(F.lit(None)))
+    if field.kind == INT:
+        return F.when(starts("") & ~starts("null"), F.substring_index(between("", "}"), ",", 1).cast("int"))
+    string = between('"', '"') if field.required else F.when(starts('"'), between('"', '"'))
+    return utc_time(string) if field.kind == TIME else string
 
 
-def _with_object(rows: DataFrame, text: Column, fields: Sequence[Field]) -> DataFrame:
-    """Add ``_parsed``: a struct of the fields as variants, or null unless ``text`` is exactly one JSON object."""
+def _parse(text: Column, fields: Sequence[Field]) -> Column:
+    """A struct of the fields of any text, and of its ``flaw`` unless that is a bad time."""
+
+    def judge(sent: Column, typed: Column) -> Column:
+        absent = {field: sent[field.name].isNull() | F.is_variant_null(sent[field.name]) for field in fields}
+        flaw = (
+            F.when(sent.isNull(), "not_object")
+            .when(_any(absent[field] for field in fields if field.required), "missing_field")
+            .when(_any(typed[field.name].isNull() != absent[field] for field in fields), "wrong_type")
+        )
+        values = [(_parse_time(typed[f.name]) if f.kind == TIME else typed[f.name]).alias(f.column) for f in fields]
+        return F.struct(*values, flaw.alias("flaw"))
+
+    def convert(sent: Column) -> Column:
+        typed = F.struct(*[_from_variant(sent[field.name], field.sent_as).alias(field.name) for field in fields])
+        return _let(typed, lambda values: judge(sent, values))
+
+    return _let(_variants(text, fields), convert)
+
+
+def _variants(text: Column, fields: Sequence[Field]) -> Column:
+    """A struct of the fields as variants, or null unless ``text`` is exactly one JSON object."""
     members = ", ".join(f"`{field.name}`: variant" for field in fields)
-    seal = F.when(text.isNotNull(), F.xxhash64(text).cast("string"))
+    seal = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"$seal":"'), seal, F.lit('"}]}'))
     layout = f"items array<struct<{members}, `$seal`: string>>, broken string"
-    parsed = F.col("_parsed")
-    intact = parsed.broken.isNull() & (F.get(parsed.items, 1)["$seal"] == seal)
-    wrappers = _with_once(rows, _parsed=F.from_json(wrapped, layout, _READ_OPTIONS))
-    return wrappers.withColumn("_parsed", F.when(intact, F.get(parsed.items, 0)))
+
+    def first_if_intact(parsed: Column) -> Column:
+        intact = parsed["broken"].isNull() & (F.get(parsed["items"], 1)["$seal"] == seal)
+        return F.when(intact, F.get(parsed["items"], 0))
+
+    return _let(F.from_json(wrapped, layout, _READ_OPTIONS), first_if_intact)
 
 
 def _from_variant(value: Column, kind: DataType) -> Column:
@@ -142,5 +166,14 @@ def _from_variant(value: Column, kind: DataType) -> Column:
     return F.when(fits, F.try_variant_get(value, "$", kind.simpleString()))
 
 
+def _parse_time(text: Column) -> Column:
+    return F.when(text.rlike(rf"\A{_TIME_PATTERN}\z"), utc_time(text))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))

@@ -46,7 +46,5 @@ def forecast_last_day(order_log: DataFrame) -> DataFrame:
 
     own = F.try_element_at("by_hour", "hour_of_day")
     share = (or_zero(own["past"]) + PRIOR_ORDERS * F.get(rhythm, "hour_of_day")) / (F.col("past") + PRIOR_ORDERS)
-    forecast = F.col("past") / max(days, 1) * share
-    return grid.select(
-        "delivery_location", "hour_of_day", or_zero(own["actual"]).alias("actual_orders"), forecast.alias("forecast_orders")
-    )
+    forecast = (F.col("past") / max(days, 1) * share).alias("forecast_orders")
+    return grid.select("delivery_location", "hour_of_day", or_zero(own["actual"]).alias("actual_orders"), forecast)

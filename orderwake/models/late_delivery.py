@@ -62,7 +62,8 @@ def score_last_day(order_log: DataFrame, route_log: DataFrame) -> DataFrame:
     """The orders of the log's last day, whether each ``is_late``, and the ``risk`` learnt from the days before."""
     day = utc_date("event_time")
     split = labelled_orders(order_log).withColumns({"day": day, "is_training": day < last_day(order_log)})
-    orders = materialise(with_features(materialise(split), route_log).select("id", "is_late", "is_training", *_FEATURES))
+    described = with_features(materialise(split), route_log)
+    orders = materialise(described.select("id", "is_late", "is_training", *_FEATURES))
     tested = orders.where(~F.col("is_training"))
 
     # The bands bound the number of cases. In one sorted partition the solver adds them up the same way each time.
@@ -78,7 +79,8 @@ def score_last_day(order_log: DataFrame, route_log: DataFrame) -> DataFrame:
 
 def _vector() -> Column:
     record = F.array(F.col("record_band") / RECORD_BANDS)
-    return array_to_vector(F.concat(_one_hot("hour", 24), _one_hot("route_band", ROUTE_BANDS), record)).alias("features")
+    values = F.concat(_one_hot("hour", 24), _one_hot("route_band", ROUTE_BANDS), record)
+    return array_to_vector(values).alias("features")
 
 
 def _one_hot(name: str, size: int) -> Column:

@@ -55,7 +55,7 @@ def measured_trips(order_log: DataFrame) -> DataFrame:
         first_time(DELIVERED).alias("end_time"),
     )
     ended = orders.where(F.col("end_time") >= F.col("start_time"))
-    return ended.select("id", "start_time", "distance", elapsed("start_time", "end_time", MILLISECOND).alias("actual_ms"))
+    return ended.withColumn("actual_ms", elapsed("start_time", "end_time", MILLISECOND)).drop("end_time")
 
 
 def predict_last_day(order_log: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from orderwake.operators.hot_keys import find_hot_keys
 from orderwake.operators.timeline import Timeline, following, previous
 
+MAX_BROADCAST_HASHES = 4_000_000
+
 
 def stacked(*tables: DataFrame) -> DataFrame:
     """All rows of ``tables``, repeats included. Columns are matched by name, and missing ones are null."""
@@ -33,6 +35,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.where(~is_hot).join(table, keys, how).unionByName(spread)
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows of a large ``table`` whose keys can't be in ``wanted``, so that a join needn't shuffle them.
+
+    The table is filtered as it is scanned, by a broadcast of the hashes of the wanted keys. If these are too many
+    to broadcast, it is returned whole. ``wanted`` is read twice.
+    """
+    if wanted.count() > MAX_BROADCAST_HASHES:
+        return table
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_hash")))
+    return table.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "semi")
+
+
 def as_of(rows: DataFrame, updates: DataFrame, keys: Sequence[str], time: str, value: Column) -> DataFrame:
     """Give each row the ``value`` of the updates that surround it in ``time``, without pairing rows up.
 

@@ -18,7 +18,8 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     Spark's exact ``percentile`` gathers all of a group's values in one task; this never does.
     """
     counted = materialise(rows.groupBy(*keys, value).agg(F.count("*").alias("frequency")))
-    return Timeline(counted, keys, [value]).scan(cumulative=running_sum("frequency"), total=group_sum("frequency")).rows()
+    ascending = Timeline(counted, keys, [value])
+    return ascending.scan(cumulative=running_sum("frequency"), total=group_sum("frequency")).rows()
 
 
 def percentile(value: str, percent: int) -> Column:

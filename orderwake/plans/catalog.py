@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderwake.plans.durations import DELIVERY_BOUND, delivery_matches
 from orderwake.plans.reports import DATABASE_NAMES, REPORTS
+from orderwake.session import materialise
 from orderwake.sources.messages import COURIERS, ORDERS, ROUTES, Format
 from orderwake.sources.topics import open_topic
 
@@ -25,6 +27,12 @@ def declare_topics(spark: SparkSession, orders: str, couriers: str, routes: str)
     _declare("location_route", ROUTES, ROUTES.current(ROUTES.decode(open_topic(spark, routes).read())))
 
 
+def declare_matches(spark: SparkSession, within: int = DELIVERY_BOUND) -> None:
+    """Declare ``delivery_matches``, the New-to-Delivered runs in ``orders_append``: Spark SQL has no row patterns."""
+    log = spark.table("orders_append").withColumnsRenamed({field.name: field.column for field in ORDERS.fields})
+    delivery_matches(materialise(log.drop("bunny", "distance")), within).createOrReplaceTempView("delivery_matches")
+
+
 def declare_reports(spark: SparkSession, reports: str) -> None:
     """Declare the five report tables of a folder or database, as they stand now, under their table names."""
     for report in REPORTS:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import has_status, or_zero, shipped_time
@@ -106,7 +106,10 @@ class Pool:
         self._seats = F.broadcast(seats) if (size_in_bytes or 0) <= MAX_BROADCAST_BYTES else seats
 
     def in_rotation(self, orders: DataFrame, turn: Column) -> DataFrame:
-        """Add ``bunny_name`` and its last message's ``courier_time``. From ``turn`` 1 on, all go before one goes twice."""
+        """Give each order the courier whose ``turn`` it is, from 1 on, so that all go out before one goes twice.
+
+        Adds ``bunny_name``, and the event time of that courier's last message as ``courier_time``.
+        """
         seated = orders.withColumn("seat", F.pmod(turn - 1, F.lit(max(self.size, 1))) + 1)
         return seated.join(self._seats, "seat").drop("seat")
 

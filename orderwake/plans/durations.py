@@ -65,10 +65,8 @@ def unmatched_starts(order_log: DataFrame, within: int = DELIVERY_BOUND) -> Data
         .when(ender["status"] != DELIVERED, "broken")
         .when(elapsed("event_time", ender["event_time"]) >= within, "too_slow")
     )
-    explained = starts.select(
-        "seq", "id", F.col("event_time").alias("start_time"), reason.alias("reason"), last["status"].alias("last_status")
-    )
-    return explained.where(F.col("reason").isNotNull())
+    explained = starts.withColumns({"start_time": F.col("event_time"), "reason": reason, "last_status": last["status"]})
+    return explained.where(F.col("reason").isNotNull()).select("seq", "id", "start_time", "reason", "last_status")
 
 
 def delivery_time_bounds(order_log: DataFrame) -> DataFrame:

@@ -1,17 +1,18 @@
-"""Hand stored logs on: back to their topics, or to files in event-time order."""
+"""Hand stored logs and topics on: back to a topic, compacted, or to files in event-time order."""
 
 from __future__ import annotations
 
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import has_status
+from orderwake.operators.latest import latest_by_key
 from orderwake.schemas import STATUSES
 from orderwake.session import side_by_side
-from orderwake.sources.messages import COURIERS, encode_orders
+from orderwake.sources.messages import COURIERS, FORMATS, encode_orders
 from orderwake.sources.stores import AppendLog
 from orderwake.sources.tables import read_folder
 from orderwake.sources.topics import open_topic
@@ -32,23 +33,35 @@ def republish_couriers(courier_log: DataFrame, topic: str, aside: str) -> DataFr
     return _republish(courier_log, sendable, COURIERS.encode(courier_log.where(sendable)), topic, aside)
 
 
-def export_by_time(log: DataFrame, folder: str) -> DataFrame:
-    """Write ``log`` to a new ``folder`` whose files, in name order, follow ``event_time`` and then ``seq``.
+def compact_topic(spark: SparkSession, kind: str, topic: str, target: str) -> DataFrame:
+    """Copy only the messages that still stand from an order, courier or route topic to a new one.
+
+    Read as a keyed table the copy equals the original, so a dispatcher that starts from the earliest message has
+    far less to read. Values are kept as they were sent; keys are made afresh from them.
+    """
+    form = FORMATS[kind]
+    usable = form.decode(open_topic(spark, topic).read()).where(F.isnull("reason"))
+    standing = latest_by_key(usable, [form.key.column]).where(~F.col("is_delete"))
+    return open_topic(spark, target).append(standing.withColumn("msg_key", form.encoded_key()))
+
+
+def export_by_time(order_log: DataFrame, folder: str) -> DataFrame:
+    """Write a log to a new ``folder`` whose files, in name order, follow ``event_time`` and then ``seq``.
 
     Returns the written rows with their ``time_rank`` from 1. The log is sorted just once: a row's rank is its
     position in its file plus the rows in the files before, of which there are ``MAX_SORTED_FILES`` at most.
     """
-    spark, order = log.sparkSession, ["event_time", "seq"]
+    spark, order = order_log.sparkSession, ["event_time", "seq"]
     file_count = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SORTED_FILES)
-    in_order = log.repartitionByRange(file_count, *order).sortWithinPartitions(*order)
+    in_order = order_log.repartitionByRange(file_count, *order).sortWithinPartitions(*order)
     in_order.write.option("maxRecordsPerFile", 0).parquet(folder)
 
-    written = read_folder(spark, folder, log.schema).select("*", "_metadata.file_name", "_metadata.row_index")
+    written = read_folder(spark, folder, order_log.schema).select("*", "_metadata.file_name", "_metadata.row_index")
     sizes = dict(sorted(written.groupBy("file_name").count().collect()))
     first_ranks = list(accumulate(sizes.values(), initial=1))[:-1]
     files = pa.table({"file_name": pa.array(sizes, pa.string()), "first_rank": pa.array(first_ranks, pa.int64())})
     ranked = written.join(F.broadcast(spark.createDataFrame(files)), "file_name")
-    return ranked.select(*log.columns, (F.col("first_rank") + F.col("row_index")).alias("time_rank"))
+    return ranked.select(*order_log.columns, (F.col("first_rank") + F.col("row_index")).alias("time_rank"))
 
 
 def _republish(log: DataFrame, sendable: Column, messages: DataFrame, topic: str, aside: str) -> DataFrame:

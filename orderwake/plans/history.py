@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.orders import STAGES, courier, stage
+from orderwake.functions.orders import STAGES, courier, has_status, stage
 from orderwake.functions.times import MINUTE, floored, utc_date
 from orderwake.operators.joins import stacked
 from orderwake.operators.timeline import Timeline, following, max_before, position, previous, running_sum
@@ -17,17 +17,18 @@ SKETCH_BITS = 14
 
 
 def status_multisets(order_log: DataFrame) -> DataFrame:
-    """Each order's ``statuses``, sorted, once per message. Only counts are shuffled, never the repeats."""
-    counted = order_log.groupBy("id", "status").count()
-    tallies = F.sort_array(F.collect_list(F.struct("status", "count")))
-    repeated = F.transform(tallies, lambda tally: F.array_repeat(tally["status"], tally["count"].cast("int")))
-    return counted.groupBy("id").agg(F.flatten(repeated).alias("statuses"), F.sum("count").alias("message_count"))
+    """Each order's ``statuses``, sorted, once per message. Known statuses go through the shuffle as four counts."""
+    known = [F.array_repeat(F.lit(status), F.count_if(has_status(status)).cast("int")) for status in STATUSES]
+    unknown = F.collect_list(F.when(~has_status(*STATUSES), F.col("status")))
+    statuses = F.sort_array(F.concat(*known, unknown))
+    return order_log.groupBy("id").agg(statuses.alias("statuses"), F.count("*").alias("message_count"))
 
 
 def state_versions(order_log: DataFrame) -> DataFrame:
     """Validity intervals on the arrival clock: a new ``version`` whenever an order's status or location changes."""
     state = F.struct("status", "delivery_location")
-    changes = Timeline(order_log, ["id"], ["seq"]).scan(before=previous(state)).where(~state.eqNullSafe(F.col("before")))
+    timeline = Timeline(order_log, ["id"], ["seq"]).scan(before=previous(state))
+    changes = timeline.where(~state.eqNullSafe(F.col("before")))
     versions = changes.scan(version=position(), valid_to=following("arrived_at")).rows()
     return versions.select(
         "id",

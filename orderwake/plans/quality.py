@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions import strict_json
 from orderwake.functions.orders import courier, has_status, or_zero
+from orderwake.functions.times import SECOND, elapsed
+from orderwake.operators.counters import with_watermark
 from orderwake.schemas import DELIVERED, ORDER_LOG, SHIPPED, STATUSES, TEXT, TEXTS, schema
 from orderwake.session import side_by_side
 from orderwake.sources.messages import Format
 from orderwake.sources.stores import AppendLog
 
 FAULTY_ORDERS = schema(ORDER_LOG, problems=TEXTS)
+WATERMARK_SECONDS = (0, 1, 5, 15, 60, 300, 900, 3600)
 
 
 def with_problems(order_log: DataFrame) -> DataFrame:
@@ -52,3 +57,14 @@ def key_faults(messages: DataFrame, form: Format) -> DataFrame:
     problem = F.when(F.isnull("msg_key"), "no_key").when(sent_key.isNull(), "bad_key").otherwise("other_key")
     faulty = keyed.where(~sent_key.eqNullSafe(value_key))
     return faulty.select("topic", "seq", value_key.alias("value_key"), "sent_key", problem.alias("problem"))
+
+
+def watermark_sweep(log: DataFrame, delays: Sequence[int] = WATERMARK_SECONDS) -> DataFrame:
+    """How many of a log's timed rows would be late under each watermark delay, in seconds; one pass serves all."""
+    lag = elapsed("event_time", "watermark")
+    options = [
+        F.struct(F.lit(delay).alias("delay_seconds"), F.count_if(lag > delay * SECOND).alias("late_count"))
+        for delay in delays
+    ]
+    totals = with_watermark(log, 0).agg(F.array(*options).alias("options"), F.count("*").alias("timed_count"))
+    return totals.select(F.inline("options"), "timed_count")

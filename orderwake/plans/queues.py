@@ -72,7 +72,7 @@ def closing_loads(queues: DataFrame, unserved: DataFrame | None = None) -> DataF
 
 
 def slot_times(queues: DataFrame, max_load: int) -> DataFrame:
-    """The orders that ``run_queues`` gave a slot, with ``slot_at``: their arrival, or that of the delivery that made room."""
+    """The orders that got a slot, with ``slot_at``: their own arrival, or that of the delivery that made room."""
     still_queued = F.col("level") - max_load
     openings = queues.where((F.col("step") < 0) & (still_queued >= 0)).select(
         *LOCATION, (F.col("place") - still_queued).alias("place"), F.col("arrived_at").alias("opened_at")

@@ -5,7 +5,7 @@ The streaming jobs in ``orderwake.streaming`` keep the same tables up to date fr
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderwake.functions.orders import courier, has_status, posting, stage
+from orderwake.operators.joins import stacked
 from orderwake.plans.durations import delivery_matches, duration_entries
 from orderwake.plans.state import current_couriers, current_orders
 from orderwake.schemas import DELIVERED, LONG, TEXT, TIME, schema
@@ -53,7 +54,7 @@ class Report:
     def open(self, spark: SparkSession, address: str) -> ReportTable:
         """The table at ``address``: a folder, or ``<JDBC URL>#<table>``."""
         if str(address).startswith(JDBC_SCHEME):
-            return DatabaseTable(spark, address, self.columns, [self.key], DATABASE_NAMES)
+            return DatabaseTable(spark, address, self.columns, self.key, DATABASE_NAMES)
         return KeyedTable(spark, address, self.columns, [self.key])
 
     def stamped(self, rows: DataFrame) -> DataFrame:
@@ -113,6 +114,16 @@ COUNT_REPORTS = (FULFILMENT, UNDELIVERED, ASSIGNMENT, PER_COURIER)
 REPORTS = (*COUNT_REPORTS, DURATION)
 
 
+def report_rows(spark: SparkSession, reports: str, listed: Sequence[Report] = REPORTS) -> DataFrame:
+    """The rows of the report tables in a folder or database, as ``report``, ``report_key`` and ``amount``."""
+
+    def rows_of(report: Report) -> DataFrame:
+        rows = report.open(spark, report.address(reports)).read()
+        return rows.select(F.lit(report.name), report.key, report.amount).toDF("report", "report_key", "amount")
+
+    return stacked(*map(rows_of, listed))
+
+
 def reset_reports(spark: SparkSession, reports: str) -> None:
     """Empty the five report tables in a folder or database, creating those that are missing."""
     side_by_side(spark, *[report.open(spark, report.address(reports)).clear for report in REPORTS])

@@ -1,15 +1,21 @@
-"""Load master data, couriers and routes, into their keyed tables. Loading the same data twice changes nothing."""
+"""Load master data, couriers and routes, into keyed tables or onto the topics that the dispatcher reads.
+
+Loading the same data twice leaves every courier and route as it was after the first time.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.operators.latest import latest_by_key
 from orderwake.schemas import COURIER_ROSTER, FLAG, ROUTE_SHEET, TEXT, TEXTS, TIME, schema
 from orderwake.session import side_by_side
+from orderwake.sources.messages import COURIERS, ROUTES
 from orderwake.sources.stores import AppendLog, KeyedTable
-from orderwake.sources.tables import read_folder
+from orderwake.sources.topics import send
 
 COURIER_TABLE = schema(bunny_name=TEXT, location=TEXT, event_time=TIME, from_roster=FLAG)
 ROUTE_TABLE = schema(location=TEXT, route=TEXTS, from_sheet=FLAG)
@@ -36,26 +42,47 @@ def sheet_routes(sheet: DataFrame) -> DataFrame:
     return latest_by_key(sheet.where(_is_complete()), ["location"], ["line_no"])
 
 
-def enrol_couriers(spark: SparkSession, roster: str, table: str, aside: str) -> None:
+def enrol_couriers(courier_roster: DataFrame, table: str, aside: str) -> None:
     """Upsert the couriers of a roster into the courier table as free. Rows without a name go aside."""
-    rows = read_folder(spark, roster, COURIER_ROSTER)
+    spark, couriers = courier_roster.sparkSession, enrolments(courier_roster).withColumn("from_roster", F.lit(True))
     side_by_side(
         spark,
-        lambda: courier_table(spark, table).upsert(enrolments(rows).withColumn("from_roster", F.lit(True))),
-        lambda: AppendLog(spark, aside, COURIER_ROSTER).append(rows.where(~_has_name())),
+        lambda: courier_table(spark, table).upsert(couriers),
+        lambda: AppendLog(spark, aside, COURIER_ROSTER).append(courier_roster.where(~_has_name())),
     )
 
 
-def load_routes(spark: SparkSession, sheet: str, table: str, aside: str) -> None:
+def load_routes(route_sheet: DataFrame, table: str, aside: str) -> None:
     """Upsert the routes of a sheet into the route table. Lines without a location or a route go aside."""
-    lines = read_folder(spark, sheet, ROUTE_SHEET)
+    spark, routes = route_sheet.sparkSession, sheet_routes(route_sheet).withColumn("from_sheet", F.lit(True))
     side_by_side(
         spark,
-        lambda: route_table(spark, table).upsert(sheet_routes(lines).withColumn("from_sheet", F.lit(True))),
-        lambda: AppendLog(spark, aside, ROUTE_SHEET).append(lines.where(~_is_complete())),
+        lambda: route_table(spark, table).upsert(routes),
+        lambda: AppendLog(spark, aside, ROUTE_SHEET).append(route_sheet.where(~_is_complete())),
     )
 
 
+def publish_couriers(courier_roster: DataFrame, topic: str) -> DataFrame:
+    """Announce each named courier of a roster on the courier topic as free. Those without a time sign up now."""
+    timed = enrolments(courier_roster).withColumn("event_time", F.coalesce("event_time", F.current_timestamp()))
+    return send(COURIERS.encode(timed), topic)
+
+
+def publish_routes(route_sheet: DataFrame, topic: str) -> DataFrame:
+    """Announce each location's last complete line of a sheet on the route topic."""
+    return send(ROUTES.encode(sheet_routes(route_sheet)), topic)
+
+
+def add_couriers(spark: SparkSession, names: Sequence[str], topic: str) -> DataFrame:
+    """Announce a few couriers, given by name, on the courier topic."""
+    return publish_couriers(spark.createDataFrame([(name, None) for name in names], COURIER_ROSTER), topic)
+
+
+def add_route(spark: SparkSession, location: str, streets: Sequence[str], topic: str) -> DataFrame:
+    """Announce one route, given by its streets, on the route topic."""
+    return publish_routes(spark.createDataFrame([(1, location, list(streets))], ROUTE_SHEET), topic)
+
+
 def _has_name() -> Column:
     return F.col("bunny_name").isNotNull()
 

@@ -76,8 +76,7 @@ def demand_vs_couriers(order_log: DataFrame, courier_log: DataFrame) -> DataFram
     demand = undelivered.select(F.col("delivery_location").alias("location"), F.lit(True).alias("is_order"))
     supply = current_couriers(courier_log).where(~F.col("is_free")).select("location", F.lit(False).alias("is_order"))
     orders, couriers = F.count_if("is_order"), F.count_if(~F.col("is_order"))
-    return (
-        demand.unionByName(supply)
-        .groupBy("location")
-        .agg(orders.alias("undelivered_orders"), couriers.alias("bunnies_count"), (orders - couriers).alias("shortfall"))
+    locations = demand.unionByName(supply).groupBy("location")
+    return locations.agg(
+        orders.alias("undelivered_orders"), couriers.alias("bunnies_count"), (orders - couriers).alias("shortfall")
     )

@@ -1,30 +1,45 @@
-"""The four steps of an order's life. Each is a projection, so it runs on tables and streams without a shuffle."""
+"""The four steps of an order's life. Each is a projection, so it runs on tables and streams without a shuffle.
+
+A folder has no broker to number what several services write to it. So an order owns the four ``seq`` values from
+four times its number on, and every step takes the next: read by ``seq``, its last row is always its latest.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import ready_time, shipped_time, trip_time
-from orderwake.functions.times import shifted
-from orderwake.schemas import DELIVERED, READY, SHIPPED, TEXT
+from orderwake.functions.times import shifted, whole
+from orderwake.schemas import DELIVERED, READY, SHIPPED, STATUSES, TEXT
 
 
 def place(intake: DataFrame) -> DataFrame:
-    """Customers' orders as they go on the topic: the place of the courier is there, but empty."""
-    return intake.withColumn("bunny", F.array(F.lit(None).cast(TEXT)))
+    """Customers' orders, each with its ``number``, as they go on the topic: the courier's place is there, but empty."""
+    arrival = {"seq": F.col("number") * len(STATUSES), "arrived_at": F.current_timestamp()}
+    return intake.withColumns({**arrival, "bunny": F.array(F.lit(None).cast(TEXT))})
 
 
 def produce(new: DataFrame) -> DataFrame:
     """New orders once their production has ended."""
-    return new.withColumns({"status": F.lit(READY), "event_time": ready_time()})
+    return _advance(new, READY, ready_time())
 
 
 def ship(ready: DataFrame) -> DataFrame:
     """Ready orders, each with its ``distance``, once the courier ``bunny_name`` has taken them."""
-    return ready.withColumns({"status": F.lit(SHIPPED), "event_time": shipped_time(), "bunny": F.array("bunny_name")})
+    return _advance(ready, SHIPPED, shipped_time()).withColumn("bunny", F.array("bunny_name"))
 
 
 def deliver(shipped: DataFrame) -> DataFrame:
     """Shipped orders once their trip has ended."""
-    return shipped.withColumns({"status": F.lit(DELIVERED), "event_time": shifted("event_time", trip_time())})
+    return _advance(shipped, DELIVERED, shifted("event_time", trip_time()))
+
+
+def order_number() -> Column:
+    """The number that the order of a row was placed with."""
+    return whole(F.col("seq"), len(STATUSES))
+
+
+def _advance(orders: DataFrame, status: str, event_time: Column) -> DataFrame:
+    arrival = {"seq": F.coalesce(F.try_add("seq", F.lit(1)), "seq"), "arrived_at": F.current_timestamp()}
+    return orders.withColumns({**arrival, "status": F.lit(status), "event_time": event_time})

@@ -32,7 +32,8 @@ def unmatched_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNMATCHED_STARTS_SQL = """
 WITH placed AS (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_time, seq) AS n, count(*) OVER (PARTITION BY id) AS total
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_time, seq) AS n,
+        count(*) OVER (PARTITION BY id) AS total
     FROM order_log WHERE event_time IS NOT NULL),
 starts AS (
     SELECT *, (SELECT min(n) FROM placed e WHERE e.id = s.id AND e.n > s.n AND status NOT IN ('EggIsReady', 'Shipped'))

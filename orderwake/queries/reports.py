@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderwake.operators.joins import stacked
 from orderwake.plans import reports
 from orderwake.plans.reports import ASSIGNMENT, DURATION, FULFILMENT, PER_COURIER, UNDELIVERED
 from orderwake.queries.sql_terms import (
     COURIER_MESSAGES,
     COURIERS_NOW,
-    ON_TIME_ORDERS,
     ORDER_MESSAGES,
     ORDERS_NOW,
     POSTING,
     STAGE,
     duration_report,
+    on_time,
     standing,
     valid,
 )
+from orderwake.queries.topics import DECODED_ORDERS_SQL
 from orderwake.queries.workspace import Workspace
+from orderwake.sources.messages import ORDERS
 from orderwake.sources.tables import read_table, read_tables
 from orderwake.streaming import reports as live
 from orderwake.streaming.durations import start_duration_report
+from orderwake.streaming.ingest import start_ingest
 
 
 def fulfilment_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +55,8 @@ def courier_assignment_report_job(spark: SparkSession, data_dir: str) -> DataFra
     return ASSIGNMENT.open(spark, run.output).read()
 
 
-ASSIGNMENT_REPORT_SQL = f"SELECT {POSTING} AS current_location, count(*) AS bunnies_count FROM {COURIERS_NOW} GROUP BY 1"
+ASSIGNMENT_REPORT_SQL = f"""
+SELECT {POSTING} AS current_location, count(*) AS bunnies_count FROM {COURIERS_NOW} GROUP BY 1"""
 
 
 def delivered_per_courier_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,19 @@ def delivery_duration_report_job(spark: SparkSession, data_dir: str) -> DataFram
     return DURATION.open(spark, run.output).read()
 
 
-DURATION_REPORT_SQL = f"SELECT * FROM {duration_report(ON_TIME_ORDERS)}"
+DURATION_REPORT_SQL = f"SELECT * FROM {duration_report(on_time('order_log'))}"
+
+
+def duration_report_from_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same report from the raw order topic: one job decodes it into a log, and the other follows that log."""
+    run = Workspace(spark, data_dir, "topic-duration-report")
+    log = run.path("log")
+    start_ingest(spark, ORDERS.topic, run["order_messages"], log, f"{run.checkpoint}/ingest", run.aside).wait()
+    start_duration_report(spark, log, run.output, f"{run.checkpoint}/report").wait()
+    return DURATION.open(spark, run.output).read()
+
+
+TOPIC_DURATION_REPORT_SQL = f"WITH log AS ({DECODED_ORDERS_SQL}) SELECT * FROM {duration_report(on_time('log'))}"
 
 
 def duration_report_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +104,7 @@ DURATION_CORRECTIONS_SQL = f"""
 SELECT order_id,
     CASE WHEN live.location IS NULL THEN 'insert' WHEN whole.location IS NULL THEN 'delete' ELSE 'update' END AS action,
     whole.location, whole.duration_seconds, whole.delivery_timestamp
-FROM {duration_report("order_log")} whole FULL JOIN {duration_report(ON_TIME_ORDERS)} live USING (order_id)
+FROM {duration_report("order_log")} whole FULL JOIN {duration_report(on_time("order_log"))} live USING (order_id)
 WHERE (whole.location, whole.duration_seconds, whole.delivery_timestamp)
     IS DISTINCT FROM (live.location, live.duration_seconds, live.delivery_timestamp)"""
 
@@ -102,7 +114,7 @@ def report_reset_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
     home = Workspace(spark, data_dir, "rebuilt-reports").output
     reports.reset_reports(spark, home)
     reports.rebuild_reports(*read_tables(spark, data_dir, "order_log", "courier_log"), home)
-    return _listing(spark, home, reports.REPORTS)
+    return reports.report_rows(spark, home)
 
 
 REBUILT_REPORTS_SQL = f"""
@@ -118,7 +130,7 @@ def monitoring_from_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Workspace(spark, data_dir, "monitoring")
     topics = run["order_messages"], run["courier_messages"]
     live.start_monitoring(spark, *topics, run.output, run.checkpoint, run.aside).wait()
-    return _listing(spark, run.output, reports.COUNT_REPORTS)
+    return reports.report_rows(spark, run.output, reports.COUNT_REPORTS)
 
 
 MONITORED_REPORTS_SQL = f"""
@@ -128,8 +140,3 @@ UNION ALL SELECT 'undelivered', deliveryLocation, count(*) FROM orders_now WHERE
 UNION ALL SELECT 'assignment', {POSTING}, count(*) FROM {standing(COURIER_MESSAGES, "bunnyName")} GROUP BY 2
 UNION ALL SELECT 'per_courier', bunny[1], count(*) FROM {valid(ORDER_MESSAGES)}
     WHERE status = 'Delivered' AND bunny[1] IS NOT NULL GROUP BY 2"""
-
-
-def _listing(spark: SparkSession, home: str, listed: Sequence[reports.Report]) -> DataFrame:
-    tables = [one.open(spark, one.address(home)).read().select(F.lit(one.name), one.key, one.amount) for one in listed]
-    return stacked(*[table.toDF("report", "report_key", "amount") for table in tables])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 KNOWN_STATUSES = "('New', 'EggIsReady', 'Shipped', 'Delivered')"
-STAGE = "CASE WHEN status = 'New' THEN 'Open' WHEN status IN ('EggIsReady', 'Shipped') THEN 'In Progress' ELSE 'Delivered' END"
+STAGE = """
+    CASE WHEN status = 'New' THEN 'Open' WHEN status IN ('EggIsReady', 'Shipped') THEN 'In Progress'
+    ELSE 'Delivered' END"""
 POSTING = "coalesce(nullif(location, ''), 'Egg Factory')"
 
 _WHITE_SPACE = r"\x09-\x0D\x1C-\x20\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}"
@@ -34,6 +36,11 @@ def with_watermark(log: str, lateness: str) -> str:
         WINDOW earlier AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
 
 
+def on_time(order_log: str) -> str:
+    """The order rows that a one-second watermark lets through."""
+    return f"(FROM {with_watermark(order_log, '1 SECOND')} WHERE NOT is_late)"
+
+
 def matches(rows: str, minutes: int) -> str:
     """Every pair of a New and a Delivered row with nothing but EggIsReady and Shipped rows between them."""
     return f"""(
@@ -98,7 +105,9 @@ def _decoded(table: str, required: dict, optional: dict) -> str:
                 WHEN event_time IS NULL THEN 'bad_time'
                 {f"WHEN status NOT IN {KNOWN_STATUSES} THEN 'bad_status'" if "status" in readers else ""}
             END AS reason
-        FROM (SELECT *, {columns} FROM (SELECT *, {json_fields("coalesce(msg_value, msg_key)")} AS fields FROM {table})))"""
+        FROM (
+            SELECT *, {columns}
+            FROM (SELECT *, {json_fields("coalesce(msg_value, msg_key)")} AS fields FROM {table})))"""
 
 
 def valid(messages: str) -> str:
@@ -115,12 +124,13 @@ ORDERS_NOW = last_rows("order_log", "id")
 COURIERS_NOW = last_rows("courier_log", "bunny_name")
 ROUTES_NOW = last_rows("route_log", "location")
 POOL_SIZE = f"(SELECT count(*) FROM {COURIERS_NOW} WHERE {IS_FREE})"
-ON_TIME_ORDERS = f"(FROM {with_watermark('order_log', '1 SECOND')} WHERE NOT is_late)"
 
 ORDER_MESSAGES = _decoded(
     "order_messages",
     dict.fromkeys(["id", "deliveryLocation", "eventTime", "status"], json_text),
     {"bunny": _json_list, "distance": _json_integer},
 )
-COURIER_MESSAGES = _decoded("courier_messages", {"bunnyName": json_text, "eventTime": json_text}, {"location": json_text})
+COURIER_MESSAGES = _decoded(
+    "courier_messages", {"bunnyName": json_text, "eventTime": json_text}, {"location": json_text}
+)
 ROUTE_MESSAGES = _decoded("route_messages", {"location": json_text, "route": _json_list}, {})

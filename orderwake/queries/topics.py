@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwake.functions.orders import is_free
 from orderwake.operators.joins import stacked
 from orderwake.plans import catalog, exports, quality
 from orderwake.queries.sql_terms import (
@@ -18,9 +19,11 @@ from orderwake.queries.sql_terms import (
     json_text,
     standing,
     valid,
+    with_watermark,
 )
 from orderwake.queries.workspace import Workspace
 from orderwake.schemas import ORDER_LOG
+from orderwake.session import side_by_side
 from orderwake.sources import messages
 from orderwake.sources.messages import COURIERS, ORDERS, REJECTS, ROUTES
 from orderwake.sources.replay import even_cuts, instalments
@@ -41,7 +44,8 @@ def catalog_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATALOG_SIZES_SQL = f"""
-SELECT 'orders_append' AS table_name, count(*) AS row_count, count(DISTINCT id) AS key_count FROM {valid(ORDER_MESSAGES)}
+SELECT 'orders_append' AS table_name, count(*) AS row_count, count(DISTINCT id) AS key_count
+FROM {valid(ORDER_MESSAGES)}
 UNION ALL SELECT 'orders', count(*), count(DISTINCT id) FROM {standing(ORDER_MESSAGES, "id")}
 UNION ALL SELECT 'bunny_location', count(*), count(DISTINCT bunnyName) FROM {standing(COURIER_MESSAGES, "bunnyName")}
 UNION ALL SELECT 'location_route', count(*), count(DISTINCT location) FROM {standing(ROUTE_MESSAGES, "location")}"""
@@ -50,7 +54,7 @@ UNION ALL SELECT 'location_route', count(*), count(DISTINCT location) FROM {stan
 def order_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the order topic into a typed log."""
     run = Workspace(spark, data_dir, "order-ingest")
-    ingest.start_order_ingest(spark, run["order_messages"], run.output, run.checkpoint, run.aside).wait()
+    ingest.start_ingest(spark, ORDERS.topic, run["order_messages"], run.output, run.checkpoint, run.aside).wait()
     return AppendLog(spark, run.output, ORDER_LOG).read()
 
 
@@ -137,7 +141,8 @@ def stream_orders_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDERS_TABLE_SQL = f"""
-SELECT id, seq, deliveryLocation AS delivery_location, event_time, status, bunny FROM {standing(ORDER_MESSAGES, "id")}"""
+SELECT id, seq, deliveryLocation AS delivery_location, event_time, status, bunny
+FROM {standing(ORDER_MESSAGES, "id")}"""
 
 
 def stream_reference_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,12 +150,7 @@ def stream_reference_state(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Workspace(spark, data_dir, "lookups")
     topics = run["courier_messages"], run["route_messages"]
     ingest.start_lookups(spark, *topics, run.output, run.checkpoint, run.aside).wait()
-    lookups = ingest.Lookups(spark, run.output)
-    couriers = lookups.couriers.read().select(
-        F.lit(COURIERS.topic).alias("kind"), F.col("bunny_name").alias("name"), "seq", "location", is_free().alias("is_free")
-    )
-    routes = lookups.routes.read().select(F.lit(ROUTES.topic).alias("kind"), F.col("location").alias("name"), "seq", "route")
-    return stacked(couriers, routes)
+    return ingest.Lookups(spark, run.output).entries()
 
 
 LOOKUP_TABLES_SQL = f"""
@@ -167,8 +167,11 @@ def stream_consumer_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     for arrivals in instalments(log, F.col("seq"), even_cuts(log, F.col("seq"), 2)):
         feed.append(arrivals)
         sum((ingest.start_consumer(spark, name, feed.path, *home) for name, home in homes.items()), Job()).wait()
-    stored = {name: spark.read.schema(ORDER_LOG).parquet(folder) for name, (folder, _) in homes.items()}
-    return stacked(*[rows.select(F.lit(name).alias("consumer"), "seq", "id", "status") for name, rows in stored.items()])
+    stored = [
+        spark.read.schema(ORDER_LOG).parquet(folder).select(F.lit(name).alias("consumer"), "seq", "id", "status")
+        for name, (folder, _) in homes.items()
+    ]
+    return stacked(*stored)
 
 
 CONSUMED_ROWS_SQL = f"""
@@ -203,3 +206,36 @@ UNION ALL SELECT seq, id, 'no_time' FROM order_log WHERE event_time IS NULL
 UNION ALL SELECT seq, id, 'no_courier' FROM gone WHERE bunny[1] IS NULL
 UNION ALL SELECT seq, id, 'many_couriers' FROM order_log WHERE len(bunny) > 1
 UNION ALL SELECT seq, id, 'bad_distance' FROM gone WHERE distance IS NULL OR distance <= 0"""
+
+
+def topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the messages that still stand from each of the three topics to a new one, and list them."""
+    run = Workspace(spark, data_dir, "compacted")
+
+    def compact(table: str, kind: str) -> DataFrame:
+        kept = exports.compact_topic(spark, kind, run[table], run.path(kind))
+        return kept.select(F.lit(kind).alias("topic"), "seq", "msg_key", "msg_value")
+
+    return stacked(*side_by_side(spark, *[partial(compact, table, form.topic) for table, form in TOPICS.items()]))
+
+
+COMPACTED_TOPICS_SQL = f"""
+SELECT 'order' AS topic, seq, json_object('id', id)::VARCHAR AS msg_key, msg_value
+FROM {standing(ORDER_MESSAGES, "id")}
+UNION ALL SELECT 'courier', seq, json_object('bunnyName', bunnyName)::VARCHAR, msg_value
+FROM {standing(COURIER_MESSAGES, "bunnyName")}
+UNION ALL SELECT 'route', seq, json_object('location', location)::VARCHAR, msg_value
+FROM {standing(ROUTE_MESSAGES, "location")}"""
+
+
+def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many order rows an event-time job would drop under watermark delays from none to an hour."""
+    return quality.watermark_sweep(read_table(spark, data_dir, "order_log"))
+
+
+WATERMARK_SWEEP_SQL = f"""
+WITH timed AS {with_watermark("order_log", "0 SECOND")}
+SELECT delay_seconds,
+    (SELECT count(*) FROM timed WHERE event_time < watermark - to_seconds(delay_seconds)) AS late_count,
+    (SELECT count(*) FROM timed) AS timed_count
+FROM unnest({list(quality.WATERMARK_SECONDS)}) t(delay_seconds)"""

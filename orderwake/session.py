@@ -63,9 +63,10 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in memory or on disk for the length of a block; lost blocks are recomputed."""
+    """Compute ``rows`` and keep them in memory or on disk for the length of a block; lost parts are recomputed."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,13 +22,15 @@ from orderwake.session import settings_under
 JDBC_SCHEME = "jdbc:"
 JDBC_OPTIONS = "spark.orderwake.jdbc."
 
-_SQL_TYPES = {TEXT: "TEXT", INT: "INTEGER", LONG: "BIGINT", TIME: "TIMESTAMP(3) NULL"}
-_TEXT_KEY = "VARCHAR(768)"
+# The column types of new tables: standard SQL, and the databases that need others.
+_SQL_TYPES = {TEXT: "VARCHAR(32000)", INT: "INTEGER", LONG: "BIGINT", TIME: "TIMESTAMP"}
+_OWN_TYPES = dict.fromkeys(["mysql", "mariadb"], {TEXT: "TEXT", TIME: "DATETIME(3)"})
+_TEXT_KEY = "VARCHAR(768) NOT NULL"
 _REMOVED = "row_removed"
 
 
 class DatabaseTable:
-    """A database table with a primary key.
+    """A database table whose primary key is one text column.
 
     Spark's JDBC writer can only insert. So the executors insert into a companion table ``<table>_changes`` in
     parallel, and one transaction then moves the changes over. Applying the same changes twice does no harm.
@@ -39,7 +42,7 @@ class DatabaseTable:
         spark: SparkSession,
         address: str,
         columns: StructType,
-        keys: Sequence[str],
+        key: str,
         renamed: Mapping[str, str] | None = None,
     ):
         url, _, self.name = address.rpartition("#")
@@ -47,7 +50,7 @@ class DatabaseTable:
             raise ValueError("expected a JDBC URL followed by # and a plain table name")
         self.spark = spark
         self.schema = columns
-        self.keys = list(keys)
+        self.key = key
         self._changes = f"{self.name}_changes"
         self._stored_names = {name: (renamed or {}).get(name, name) for name in columns.names}
         self._options = {"url": url, **settings_under(spark, JDBC_OPTIONS)}
@@ -55,11 +58,8 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._load(self.name).select(*self._stored_names.values()).toDF(*self.schema.names).to(self.schema)
-
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose keys occur in ``wanted``."""
-        return self.read().join(wanted.select(self.keys).distinct(), self.keys, "semi")
+        stored = self.spark.read.format("jdbc").options(**self._options, dbtable=self.name).load()
+        return stored.select(*self._stored_names.values()).toDF(*self.schema.names).to(self.schema)
 
     def upsert(self, rows: DataFrame, batch: str | None = None, delete: Column | None = None) -> None:
         """Insert or replace rows of distinct keys; for those that meet ``delete``, remove the key instead."""
@@ -75,21 +75,33 @@ class DatabaseTable:
             execute(f"DELETE FROM {self.name}")
 
     def _create(self) -> None:
-        with self._transaction() as (execute, listed):
-            kinds = {field.name: _SQL_TYPES[field.dataType] for field in self.schema}
-            kinds |= {key: _TEXT_KEY for key in self.keys if self.schema[key].dataType == TEXT}
-            columns = ", ".join(f"{listed([name])} {kind}" for name, kind in kinds.items())
-            execute(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, PRIMARY KEY ({listed(self.keys)}))")
-            execute(f"CREATE TABLE IF NOT EXISTS {self._changes} ({columns}, {listed([_REMOVED])} INTEGER)")
+        types = _SQL_TYPES | _OWN_TYPES.get(self._options["url"].split(":")[1], {})
+        kinds = {field.name: types[field.dataType] for field in self.schema} | {self.key: _TEXT_KEY}
+        for table, last_clause in ((self.name, "PRIMARY KEY ({key})"), (self._changes, "{removed} INTEGER")):
+            if not self._exists(table):
+                with self._transaction() as (execute, listed):
+                    columns = "".join(f"{listed([name])} {kind}, " for name, kind in kinds.items())
+                    ending = last_clause.format(key=listed([self.key]), removed=listed([_REMOVED]))
+                    execute(f"CREATE TABLE {table} ({columns}{ending})")
+
+    def _exists(self, table: str) -> bool:
+        with closing(self._connect()) as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
+            except Py4JJavaError:
+                return False
+        return True
 
     def _apply(self, rows: DataFrame, delete: Column, whole_table: bool) -> None:
         with self._transaction() as (execute, _):
             execute(f"DELETE FROM {self._changes}")
-        flagged = rows.select(*self.schema.names, F.when(delete, 1).otherwise(0))
-        self._insert(self._changes, flagged.toDF(*self._stored_names.values(), _REMOVED))
+        # Only a removal lacks text, and not every database takes the null that Spark sends for it.
+        flagged = rows.select(*self.schema.names, F.when(delete, 1).otherwise(0).alias(_REMOVED)).fillna("")
+        staged = flagged.toDF(*self._stored_names.values(), _REMOVED)
+        staged.write.format("jdbc").options(**self._options, dbtable=self._changes).mode("append").save()
         with self._transaction() as (execute, listed):
-            keys, columns = listed(self.keys), listed(self.schema.names)
-            changed = "" if whole_table else f" WHERE ({keys}) IN (SELECT {keys} FROM {self._changes})"
+            key, columns = listed([self.key]), listed(self.schema.names)
+            changed = "" if whole_table else f" WHERE {key} IN (SELECT {key} FROM {self._changes})"
             execute(f"DELETE FROM {self.name}{changed}")
             # DISTINCT, because a retried task may have inserted its changes twice.
             kept = f"SELECT DISTINCT {columns} FROM {self._changes} WHERE {listed([_REMOVED])} = 0"
@@ -119,9 +131,3 @@ class DatabaseTable:
         options = jdbc.JDBCOptions(java.PythonUtils.toScalaMap({**self._options, "dbtable": self.name}))
         dialect = java.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
         return dialect.createConnectionFactory(options).apply(-1)
-
-    def _load(self, table: str) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options, dbtable=table).load()
-
-    def _insert(self, table: str, rows: DataFrame) -> None:
-        rows.write.format("jdbc").options(**self._options, dbtable=table).mode("append").save()

@@ -69,7 +69,8 @@ class Format:
 
     def from_log(self, log: DataFrame) -> DataFrame:
         """The rows of a stored log in the shape of decoded, valid messages."""
-        return log.withColumns({"topic": F.lit(self.topic), "is_delete": F.lit(False), "reason": F.lit(None).cast(TEXT)})
+        verdict = {"topic": F.lit(self.topic), "is_delete": F.lit(False), "reason": F.lit(None).cast(TEXT)}
+        return log.withColumns(verdict)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``msg_key`` and ``msg_value``, made from the columns of this format that ``rows`` has."""
@@ -82,9 +83,9 @@ class Format:
 
     def parse(self, messages: DataFrame) -> DataFrame:
         """Add a column per field without judging it: the cheap way to read back what ``encode`` wrote."""
-        value = F.from_json("msg_value", schema(**{field.name: field.sent_as for field in self.fields}))
-        times = {field.column: strict_json.utc_time(value[field.name]) for field in self.fields if field.kind == TIME}
-        return messages.withColumns({field.column: value[field.name] for field in self.fields} | times)
+        sent = F.from_json("msg_value", schema(**{field.name: field.sent_as for field in self.fields}))
+        times = {field.column: strict_json.utc_time(F.col(field.column)) for field in self.fields if field.kind == TIME}
+        return strict_json.unpacked(messages, sent).toDF(*messages.columns, *self.columns).withColumns(times)
 
     def _usable(self, decoded: DataFrame) -> DataFrame:
         return decoded.where((F.col("topic") == self.topic) & F.col("reason").isNull())
@@ -111,6 +112,7 @@ COURIERS = Format(
     ),
 )
 ROUTES = Format("route", (Field("location", "location", TEXT), Field("route", "route", TEXTS)))
+FORMATS = {form.topic: form for form in (ORDERS, COURIERS, ROUTES)}
 
 
 def rejects(decoded: DataFrame) -> DataFrame:

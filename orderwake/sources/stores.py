@@ -12,10 +12,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderwake.operators.joins import narrowed
 from orderwake.operators.latest import latest_by_key
 from orderwake.schemas import FLAG, LONG, TIME, schema
 from orderwake.session import cached
@@ -23,7 +25,6 @@ from orderwake.sources.tables import hadoop_path, no_rows, read_folder, stream_f
 
 COMPACT_AFTER = 30
 MIN_PART_COST = 32 * 2**20
-MAX_BROADCAST_HASHES = 4_000_000
 
 _DELETED = "_deleted"
 _VERSION = "_version"
@@ -38,7 +39,7 @@ class _Folder:
         self.schema = columns
         self._files, self._root = hadoop_path(spark, self.path)
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._root.suffix(f"/{name}")
 
     def _add_part(self, name: str, rows: DataFrame, layout: StructType) -> None:
@@ -60,11 +61,13 @@ class AppendLog(_Folder):
             self._add_part(name, rows, self.schema)
         return read_folder(self.spark, f"{self.path}/{name}", self.schema)
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._root)
+
     def read(self) -> DataFrame:
         """All rows so far."""
-        if not self._files.exists(self._root):
-            return no_rows(self.spark, self.schema)
-        return read_folder(self.spark, self.path, self.schema)
+        return read_folder(self.spark, self.path, self.schema) if self.exists() else no_rows(self.spark, self.schema)
 
     def create(self) -> None:
         """Make the folder if it is missing, so that a stream can wait on it."""
@@ -86,7 +89,12 @@ class KeyedTable(_Folder):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: StructType, keys: Sequence[str], compact_after: int = COMPACT_AFTER
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: StructType,
+        keys: Sequence[str],
+        compact_after: int = COMPACT_AFTER,
     ):
         super().__init__(spark, path, columns)
         self.keys = list(keys)
@@ -110,8 +118,8 @@ class KeyedTable(_Folder):
     def rows_for(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The rows whose keys occur in ``wanted``, which is read several times and should be cached.
 
-        Unless the keys are too many to broadcast their hashes, the table is filtered as it is scanned and only
-        the hits are shuffled. If the first key is a time, files of earlier times are skipped.
+        The table is filtered as it is scanned, so only the hits are shuffled. If the first key is a time, files
+        of earlier times are skipped.
         """
         parts = _from_last_snapshot(self._parts(before))
         rows = self._scan(parts)
@@ -119,10 +127,8 @@ class KeyedTable(_Folder):
             keys = wanted.select(self.keys).distinct()
             if self.schema[self.keys[0]].dataType == TIME:
                 rows = rows.where(F.col(self.keys[0]) >= wanted.agg(F.min(self.keys[0])).scalar())
-            if keys.count() <= MAX_BROADCAST_HASHES:
-                hashes = F.broadcast(keys.select(F.xxhash64(*self.keys).alias("_hash")))
-                rows = rows.join(hashes, F.xxhash64(*self.keys) == F.col("_hash"), "semi")
-            rows = latest_by_key(rows.join(keys, self.keys, "semi"), self.keys, [_VERSION])
+            hits = narrowed(rows, keys, self.keys).join(keys, self.keys, "semi")
+            rows = latest_by_key(hits, self.keys, [_VERSION])
         return self._visible(rows)
 
     def merge(

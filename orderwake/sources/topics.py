@@ -58,6 +58,14 @@ def open_topic(spark: SparkSession, address: str, columns: StructType = MESSAGES
     return KafkaTopic(spark, address) if address.startswith(KAFKA_SCHEME) else AppendLog(spark, address, columns)
 
 
+def send(messages: DataFrame, address: str) -> DataFrame:
+    """Send messages of distinct keys so that they overrule all that a topic holds, and return them as sent."""
+    topic = open_topic(messages.sparkSession, address)
+    last = topic.read().agg(F.max("seq")).first()[0] if isinstance(topic, AppendLog) and topic.exists() else None
+    arrival = {"seq": F.monotonically_increasing_id() + (last or 0) + 1, "arrived_at": F.current_timestamp()}
+    return topic.append(messages.withColumns(arrival))
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka records as messages. ``seq`` is unique, and keeps the order within a partition and so within a key."""
     return records.select(

@@ -18,7 +18,12 @@ ALERTS = Layout(schema(id=TEXT), schema(delivery_location=TEXT, deadline=TIME, d
 
 
 def start_overdue_alerts(
-    spark: SparkSession, order_log: str, table: str, checkpoint: str, within: int = DELIVERY_BOUND, continuous: bool = False
+    spark: SparkSession,
+    order_log: str,
+    table: str,
+    checkpoint: str,
+    within: int = DELIVERY_BOUND,
+    continuous: bool = False,
 ) -> Job:
     """Keep a table of the orders that were not delivered within ``within`` µs of their first New message.
 

@@ -16,7 +16,7 @@ from orderwake.plans import steps
 from orderwake.plans.dispatch import DISPATCHED, MAX_LOAD, NO_FREE_COURIER, Pool
 from orderwake.plans.queues import closing_loads, plan_trips, run_queues, slot_times
 from orderwake.schemas import ARRIVAL, DELIVERED, LONG, MESSAGES, READY, TEXT, TIME, schema
-from orderwake.session import cached, materialise, side_by_side
+from orderwake.session import materialise, side_by_side
 from orderwake.sources.messages import COURIERS, ORDERS, ROUTES, encode_orders
 from orderwake.sources.topics import open_topic
 from orderwake.streaming.ingest import Lookups, decoded_stream, start_validated
@@ -25,8 +25,8 @@ from orderwake.streaming.runtime import Job, Mark, Offsets, heartbeat, state_tab
 
 WAITING = schema(ARRIVAL, id=TEXT, delivery_location=TEXT, event_time=TIME, outcome=TEXT)
 LOADS = schema(delivery_location=TEXT, load=LONG)
-# In a folder, a Shipped message has the seq of the ready message, and its trip's times on the arrival clock.
-SHIPMENTS = schema(MESSAGES, leaves_at=TIME, returns_at=TIME)
+# In a folder, a Shipped message also has the seq of the ready message, and its trip's times on the arrival clock.
+SHIPMENTS = schema(MESSAGES, source_seq=LONG, leaves_at=TIME, returns_at=TIME)
 
 
 class Desk:
@@ -39,20 +39,26 @@ class Desk:
         self.loads = state_table(spark, checkpoint, "loads", LOADS, "delivery_location")
 
     def queues(self, decoded: DataFrame, pool: Pool, max_load: int, batch: str) -> DataFrame:
-        """``run_queues`` for a batch."""
+        """``run_queues`` for a batch, computed once for all that is written from it."""
         state = self.waiting.read(batch), self.loads.read(batch), self.lookups.routes.read()
-        return run_queues(ORDERS.records(decoded), *state, max_load, pool.size > 0)
+        return materialise(run_queues(ORDERS.records(decoded), *state, max_load, pool.size > 0))
 
     def ship(self, trips: DataFrame, batch: str) -> None:
         """Send the Shipped message of each trip."""
-        self.shipped.append(encode_orders(steps.ship(trips.withColumn("arrived_at", F.col("leaves_at")))), batch)
+        self.shipped.append(encode_orders(steps.ship(trips.withColumn("source_seq", F.col("seq")))), batch)
 
     def outcomes(self) -> DataFrame:
         """What has become of each ready message so far, from a folder of Shipped messages and the waiting orders."""
         shipped = ORDERS.parse(self.shipped.read()).select(
-            *["seq", "id", "delivery_location", F.lit(DISPATCHED).alias("outcome")],
-            *[F.col("event_time").alias("shipped_time"), "distance", courier().alias("bunny_name")],
-            *["leaves_at", "returns_at"],
+            F.col("source_seq").alias("seq"),
+            "id",
+            "delivery_location",
+            F.lit(DISPATCHED).alias("outcome"),
+            F.col("event_time").alias("shipped_time"),
+            "distance",
+            courier().alias("bunny_name"),
+            "leaves_at",
+            "returns_at",
         )
         return stacked(shipped, self.waiting.read().drop("arrived_at", "event_time"))
 
@@ -84,16 +90,16 @@ def start_dispatcher(
     def dispatch(decoded: DataFrame, batch: str) -> None:
         desk.lookups.refresh(decoded, batch)
         pool = Pool(desk.lookups.couriers.read().where(is_free()))
-        with cached(desk.queues(decoded, pool, max_load, batch)) as queues:
-            taken = pool.by_lot(queues.where(F.col("outcome") == DISPATCHED))
-            trips = taken.withColumns({"leaves_at": F.col("arrived_at"), "returns_at": F.col("arrived_at")})
-            side_by_side(
-                spark,
-                lambda: desk.ship(trips, batch),
-                lambda: announce(trips, batch),
-                lambda: desk.waiting.replace(queues.where(F.col("outcome") != DISPATCHED), batch),
-                lambda: desk.loads.replace(closing_loads(queues), batch),
-            )
+        queues = desk.queues(decoded, pool, max_load, batch)
+        taken = pool.by_lot(queues.where(F.col("outcome") == DISPATCHED))
+        trips = taken.withColumns({"leaves_at": F.col("arrived_at"), "returns_at": F.col("arrived_at")})
+        side_by_side(
+            spark,
+            lambda: desk.ship(trips, batch),
+            lambda: announce(trips, batch),
+            lambda: desk.waiting.replace(queues.where(F.col("outcome") != DISPATCHED), batch),
+            lambda: desk.loads.replace(closing_loads(queues), batch),
+        )
 
     return start_validated(_inputs(spark, orders, couriers, routes), checkpoint, aside, dispatch, continuous)
 
@@ -117,7 +123,8 @@ def start_live_dispatcher(
     """
     desk, clock = Desk(spark, shipped, checkpoint), Mark(spark, checkpoint, "clock")
     timers = ReleaseTimers(spark, updates, checkpoint)
-    inputs = stacked(_inputs(spark, orders, couriers, routes), heartbeat(spark, continuous)).withColumn("own", F.lit(False))
+    inputs = stacked(_inputs(spark, orders, couriers, routes), heartbeat(spark, continuous))
+    inputs = inputs.withColumn("own", F.lit(False))
     if updates != couriers:
         timers.topic.create()
         inputs = stacked(inputs, decoded_stream(spark, updates, COURIERS).withColumn("own", F.lit(True)))
@@ -135,10 +142,12 @@ def start_live_dispatcher(
         # Releasing a courier who has been deleted meanwhile would enrol it again.
         running = timers.pending.read(batch).join(enrolled, "bunny_name", "semi")
         fleet = enrolled.join(running.select("bunny_name", F.col("due_at").alias("free_at")), "bunny_name", "left")
-        pool = Pool(materialise(fleet.where(is_free() | F.col("free_at").isNotNull())), ["free_at", "arrived_at", "seq"])
+        available = materialise(fleet.where(is_free() | F.col("free_at").isNotNull()))
+        pool = Pool(available, ["free_at", "arrived_at", "seq"])
 
-        queues = materialise(desk.queues(decoded, pool, max_load, batch))
-        admitted = slot_times(queues, max_load).withColumn("slot_at", F.greatest("slot_at", instant(clock.before(batch))))
+        queues = desk.queues(decoded, pool, max_load, batch)
+        not_backdated = F.greatest("slot_at", instant(clock.before(batch)))
+        admitted = slot_times(queues, max_load).withColumn("slot_at", not_backdated)
         planned = materialise(plan_trips(admitted, pool))
         trips = planned.where(F.col("leaves_at") <= instant(now))
         unserved = planned.where(F.col("leaves_at") > instant(now)).withColumn("outcome", F.lit(NO_FREE_COURIER))

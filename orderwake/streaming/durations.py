@@ -18,7 +18,7 @@ from orderwake.operators.patterns import Pattern
 from orderwake.plans.durations import DELIVERY_BOUND, delivery_matches, delivery_pattern, duration_entries
 from orderwake.plans.reports import DURATION
 from orderwake.schemas import FLAG, LONG, ORDER_LATENESS, TEXT, TIME, schema
-from orderwake.session import cached, side_by_side
+from orderwake.session import materialise, side_by_side
 from orderwake.sources.stores import AppendLog
 from orderwake.streaming.runtime import Job, Mark, order_stream, start, state_table
 
@@ -27,11 +27,17 @@ MATCHES = schema(id=TEXT, end_seq=LONG, location=TEXT, end_time=TIME, duration_s
 
 
 def start_duration_report(
-    spark: SparkSession, order_log: str, report: str, checkpoint: str, within: int = DELIVERY_BOUND, continuous: bool = False
+    spark: SparkSession,
+    order_log: str,
+    report: str,
+    checkpoint: str,
+    within: int = DELIVERY_BOUND,
+    continuous: bool = False,
 ) -> Job:
     """Keep a report of the time from New to Delivered of each order that takes less than ``within`` µs."""
     pattern, table = delivery_pattern(within), DURATION.open(spark, report)
-    high_water, open_rows = Mark(spark, checkpoint, "high_water"), state_table(spark, checkpoint, "open", OPEN_ROWS, "seq")
+    high_water = Mark(spark, checkpoint, "high_water")
+    open_rows = state_table(spark, checkpoint, "open", OPEN_ROWS, "seq")
     match_log = AppendLog(spark, f"{checkpoint}/tables/matches", MATCHES)
 
     def publish(rows: DataFrame, held: DataFrame, watermark: Column, batch: str) -> None:
@@ -55,15 +61,20 @@ def start_duration_report(
         )
         watermark, held = shifted(instant(highest), -ORDER_LATENESS), open_rows.read(batch)
         on_time = pattern.deciding_rows(judged.where(~F.col("is_late"))).select(OPEN_ROWS.names)
-        with cached(stacked(on_time, held)) as rows:
-            side_by_side(
-                spark,
-                lambda: publish(rows, held, watermark, batch),
-                lambda: open_rows.replace(_still_open(rows, pattern, watermark), batch),
-            )
+        rows = materialise(stacked(on_time, held))
+        side_by_side(
+            spark,
+            lambda: publish(rows, held, watermark, batch),
+            lambda: open_rows.replace(_still_open(rows, pattern, watermark), batch),
+        )
 
+    # Middle rows only move the watermark, and only the end of a run gives the location. Nothing else is shuffled.
+    needed = {
+        "id": F.when(~pattern.middle, F.col("id")),
+        "delivery_location": F.when(pattern.end, F.col("delivery_location")),
+    }
     timed = order_stream(spark, order_log, *OPEN_ROWS.names).where(F.col("event_time").isNotNull())
-    return start(timed, checkpoint, match, continuous)
+    return start(timed.withColumns(needed), checkpoint, match, continuous)
 
 
 def _still_open(rows: DataFrame, pattern: Pattern, watermark: Column) -> DataFrame:

@@ -4,23 +4,21 @@ Each stage reads the log from its own position, picks one status, and appends th
 In this closed loop every shipment is delivered, which gives its slot and its courier back, and waiting changes
 no event time. So only a missing route or a fleet without any free courier holds an order back.
 
-Intake numbers the orders. An order's rows have the four ``seq`` values from four times its number on, so the
-stages need no common counter, and read by ``seq`` no location or courier ever has two orders at once.
+An order's rows have consecutive ``seq`` values, so read by ``seq`` no location or courier has two orders at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import courier, first_time, has_status, is_free, route_length
-from orderwake.functions.times import whole
 from orderwake.operators.joins import lookup, stacked
 from orderwake.plans import steps
 from orderwake.plans.dispatch import LOCATION, Pool
-from orderwake.schemas import DELIVERED, NEW, ORDER_INTAKE, ORDER_LOG, READY, SHIPPED, STATUSES
+from orderwake.schemas import DELIVERED, NEW, ORDER_INTAKE, ORDER_LOG, READY, SHIPPED
 from orderwake.session import cached, side_by_side
 from orderwake.sources.messages import COURIERS, ORDERS, ROUTES
 from orderwake.sources.stores import AppendLog
@@ -58,7 +56,7 @@ def run_lifecycle(
 def order_journeys(order_log: DataFrame) -> DataFrame:
     """One row per order of a log that ``run_lifecycle`` wrote: how far it got, with whom, and when."""
     shipped = has_status(SHIPPED)
-    journeys = order_log.groupBy(_order_number().alias("number"), "id", "delivery_location").agg(
+    journeys = order_log.groupBy(steps.order_number().alias("number"), "id", "delivery_location").agg(
         first_time(NEW).alias("created_time"),
         F.max_by("status", "seq").alias("final_status"),
         F.max(F.when(shipped, F.col("distance"))).alias("distance"),
@@ -75,9 +73,8 @@ def _start_intake(intake: str, log: AppendLog, checkpoint: str, aside: str, cont
     is_order = has_status(NEW) & F.col("event_time").isNotNull()
 
     def enter(orders: DataFrame, batch: str) -> None:
-        entry = {"seq": F.col("number") * len(STATUSES), "arrived_at": F.current_timestamp(), "distance": F.lit(0)}
-        entered = log.append(offsets.assign(steps.place(orders), "number", batch).withColumns(entry), batch)
-        offsets.raise_to(entered, _order_number(), batch)
+        placed = steps.place(offsets.assign(orders, "number", batch)).withColumn("distance", F.lit(0))
+        offsets.raise_to(log.append(placed, batch), steps.order_number(), batch)
 
     refuse = aside_log(log.spark, aside, checkpoint, ORDER_INTAKE).append
     accepting = start(rows.where(is_order).drop("bunny").dropDuplicates(), checkpoint, enter, continuous)
@@ -88,14 +85,15 @@ def _start_step(
     log: AppendLog, status: str, step: Callable[[DataFrame], DataFrame], checkpoint: str, continuous: bool
 ) -> Job:
     def advance(orders: DataFrame, batch: str) -> None:
-        _append_next(log, step(orders), batch)
+        log.append(step(orders), batch)
 
     return start(log.stream().where(has_status(status)), checkpoint, advance, continuous)
 
 
 def _start_dispatch(log: AppendLog, courier_log: str, route_log: str, checkpoint: str, continuous: bool) -> Job:
     spark = log.spark
-    lookups, waiting = Lookups(spark, f"{checkpoint}/tables"), state_table(spark, checkpoint, "waiting", ORDER_LOG, "seq")
+    lookups = Lookups(spark, f"{checkpoint}/tables")
+    waiting = state_table(spark, checkpoint, "waiting", ORDER_LOG, "seq")
 
     def dispatch(rows: DataFrame, batch: str) -> None:
         with cached(rows):
@@ -106,7 +104,7 @@ def _start_dispatch(log: AppendLog, courier_log: str, route_log: str, checkpoint
             can_ship = F.col("distance").isNotNull() & F.lit(pool.size > 0)
             side_by_side(
                 spark,
-                lambda: _append_next(log, steps.ship(pool.by_lot(ready.where(can_ship))), batch),
+                lambda: log.append(steps.ship(pool.by_lot(ready.where(can_ship))), batch),
                 lambda: waiting.replace(ready.where(~can_ship), batch),
             )
 
@@ -116,11 +114,3 @@ def _start_dispatch(log: AppendLog, courier_log: str, route_log: str, checkpoint
         ROUTES.from_log(stream_folder(spark, route_log, ROUTES.log, paced=False)),
     )
     return start(rows, checkpoint, dispatch, continuous)
-
-
-def _append_next(log: AppendLog, orders: DataFrame, batch: str) -> None:
-    log.append(orders.withColumns({"seq": F.col("seq") + 1, "arrived_at": F.current_timestamp()}), batch)
-
-
-def _order_number() -> Column:
-    return whole(F.col("seq"), len(STATUSES))

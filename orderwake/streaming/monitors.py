@@ -28,19 +28,25 @@ HOT_SHARE = 0.01
 COUNTERS = 2_000
 
 
-def start_status_counts(spark: SparkSession, order_log: str, table: str, checkpoint: str, continuous: bool = False) -> Job:
+def start_status_counts(
+    spark: SparkSession, order_log: str, table: str, checkpoint: str, continuous: bool = False
+) -> Job:
     """Keep a count of all messages of an order log per status."""
     counts = order_stream(spark, order_log).groupBy("status").agg(F.count("*").alias("message_count"))
     return start(counts, checkpoint, STATUS_COUNTS.at(spark, table).upsert, continuous)
 
 
-def start_order_counts(spark: SparkSession, order_log: str, table: str, checkpoint: str, continuous: bool = False) -> Job:
+def start_order_counts(
+    spark: SparkSession, order_log: str, table: str, checkpoint: str, continuous: bool = False
+) -> Job:
     """Keep a count of the status messages of each order."""
     counts = order_stream(spark, order_log).groupBy("id").agg(F.count("*").alias("order_statuses"))
     return start(counts, checkpoint, ORDER_COUNTS.at(spark, table).upsert, continuous)
 
 
-def start_stage_deltas(spark: SparkSession, order_log: str, changelog: str, checkpoint: str, continuous: bool = False) -> Job:
+def start_stage_deltas(
+    spark: SparkSession, order_log: str, changelog: str, checkpoint: str, continuous: bool = False
+) -> Job:
     """Append a retraction and an addition to a changelog whenever an order changes its fulfilment stage."""
     deltas = AppendLog(spark, changelog, STAGE_DELTAS)
     stages = state_table(spark, checkpoint, "stages", schema(id=TEXT, stage=TEXT), "id")
@@ -49,7 +55,8 @@ def start_stage_deltas(spark: SparkSession, order_log: str, changelog: str, chec
         moved = stages.upsert(latest_by_key(rows, ["id"]), batch)
         deltas.append(stage_deltas(rows, stages.rows_for(moved, batch)), batch)
 
-    return start(order_stream(spark, order_log).select("seq", "id", stage().alias("stage")), checkpoint, publish, continuous)
+    staged = order_stream(spark, order_log).select("seq", "id", stage().alias("stage"))
+    return start(staged, checkpoint, publish, continuous)
 
 
 def start_location_loads(

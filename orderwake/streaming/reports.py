@@ -59,28 +59,42 @@ class CurrentCounts:
         """Move the records of a batch of ``grouped`` messages. A record that counts nowhere is forgotten."""
         counts_nowhere = F.coalesce(*[one.report.name for one in self._counts]).isNull()
         new = self._groups.upsert(latest_by_key(grouped, [self._key]), batch, counts_nowhere)
-        moves = stacked(new.withColumn("sign", F.lit(1)), self._groups.rows_for(new, batch).withColumn("sign", F.lit(-1)))
+        old = self._groups.rows_for(new, batch)
+        moves = stacked(new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1)))
         side_by_side(grouped.sparkSession, *[partial(one.add, _net(moves, one.report), batch) for one in self._counts])
 
 
-def start_fulfilment_report(spark: SparkSession, order_log: str, report: str, checkpoint: str, continuous: bool = False) -> Job:
+def start_fulfilment_report(
+    spark: SparkSession, order_log: str, report: str, checkpoint: str, continuous: bool = False
+) -> Job:
     """Keep a report of how many orders are open, in progress and delivered right now."""
-    return _start_current(ORDERS.from_log(order_stream(spark, order_log)), "id", FULFILMENT, report, checkpoint, continuous)
+    orders = ORDERS.from_log(order_stream(spark, order_log))
+    return _start_current(orders, "id", FULFILMENT, report, checkpoint, continuous)
 
 
-def start_undelivered_report(spark: SparkSession, order_log: str, report: str, checkpoint: str, continuous: bool = False) -> Job:
+def start_undelivered_report(
+    spark: SparkSession, order_log: str, report: str, checkpoint: str, continuous: bool = False
+) -> Job:
     """Keep a report of the orders not yet delivered, per delivery location."""
-    return _start_current(ORDERS.from_log(order_stream(spark, order_log)), "id", UNDELIVERED, report, checkpoint, continuous)
+    orders = ORDERS.from_log(order_stream(spark, order_log))
+    return _start_current(orders, "id", UNDELIVERED, report, checkpoint, continuous)
 
 
-def start_assignment_report(spark: SparkSession, courier_log: str, report: str, checkpoint: str, continuous: bool = False) -> Job:
+def start_assignment_report(
+    spark: SparkSession, courier_log: str, report: str, checkpoint: str, continuous: bool = False
+) -> Job:
     """Keep a report of the couriers at each location, with the unassigned ones counted at the factory."""
     couriers = COURIERS.from_log(stream_folder(spark, courier_log, COURIER_LOG))
     return _start_current(couriers, "bunny_name", ASSIGNMENT, report, checkpoint, continuous)
 
 
 def start_deliveries_report(
-    spark: SparkSession, order_log: str, report: str, checkpoint: str, aside: str | None = None, continuous: bool = False
+    spark: SparkSession,
+    order_log: str,
+    report: str,
+    checkpoint: str,
+    aside: str | None = None,
+    continuous: bool = False,
 ) -> Job:
     """Keep a report of the Delivered messages of each courier. Those that name no courier go aside."""
     delivered = order_stream(spark, order_log).where(has_status(DELIVERED))
@@ -114,11 +128,14 @@ def start_monitoring(
     def count_couriers(decoded: DataFrame, batch: str) -> None:
         by_courier.update(by_courier.grouped(decoded), batch)
 
-    order_job = start_validated(decoded_stream(spark, orders, ORDERS), order_home, aside, count_orders, continuous)
-    return order_job + start_validated(decoded_stream(spark, couriers, COURIERS), courier_home, aside, count_couriers, continuous)
+    order_messages, courier_messages = decoded_stream(spark, orders, ORDERS), decoded_stream(spark, couriers, COURIERS)
+    order_job = start_validated(order_messages, order_home, aside, count_orders, continuous)
+    return order_job + start_validated(courier_messages, courier_home, aside, count_couriers, continuous)
 
 
-def _start_current(decoded: DataFrame, key: str, report: CountReport, address: str, checkpoint: str, continuous: bool) -> Job:
+def _start_current(
+    decoded: DataFrame, key: str, report: CountReport, address: str, checkpoint: str, continuous: bool
+) -> Job:
     counts = CurrentCounts(decoded.sparkSession, key, {report: address}, checkpoint)
     return start(counts.grouped(decoded), checkpoint, counts.update, continuous)
 

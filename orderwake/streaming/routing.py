@@ -16,7 +16,9 @@ from orderwake.streaming.runtime import Job, order_stream, start
 
 ROUTED_ORDERS = Layout(
     schema(seq=LONG),
-    schema(arrived_at=TIME, id=TEXT, delivery_location=TEXT, outcome=TEXT, routed_at=TIME, route_seq=LONG, distance=INT),
+    schema(
+        arrived_at=TIME, id=TEXT, delivery_location=TEXT, outcome=TEXT, routed_at=TIME, route_seq=LONG, distance=INT
+    ),
 )
 ROUTE_VERSIONS = schema(ARRIVAL, delivery_location=TEXT, distance=INT)
 

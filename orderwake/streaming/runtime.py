@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,20 +15,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderwake.operators.timeline import numbered
-from orderwake.schemas import LONG, ORDER_LOG, TIME, schema
+from orderwake.schemas import ORDER_LOG, TIME
 from orderwake.sources.stores import AppendLog, KeyedTable
-from orderwake.sources.tables import stream_folder
+from orderwake.sources.tables import hadoop_path, stream_folder
 
 INTERVAL_SETTING = "spark.orderwake.batchInterval"
 BATCH_INTERVAL = "5 seconds"
 MAX_PARTITIONS = 2**22
 
-# State per order outgrows the heap, so it goes to RocksDB unless the session says otherwise.
+# What a query runs with unless the session says otherwise. State per order outgrows the heap, so it goes to
+# RocksDB, and times are stored in a form that lets readers skip files.
 _STORE = "spark.sql.streaming.stateStore"
-STATE_DEFAULTS = {
+QUERY_DEFAULTS = {
     f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 Handler = Callable[[DataFrame, str], object]
@@ -104,25 +108,38 @@ def aside_log(spark: SparkSession, aside: str | None, checkpoint: str, columns:
 
 
 class Mark:
-    """A number that a job carries from batch to batch, such as its clock."""
+    """A number that a job carries from batch to batch, such as its clock. Every batch must set it, once."""
 
     def __init__(self, spark: SparkSession, checkpoint: str, name: str):
-        self._table = state_table(spark, checkpoint, name, schema(value=LONG))
+        self._files, self._folder = hadoop_path(spark, f"{checkpoint}/marks/{name}")
+        self._first_written: int | None = None
 
     def before(self, batch: str) -> int | None:
         """The value that ``batch`` starts from."""
-        return self._table.read(batch).first()[0] if self._table.exists(batch) else None
+        if _number(batch) == 0:
+            return None
+        with closing(self._files.open(self._folder.suffix(f"/{_number(batch) - 1}"))) as file:
+            return json.loads(file.readAllBytes())
 
     def raise_to(self, rows: DataFrame, value: Column, batch: str) -> int | None:
         """Move the mark up to the greatest ``value`` among ``rows``, and return where it then stands."""
-        return self._save(rows.agg(F.greatest(F.max(value), F.lit(self.before(batch)).cast(LONG))), batch)
+        known = [number for number in (self.before(batch), rows.agg(F.max(value)).first()[0]) if number is not None]
+        return self._set(max(known, default=None), batch)
 
     def add(self, rows: DataFrame, batch: str) -> int:
         """Move the mark up by the number of ``rows``, and return where it then stands."""
-        return self._save(rows.agg(F.count("*") + (self.before(batch) or 0)), batch)
+        return self._set((self.before(batch) or 0) + rows.count(), batch)
 
-    def _save(self, value: DataFrame, batch: str) -> int | None:
-        return self._table.replace(value.toDF("value"), batch).first()[0]
+    def _set(self, value: int | None, batch: str) -> int | None:
+        """Write the batch's file. Only the last batch is ever replayed, so this run's older files can go."""
+        number = _number(batch)
+        with closing(self._files.create(self._folder.suffix(f"/{number}"))) as file:
+            file.write(json.dumps(value).encode())
+        if self._first_written is None:
+            self._first_written = number
+        elif number - 2 >= self._first_written:
+            self._files.delete(self._folder.suffix(f"/{number - 2}"), False)
+        return value
 
 
 class Offsets(Mark):
@@ -140,15 +157,19 @@ class Offsets(Mark):
         return rows.withColumn(name, row_in_partition * MAX_PARTITIONS + F.spark_partition_id() + used + 1)
 
 
+def _number(batch: str) -> int:
+    return int(batch.rpartition("-")[2])
+
+
 def _launch(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, continuous: bool) -> StreamingQuery:
     interval = spark.conf.get(INTERVAL_SETTING, BATCH_INTERVAL)
     writer = writer.trigger(processingTime=interval) if continuous else writer.trigger(availableNow=True)
     # A query copies the session's settings as it starts, so the session gets its own back right away.
     with _starting:
-        borrowed = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        borrowed = [name for name in QUERY_DEFAULTS if spark.conf.get(name, None) is None]
         try:
             for name in borrowed:
-                spark.conf.set(name, STATE_DEFAULTS[name])
+                spark.conf.set(name, QUERY_DEFAULTS[name])
             return writer.option("checkpointLocation", f"{checkpoint}/query").start()
         finally:
             for name in borrowed:

@@ -1,6 +1,7 @@
 """The services that answer each message by itself: intake, production and delivery.
 
 None of them groups or shuffles anything. Their five-second batches are simply the trigger of a continuous job.
+A service may write to the topic that it reads, so all of them and the dispatcher can share one order topic.
 """
 
 from __future__ import annotations
@@ -10,16 +11,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderwake.functions.orders import courier
 from orderwake.plans import steps
-from orderwake.schemas import MESSAGES, NEW, ORDER_INTAKE, SHIPPED, TIME, schema
+from orderwake.schemas import LONG, MESSAGES, NEW, ORDER_INTAKE, SHIPPED, TIME, schema
 from orderwake.sources.messages import ORDERS, encode_orders
 from orderwake.sources.tables import stream_folder
 from orderwake.sources.topics import open_topic
 from orderwake.streaming.ingest import decoded_stream, start_validated
 from orderwake.streaming.runtime import Handler, Job, Offsets, start
 
-# In a folder, an answer has the seq and arrival of the message that it answers, and that message's event time.
-ANSWERS = schema(MESSAGES, source_time=TIME)
+# In a folder, an answer also has the seq and the event time of the message that it answers.
+ANSWERS = schema(MESSAGES, source_seq=LONG, source_time=TIME)
 
 
 def start_intake(spark: SparkSession, source: str, sink: str, checkpoint: str, continuous: bool = False) -> Job:
@@ -27,8 +29,8 @@ def start_intake(spark: SparkSession, source: str, sink: str, checkpoint: str, c
     topic, offsets = open_topic(spark, sink), Offsets(spark, checkpoint, "offsets")
 
     def publish(intake: DataFrame, batch: str) -> None:
-        placed = offsets.assign(steps.place(intake), "seq", batch).withColumn("arrived_at", F.current_timestamp())
-        offsets.raise_to(topic.append(ORDERS.encode(placed), batch), F.col("seq"), batch)
+        placed = steps.place(offsets.assign(intake, "number", batch))
+        offsets.raise_to(topic.append(ORDERS.encode(placed), batch), steps.order_number(), batch)
 
     return start(stream_folder(spark, source, ORDER_INTAKE).drop("bunny"), checkpoint, publish, continuous)
 
@@ -49,11 +51,18 @@ def start_delivery(
     return start_validated(orders, checkpoint, aside, _answering(spark, sink, steps.deliver), continuous)
 
 
+def read_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders that a service wrote to a folder of its own, each with the ``seq`` and time of the one it answers."""
+    answers = ORDERS.parse(open_topic(spark, folder, ANSWERS).read())
+    fields = "id", "delivery_location", "source_time", "event_time", "status", courier().alias("bunny_name"), "distance"
+    return answers.select(F.col("source_seq").alias("seq"), *fields)
+
+
 def _answering(spark: SparkSession, sink: str, step: Callable[[DataFrame], DataFrame]) -> Handler:
     topic = open_topic(spark, sink, ANSWERS)
 
     def answer(decoded: DataFrame, batch: str) -> None:
-        orders = ORDERS.records(decoded).withColumn("source_time", F.col("event_time"))
+        orders = ORDERS.records(decoded).withColumns({"source_seq": F.col("seq"), "source_time": F.col("event_time")})
         topic.append(encode_orders(step(orders)), batch)
 
     return answer

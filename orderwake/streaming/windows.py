@@ -19,12 +19,16 @@ from orderwake.sources.tables import stream_folder
 from orderwake.streaming.runtime import BATCH_INTERVAL, Handler, Job, Mark, order_stream, start
 
 FACTORY_BATCHES = Layout(schema(window_start=TIME), schema(window_end=TIME, order_count=LONG, ids=TEXTS))
-DELIVERY_BATCHES = Layout(schema(window_start=TIME, delivery_location=TEXT), schema(order_count=LONG, total_distance=LONG))
+DELIVERY_BATCHES = Layout(
+    schema(window_start=TIME, delivery_location=TEXT), schema(order_count=LONG, total_distance=LONG)
+)
 THROUGHPUT = Layout(schema(minute_start=TIME, status=TEXT), schema(on_time_count=LONG, late_count=LONG))
 LATE_ROWS = schema(topic=TEXT, seq=LONG, record_key=TEXT, event_time=TIME, watermark=TIME)
 
 
-def start_factory_batches(spark: SparkSession, order_log: str, table: str, checkpoint: str, continuous: bool = False) -> Job:
+def start_factory_batches(
+    spark: SparkSession, order_log: str, table: str, checkpoint: str, continuous: bool = False
+) -> Job:
     """Keep the ids of the New orders that arrived in each five-second window, in order of arrival."""
     batches = FACTORY_BATCHES.at(spark, table)
 
@@ -41,13 +45,16 @@ def start_factory_batches(spark: SparkSession, order_log: str, table: str, check
     return start(placed, checkpoint, collect, continuous)
 
 
-def start_delivery_batches(spark: SparkSession, order_log: str, table: str, checkpoint: str, continuous: bool = False) -> Job:
+def start_delivery_batches(
+    spark: SparkSession, order_log: str, table: str, checkpoint: str, continuous: bool = False
+) -> Job:
     """Keep the number and total distance of the Shipped orders per five-second window of arrival and location."""
     batches = DELIVERY_BATCHES.at(spark, table)
 
     def count(orders: DataFrame, batch: str) -> None:
-        windows = orders.groupBy(F.window("arrived_at", BATCH_INTERVAL).start.alias("window_start"), "delivery_location")
-        batches.add(windows.agg(F.count("*").alias("order_count"), F.sum(or_zero("distance")).alias("total_distance")), batch)
+        window_start = F.window("arrived_at", BATCH_INTERVAL).start.alias("window_start")
+        amounts = F.count("*").alias("order_count"), F.sum(or_zero("distance")).alias("total_distance")
+        batches.add(orders.groupBy(window_start, "delivery_location").agg(*amounts), batch)
 
     shipped = order_stream(spark, order_log).where(has_status(SHIPPED))
     return start(shipped.select("arrived_at", "delivery_location", "distance"), checkpoint, count, continuous)
@@ -59,8 +66,8 @@ def start_throughput(spark: SparkSession, order_log: str, table: str, checkpoint
 
     def count(judged: DataFrame, batch: str) -> None:
         windows = judged.groupBy(F.window("event_time", "1 minute").start.alias("minute_start"), "status")
-        is_late = F.col("is_late")
-        minutes.add(windows.agg(F.count_if(~is_late).alias("on_time_count"), F.count_if(is_late).alias("late_count")), batch)
+        amounts = F.count_if(~F.col("is_late")).alias("on_time_count"), F.count_if("is_late").alias("late_count")
+        minutes.add(windows.agg(*amounts), batch)
 
     changes = order_stream(spark, order_log, "seq", "event_time", "status")
     return _start_watermarked(changes, ORDER_LATENESS, checkpoint, count, continuous)
@@ -76,7 +83,8 @@ def start_late_rows(
         def capture(judged: DataFrame, batch: str) -> None:
             late_rows.append(judged.where("is_late").withColumn("topic", F.lit(form.topic)), batch)
 
-        rows = stream_folder(spark, log, form.log).select("seq", F.col(form.key.column).alias("record_key"), "event_time")
+        record_key = F.col(form.key.column).alias("record_key")
+        rows = stream_folder(spark, log, form.log).select("seq", record_key, "event_time")
         return _start_watermarked(rows, lateness, f"{checkpoint}/{form.topic}", capture, continuous)
 
     return watch(order_log, ORDERS, ORDER_LATENESS) + watch(courier_log, COURIERS, COURIER_LATENESS)
