@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import has_status, route_length, trip_time
-from orderwake.operators.joins import stacked
+from orderwake.operators.joins import lookup, stacked
 from orderwake.operators.timeline import Timeline, group_min, group_sum, numbered, running_min, running_sum
 from orderwake.plans.dispatch import DISPATCHED, LOCATION, LOCATION_FULL, NO_FREE_COURIER, NO_ROUTE, Pool
 from orderwake.schemas import DELIVERED, READY
@@ -71,14 +71,19 @@ def closing_loads(queues: DataFrame, unserved: DataFrame | None = None) -> DataF
     return loads.where(F.col("load") > 0)
 
 
-def slot_times(queues: DataFrame, max_load: int) -> DataFrame:
-    """The orders that got a slot, with ``slot_at``: their own arrival, or that of the delivery that made room."""
+def slot_times(queues: DataFrame, new_routes: DataFrame, max_load: int) -> DataFrame:
+    """The orders that ``run_queues`` gave a slot, with the time of that as ``slot_at``.
+
+    It is the last of three arrivals: the order's own, that of the delivery that made room, and, for the locations in
+    ``new_routes``, ``known_at``, that of their first route.
+    """
     still_queued = F.col("level") - max_load
     openings = queues.where((F.col("step") < 0) & (still_queued >= 0)).select(
         *LOCATION, (F.col("place") - still_queued).alias("place"), F.col("arrived_at").alias("opened_at")
     )
-    admitted = queues.where(F.col("outcome") == DISPATCHED).join(openings, [*LOCATION, "place"], "left")
-    return admitted.select(*QUEUED, "distance", F.greatest("arrived_at", "opened_at").alias("slot_at"))
+    admitted = lookup(queues.where(F.col("outcome") == DISPATCHED), new_routes, LOCATION)
+    timed = admitted.join(openings, [*LOCATION, "place"], "left")
+    return timed.select(*QUEUED, "distance", F.greatest("arrived_at", "opened_at", "known_at").alias("slot_at"))
 
 
 def plan_trips(admitted: DataFrame, fleet: Pool) -> DataFrame:

@@ -28,7 +28,8 @@ from orderwake.sources import messages
 from orderwake.sources.messages import COURIERS, ORDERS, REJECTS, ROUTES
 from orderwake.sources.replay import even_cuts, instalments
 from orderwake.sources.stores import AppendLog
-from orderwake.sources.tables import read_table, read_tables, table_path
+from orderwake.sources.tables import read_table, table_path
+from orderwake.sources.topics import open_topic
 from orderwake.streaming import ingest
 from orderwake.streaming.runtime import Job
 
@@ -66,7 +67,7 @@ FROM {valid(ORDER_MESSAGES)}"""
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unusable messages of all three topics, and list them with their reasons."""
-    rejects = [messages.rejects(form.decode(read_table(spark, data_dir, name))) for name, form in TOPICS.items()]
+    rejects = [messages.rejects(form.decode(_topic(spark, data_dir, name))) for name, form in TOPICS.items()]
     quarantine = AppendLog(spark, Workspace(spark, data_dir, "rejects").aside, REJECTS)
     return quarantine.append(stacked(*rejects)).select("topic", "seq", "reason")
 
@@ -81,7 +82,7 @@ WHERE reason IS NOT NULL"""
 
 def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages of all three topics whose key doesn't name the record in their value."""
-    return stacked(*[quality.key_faults(read_table(spark, data_dir, name), form) for name, form in TOPICS.items()])
+    return stacked(*[quality.key_faults(_topic(spark, data_dir, name), form) for name, form in TOPICS.items()])
 
 
 MESSAGE_KEY_AUDIT_SQL = f"""
@@ -124,7 +125,8 @@ FROM courier_log WHERE event_time IS NOT NULL"""
 
 def reference_events_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The courier and route topics as one series of typed events."""
-    return messages.reference_events(*read_tables(spark, data_dir, "courier_messages", "route_messages"))
+    couriers, routes = _topic(spark, data_dir, "courier_messages"), _topic(spark, data_dir, "route_messages")
+    return messages.reference_events(couriers, routes)
 
 
 REFERENCE_EVENTS_SQL = f"""
@@ -239,3 +241,7 @@ SELECT delay_seconds,
     (SELECT count(*) FROM timed WHERE event_time < watermark - to_seconds(delay_seconds)) AS late_count,
     (SELECT count(*) FROM timed) AS timed_count
 FROM unnest({list(quality.WATERMARK_SECONDS)}) t(delay_seconds)"""
+
+
+def _topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return open_topic(spark, table_path(data_dir, name)).read()

@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of the dispatcher generates more classes than the default of 100, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -2,7 +2,8 @@
 
 Each write becomes one subfolder, named after the micro-batch that made it, and is skipped if that subfolder
 is there already. It is written under a hidden name and then renamed, so readers see all of it or nothing;
-like Spark's own checkpoints, this needs storage with an atomic rename.
+like Spark's own checkpoints, this needs storage with an atomic rename. A batch that adds no rows leaves nothing
+behind, so that idle jobs don't keep waking each other up.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from orderwake.sources.tables import hadoop_path, no_rows, read_folder, stream_f
 
 COMPACT_AFTER = 30
 MIN_PART_COST = 32 * 2**20
+MAX_EMPTY_PART_BYTES = 8 * 2**10
 
 _DELETED = "_deleted"
 _VERSION = "_version"
@@ -42,11 +44,25 @@ class _Folder:
     def _child(self, name: str) -> JavaObject:
         return self._root.suffix(f"/{name}")
 
-    def _add_part(self, name: str, rows: DataFrame, layout: StructType) -> None:
+    def _size(self, name: str) -> int:
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def _add_part(self, name: str, rows: DataFrame, layout: StructType, even_if_empty: bool = False) -> bool:
+        """Write ``rows`` as the subfolder ``name``, and say whether it was added."""
         hidden = f"_writing-{uuid.uuid4().hex}"
-        rows.select(layout.names).to(layout).write.parquet(f"{self.path}/{hidden}")
-        if self._files.exists(self._child(name)) or not self._files.rename(self._child(hidden), self._child(name)):
+        draft = f"{hidden}/part"
+        rows.select(layout.names).to(layout).write.parquet(f"{self.path}/{draft}")
+        is_wanted = even_if_empty or self._has_rows(draft, layout)
+        target = self._child(name)
+        if is_wanted and (self._files.exists(target) or not self._files.rename(self._child(draft), target)):
             raise RuntimeError(f"another job wrote {self.path}/{name} first")
+        self._files.delete(self._child(hidden), True)
+        return is_wanted
+
+    def _has_rows(self, name: str, layout: StructType) -> bool:
+        if self._size(name) > MAX_EMPTY_PART_BYTES:
+            return True
+        return not read_folder(self.spark, f"{self.path}/{name}", layout).isEmpty()
 
 
 class AppendLog(_Folder):
@@ -57,8 +73,8 @@ class AppendLog(_Folder):
         name = batch or uuid.uuid4().hex
         if self._files.exists(self._child(name)):
             _discard(rows)
-        else:
-            self._add_part(name, rows, self.schema)
+        elif not self._add_part(name, rows, self.schema):
+            return no_rows(self.spark, self.schema)
         return read_folder(self.spark, f"{self.path}/{name}", self.schema)
 
     def exists(self) -> bool:
@@ -172,22 +188,27 @@ class KeyedTable(_Folder):
         parts = _from_last_snapshot(self._parts())
         if len(parts) < 2 or len(parts) % self._compact_after:
             return False
-        sizes = [self._files.getContentSummary(self._child(part)).getLength() for part in parts]
+        sizes = [self._size(part) for part in parts]
         return sum(max(size, MIN_PART_COST) for size in sizes[1:]) >= sizes[0]
 
     def _write(self, kind: str, rows: DataFrame, batch: str | None, deleted: Column) -> DataFrame:
         parts = self._parts()
-        name = next((part for part in parts if _is_from(part, batch)), None)
-        if name:
+        if replayed := [part for part in parts if _is_from(part, batch)]:
             _discard(rows)
-        else:
-            version = int(parts[-1].partition(".")[0]) + 1 if parts else 1
-            name = f"{version:012d}.{kind}.{batch or uuid.uuid4().hex}"
-            self._add_part(name, rows.withColumns({_DELETED: deleted, _VERSION: F.lit(version)}), self._layout)
-            self._own_parts.append(name)
-            while kind == _SNAPSHOT and parts and self._own_parts[0] < _from_last_snapshot(parts)[0]:
-                self._files.delete(self._child(self._own_parts.pop(0)), True)
-        return self._scan([name]).select(self.schema.names)
+            return self._scan(replayed).select(self.schema.names)
+
+        version = int(parts[-1].partition(".")[0]) + 1 if parts else 1
+        name = f"{version:012d}.{kind}.{batch or uuid.uuid4().hex}"
+        versioned = rows.withColumns({_DELETED: deleted, _VERSION: F.lit(version)})
+        added = [name] if self._add_part(name, versioned, self._layout, even_if_empty=kind == _SNAPSHOT) else []
+        self._own_parts += added
+        if kind == _SNAPSHOT and parts:
+            self._remove_own_parts_before(_from_last_snapshot(parts)[0])
+        return self._scan(added).select(self.schema.names)
+
+    def _remove_own_parts_before(self, part: str) -> None:
+        while self._own_parts[0] < part:
+            self._files.delete(self._child(self._own_parts.pop(0)), True)
 
     def _parts(self, before: str | None = None) -> list[str]:
         listed = self._files.listStatus(self._root) if self._files.exists(self._root) else []

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderwake.functions.orders import or_zero
 from orderwake.schemas import MESSAGES
 from orderwake.session import settings_under
 from orderwake.sources.stores import AppendLog
@@ -19,6 +20,35 @@ KAFKA_SCHEME = "kafka://"
 KAFKA_OPTIONS = "spark.orderwake.kafka."
 MAX_KAFKA_PARTITIONS = 65_536
 
+# In stored bytes: the least that is worth a task, and how much per core is sure to come in enough row groups.
+MIN_TASK_BYTES = 2**19
+MAX_SPREAD_BYTES_PER_CORE = 2**24
+
+
+class FolderTopic(AppendLog):
+    """A topic in a folder.
+
+    Decoding costs ten times as much as reading, and a small folder has too few row groups to occupy the cluster.
+    So its messages are spread over the cores first. Those of a large folder are never shuffled.
+    """
+
+    def read(self) -> DataFrame:
+        return self._spread(super().read())
+
+    def stream(self, paced: bool = True) -> DataFrame:
+        return self._spread(super().stream(paced))
+
+    def last_seq(self) -> int:
+        """The highest ``seq`` so far."""
+        return super().read().agg(or_zero(F.max("seq"))).first()[0]
+
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        size = self._files.getContentSummary(self._root).getLength() if self.exists() else 0
+        cores = self.spark.sparkContext.defaultParallelism
+        if not 2 * MIN_TASK_BYTES <= size < cores * MAX_SPREAD_BYTES_PER_CORE:
+            return messages
+        return messages.repartition(min(size // MIN_TASK_BYTES, cores), "seq")
+
 
 class KafkaTopic:
     """A Kafka topic, read and written like a folder of messages. Writes are at least once."""
@@ -43,26 +73,29 @@ class KafkaTopic:
         options = {"startingOffsets": "earliest", **self.options, **pace(self.spark, paced)}
         return from_kafka(self.spark.readStream.format("kafka").options(subscribe=self.name, **options).load())
 
+    def last_seq(self) -> int:
+        """Always 0, as the brokers number what is sent."""
+        return 0
+
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Send ``rows``. A replayed ``batch`` sends the same messages again."""
         to_kafka(rows).write.format("kafka").options(topic=self.name, **self.options).save()
         return rows
 
 
-Topic = AppendLog | KafkaTopic
+Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(spark: SparkSession, address: str, columns: StructType = MESSAGES) -> Topic:
     """The topic at ``address``. A folder keeps all ``columns`` of a message, Kafka only its key and value."""
     address = str(address)
-    return KafkaTopic(spark, address) if address.startswith(KAFKA_SCHEME) else AppendLog(spark, address, columns)
+    return KafkaTopic(spark, address) if address.startswith(KAFKA_SCHEME) else FolderTopic(spark, address, columns)
 
 
 def send(messages: DataFrame, address: str) -> DataFrame:
     """Send messages of distinct keys so that they overrule all that a topic holds, and return them as sent."""
     topic = open_topic(messages.sparkSession, address)
-    last = topic.read().agg(F.max("seq")).first()[0] if isinstance(topic, AppendLog) and topic.exists() else None
-    arrival = {"seq": F.monotonically_increasing_id() + (last or 0) + 1, "arrived_at": F.current_timestamp()}
+    arrival = {"seq": F.monotonically_increasing_id() + topic.last_seq() + 1, "arrived_at": F.current_timestamp()}
     return topic.append(messages.withColumns(arrival))
 
 

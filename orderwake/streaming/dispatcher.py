@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwake.functions.orders import courier, is_free
+from orderwake.functions.orders import courier, is_free, or_zero
 from orderwake.functions.times import instant
 from orderwake.operators.joins import stacked
 from orderwake.plans import steps
@@ -43,6 +43,10 @@ class Desk:
         state = self.waiting.read(batch), self.loads.read(batch), self.lookups.routes.read()
         return materialise(run_queues(ORDERS.records(decoded), *state, max_load, pool.size > 0))
 
+    def last_courier_seq(self) -> int:
+        """The ``seq`` that an update must exceed to overrule what the courier topic says."""
+        return self.lookups.couriers.read().agg(or_zero(F.max("seq"))).first()[0]
+
     def ship(self, trips: DataFrame, batch: str) -> None:
         """Send the Shipped message of each trip."""
         self.shipped.append(encode_orders(steps.ship(trips.withColumn("source_seq", F.col("seq")))), batch)
@@ -83,7 +87,8 @@ def start_dispatcher(
     update_topic = open_topic(spark, updates, UPDATE_MESSAGES)
 
     def announce(trips: DataFrame, batch: str) -> None:
-        pairs = courier_updates(offsets.assign(trips, "turn", batch))
+        above = desk.last_courier_seq() if updates == couriers else 0
+        pairs = courier_updates(offsets.assign(trips, "turn", batch, above=above // 2))
         placed = pairs.withColumns({"seq": 2 * F.col("turn") + F.col("half"), "arrived_at": F.col("due_at")})
         offsets.raise_to(update_topic.append(COURIERS.encode(placed), batch), F.shiftright("seq", 1), batch)
 
@@ -122,7 +127,7 @@ def start_live_dispatcher(
     for more than its last message, so it is never sent out twice while its allocation is still on its way.
     """
     desk, clock = Desk(spark, shipped, checkpoint), Mark(spark, checkpoint, "clock")
-    timers = ReleaseTimers(spark, updates, checkpoint)
+    enrolled, timers = desk.lookups.couriers, ReleaseTimers(spark, updates, checkpoint)
     inputs = stacked(_inputs(spark, orders, couriers, routes), heartbeat(spark, continuous))
     inputs = inputs.withColumn("own", F.lit(False))
     if updates != couriers:
@@ -131,30 +136,37 @@ def start_live_dispatcher(
 
     def refresh(decoded: DataFrame, batch: str) -> None:
         # The job's own updates are older than the others of the batch.
-        desk.lookups.couriers.apply(decoded.where("own"), f"{batch}-own")
+        enrolled.apply(decoded.where("own"), f"{batch}-own")
         desk.lookups.refresh(decoded.where(~F.col("own")), batch)
 
+    def line_up(decoded: DataFrame, running: DataFrame, batch: str) -> Pool:
+        """The couriers who are free or will be, the earliest first."""
+        fleet = enrolled.read().join(running.select("bunny_name", "due_at"), "bunny_name", "left")
+        available = fleet.where(is_free() | F.col("due_at").isNotNull())
+        dated = available.join(enrolled.newcomers(decoded, batch), "bunny_name", "left")
+        lined = dated.withColumn("free_at", F.coalesce("due_at", "known_at")).drop("due_at", "known_at")
+        return Pool(materialise(lined), ["free_at", "arrived_at", "seq"])
+
     def dispatch(decoded: DataFrame, batch: str) -> None:
         _, now = side_by_side(
             spark, lambda: refresh(decoded, batch), lambda: clock.raise_to(decoded, F.unix_micros("arrived_at"), batch)
         )
-        enrolled = desk.lookups.couriers.read()
         # Releasing a courier who has been deleted meanwhile would enrol it again.
-        running = timers.pending.read(batch).join(enrolled, "bunny_name", "semi")
-        fleet = enrolled.join(running.select("bunny_name", F.col("due_at").alias("free_at")), "bunny_name", "left")
-        available = materialise(fleet.where(is_free() | F.col("free_at").isNotNull()))
-        pool = Pool(available, ["free_at", "arrived_at", "seq"])
+        running = timers.pending.read(batch).join(enrolled.read(), "bunny_name", "semi")
+        pool = line_up(decoded, running, batch)
 
         queues = desk.queues(decoded, pool, max_load, batch)
+        new_routes = desk.lookups.routes.newcomers(decoded, batch).withColumnRenamed("location", "delivery_location")
         not_backdated = F.greatest("slot_at", instant(clock.before(batch)))
-        admitted = slot_times(queues, max_load).withColumn("slot_at", not_backdated)
+        admitted = slot_times(queues, new_routes, max_load).withColumn("slot_at", not_backdated)
         planned = materialise(plan_trips(admitted, pool))
         trips = planned.where(F.col("leaves_at") <= instant(now))
         unserved = planned.where(F.col("leaves_at") > instant(now)).withColumn("outcome", F.lit(NO_FREE_COURIER))
+        above = desk.last_courier_seq() if updates == couriers else 0
         side_by_side(
             spark,
             lambda: desk.ship(trips, batch),
-            lambda: timers.advance(running, trips, now, batch),
+            lambda: timers.advance(running, trips, now, batch, above),
             lambda: desk.waiting.replace(stacked(queues.where(F.col("outcome") != DISPATCHED), unserved), batch),
             lambda: desk.loads.replace(closing_loads(queues, unserved), batch),
         )

@@ -148,9 +148,12 @@ class Offsets(Mark):
     After writing, ``raise_to`` the highest number that was used.
     """
 
-    def assign(self, rows: DataFrame, name: str, batch: str, order: Sequence[str] = ()) -> DataFrame:
-        """Add the numbers as ``name``: following ``order`` if there is one, else with gaps but without a shuffle."""
-        used = self.before(batch) or 0
+    def assign(self, rows: DataFrame, name: str, batch: str, order: Sequence[str] = (), above: int = 0) -> DataFrame:
+        """Add the numbers as ``name``: following ``order`` if there is one, else with gaps but without a shuffle.
+
+        ``above`` is the highest number of other writers that these rows have to overrule.
+        """
+        used = max(self.before(batch) or 0, above)
         if order:
             return numbered(rows, order, name).withColumn(name, F.col(name) + used)
         row_in_partition = F.monotonically_increasing_id() % 2**33

@@ -52,10 +52,12 @@ def check_live_fleet(rows, data_dir, max_load=2):
     ready = {row["seq"]: row for row in orders if row["status"] == "EggIsReady"}
     assert keyed(rows, "seq").keys() == ready.keys()
 
-    trips, back_at = [row for row in rows if row["outcome"] == "shipped"], {}
+    trips = [row for row in rows if row["outcome"] == "shipped"]
+    routed_at, back_at = _first_arrivals(data_dir, ROUTES), _first_arrivals(data_dir, COURIERS)
     for trip in sorted(trips, key=lambda trip: (trip["leaves_at"], trip["returns_at"])):
         assert trip["leaves_at"] >= ready[trip["seq"]]["arrived_at"]
-        assert trip["leaves_at"] >= back_at.get(trip["bunny_name"], trip["leaves_at"])
+        assert trip["leaves_at"] >= routed_at[trip["delivery_location"]]
+        assert trip["leaves_at"] >= back_at[trip["bunny_name"]]
         assert is_delay(trip["returns_at"] - trip["leaves_at"], trip["distance"])
         back_at[trip["bunny_name"]] = trip["returns_at"]
 
@@ -96,6 +98,11 @@ def check_lifecycle(rows, data_dir):
             assert row["distance"] is row["bunny_name"] is row["shipped_time"] is row["delivered_time"] is None
 
 
+def _first_arrivals(data_dir, form):
+    last_first = sorted(models.records(data_dir, form), key=lambda row: row["arrived_at"], reverse=True)
+    return {row[form.key.column]: row["arrived_at"] for row in last_first}
+
+
 def _check_answers(rows, data_dir, asked, answered, least_delay):
     sources = {row["seq"]: row for row in models.records(data_dir, ORDERS) if row["status"] == asked}
     assert keyed(rows, "seq").keys() == sources.keys()

@@ -94,6 +94,14 @@ def test_a_live_courier_takes_the_next_order_when_its_timer_fires(spark, site):
     assert at(11) <= updates[1]["arrived_at"] == updates[2]["arrived_at"] < at(21)
 
 
+@pytest.mark.parametrize(("start", "moves"), [(start_dispatcher, ["Pier", ""]), (start_live_dispatcher, ["Pier"])])
+def test_updates_on_the_courier_topic_itself_overrule_what_it_held(spark, site, start, moves):
+    site.updates = table_path(site.feed, "courier_messages")
+    enrolment = courier_message(0, "Ada") | {"seq": 2**40}
+    outcomes_after(site, start, [ready(1)], [enrolment], [route_message(0, "Pier", ["Ash"])])
+    assert [row["location"] for row in sent(spark, site.updates, COURIERS)] == [None, *moves]
+
+
 def test_a_release_is_held_across_a_stop_until_it_is_due(spark, site):
     site.run(start_courier_releases, order_log=[order(1, "Shipped", bunny=["Ada"], distance=9)], courier_log=[ADA])
     assert [row["location"] for row in sent(spark, site.output, COURIERS)] == ["Pier"]

@@ -88,6 +88,12 @@ def test_a_log_takes_each_batch_once_and_hides_failed_writes(spark, tmp_path):
     assert contents(log.read()) == {"a": 1, "c": 3}
 
 
+def test_batches_without_rows_leave_nothing_behind(spark, tmp_path):
+    assert AppendLog(spark, str(tmp_path), PAIRS).append(pairs(spark), "job-0").isEmpty()
+    assert KeyedTable(spark, str(tmp_path), PAIRS, ["name"]).upsert(pairs(spark), "job-0").isEmpty()
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_mark_only_rises_and_can_be_replayed(spark, tmp_path):
     mark = Mark(spark, str(tmp_path), "clock")
     reached = [mark.raise_to(spark.range(size), F.col("id"), f"job-{n}") for n, size in enumerate([0, 6, 3, 0, 9])]
