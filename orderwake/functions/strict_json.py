@@ -1,11 +1,11 @@
 """Strict JSON decoding on top of ``from_json``.
 
 On its own ``from_json`` is forgiving: it ignores whatever follows the first value and turns numbers into
-strings. Here fields are parsed as variants, which keep their JSON type, and the text is parsed as the first
-element of an array whose second element must come out intact.
+strings. Neither can happen to a *plain* message, which is compact, has the declared fields in order and needs no
+escapes. Nearly all messages are plain, so a regular expression picks them out and ``from_json`` reads them as is.
 
-That is costly, and nearly all messages are *plain*: complete, compact, in the declared field order and without
-escapes. A regular expression recognises these, and their values are simply cut out of the text.
+All others take a slower way. Their fields are parsed as variants, which keep their JSON type, and the text is parsed
+as the first element of an array whose second element must come out intact.
 """
 
 from __future__ import annotations
@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from orderwake.schemas import INT, TEXT, TEXTS, TIME
+from orderwake.schemas import INT, TEXT, TEXTS, TIME, schema
 
 # How times are written in messages. Readers also accept fewer fraction digits, or none.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
-_TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,3})?"
+_TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,3})?\z"
 
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": TIME_FORMAT}
@@ -33,15 +33,9 @@ _WRITE_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampForm
 _JSON_TYPES = {TEXT: ["STRING"], INT: ["BIGINT"], TEXTS: ["ARRAY<STRING>", "ARRAY<VOID>"]}
 
 # The values of a plain message. Some producers put a type tag before the first field.
-_STRING = r'"[^"\\\x00-\x1f]*"'
-_LISTED_STRING = r'"[^"\\\x00-\x1f\]]*"'
+_STRING = r'"[^"\\\x00-\x1f]*+"'
 _TYPE_TAG = rf'"\$type":{_STRING},'
-_PLAIN_VALUES = {
-    TEXT: _STRING,
-    TIME: f'"{_TIME_PATTERN}"',
-    INT: r"0|[1-9]\d{0,8}",
-    TEXTS: rf"\[(?:null|{_LISTED_STRING}(?:,{_LISTED_STRING})*+)?\]",
-}
+_PLAIN_VALUES = {TEXT: _STRING, INT: r"0|[1-9]\d{0,8}", TEXTS: rf"\[(?:null|{_STRING}(?:,{_STRING})*+)?\]"}
 
 
 @dataclass(frozen=True)
@@ -56,6 +50,7 @@ class Field:
 
     @property
     def sent_as(self) -> DataType:
+        """The type of the JSON value: times travel as text."""
         return TEXT if self.kind == TIME else self.kind
 
 
@@ -64,9 +59,7 @@ def with_fields(rows: DataFrame, text: Column, fields: Sequence[Field]) -> DataF
 
     Also adds ``flaw``, the first that applies of not_object, missing_field, wrong_type and bad_time, else null.
     """
-    parsed, values, verdict = _decoding(tuple(fields))
-    decoded = unpacked(unpacked(rows.withColumn("_text", text), parsed), values)
-    return decoded.withColumns(verdict).drop("_text", "_parsed")
+    return unpacked(rows.withColumn("_text", text), _decoder(tuple(fields))).drop("_text")
 
 
 def unpacked(rows: DataFrame, struct: Column) -> DataFrame:
@@ -89,45 +82,39 @@ def to_object(**fields: Column) -> Column:
 
 
 @cache
-def _decoding(fields: tuple[Field, ...]) -> tuple[Column, Column, dict[str, Column]]:
-    """The three steps that decode ``_text``: parse it unless it is plain, take the values, and judge them."""
-    text, is_plain = F.col("_text"), F.isnull("_parsed")
-    parsed = F.when(text.rlike(_plain_pattern(fields)), None).otherwise(_parse(text, fields))
-    values = [F.when(is_plain, _cut(text, f)).otherwise(F.col(f"_parsed.{f.column}")).alias(f.column) for f in fields]
-    bad_time = _any(F.isnull(field.column) for field in fields if field.kind == TIME)
-    flaw = F.coalesce("_parsed.flaw", F.when(bad_time, "bad_time"))
-    defaults = {f.column: F.coalesce(f.column, F.lit(f.default)) for f in fields if f.default is not None}
-    return F.struct(parsed.alias("_parsed")), F.struct(*values), {**defaults, "flaw": flaw}
+def _decoder(fields: tuple[Field, ...]) -> Column:
+    """The struct of columns that ``with_fields`` makes of ``_text``."""
+    text = F.col("_text")
+    # A plain message has no field named flaw, so that comes out null.
+    plain = F.from_json(text, schema(**{field.name: field.sent_as for field in fields}, flaw=TEXT))
+    sent = F.when(text.rlike(_plain_pattern(fields)), plain).otherwise(_parse_strictly(text, fields))
 
+    def to_columns(values: Column) -> Column:
+        return F.struct(*[_converted(values[field.name], field) for field in fields], values["flaw"].alias("flaw"))
 
-def _plain_pattern(fields: Sequence[Field]) -> str:
-    def member(field: Field) -> str:
-        name, value = f'"{re.escape(field.name)}"', _PLAIN_VALUES[field.kind]
-        return f",{name}:(?:{value})" if field.required else f"(?:,{name}:(?:null|{value}))?"
+    def judge_times(row: Column) -> Column:
+        bad_time = _any(row[field.column].isNull() for field in fields if field.kind == TIME)
+        return F.when(bad_time & row["flaw"].isNull(), row.withField("flaw", F.lit("bad_time"))).otherwise(row)
 
-    members = "".join(map(member, fields)).removeprefix(",")
-    return rf"\A\{{(?:{_TYPE_TAG})?{members}\}}\z"
+    return _let(_let(sent, to_columns), judge_times)
 
 
-def _cut(text: Column, field: Field) -> Column:
-    """A field of a plain object. No string there holds a quote, so the field's name can't be mistaken."""
+def _converted(value: Column, field: Field) -> Column:
+    if field.kind == TIME:
+        value = F.when(value.rlike(_TIME_PATTERN), utc_time(value))
+    return (value if field.default is None else F.coalesce(value, F.lit(field.default))).alias(field.column)
 
-    def starts(opening: str) -> Column:
-        return text.contains(f'"{field.name}":{opening}')
 
-    def between(opening: str, closing: str) -> Column:
-        return F.substring_index(F.substring_index(text, f'"{field.name}":{opening}', -1), closing, 1)
+def _plain_pattern(fields: Sequence[Field]) -> str:
+    def member(field: Field) -> str:
+        name, value = f'"{re.escape(field.name)}"', _PLAIN_VALUES[field.sent_as]
+        return f",{name}:(?:{value})" if field.required else f"(?:,{name}:(?:null|{value}))?"
 
-    if field.kind == TEXTS:
-        strings = F.when(starts('["'), F.split(between('["', '"]'), '","'))
-        return strings.when(starts("[]"), F.array()).when(starts("[null]"), F.array(F.lit(None)))
-    if field.kind == INT:
-        return F.when(starts("") & ~starts("null"), F.substring_index(between("", "}"), ",", 1).cast("int"))
-    string = between('"', '"') if field.required else F.when(starts('"'), between('"', '"'))
-    return utc_time(string) if field.kind == TIME else string
+    members = "".join(map(member, fields)).removeprefix(",")
+    return rf"\A\{{(?:{_TYPE_TAG})?{members}\}}\z"
 
 
-def _parse(text: Column, fields: Sequence[Field]) -> Column:
+def _parse_strictly(text: Column, fields: Sequence[Field]) -> Column:
     """A struct of the fields of any text, and of its ``flaw`` unless that is a bad time."""
 
     def judge(sent: Column, typed: Column) -> Column:
@@ -137,8 +124,7 @@ def _parse(text: Column, fields: Sequence[Field]) -> Column:
             .when(_any(absent[field] for field in fields if field.required), "missing_field")
             .when(_any(typed[field.name].isNull() != absent[field] for field in fields), "wrong_type")
         )
-        values = [(_parse_time(typed[f.name]) if f.kind == TIME else typed[f.name]).alias(f.column) for f in fields]
-        return F.struct(*values, flaw.alias("flaw"))
+        return typed.withField("flaw", flaw)
 
     def convert(sent: Column) -> Column:
         typed = F.struct(*[_from_variant(sent[field.name], field.sent_as).alias(field.name) for field in fields])
@@ -166,10 +152,6 @@ def _from_variant(value: Column, kind: DataType) -> Column:
     return F.when(fits, F.try_variant_get(value, "$", kind.simpleString()))
 
 
-def _parse_time(text: Column) -> Column:
-    return F.when(text.rlike(rf"\A{_TIME_PATTERN}\z"), utc_time(text))
-
-
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often it is used."""
     return F.transform(F.array(value), use)[0]
