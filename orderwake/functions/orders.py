@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderwake.functions.times import MILLISECOND, SECOND, shifted
+from orderwake.functions.times import MILLISECOND, SECOND, micros, shifted
 from orderwake.schemas import NEW, UNDER_WAY
 
 # The labels that the reports show: the three fulfilment stages, and where unassigned couriers are counted.
@@ -80,4 +80,5 @@ def _spread_delay(seconds: Column) -> Column:
     generator, so a retried task, a replayed batch and a repeated message all arrive at the same delay.
     """
     least = seconds.cast("long")
-    return F.when(least > 0, (least + F.pmod(F.xxhash64("id", "event_time"), least)) * SECOND).otherwise(0)
+    extra = F.pmod(F.xxhash64("id", "event_time"), least)
+    return F.when(least > 0, (least + extra) * micros(SECOND)).otherwise(0)

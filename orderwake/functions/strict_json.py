@@ -59,16 +59,24 @@ def with_fields(rows: DataFrame, text: Column, fields: Sequence[Field]) -> DataF
 
     Also adds ``flaw``, the first that applies of not_object, missing_field, wrong_type and bad_time, else null.
     """
-    return unpacked(rows.withColumn("_text", text), _decoder(tuple(fields))).drop("_text")
+    sent = fields_of(_parser(tuple(fields))).alias(*[field.column for field in fields], "flaw")
+    decoded = rows.withColumn("_text", text).select(*rows.columns, sent)
+    for field in fields:
+        if field.kind == TIME:
+            decoded = decoded.withColumn(field.column, F.explode(F.array(_parse_time(F.col(field.column)))))
+            decoded = decoded.withColumn("flaw", F.coalesce("flaw", F.when(F.isnull(field.column), "bad_time")))
+        elif field.default is not None:
+            decoded = decoded.withColumn(field.column, F.coalesce(field.column, F.lit(field.default)))
+    return decoded
 
 
-def unpacked(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a costly ``struct`` as columns, so that it is computed once per row.
+def fields_of(struct: Column) -> Column:
+    """The fields of a costly ``struct`` as columns, such that it is computed once per row.
 
     After ``withColumns`` the optimizer copies an expression into every later filter on it; it doesn't look
-    through a generator.
+    through a generator such as ``inline`` or ``explode``.
     """
-    return rows.select("*", F.inline(F.array(struct)))
+    return F.inline(F.array(struct))
 
 
 def utc_time(text: Column) -> Column:
@@ -82,27 +90,12 @@ def to_object(**fields: Column) -> Column:
 
 
 @cache
-def _decoder(fields: tuple[Field, ...]) -> Column:
-    """The struct of columns that ``with_fields`` makes of ``_text``."""
+def _parser(fields: tuple[Field, ...]) -> Column:
+    """A struct of the fields of the column ``_text`` as they were sent, and of its ``flaw``."""
     text = F.col("_text")
     # A plain message has no field named flaw, so that comes out null.
     plain = F.from_json(text, schema(**{field.name: field.sent_as for field in fields}, flaw=TEXT))
-    sent = F.when(text.rlike(_plain_pattern(fields)), plain).otherwise(_parse_strictly(text, fields))
-
-    def to_columns(values: Column) -> Column:
-        return F.struct(*[_converted(values[field.name], field) for field in fields], values["flaw"].alias("flaw"))
-
-    def judge_times(row: Column) -> Column:
-        bad_time = _any(row[field.column].isNull() for field in fields if field.kind == TIME)
-        return F.when(bad_time & row["flaw"].isNull(), row.withField("flaw", F.lit("bad_time"))).otherwise(row)
-
-    return _let(_let(sent, to_columns), judge_times)
-
-
-def _converted(value: Column, field: Field) -> Column:
-    if field.kind == TIME:
-        value = F.when(value.rlike(_TIME_PATTERN), utc_time(value))
-    return (value if field.default is None else F.coalesce(value, F.lit(field.default))).alias(field.column)
+    return F.when(text.rlike(_plain_pattern(fields)), plain).otherwise(_parse_strictly(text, fields))
 
 
 def _plain_pattern(fields: Sequence[Field]) -> str:
@@ -152,6 +145,10 @@ def _from_variant(value: Column, kind: DataType) -> Column:
     return F.when(fits, F.try_variant_get(value, "$", kind.simpleString()))
 
 
+def _parse_time(text: Column) -> Column:
+    return F.when(text.rlike(_TIME_PATTERN), utc_time(text))
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often it is used."""
     return F.transform(F.array(value), use)[0]

@@ -2,48 +2,55 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Lengths of time, in microseconds.
-MILLISECOND = 1_000
-SECOND = 1_000 * MILLISECOND
-MINUTE = 60 * SECOND
-HOUR = 60 * MINUTE
-DAY = 24 * HOUR
+MICROSECOND = timedelta(microseconds=1)
+MILLISECOND = timedelta(milliseconds=1)
+SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
+
+
+def micros(length: timedelta) -> int:
+    """A length of time in microseconds."""
+    return length // MICROSECOND
 
 
-def whole(amount: Column, unit: int | Column) -> Column:
+def int_div(amount: Column, divisor: int | Column) -> Column:
     """Integer division, cut toward zero."""
-    return F.call_function("div", amount, F.lit(unit))
+    return F.call_function("div", amount, F.lit(divisor))
 
 
-def elapsed(start: Column | str, end: Column | str, unit: int = 1) -> Column:
+def elapsed(start: Column | str, end: Column | str, unit: timedelta = MICROSECOND) -> Column:
     """The number of whole ``unit``s from ``start`` to ``end``, cut toward zero."""
-    micros = F.unix_micros(end) - F.unix_micros(start)
-    return micros if unit == 1 else whole(micros, unit)
+    difference = F.unix_micros(end) - F.unix_micros(start)
+    return difference if unit == MICROSECOND else int_div(difference, micros(unit))
 
 
-def shifted(time: Column | str, micros: Column | int) -> Column:
-    """``time`` moved by a number of microseconds."""
-    return F.timestamp_micros(F.unix_micros(time) + micros)
+def shifted(time: Column | str, by: Column | timedelta) -> Column:
+    """``time`` moved by a fixed length, or by a column of microseconds."""
+    return F.timestamp_micros(F.unix_micros(time) + (micros(by) if isinstance(by, timedelta) else by))
 
 
-def floored(time: Column | str, unit: int) -> Column:
+def floored(time: Column | str, unit: timedelta) -> Column:
     """The start of the epoch-aligned period of length ``unit`` that holds ``time``."""
-    return shifted(time, -F.pmod(F.unix_micros(time), F.lit(unit)))
+    return shifted(time, -F.pmod(F.unix_micros(time), F.lit(micros(unit))))
 
 
 def utc_date(time: Column | str) -> Column:
     """The UTC calendar date of ``time``."""
-    return F.date_from_unix_date(whole(F.unix_micros(floored(time, DAY)), DAY).cast("int"))
+    return F.date_from_unix_date(int_div(F.unix_micros(floored(time, DAY)), micros(DAY)).cast("int"))
 
 
 def utc_hour(time: Column | str) -> Column:
     """The UTC hour of the day, 0 to 23."""
-    return whole(F.pmod(F.unix_micros(time), F.lit(DAY)), HOUR).cast("int")
+    return elapsed(floored(time, DAY), time, HOUR).cast("int")
 
 
-def instant(micros: int | None) -> Column:
-    """A timestamp literal from epoch microseconds; null for ``None``."""
-    return F.timestamp_micros(F.lit(micros).cast("long"))
+def instant(epoch_micros: int | None) -> Column:
+    """A timestamp literal; null for ``None``."""
+    return F.timestamp_micros(F.lit(epoch_micros).cast("long"))

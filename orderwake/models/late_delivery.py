@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import first_time, has_status, route_length
-from orderwake.functions.times import elapsed, utc_date, utc_hour
+from orderwake.functions.times import elapsed, micros, utc_date, utc_hour
 from orderwake.models.holdout import last_day
 from orderwake.operators.joins import lookup
 from orderwake.plans.durations import DELIVERY_BOUND
@@ -37,7 +37,7 @@ def labelled_orders(order_log: DataFrame) -> DataFrame:
     rows = order_log.where(has_status(NEW, DELIVERED) & F.col("event_time").isNotNull())
     start = F.min(F.when(has_status(NEW), F.struct("event_time", "seq", "arrived_at", "delivery_location")))
     orders = rows.groupBy("id").agg(start.alias("start"), first_time(DELIVERED).alias("end_time"))
-    is_late = F.coalesce(elapsed("start.event_time", "end_time") >= DELIVERY_BOUND, F.lit(True))
+    is_late = F.coalesce(elapsed("start.event_time", "end_time") >= micros(DELIVERY_BOUND), F.lit(True))
     return orders.where(F.col("start").isNotNull()).select("id", "start.*", is_late.alias("is_late"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import first_time, has_status
-from orderwake.functions.times import MILLISECOND, elapsed, utc_date, whole
+from orderwake.functions.times import MILLISECOND, elapsed, int_div, micros, utc_date
 from orderwake.models.holdout import last_day
 from orderwake.operators.quantiles import distribution, percentile
 from orderwake.schemas import DELIVERED, SHIPPED
@@ -33,7 +33,7 @@ class PaceModel:
     @classmethod
     def fit(cls, trips: DataFrame) -> PaceModel:
         """Learn from ``distance`` and ``actual_ms``. Distances with few trips get the pace of all trips."""
-        pace = whole(F.col("actual_ms") * MILLISECOND, F.col("distance"))
+        pace = int_div(F.col("actual_ms") * micros(MILLISECOND), F.col("distance"))
         paced = trips.select(F.explode(F.array(_band(), F.lit(_ALL_TRIPS))).alias("band"), pace.alias("pace"))
         medians = distribution(paced, ["band"], "pace").groupBy("band").agg(percentile("pace", 50), F.sum("frequency"))
         learnt = {band: pace for band, pace, n in medians.collect() if n >= MIN_TRIPS_PER_BAND or band == _ALL_TRIPS}
@@ -41,7 +41,7 @@ class PaceModel:
 
     def predicted_ms(self) -> Column:
         """The expected trip time of a row with a positive ``distance``."""
-        return F.element_at(F.lit([pace / MILLISECOND for pace in self.paces]), _band()) * F.col("distance")
+        return F.element_at(F.lit([pace / micros(MILLISECOND) for pace in self.paces]), _band()) * F.col("distance")
 
 
 def measured_trips(order_log: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,10 @@ def floored_counter(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return timeline.rows().withColumns({"level": F.col("_sum") + absorbed, "absorbed": absorbed}).drop("_sum", "_dip")
 
 
-def with_watermark(rows: DataFrame, delay: int, high_water: int | None = None) -> DataFrame:
+def with_watermark(rows: DataFrame, delay: timedelta, high_water: int | None = None) -> DataFrame:
     """Judge every timed row against a watermark that moves with each record, in ``seq`` order.
 
-    Adds ``watermark``, the greatest ``event_time`` among the earlier rows less ``delay`` µs, and ``is_late``.
+    Adds ``watermark``, the greatest ``event_time`` among the earlier rows less ``delay``, and ``is_late``.
     ``high_water`` is the greatest time, in epoch µs, of rows that came before all of these. Spark's own
     watermark moves only between micro-batches, so what it drops depends on where the batches are cut.
     """

@@ -14,7 +14,7 @@ from orderwake.operators.timeline import Timeline, following, previous
 MAX_BROADCAST_HASHES = 4_000_000
 
 
-def stacked(*tables: DataFrame) -> DataFrame:
+def union_by_name(*tables: DataFrame) -> DataFrame:
     """All rows of ``tables``, repeats included. Columns are matched by name, and missing ones are null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
@@ -35,7 +35,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.where(~is_hot).join(table, keys, how).unionByName(spread)
 
 
-def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def prefilter(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows of a large ``table`` whose keys can't be in ``wanted``, so that a join needn't shuffle them.
 
     The table is filtered as it is scanned, by a broadcast of the hashes of the wanted keys. If these are too many
@@ -55,6 +55,6 @@ def as_of(rows: DataFrame, updates: DataFrame, keys: Sequence[str], time: str, v
     updates of equal time. Spark drops the work for whichever of the two columns isn't used.
     """
     values = updates.select(*keys, time, "seq", value.alias("_update"), F.lit(0).alias("_side"))
-    timeline = Timeline(stacked(values, rows.withColumn("_side", F.lit(1))), keys, [time, "_side", "seq"])
+    timeline = Timeline(union_by_name(values, rows.withColumn("_side", F.lit(1))), keys, [time, "_side", "seq"])
     scanned = timeline.scan(earlier=previous("_update"), later=following("_update")).rows()
     return scanned.where(F.col("_side") == 1).select(*rows.columns, "earlier", "later")

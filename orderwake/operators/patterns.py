@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.times import elapsed
+from orderwake.functions.times import elapsed, micros
 from orderwake.operators.timeline import Timeline, previous
 
 
 @dataclass(frozen=True)
 class Pattern:
-    """Adjacent rows of one ``key``: a start, any number of middles, then an end less than ``within`` µs later.
+    """Adjacent rows of one ``key``: a start, any number of middles, then an end less than ``within`` later.
 
     The three conditions exclude each other, and a row that meets none of them breaks the run. Rows are
     ordered by ``time``, then ``tiebreak``; rows without a time take no part.
@@ -24,7 +25,7 @@ class Pattern:
     start: Column
     middle: Column
     end: Column
-    within: int
+    within: timedelta
     time: str = "event_time"
     tiebreak: str = "seq"
 
@@ -40,5 +41,5 @@ class Pattern:
         timeline = Timeline(self.deciding_rows(rows), [self.key], [self.time, self.tiebreak])
         paired = timeline.scan(start=previous(F.struct(self.time, *details, self.start.alias("_starts")))).rows()
         start = F.col("start")
-        in_time = elapsed(start[self.time], self.time) < self.within
+        in_time = elapsed(start[self.time], self.time) < micros(self.within)
         return paired.where(self.end & start["_starts"] & in_time).withColumn("start", start.dropFields("_starts"))

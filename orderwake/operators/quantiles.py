@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.times import whole
+from orderwake.functions.times import int_div
 from orderwake.operators.timeline import Timeline, group_sum, running_sum
 from orderwake.session import materialise
 
@@ -24,5 +24,5 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def percentile(value: str, percent: int) -> Column:
     """Aggregate a ``distribution`` to the value at position ``ceil(percent * n / 100)``, counted from 1."""
-    position = whole(F.col("total") * percent + 99, 100)
+    position = int_div(F.col("total") * percent + 99, 100)
     return F.min(F.when(F.col("cumulative") >= position, F.col(value)))

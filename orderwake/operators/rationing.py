@@ -9,9 +9,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.times import whole
+from orderwake.functions.times import int_div
 from orderwake.operators.joins import lookup
-from orderwake.operators.timeline import numbered
+from orderwake.operators.timeline import with_row_number
 from orderwake.schemas import LONG, schema
 from orderwake.session import materialise
 
@@ -34,9 +34,9 @@ def assign_rounds(
     if min(per_key, per_round) < 1:
         return rows.withColumn("round_no", F.lit(None).cast(LONG))
     if per_round <= per_key:
-        return numbered(rows, ["seq"], _PLACE).withColumn("round_no", _round_by_place(per_round)).drop(_PLACE)
+        return with_row_number(rows, ["seq"], _PLACE).withColumn("round_no", _round_by_place(per_round)).drop(_PLACE)
 
-    queue = materialise(numbered(rows, ["seq"], _PLACE, [key]))
+    queue = materialise(with_row_number(rows, ["seq"], _PLACE, [key]))
     settled, rounds_done = [], 0
     while True:
         offered, left = queue.agg(F.count_if(F.col(_PLACE) <= per_key), F.count("*")).first()
@@ -53,7 +53,7 @@ def assign_rounds(
 
 
 def _round_by_place(size: int) -> Column:
-    return whole(F.col(_PLACE) + size - 1, size)
+    return int_div(F.col(_PLACE) + size - 1, size)
 
 
 def _move_up(queue: DataFrame, taken: DataFrame, key: str) -> DataFrame:
@@ -63,7 +63,7 @@ def _move_up(queue: DataFrame, taken: DataFrame, key: str) -> DataFrame:
 
 
 def _next_round(queue: DataFrame, per_key: int, per_round: int) -> DataFrame:
-    offered = numbered(queue.where(F.col(_PLACE) <= per_key), ["seq"], "_turn")
+    offered = with_row_number(queue.where(F.col(_PLACE) <= per_key), ["seq"], "_turn")
     return offered.where(F.col("_turn") <= per_round).drop("_turn").withColumn("round_no", F.lit(1).cast(LONG))
 
 

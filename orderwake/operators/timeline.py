@@ -145,7 +145,7 @@ class Timeline:
         return changed
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
+def with_row_number(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``name``, the row's number from 1 in ``order``, within its ``keys`` or over the whole table."""
     return Timeline(rows, keys, order).scan(**{name: position()}).rows()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def declare_topics(spark: SparkSession, orders: str, couriers: str, routes: str)
     _declare("location_route", ROUTES, ROUTES.current(ROUTES.decode(open_topic(spark, routes).read())))
 
 
-def declare_matches(spark: SparkSession, within: int = DELIVERY_BOUND) -> None:
+def declare_matches(spark: SparkSession, within: timedelta = DELIVERY_BOUND) -> None:
     """Declare ``delivery_matches``, the New-to-Delivered runs in ``orders_append``: Spark SQL has no row patterns."""
     log = spark.table("orders_append").withColumnsRenamed({field.name: field.column for field in ORDERS.fields})
     delivery_matches(materialise(log.drop("bunny", "distance")), within).createOrReplaceTempView("delivery_matches")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import courier, has_status, is_free, or_zero
-from orderwake.functions.times import MILLISECOND, elapsed, utc_date
+from orderwake.functions.times import MILLISECOND, MINUTE, elapsed, utc_date
 from orderwake.operators.joins import as_of, lookup
 from orderwake.operators.latest import earliest_by_key, top_rows
 from orderwake.operators.timeline import Timeline, following, previous, running_sum
@@ -14,7 +16,7 @@ from orderwake.plans.state import current_couriers, current_orders
 from orderwake.schemas import DELIVERED, SHIPPED
 from orderwake.session import materialise
 
-ALLOCATION_TOLERANCE_MS = 60_000
+ALLOCATION_TOLERANCE = MINUTE
 
 
 def carried(order_log: DataFrame, status: str) -> DataFrame:
@@ -60,14 +62,14 @@ def stranded_couriers(courier_log: DataFrame, order_log: DataFrame) -> DataFrame
 
 
 def unconfirmed_shipments(
-    order_log: DataFrame, courier_log: DataFrame, tolerance_ms: int = ALLOCATION_TOLERANCE_MS
+    order_log: DataFrame, courier_log: DataFrame, tolerance: timedelta = ALLOCATION_TOLERANCE
 ) -> DataFrame:
-    """Shipments with no allocation of their courier to their location within ``tolerance_ms`` of their arrival."""
+    """Shipments with no allocation of their courier to their location within ``tolerance`` of their arrival."""
     shipments = carried(order_log, SHIPPED).select("seq", "id", "bunny_name", "delivery_location", "arrived_at")
     allocations = courier_log.withColumnRenamed("location", "delivery_location")
     framed = as_of(shipments, allocations, ["bunny_name", "delivery_location"], "arrived_at", F.col("arrived_at"))
     gap = F.least(elapsed("earlier", "arrived_at", MILLISECOND), elapsed("arrived_at", "later", MILLISECOND))
-    unconfirmed = framed.where(gap.isNull() | (gap > tolerance_ms))
+    unconfirmed = framed.where(gap.isNull() | (gap > tolerance // MILLISECOND))
     return unconfirmed.select("seq", "id", "bunny_name", "delivery_location", gap.alias("nearest_gap_ms"))
 
 

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.orders import has_status, or_zero, shipped_time
 from orderwake.operators.counters import floored_counter
-from orderwake.operators.joins import lookup, stacked
+from orderwake.operators.joins import lookup, union_by_name
 from orderwake.operators.latest import top_rows
 from orderwake.operators.rationing import assign_rounds
-from orderwake.operators.timeline import numbered
+from orderwake.operators.timeline import with_row_number
 from orderwake.plans import steps
 from orderwake.plans.state import current_couriers, current_orders, current_routes
 from orderwake.schemas import DELIVERED, READY, SHIPPED
-from orderwake.session import materialise, side_by_side
+from orderwake.session import materialise, run_concurrently
 
 MAX_LOAD = 2
 LOCATION = ["delivery_location"]
@@ -60,7 +60,7 @@ def ready_order_routes(order_log: DataFrame, route_log: DataFrame) -> DataFrame:
 def unroutable_orders(order_log: DataFrame, route_log: DataFrame) -> DataFrame:
     """The ready orders that have no route, with their ``queue_position`` at their location."""
     waiting = lookup(orders_now(order_log, READY), _routed_locations(route_log), LOCATION, "anti")
-    queued = numbered(materialise(waiting), ["seq"], "queue_position", LOCATION)
+    queued = with_row_number(materialise(waiting), ["seq"], "queue_position", LOCATION)
     return queued.select("id", "seq", "delivery_location", "event_time", "queue_position")
 
 
@@ -73,7 +73,7 @@ def load_trace(order_log: DataFrame, opening: DataFrame | None = None) -> DataFr
     rows = order_log.where(has_status(SHIPPED, DELIVERED))
     moves = rows.select("seq", *LOCATION, "status", F.when(has_status(SHIPPED), 1).otherwise(-1).alias("step"))
     if opening is not None:
-        moves = stacked(moves, opening.select(*LOCATION, F.col("current_load").alias("step")))
+        moves = union_by_name(moves, opening.select(*LOCATION, F.col("current_load").alias("step")))
     return floored_counter(moves, LOCATION, ["seq"], F.col("step")).drop("step")
 
 
@@ -92,20 +92,20 @@ def load_figures(order_log: DataFrame, earlier: DataFrame, max_load: int = MAX_L
     )
     peaks = [F.max(name).alias(name) for name in ("current_load", "peak_load")]
     counts = [F.sum(name).alias(name) for name in ("over_limit_count", "ignored_count")]
-    return stacked(figures, earlier.drop("current_load")).groupBy(LOCATION).agg(*peaks, *counts)
+    return union_by_name(figures, earlier.drop("current_load")).groupBy(LOCATION).agg(*peaks, *counts)
 
 
-class Pool:
+class CourierPool:
     """Couriers lined up in ``order``, by default the longest free first. They should be cached or materialised."""
 
     def __init__(self, couriers: DataFrame, order: Sequence[str] = ("arrived_at", "seq")):
         self.size, size_in_bytes = couriers.agg(F.count("*"), F.sum(F.octet_length("bunny_name") + SEAT_BYTES)).first()
-        seats = numbered(couriers, order, "seat").withColumnRenamed("event_time", "courier_time")
+        seats = with_row_number(couriers, order, "seat").withColumnRenamed("event_time", "courier_time")
         seats = seats.drop("seq", "arrived_at", "location")
         # A pool too large to broadcast has enough seats to spread a shuffle evenly.
         self._seats = F.broadcast(seats) if (size_in_bytes or 0) <= MAX_BROADCAST_BYTES else seats
 
-    def in_rotation(self, orders: DataFrame, turn: Column) -> DataFrame:
+    def assign_in_turn(self, orders: DataFrame, turn: Column) -> DataFrame:
         """Give each order the courier whose ``turn`` it is, from 1 on, so that all go out before one goes twice.
 
         Adds ``bunny_name``, and the event time of that courier's last message as ``courier_time``.
@@ -113,12 +113,12 @@ class Pool:
         seated = orders.withColumn("seat", F.pmod(turn - 1, F.lit(max(self.size, 1))) + 1)
         return seated.join(self._seats, "seat").drop("seat")
 
-    def by_lot(self, orders: DataFrame) -> DataFrame:
+    def assign_by_hash(self, orders: DataFrame) -> DataFrame:
         """The same, but a hash of ``seq`` picks the courier, so the orders needn't be numbered first."""
-        return self.in_rotation(orders, F.shiftrightunsigned(F.xxhash64("seq"), 1))
+        return self.assign_in_turn(orders, F.shiftrightunsigned(F.xxhash64("seq"), 1))
 
 
-def dispatch_pass(ready: DataFrame, locations: DataFrame, pool: Pool, max_load: int) -> DataFrame:
+def dispatch_pass(ready: DataFrame, locations: DataFrame, pool: CourierPool, max_load: int) -> DataFrame:
     """Serve ``ready`` orders once, by ``seq``, with the couriers of ``pool``; nobody returns meanwhile.
 
     ``locations`` has the ``distance`` and ``load`` of each location with a route. The result adds ``outcome``
@@ -127,8 +127,8 @@ def dispatch_pass(ready: DataFrame, locations: DataFrame, pool: Pool, max_load:
     """
     first_in_line = top_rows(ready, LOCATION, ["seq"], max_load, "place").join(locations, LOCATION)
     with_slot = first_in_line.where(F.col("load") + F.col("place") <= max_load)
-    turns = numbered(materialise(with_slot), ["seq"], "turn").where(F.col("turn") <= pool.size)
-    shipments = materialise(pool.in_rotation(turns, F.col("turn")).drop("place", "load"))
+    turns = with_row_number(materialise(with_slot), ["seq"], "turn").where(F.col("turn") <= pool.size)
+    shipments = materialise(pool.assign_in_turn(turns, F.col("turn")).drop("place", "load"))
 
     # Shipments are a prefix of their location's queue, so all who wait there find the same load.
     served = shipments.groupBy(LOCATION).agg(F.count("*").alias("added"), F.max("seq").alias("last_served"))
@@ -143,17 +143,17 @@ def dispatch_pass(ready: DataFrame, locations: DataFrame, pool: Pool, max_load:
     )
     waiting = lookup(ready, final_loads, LOCATION).where(behind).select(*ready.columns, reason.alias("outcome"))
     shipped = shipments.withColumns({"outcome": F.lit(DISPATCHED), "shipped_time": shipped_time()})
-    return stacked(waiting, shipped)
+    return union_by_name(waiting, shipped)
 
 
 def dispatch_round(
     order_log: DataFrame, courier_log: DataFrame, route_log: DataFrame, max_load: int = MAX_LOAD
 ) -> DataFrame:
     """One ``dispatch_pass`` over the current state. A location's load is its number of Shipped orders."""
-    orders, pool = side_by_side(
+    orders, pool = run_concurrently(
         order_log.sparkSession,
         lambda: orders_now(order_log, READY, SHIPPED),
-        lambda: Pool(materialise(free_couriers(courier_log))),
+        lambda: CourierPool(materialise(free_couriers(courier_log))),
     )
     loads = orders.groupBy(LOCATION).agg(F.count_if(has_status(SHIPPED)).alias("load"))
     locations = materialise(loads.join(routes_now(route_log).drop("route"), LOCATION))
@@ -166,7 +166,7 @@ def write_decisions(decisions: DataFrame, folder: str) -> None:
     orders = shipped.select("id", "delivery_location", "event_time", "status", "bunny", "distance")
     allocations = shipped.select("bunny_name", *LOCATION, "courier_time").toDF("bunny_name", "location", "event_time")
     waiting = decisions.where(F.col("outcome") != DISPATCHED).select("id", "seq", *LOCATION, "event_time", "outcome")
-    side_by_side(
+    run_concurrently(
         decisions.sparkSession,
         lambda: orders.write.parquet(f"{folder}/shipped"),
         lambda: allocations.write.parquet(f"{folder}/allocations"),
@@ -213,14 +213,14 @@ def backlog_rounds(
 
     It is null for orders that never would.
     """
-    backlog, pool_size = side_by_side(
+    backlog, pool_size = run_concurrently(
         order_log.sparkSession,
         lambda: orders_now(order_log, READY).select("id", "delivery_location", "seq"),
         free_couriers(courier_log).count,
     )
     flagged = materialise(lookup(backlog, _routed_locations(route_log).withColumn("routed", F.lit(True)), LOCATION))
     planned = assign_rounds(flagged.where("routed"), "delivery_location", max_load, pool_size)
-    return stacked(planned, flagged.where(F.col("routed").isNull())).select("id", "delivery_location", "round_no")
+    return union_by_name(planned, flagged.where(F.col("routed").isNull())).select("id", "delivery_location", "round_no")
 
 
 def _routed_locations(route_log: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ Delivered within a bound. A *delivery* is more lenient: from an order's first Ne
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import courier, first_time, has_status
-from orderwake.functions.times import MILLISECOND, MINUTE, SECOND, elapsed, utc_date
+from orderwake.functions.times import MILLISECOND, MINUTE, SECOND, elapsed, micros, utc_date
 from orderwake.operators.latest import latest_by_key, top_rows
 from orderwake.operators.patterns import Pattern
 from orderwake.operators.quantiles import distribution, percentile
@@ -22,12 +24,12 @@ DELIVERY_BOUND = 5 * MINUTE
 QUANTILE_ACCURACY = 2_000
 
 
-def delivery_pattern(within: int = DELIVERY_BOUND) -> Pattern:
-    """The life cycle of an order that is delivered in less than ``within`` µs."""
+def delivery_pattern(within: timedelta = DELIVERY_BOUND) -> Pattern:
+    """The life cycle of an order that is delivered in less than ``within``."""
     return Pattern("id", has_status(NEW), has_status(*UNDER_WAY), has_status(DELIVERED), within)
 
 
-def delivery_matches(order_log: DataFrame, within: int = DELIVERY_BOUND) -> DataFrame:
+def delivery_matches(order_log: DataFrame, within: timedelta = DELIVERY_BOUND) -> DataFrame:
     """Every match, with the details of its first and last row. An order may have several."""
     matches = delivery_pattern(within).matches(order_log, ["seq"])
     return matches.select(
@@ -49,7 +51,7 @@ def duration_entries(matches: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_starts(order_log: DataFrame, within: int = DELIVERY_BOUND) -> DataFrame:
+def unmatched_starts(order_log: DataFrame, within: timedelta = DELIVERY_BOUND) -> DataFrame:
     """The New rows that start no match, with the ``reason`` and the ``last_status`` that their run reached."""
     timed = order_log.where(F.col("event_time").isNotNull())
     timeline = Timeline(timed, ["id"], ["event_time", "seq"]).scan(next=following(F.struct("status", "event_time")))
@@ -63,7 +65,7 @@ def unmatched_starts(order_log: DataFrame, within: int = DELIVERY_BOUND) -> Data
         F.when(ender.isNull(), "open")
         .when(ender["status"] == NEW, "restarted")
         .when(ender["status"] != DELIVERED, "broken")
-        .when(elapsed("event_time", ender["event_time"]) >= within, "too_slow")
+        .when(elapsed("event_time", ender["event_time"]) >= micros(within), "too_slow")
     )
     explained = starts.withColumns({"start_time": F.col("event_time"), "reason": reason, "last_status": last["status"]})
     return explained.where(F.col("reason").isNotNull()).select("seq", "id", "start_time", "reason", "last_status")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderwake.functions.orders import has_status
 from orderwake.operators.latest import latest_by_key
 from orderwake.schemas import STATUSES
-from orderwake.session import side_by_side
+from orderwake.session import run_concurrently
 from orderwake.sources.messages import COURIERS, FORMATS, encode_orders
 from orderwake.sources.stores import AppendLog
 from orderwake.sources.tables import read_folder
@@ -66,7 +66,7 @@ def export_by_time(order_log: DataFrame, folder: str) -> DataFrame:
 
 def _republish(log: DataFrame, sendable: Column, messages: DataFrame, topic: str, aside: str) -> DataFrame:
     spark = log.sparkSession
-    sent, _ = side_by_side(
+    sent, _ = run_concurrently(
         spark,
         lambda: open_topic(spark, topic).append(messages),
         lambda: AppendLog(spark, aside, log.schema).append(log.where(~sendable)),

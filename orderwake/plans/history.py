@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.orders import STAGES, courier, has_status, stage
 from orderwake.functions.times import MINUTE, floored, utc_date
-from orderwake.operators.joins import stacked
+from orderwake.operators.joins import union_by_name
 from orderwake.operators.timeline import Timeline, following, max_before, position, previous, running_sum
 from orderwake.schemas import STATUSES
 from orderwake.session import materialise
@@ -57,7 +57,7 @@ def stage_deltas(staged: DataFrame, opening: DataFrame) -> DataFrame:
 
     ``opening`` holds the stages that orders had before these rows.
     """
-    rows = Timeline(stacked(staged, opening), ["id"], ["seq"]).scan(old=previous("stage")).rows()
+    rows = Timeline(union_by_name(staged, opening), ["id"], ["seq"]).scan(old=previous("stage")).rows()
     changes = rows.where(F.col("seq").isNotNull() & ~F.col("stage").eqNullSafe(F.col("old")))
     both = F.stack(F.lit(2), F.lit(-1), "old", F.lit(1), "stage").alias("delta", "stage")
     return changes.select("seq", "id", both).where(F.col("stage").isNotNull())

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from orderwake.functions import strict_json
 from orderwake.functions.orders import courier, has_status, or_zero
-from orderwake.functions.times import SECOND, elapsed
+from orderwake.functions.times import SECOND, elapsed, micros
 from orderwake.operators.counters import with_watermark
 from orderwake.schemas import DELIVERED, ORDER_LOG, SHIPPED, STATUSES, TEXT, TEXTS, schema
-from orderwake.session import side_by_side
+from orderwake.session import run_concurrently
 from orderwake.sources.messages import Format
 from orderwake.sources.stores import AppendLog
 
@@ -38,7 +38,7 @@ def split_order_log(order_log: DataFrame, clean: str, quarantine: str) -> DataFr
     """Append sound rows to the folder ``clean`` and faulty ones to ``quarantine``, and return the faulty ones."""
     spark = order_log.sparkSession
     judged, is_sound = with_problems(order_log), F.array_size("problems") == 0
-    _, faulty = side_by_side(
+    _, faulty = run_concurrently(
         spark,
         lambda: AppendLog(spark, clean, ORDER_LOG).append(judged.where(is_sound)),
         lambda: AppendLog(spark, quarantine, FAULTY_ORDERS).append(judged.where(~is_sound)),
@@ -63,7 +63,7 @@ def watermark_sweep(log: DataFrame, delays: Sequence[int] = WATERMARK_SECONDS) -
     """How many of a log's timed rows would be late under each watermark delay, in seconds; one pass serves all."""
     lag = elapsed("event_time", "watermark")
     options = [
-        F.struct(F.lit(delay).alias("delay_seconds"), F.count_if(lag > delay * SECOND).alias("late_count"))
+        F.struct(F.lit(delay).alias("delay_seconds"), F.count_if(lag > micros(delay * SECOND)).alias("late_count"))
         for delay in delays
     ]
     totals = with_watermark(log, 0).agg(F.array(*options).alias("options"), F.count("*").alias("timed_count"))

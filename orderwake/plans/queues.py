@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import has_status, route_length, trip_time
-from orderwake.operators.joins import lookup, stacked
-from orderwake.operators.timeline import Timeline, group_min, group_sum, numbered, running_min, running_sum
-from orderwake.plans.dispatch import DISPATCHED, LOCATION, LOCATION_FULL, NO_FREE_COURIER, NO_ROUTE, Pool
+from orderwake.operators.joins import lookup, union_by_name
+from orderwake.operators.timeline import Timeline, group_min, group_sum, running_min, running_sum, with_row_number
+from orderwake.plans.dispatch import DISPATCHED, LOCATION, LOCATION_FULL, NO_FREE_COURIER, NO_ROUTE, CourierPool
 from orderwake.schemas import DELIVERED, READY
 from orderwake.session import materialise
 
@@ -30,7 +30,7 @@ def run_queues(
     ``closing_load`` after all of them. Ready orders have their ``place`` in the queue and an ``outcome``.
     """
     moves = messages.where(has_status(READY, DELIVERED))
-    rows = stacked(
+    rows = union_by_name(
         _steps(routes, 0, F.lit(0), F.col("location").alias("delivery_location"), route_length().alias("distance")),
         _steps(loads, 1, F.col("load"), *LOCATION),
         _steps(waiting, 2, F.lit(1), *QUEUED),
@@ -67,7 +67,7 @@ def closing_loads(queues: DataFrame, unserved: DataFrame | None = None) -> DataF
     loads = queues.groupBy(LOCATION).agg(F.max("closing_load").alias("load"))
     if unserved is not None:
         returned = unserved.select(*LOCATION, F.lit(-1).alias("load"))
-        loads = stacked(loads, returned).groupBy(LOCATION).agg(F.sum("load").alias("load"))
+        loads = union_by_name(loads, returned).groupBy(LOCATION).agg(F.sum("load").alias("load"))
     return loads.where(F.col("load") > 0)
 
 
@@ -86,14 +86,14 @@ def slot_times(queues: DataFrame, new_routes: DataFrame, max_load: int) -> DataF
     return timed.select(*QUEUED, "distance", F.greatest("arrived_at", "opened_at", "known_at").alias("slot_at"))
 
 
-def plan_trips(admitted: DataFrame, fleet: Pool) -> DataFrame:
+def plan_trips(admitted: DataFrame, fleet: CourierPool) -> DataFrame:
     """Deal orders out to a ``fleet`` in the order of their ``slot_at``; add ``turn``, ``leaves_at`` and ``returns_at``.
 
     A trip leaves once the order has its slot and the courier, first available at ``free_at``, is back. So a
     courier returns after all its trip time so far plus its time spent idle, which is a running maximum.
     """
-    turns = numbered(materialise(admitted), ["slot_at", "seq"], "turn")
-    dealt = materialise(fleet.in_rotation(turns, F.col("turn")).withColumn("trip", trip_time()))
+    turns = with_row_number(materialise(admitted), ["slot_at", "seq"], "turn")
+    dealt = materialise(fleet.assign_in_turn(turns, F.col("turn")).withColumn("trip", trip_time()))
     could_leave = F.unix_micros(F.greatest("slot_at", "free_at"))
     timeline = Timeline(dealt, ["bunny_name"], ["turn"]).scan(worked=running_sum("trip"))
     trips = timeline.scan(minus_idle=running_min(F.col("worked") - F.col("trip") - could_leave)).rows()

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderwake.functions.orders import courier, has_status, posting, stage
-from orderwake.operators.joins import stacked
+from orderwake.operators.joins import union_by_name
 from orderwake.plans.durations import delivery_matches, duration_entries
 from orderwake.plans.state import current_couriers, current_orders
 from orderwake.schemas import DELIVERED, LONG, TEXT, TIME, schema
-from orderwake.session import materialise, side_by_side
+from orderwake.session import materialise, run_concurrently
 from orderwake.sources.databases import JDBC_SCHEME, DatabaseTable
 from orderwake.sources.stores import KeyedTable
 
@@ -121,12 +121,12 @@ def report_rows(spark: SparkSession, reports: str, listed: Sequence[Report] = RE
         rows = report.open(spark, report.address(reports)).read()
         return rows.select(F.lit(report.name), report.key, report.amount).toDF("report", "report_key", "amount")
 
-    return stacked(*map(rows_of, listed))
+    return union_by_name(*map(rows_of, listed))
 
 
 def reset_reports(spark: SparkSession, reports: str) -> None:
     """Empty the five report tables in a folder or database, creating those that are missing."""
-    side_by_side(spark, *[report.open(spark, report.address(reports)).clear for report in REPORTS])
+    run_concurrently(spark, *[report.open(spark, report.address(reports)).clear for report in REPORTS])
 
 
 def rebuild_reports(order_log: DataFrame, courier_log: DataFrame, reports: str) -> None:
@@ -138,9 +138,9 @@ def rebuild_reports(order_log: DataFrame, courier_log: DataFrame, reports: str)
 
     def write_current_orders() -> None:
         counts = materialise(current_orders(order_log).groupBy("status", "delivery_location").count())
-        side_by_side(spark, *[partial(write, one, one.count(counts, "count")) for one in (FULFILMENT, UNDELIVERED)])
+        run_concurrently(spark, *[partial(write, one, one.count(counts, "count")) for one in (FULFILMENT, UNDELIVERED)])
 
-    side_by_side(
+    run_concurrently(
         spark,
         write_current_orders,
         lambda: write(ASSIGNMENT, ASSIGNMENT.count(current_couriers(courier_log))),

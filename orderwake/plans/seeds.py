@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderwake.operators.latest import latest_by_key
 from orderwake.schemas import COURIER_ROSTER, FLAG, ROUTE_SHEET, TEXT, TEXTS, TIME, schema
-from orderwake.session import side_by_side
+from orderwake.session import run_concurrently
 from orderwake.sources.messages import COURIERS, ROUTES
 from orderwake.sources.stores import AppendLog, KeyedTable
 from orderwake.sources.topics import send
@@ -45,7 +45,7 @@ def sheet_routes(sheet: DataFrame) -> DataFrame:
 def enrol_couriers(courier_roster: DataFrame, table: str, aside: str) -> None:
     """Upsert the couriers of a roster into the courier table as free. Rows without a name go aside."""
     spark, couriers = courier_roster.sparkSession, enrolments(courier_roster).withColumn("from_roster", F.lit(True))
-    side_by_side(
+    run_concurrently(
         spark,
         lambda: courier_table(spark, table).upsert(couriers),
         lambda: AppendLog(spark, aside, COURIER_ROSTER).append(courier_roster.where(~_has_name())),
@@ -55,7 +55,7 @@ def enrol_couriers(courier_roster: DataFrame, table: str, aside: str) -> None:
 def load_routes(route_sheet: DataFrame, table: str, aside: str) -> None:
     """Upsert the routes of a sheet into the route table. Lines without a location or a route go aside."""
     spark, routes = route_sheet.sparkSession, sheet_routes(route_sheet).withColumn("from_sheet", F.lit(True))
-    side_by_side(
+    run_concurrently(
         spark,
         lambda: route_table(spark, table).upsert(routes),
         lambda: AppendLog(spark, aside, ROUTE_SHEET).append(route_sheet.where(~_is_complete())),

@@ -6,11 +6,13 @@ of its allocation. It replaces the whole record: no older value fills a null.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import courier, has_status, is_free, route_length, stage
-from orderwake.functions.times import MINUTE, SECOND, elapsed, whole
+from orderwake.functions.times import MINUTE, SECOND, elapsed, int_div, micros
 from orderwake.operators.latest import latest_by_key
 from orderwake.schemas import DELIVERED
 
@@ -53,8 +55,8 @@ def couriers_per_location(courier_log: DataFrame) -> DataFrame:
     return current_couriers(courier_log).groupBy("location").agg(names, F.count("*").alias("bunnies_count"))
 
 
-def undelivered_aging(order_log: DataFrame, stuck_after: int = STUCK_AFTER) -> DataFrame:
-    """Per location: its undelivered orders, how many have been idle ``stuck_after`` µs, and the longest idle.
+def undelivered_aging(order_log: DataFrame, stuck_after: timedelta = STUCK_AFTER) -> DataFrame:
+    """Per location: its undelivered orders, how many have been idle for ``stuck_after``, and the longest idle.
 
     An order is idle from the arrival of its last message until the last arrival in the log.
     """
@@ -63,10 +65,10 @@ def undelivered_aging(order_log: DataFrame, stuck_after: int = STUCK_AFTER) -> D
     oldest = F.min(F.struct("arrived_at", "seq", "id", "status"))
     return undelivered.groupBy("delivery_location").agg(
         F.count("*").alias("order_count"),
-        F.count_if(F.col("idle") >= stuck_after).alias("stuck_count"),
+        F.count_if(F.col("idle") >= micros(stuck_after)).alias("stuck_count"),
         oldest["id"].alias("oldest_id"),
         oldest["status"].alias("oldest_status"),
-        whole(F.max("idle"), SECOND).alias("oldest_idle_seconds"),
+        int_div(F.max("idle"), micros(SECOND)).alias("oldest_idle_seconds"),
     )
 
 

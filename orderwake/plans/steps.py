@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import ready_time, shipped_time, trip_time
-from orderwake.functions.times import shifted, whole
+from orderwake.functions.times import int_div, shifted
 from orderwake.schemas import DELIVERED, READY, SHIPPED, STATUSES, TEXT
 
 
@@ -37,7 +37,7 @@ def deliver(shipped: DataFrame) -> DataFrame:
 
 def order_number() -> Column:
     """The number that the order of a row was placed with."""
-    return whole(F.col("seq"), len(STATUSES))
+    return int_div(F.col("seq"), len(STATUSES))
 
 
 def _advance(orders: DataFrame, status: str, event_time: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderwake.queries.dispatch import LOCATION_LOAD_SQL
 from orderwake.queries.sql_terms import STAGE, with_watermark
 from orderwake.queries.workspace import Workspace
-from orderwake.sources.stores import AppendLog, Layout
+from orderwake.sources.stores import AppendLog, TableSpec
 from orderwake.streaming import alerts, monitors, routing, windows
 from orderwake.streaming.runtime import Job
 
@@ -144,7 +144,7 @@ def stream_hot_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_table(spark, data_dir, monitors.start_hot_locations, monitors.HOT_LOCATIONS)
 
 
-def _final_table(spark: SparkSession, data_dir: str, start_job: Callable[..., Job], layout: Layout) -> DataFrame:
+def _final_table(spark: SparkSession, data_dir: str, start_job: Callable[..., Job], layout: TableSpec) -> DataFrame:
     run = Workspace(spark, data_dir, "monitor")
     start_job(spark, run["order_log"], run.output, run.checkpoint).wait()
     return layout.at(spark, run.output).read()

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwake.operators.joins import stacked
+from orderwake.operators.joins import union_by_name
 from orderwake.plans import catalog, exports, quality
 from orderwake.queries.sql_terms import (
     COURIER_MESSAGES,
@@ -23,7 +23,7 @@ from orderwake.queries.sql_terms import (
 )
 from orderwake.queries.workspace import Workspace
 from orderwake.schemas import ORDER_LOG
-from orderwake.session import side_by_side
+from orderwake.session import run_concurrently
 from orderwake.sources import messages
 from orderwake.sources.messages import COURIERS, ORDERS, REJECTS, ROUTES
 from orderwake.sources.replay import even_cuts, instalments
@@ -69,7 +69,7 @@ def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unusable messages of all three topics, and list them with their reasons."""
     rejects = [messages.rejects(form.decode(_topic(spark, data_dir, name))) for name, form in TOPICS.items()]
     quarantine = AppendLog(spark, Workspace(spark, data_dir, "rejects").aside, REJECTS)
-    return quarantine.append(stacked(*rejects)).select("topic", "seq", "reason")
+    return quarantine.append(union_by_name(*rejects)).select("topic", "seq", "reason")
 
 
 MESSAGE_REJECTS_SQL = f"""
@@ -82,7 +82,7 @@ WHERE reason IS NOT NULL"""
 
 def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages of all three topics whose key doesn't name the record in their value."""
-    return stacked(*[quality.key_faults(_topic(spark, data_dir, name), form) for name, form in TOPICS.items()])
+    return union_by_name(*[quality.key_faults(_topic(spark, data_dir, name), form) for name, form in TOPICS.items()])
 
 
 MESSAGE_KEY_AUDIT_SQL = f"""
@@ -173,7 +173,7 @@ def stream_consumer_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.read.schema(ORDER_LOG).parquet(folder).select(F.lit(name).alias("consumer"), "seq", "id", "status")
         for name, (folder, _) in homes.items()
     ]
-    return stacked(*stored)
+    return union_by_name(*stored)
 
 
 CONSUMED_ROWS_SQL = f"""
@@ -218,7 +218,8 @@ def topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         kept = exports.compact_topic(spark, kind, run[table], run.path(kind))
         return kept.select(F.lit(kind).alias("topic"), "seq", "msg_key", "msg_value")
 
-    return stacked(*side_by_side(spark, *[partial(compact, table, form.topic) for table, form in TOPICS.items()]))
+    compactions = [partial(compact, table, form.topic) for table, form in TOPICS.items()]
+    return union_by_name(*run_concurrently(spark, *compactions))
 
 
 COMPACTED_TOPICS_SQL = f"""

@@ -74,7 +74,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, and return their results once all have ended."""
     with ThreadPoolExecutor(len(actions)) as threads:
         started = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from orderwake.functions import strict_json
 from orderwake.functions.orders import courier, has_status, or_zero
 from orderwake.functions.strict_json import Field
-from orderwake.operators.joins import stacked
+from orderwake.operators.joins import union_by_name
 from orderwake.operators.latest import latest_by_key
 from orderwake.schemas import ARRIVAL, INT, MESSAGES, STATUSES, TEXT, TEXTS, TIME, schema
 
@@ -85,7 +85,7 @@ class Format:
         """Add a column per field without judging it: the cheap way to read back what ``encode`` wrote."""
         sent = F.from_json("msg_value", schema(**{field.name: field.sent_as for field in self.fields}))
         times = {field.column: strict_json.utc_time(F.col(field.column)) for field in self.fields if field.kind == TIME}
-        return strict_json.unpacked(messages, sent).toDF(*messages.columns, *self.columns).withColumns(times)
+        return messages.select("*", strict_json.fields_of(sent).alias(*self.columns)).withColumns(times)
 
     def _usable(self, decoded: DataFrame) -> DataFrame:
         return decoded.where((F.col("topic") == self.topic) & F.col("reason").isNull())
@@ -124,7 +124,7 @@ def reference_events(courier_messages: DataFrame, route_messages: DataFrame) ->
     """The valid messages of the courier and route topics as one table or stream, told apart by ``kind``."""
     couriers = COURIERS.records(COURIERS.decode(courier_messages), "topic")
     routes = ROUTES.records(ROUTES.decode(route_messages), "topic")
-    return stacked(couriers, routes).select(F.col("topic").alias("kind"), *COURIERS.log.names, "route")
+    return union_by_name(couriers, routes).select(F.col("topic").alias("kind"), *COURIERS.log.names, "route")
 
 
 def encode_orders(orders: DataFrame) -> DataFrame:

@@ -13,16 +13,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderwake.operators.joins import narrowed
+from orderwake.operators.joins import prefilter
 from orderwake.operators.latest import latest_by_key
 from orderwake.schemas import FLAG, LONG, TIME, schema
 from orderwake.session import cached
-from orderwake.sources.tables import hadoop_path, no_rows, read_folder, stream_folder
+from orderwake.sources.files import Folder
+from orderwake.sources.tables import empty_table, read_folder, stream_folder
 
 COMPACT_AFTER = 30
 MIN_PART_COST = 32 * 2**20
@@ -34,67 +34,66 @@ _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
 
-class _Folder:
+class _Parts:
+    """A folder of Parquet data that grows by whole subfolders."""
+
     def __init__(self, spark: SparkSession, path: str, columns: StructType):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = columns
-        self._files, self._root = hadoop_path(spark, self.path)
-
-    def _child(self, name: str) -> JavaObject:
-        return self._root.suffix(f"/{name}")
-
-    def _size(self, name: str) -> int:
-        return self._files.getContentSummary(self._child(name)).getLength()
+        self._folder = Folder(spark, self.path)
 
     def _add_part(self, name: str, rows: DataFrame, layout: StructType, even_if_empty: bool = False) -> bool:
         """Write ``rows`` as the subfolder ``name``, and say whether it was added."""
         hidden = f"_writing-{uuid.uuid4().hex}"
         draft = f"{hidden}/part"
-        rows.select(layout.names).to(layout).write.parquet(f"{self.path}/{draft}")
-        is_wanted = even_if_empty or self._has_rows(draft, layout)
-        target = self._child(name)
-        if is_wanted and (self._files.exists(target) or not self._files.rename(self._child(draft), target)):
-            raise RuntimeError(f"another job wrote {self.path}/{name} first")
-        self._files.delete(self._child(hidden), True)
-        return is_wanted
+        try:
+            rows.select(layout.names).to(layout).write.parquet(f"{self.path}/{draft}")
+            if not (even_if_empty or self._has_rows(draft, layout)):
+                return False
+            self._folder.rename(draft, name)
+            return True
+        finally:
+            self._folder.remove(hidden)
 
     def _has_rows(self, name: str, layout: StructType) -> bool:
-        if self._size(name) > MAX_EMPTY_PART_BYTES:
+        if self._folder.size(name) > MAX_EMPTY_PART_BYTES:
             return True
         return not read_folder(self.spark, f"{self.path}/{name}", layout).isEmpty()
 
 
-class AppendLog(_Folder):
+class AppendLog(_Parts):
     """Rows that are only ever added, by any number of jobs. The folder is plain Parquet."""
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows`` unless ``batch`` already has, and return them as they are stored."""
         name = batch or uuid.uuid4().hex
-        if self._files.exists(self._child(name)):
+        if self._folder.exists(name):
             _discard(rows)
         elif not self._add_part(name, rows, self.schema):
-            return no_rows(self.spark, self.schema)
+            return empty_table(self.spark, self.schema)
         return read_folder(self.spark, f"{self.path}/{name}", self.schema)
 
     def exists(self) -> bool:
         """Whether the folder is there."""
-        return self._files.exists(self._root)
+        return self._folder.exists()
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        return read_folder(self.spark, self.path, self.schema) if self.exists() else no_rows(self.spark, self.schema)
+        if not self.exists():
+            return empty_table(self.spark, self.schema)
+        return read_folder(self.spark, self.path, self.schema)
 
     def create(self) -> None:
         """Make the folder if it is missing, so that a stream can wait on it."""
-        self._files.mkdirs(self._root)
+        self._folder.create()
 
     def stream(self, paced: bool = True) -> DataFrame:
         """All rows, from the earliest on, as they are added."""
         return stream_folder(self.spark, self.path, self.schema, paced)
 
 
-class KeyedTable(_Folder):
+class KeyedTable(_Parts):
     """One row per non-null key, changed by one job at a time: ``MERGE`` for plain Parquet.
 
     An upsert writes only the changed rows, and readers lay them over the last snapshot. Every ``compact_after``
@@ -143,7 +142,7 @@ class KeyedTable(_Folder):
             keys = wanted.select(self.keys).distinct()
             if self.schema[self.keys[0]].dataType == TIME:
                 rows = rows.where(F.col(self.keys[0]) >= wanted.agg(F.min(self.keys[0])).scalar())
-            hits = narrowed(rows, keys, self.keys).join(keys, self.keys, "semi")
+            hits = prefilter(rows, keys, self.keys).join(keys, self.keys, "semi")
             rows = latest_by_key(hits, self.keys, [_VERSION])
         return self._visible(rows)
 
@@ -182,13 +181,13 @@ class KeyedTable(_Folder):
 
     def clear(self) -> None:
         """Remove all rows and keep the schema, creating the table if it is missing."""
-        self.replace(no_rows(self.spark, self.schema))
+        self.replace(empty_table(self.spark, self.schema))
 
     def _needs_snapshot(self) -> bool:
         parts = _from_last_snapshot(self._parts())
         if len(parts) < 2 or len(parts) % self._compact_after:
             return False
-        sizes = [self._size(part) for part in parts]
+        sizes = [self._folder.size(part) for part in parts]
         return sum(max(size, MIN_PART_COST) for size in sizes[1:]) >= sizes[0]
 
     def _write(self, kind: str, rows: DataFrame, batch: str | None, deleted: Column) -> DataFrame:
@@ -208,16 +207,15 @@ class KeyedTable(_Folder):
 
     def _remove_own_parts_before(self, part: str) -> None:
         while self._own_parts[0] < part:
-            self._files.delete(self._child(self._own_parts.pop(0)), True)
+            self._folder.remove(self._own_parts.pop(0))
 
     def _parts(self, before: str | None = None) -> list[str]:
-        listed = self._files.listStatus(self._root) if self._files.exists(self._root) else []
-        names = sorted(name for name in (entry.getPath().getName() for entry in listed) if name[0].isdigit())
+        names = (name for name in self._folder.names() if name[0].isdigit())
         return list(takewhile(lambda part: not _is_from(part, before), names))
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
-            return no_rows(self.spark, self._layout)
+            return empty_table(self.spark, self._layout)
         return self.spark.read.schema(self._layout).parquet(*[f"{self.path}/{part}" for part in parts])
 
     def _visible(self, rows: DataFrame) -> DataFrame:
@@ -225,7 +223,7 @@ class KeyedTable(_Folder):
 
 
 @dataclass(frozen=True)
-class Layout:
+class TableSpec:
     """The columns of a kind of keyed table."""
 
     keys: StructType

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderwake.schemas import TABLES
 from orderwake.session import settings_under
+from orderwake.sources.files import Folder
 
 STREAM_OPTIONS = "spark.orderwake.stream."
 
@@ -40,10 +40,10 @@ def stream_folder(spark: SparkSession, path: str, schema: StructType, paced: boo
     If the stream is ``paced``, settings under ``spark.orderwake.stream.`` become reader options:
     ``maxFilesPerTrigger`` cuts a backlog into smaller batches, provided the files were written in ``seq`` order.
     """
-    files, location = hadoop_path(spark, path)
-    if files.isFile(location):
+    if Folder(spark, path).is_file():
         # The file source takes a folder or a glob, but not the plain name of a file.
-        path = f"{location.getParent().toString()}/{{{location.getName()}}}"
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, **pace(spark, paced)).parquet(path)
 
 
@@ -52,12 +52,6 @@ def pace(spark: SparkSession, paced: bool) -> dict[str, str]:
     return settings_under(spark, STREAM_OPTIONS) if paced else {}
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
-
-def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop ``FileSystem`` and ``Path`` behind a path, for any storage that Spark can read."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

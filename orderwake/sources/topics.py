@@ -43,7 +43,7 @@ class FolderTopic(AppendLog):
         return super().read().agg(or_zero(F.max("seq"))).first()[0]
 
     def _spread(self, messages: DataFrame) -> DataFrame:
-        size = self._files.getContentSummary(self._root).getLength() if self.exists() else 0
+        size = self._folder.size() if self.exists() else 0
         cores = self.spark.sparkContext.defaultParallelism
         if not 2 * MIN_TASK_BYTES <= size < cores * MAX_SPREAD_BYTES_PER_CORE:
             return messages

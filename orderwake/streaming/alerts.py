@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import has_status
 from orderwake.functions.times import instant, shifted
-from orderwake.operators.joins import stacked
+from orderwake.operators.joins import union_by_name
 from orderwake.plans.durations import DELIVERY_BOUND
 from orderwake.schemas import DELIVERED, NEW, TEXT, TIME, schema
-from orderwake.session import cached, side_by_side
-from orderwake.sources.stores import Layout
-from orderwake.streaming.runtime import Job, Mark, heartbeat, order_stream, start, state_table
+from orderwake.session import cached, run_concurrently
+from orderwake.sources.stores import TableSpec
+from orderwake.streaming.runtime import Job, heartbeat, order_stream, start
+from orderwake.streaming.state import StateValue, state_table
 
-ALERTS = Layout(schema(id=TEXT), schema(delivery_location=TEXT, deadline=TIME, delivered_at=TIME))
+ALERTS = TableSpec(schema(id=TEXT), schema(delivery_location=TEXT, deadline=TIME, delivered_at=TIME))
 
 
 def start_overdue_alerts(
@@ -22,27 +25,27 @@ def start_overdue_alerts(
     order_log: str,
     table: str,
     checkpoint: str,
-    within: int = DELIVERY_BOUND,
+    within: timedelta = DELIVERY_BOUND,
     continuous: bool = False,
 ) -> Job:
-    """Keep a table of the orders that were not delivered within ``within`` µs of their first New message.
+    """Keep a table of the orders that were not delivered ``within`` some time of their first New message.
 
     Spark's state remembers each order's first arrivals. Orders whose deadline lies ahead are on a watch list
     that every batch checks, so an alert needs no further message. If a delivery in time turns up after its
     alert, the alert is taken back.
     """
-    alerts, clock = ALERTS.at(spark, table), Mark(spark, checkpoint, "clock")
+    alerts, clock = ALERTS.at(spark, table), StateValue(spark, checkpoint, "clock")
     watched = state_table(spark, checkpoint, "watched", alerts.schema, "id")
 
     def check(changed: DataFrame, batch: str) -> None:
         with cached(changed):
             now = clock.raise_to(changed, F.unix_micros("heard_at"), batch)
             placed = changed.where(F.col("deadline").isNotNull())
-            orders = stacked(placed, watched.read(batch).join(placed, "id", "anti"))
+            orders = union_by_name(placed, watched.read(batch).join(placed, "id", "anti"))
             deadline = F.col("deadline")
             in_time = (F.col("delivered_at") < deadline).eqNullSafe(True)
             is_news = deadline <= F.when(in_time, instant(clock.before(batch))).otherwise(instant(now))
-            side_by_side(
+            run_concurrently(
                 spark,
                 lambda: alerts.upsert(orders.where(is_news), batch, in_time),
                 lambda: watched.replace(orders.where(~in_time & (deadline > instant(now))), batch),
@@ -51,7 +54,7 @@ def start_overdue_alerts(
     # Rows of other statuses only move the clock, and share one state row.
     order = F.when(has_status(NEW, DELIVERED), F.col("id")).alias("id")
     first_new = F.min(F.when(has_status(NEW), F.struct("arrived_at", "seq", "delivery_location")))
-    arrivals = stacked(order_stream(spark, order_log), heartbeat(spark, continuous)).groupBy(order)
+    arrivals = union_by_name(order_stream(spark, order_log), heartbeat(spark, continuous)).groupBy(order)
     orders = arrivals.agg(
         first_new["delivery_location"].alias("delivery_location"),
         shifted(first_new["arrived_at"], within).alias("deadline"),

@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.orders import courier, is_free, or_zero
 from orderwake.functions.times import instant
-from orderwake.operators.joins import stacked
+from orderwake.operators.joins import union_by_name
 from orderwake.plans import steps
-from orderwake.plans.dispatch import DISPATCHED, MAX_LOAD, NO_FREE_COURIER, Pool
+from orderwake.plans.dispatch import DISPATCHED, MAX_LOAD, NO_FREE_COURIER, CourierPool
 from orderwake.plans.queues import closing_loads, plan_trips, run_queues, slot_times
 from orderwake.schemas import ARRIVAL, DELIVERED, LONG, MESSAGES, READY, TEXT, TIME, schema
-from orderwake.session import materialise, side_by_side
+from orderwake.session import materialise, run_concurrently
 from orderwake.sources.messages import COURIERS, ORDERS, ROUTES, encode_orders
 from orderwake.sources.topics import open_topic
 from orderwake.streaming.ingest import Lookups, decoded_stream, start_validated
 from orderwake.streaming.releases import UPDATE_MESSAGES, ReleaseTimers, courier_updates
-from orderwake.streaming.runtime import Job, Mark, Offsets, heartbeat, state_table
+from orderwake.streaming.runtime import Job, heartbeat
+from orderwake.streaming.state import Sequencer, StateValue, state_table
 
 WAITING = schema(ARRIVAL, id=TEXT, delivery_location=TEXT, event_time=TIME, outcome=TEXT)
 LOADS = schema(delivery_location=TEXT, load=LONG)
@@ -29,7 +30,7 @@ LOADS = schema(delivery_location=TEXT, load=LONG)
 SHIPMENTS = schema(MESSAGES, source_seq=LONG, leaves_at=TIME, returns_at=TIME)
 
 
-class Desk:
+class DispatcherState:
     """What a dispatcher keeps between batches, and the topic of its Shipped messages."""
 
     def __init__(self, spark: SparkSession, shipped: str, checkpoint: str):
@@ -38,7 +39,7 @@ class Desk:
         self.waiting = state_table(spark, checkpoint, "waiting", WAITING, "seq")
         self.loads = state_table(spark, checkpoint, "loads", LOADS, "delivery_location")
 
-    def queues(self, decoded: DataFrame, pool: Pool, max_load: int, batch: str) -> DataFrame:
+    def queues(self, decoded: DataFrame, pool: CourierPool, max_load: int, batch: str) -> DataFrame:
         """``run_queues`` for a batch, computed once for all that is written from it."""
         state = self.waiting.read(batch), self.loads.read(batch), self.lookups.routes.read()
         return materialise(run_queues(ORDERS.records(decoded), *state, max_load, pool.size > 0))
@@ -64,7 +65,7 @@ class Desk:
             "leaves_at",
             "returns_at",
         )
-        return stacked(shipped, self.waiting.read().drop("arrived_at", "event_time"))
+        return union_by_name(shipped, self.waiting.read().drop("arrived_at", "event_time"))
 
 
 def start_dispatcher(
@@ -83,7 +84,7 @@ def start_dispatcher(
 
     Only routes and loads hold orders back, so no outcome depends on where batches are cut.
     """
-    desk, offsets = Desk(spark, shipped, checkpoint), Offsets(spark, checkpoint, "offsets")
+    desk, offsets = DispatcherState(spark, shipped, checkpoint), Sequencer(spark, checkpoint, "offsets")
     update_topic = open_topic(spark, updates, UPDATE_MESSAGES)
 
     def announce(trips: DataFrame, batch: str) -> None:
@@ -94,11 +95,11 @@ def start_dispatcher(
 
     def dispatch(decoded: DataFrame, batch: str) -> None:
         desk.lookups.refresh(decoded, batch)
-        pool = Pool(desk.lookups.couriers.read().where(is_free()))
+        pool = CourierPool(desk.lookups.couriers.read().where(is_free()))
         queues = desk.queues(decoded, pool, max_load, batch)
-        taken = pool.by_lot(queues.where(F.col("outcome") == DISPATCHED))
+        taken = pool.assign_by_hash(queues.where(F.col("outcome") == DISPATCHED))
         trips = taken.withColumns({"leaves_at": F.col("arrived_at"), "returns_at": F.col("arrived_at")})
-        side_by_side(
+        run_concurrently(
             spark,
             lambda: desk.ship(trips, batch),
             lambda: announce(trips, batch),
@@ -126,29 +127,29 @@ def start_live_dispatcher(
     The updates loop back as input, whether or not they go to the courier topic itself. A courier's timer counts
     for more than its last message, so it is never sent out twice while its allocation is still on its way.
     """
-    desk, clock = Desk(spark, shipped, checkpoint), Mark(spark, checkpoint, "clock")
+    desk, clock = DispatcherState(spark, shipped, checkpoint), StateValue(spark, checkpoint, "clock")
     enrolled, timers = desk.lookups.couriers, ReleaseTimers(spark, updates, checkpoint)
-    inputs = stacked(_inputs(spark, orders, couriers, routes), heartbeat(spark, continuous))
+    inputs = union_by_name(_inputs(spark, orders, couriers, routes), heartbeat(spark, continuous))
     inputs = inputs.withColumn("own", F.lit(False))
     if updates != couriers:
         timers.topic.create()
-        inputs = stacked(inputs, decoded_stream(spark, updates, COURIERS).withColumn("own", F.lit(True)))
+        inputs = union_by_name(inputs, decoded_stream(spark, updates, COURIERS).withColumn("own", F.lit(True)))
 
     def refresh(decoded: DataFrame, batch: str) -> None:
         # The job's own updates are older than the others of the batch.
         enrolled.apply(decoded.where("own"), f"{batch}-own")
         desk.lookups.refresh(decoded.where(~F.col("own")), batch)
 
-    def line_up(decoded: DataFrame, running: DataFrame, batch: str) -> Pool:
+    def line_up(decoded: DataFrame, running: DataFrame, batch: str) -> CourierPool:
         """The couriers who are free or will be, the earliest first."""
         fleet = enrolled.read().join(running.select("bunny_name", "due_at"), "bunny_name", "left")
         available = fleet.where(is_free() | F.col("due_at").isNotNull())
         dated = available.join(enrolled.newcomers(decoded, batch), "bunny_name", "left")
         lined = dated.withColumn("free_at", F.coalesce("due_at", "known_at")).drop("due_at", "known_at")
-        return Pool(materialise(lined), ["free_at", "arrived_at", "seq"])
+        return CourierPool(materialise(lined), ["free_at", "arrived_at", "seq"])
 
     def dispatch(decoded: DataFrame, batch: str) -> None:
-        _, now = side_by_side(
+        _, now = run_concurrently(
             spark, lambda: refresh(decoded, batch), lambda: clock.raise_to(decoded, F.unix_micros("arrived_at"), batch)
         )
         # Releasing a courier who has been deleted meanwhile would enrol it again.
@@ -163,11 +164,11 @@ def start_live_dispatcher(
         trips = planned.where(F.col("leaves_at") <= instant(now))
         unserved = planned.where(F.col("leaves_at") > instant(now)).withColumn("outcome", F.lit(NO_FREE_COURIER))
         above = desk.last_courier_seq() if updates == couriers else 0
-        side_by_side(
+        run_concurrently(
             spark,
             lambda: desk.ship(trips, batch),
             lambda: timers.advance(running, trips, now, batch, above),
-            lambda: desk.waiting.replace(stacked(queues.where(F.col("outcome") != DISPATCHED), unserved), batch),
+            lambda: desk.waiting.replace(union_by_name(queues.where(F.col("outcome") != DISPATCHED), unserved), batch),
             lambda: desk.loads.replace(closing_loads(queues, unserved), batch),
         )
 
@@ -175,7 +176,7 @@ def start_live_dispatcher(
 
 
 def _inputs(spark: SparkSession, orders: str, couriers: str, routes: str) -> DataFrame:
-    return stacked(
+    return union_by_name(
         decoded_stream(spark, orders, ORDERS, READY, DELIVERED),
         decoded_stream(spark, couriers, COURIERS),
         decoded_stream(spark, routes, ROUTES),

@@ -7,20 +7,23 @@ Between batches the job holds only the rows after the watermark and the starts t
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.times import instant, shifted
 from orderwake.operators.counters import with_watermark
-from orderwake.operators.joins import stacked
+from orderwake.operators.joins import union_by_name
 from orderwake.operators.latest import latest_by_key
 from orderwake.operators.patterns import Pattern
 from orderwake.plans.durations import DELIVERY_BOUND, delivery_matches, delivery_pattern, duration_entries
 from orderwake.plans.reports import DURATION
 from orderwake.schemas import FLAG, LONG, ORDER_LATENESS, TEXT, TIME, schema
-from orderwake.session import materialise, side_by_side
+from orderwake.session import materialise, run_concurrently
 from orderwake.sources.stores import AppendLog
-from orderwake.streaming.runtime import Job, Mark, order_stream, start, state_table
+from orderwake.streaming.runtime import Job, order_stream, start
+from orderwake.streaming.state import StateValue, state_table
 
 OPEN_ROWS = schema(seq=LONG, id=TEXT, delivery_location=TEXT, event_time=TIME, status=TEXT)
 MATCHES = schema(id=TEXT, end_seq=LONG, location=TEXT, end_time=TIME, duration_seconds=LONG, provisional=FLAG)
@@ -31,12 +34,12 @@ def start_duration_report(
     order_log: str,
     report: str,
     checkpoint: str,
-    within: int = DELIVERY_BOUND,
+    within: timedelta = DELIVERY_BOUND,
     continuous: bool = False,
 ) -> Job:
-    """Keep a report of the time from New to Delivered of each order that takes less than ``within`` µs."""
+    """Keep a report of the time from New to Delivered of each order that takes less than ``within``."""
     pattern, table = delivery_pattern(within), DURATION.open(spark, report)
-    high_water = Mark(spark, checkpoint, "high_water")
+    high_water = StateValue(spark, checkpoint, "high_water")
     open_rows = state_table(spark, checkpoint, "open", OPEN_ROWS, "seq")
     match_log = AppendLog(spark, f"{checkpoint}/tables/matches", MATCHES)
 
@@ -54,15 +57,15 @@ def start_duration_report(
             table.upsert(entries, f"{batch}-withdrawn", F.col("duration_seconds").isNull())
 
     def match(arrivals: DataFrame, batch: str) -> None:
-        judged, highest = side_by_side(
+        judged, highest = run_concurrently(
             spark,
             lambda: with_watermark(arrivals, ORDER_LATENESS, high_water.before(batch)),
             lambda: high_water.raise_to(arrivals, F.unix_micros("event_time"), batch),
         )
         watermark, held = shifted(instant(highest), -ORDER_LATENESS), open_rows.read(batch)
         on_time = pattern.deciding_rows(judged.where(~F.col("is_late"))).select(OPEN_ROWS.names)
-        rows = materialise(stacked(on_time, held))
-        side_by_side(
+        rows = materialise(union_by_name(on_time, held))
+        run_concurrently(
             spark,
             lambda: publish(rows, held, watermark, batch),
             lambda: open_rows.replace(_still_open(rows, pattern, watermark), batch),
@@ -81,4 +84,4 @@ def _still_open(rows: DataFrame, pattern: Pattern, watermark: Column) -> DataFra
     time = F.col("event_time")
     recent = rows.where((time <= watermark) & (time > shifted(watermark, -pattern.within)))
     starts = latest_by_key(recent, ["id"], ["event_time", "seq"]).where(pattern.start)
-    return stacked(rows.where(time > watermark), starts)
+    return union_by_name(rows.where(time > watermark), starts)

@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import courier, first_time, has_status, is_free, route_length
-from orderwake.operators.joins import lookup, stacked
+from orderwake.operators.joins import lookup, union_by_name
 from orderwake.plans import steps
-from orderwake.plans.dispatch import LOCATION, Pool
+from orderwake.plans.dispatch import LOCATION, CourierPool
 from orderwake.schemas import DELIVERED, NEW, ORDER_INTAKE, ORDER_LOG, READY, SHIPPED
-from orderwake.session import cached, side_by_side
+from orderwake.session import cached, run_concurrently
 from orderwake.sources.messages import COURIERS, ORDERS, ROUTES
 from orderwake.sources.stores import AppendLog
 from orderwake.sources.tables import stream_folder
 from orderwake.streaming.ingest import Lookups
-from orderwake.streaming.runtime import Job, Offsets, aside_log, start, state_table
+from orderwake.streaming.runtime import Job, aside_log, start
+from orderwake.streaming.state import Sequencer, state_table
 
 
 def run_lifecycle(
@@ -69,7 +70,7 @@ def order_journeys(order_log: DataFrame) -> DataFrame:
 
 
 def _start_intake(intake: str, log: AppendLog, checkpoint: str, aside: str, continuous: bool) -> Job:
-    rows, offsets = stream_folder(log.spark, intake, ORDER_INTAKE), Offsets(log.spark, checkpoint, "offsets")
+    rows, offsets = stream_folder(log.spark, intake, ORDER_INTAKE), Sequencer(log.spark, checkpoint, "offsets")
     is_order = has_status(NEW) & F.col("event_time").isNotNull()
 
     def enter(orders: DataFrame, batch: str) -> None:
@@ -98,17 +99,18 @@ def _start_dispatch(log: AppendLog, courier_log: str, route_log: str, checkpoint
     def dispatch(rows: DataFrame, batch: str) -> None:
         with cached(rows):
             lookups.refresh(rows, batch)
-            pool = Pool(lookups.couriers.read().where(is_free()))
+            pool = CourierPool(lookups.couriers.read().where(is_free()))
             distances = lookups.routes.read().select("location", route_length()).toDF(*LOCATION, "distance")
-            ready = lookup(stacked(waiting.read(batch), ORDERS.records(rows)).drop("distance"), distances, LOCATION)
+            queued = union_by_name(waiting.read(batch), ORDERS.records(rows)).drop("distance")
+            ready = lookup(queued, distances, LOCATION)
             can_ship = F.col("distance").isNotNull() & F.lit(pool.size > 0)
-            side_by_side(
+            run_concurrently(
                 spark,
-                lambda: log.append(steps.ship(pool.by_lot(ready.where(can_ship))), batch),
+                lambda: log.append(steps.ship(pool.assign_by_hash(ready.where(can_ship))), batch),
                 lambda: waiting.replace(ready.where(~can_ship), batch),
             )
 
-    rows = stacked(
+    rows = union_by_name(
         ORDERS.from_log(log.stream().where(has_status(READY))),
         COURIERS.from_log(stream_folder(spark, courier_log, COURIERS.log, paced=False)),
         ROUTES.from_log(stream_folder(spark, route_log, ROUTES.log, paced=False)),

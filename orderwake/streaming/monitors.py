@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.orders import has_status, stage
 from orderwake.operators.heavy_hitters import summarise
-from orderwake.operators.joins import stacked
+from orderwake.operators.joins import union_by_name
 from orderwake.operators.latest import latest_by_key
 from orderwake.plans.dispatch import LOCATION, MAX_LOAD, load_figures
 from orderwake.plans.history import stage_deltas
 from orderwake.schemas import DELIVERED, INT, LONG, NEW, SHIPPED, TEXT, schema
-from orderwake.session import cached, side_by_side
-from orderwake.sources.stores import AppendLog, Layout
-from orderwake.streaming.runtime import Job, Mark, order_stream, start, state_table
-
-STATUS_COUNTS = Layout(schema(status=TEXT), schema(message_count=LONG))
-ORDER_COUNTS = Layout(schema(id=TEXT), schema(order_statuses=LONG))
-LOCATION_LOADS = Layout(
+from orderwake.session import cached, run_concurrently
+from orderwake.sources.stores import AppendLog, TableSpec
+from orderwake.streaming.runtime import Job, order_stream, start
+from orderwake.streaming.state import StateValue, state_table
+
+STATUS_COUNTS = TableSpec(schema(status=TEXT), schema(message_count=LONG))
+ORDER_COUNTS = TableSpec(schema(id=TEXT), schema(order_statuses=LONG))
+LOCATION_LOADS = TableSpec(
     schema(delivery_location=TEXT), schema(current_load=LONG, peak_load=LONG, over_limit_count=LONG, ignored_count=LONG)
 )
-HOT_LOCATIONS = Layout(schema(delivery_location=TEXT), schema(approx_orders=LONG, total_orders=LONG))
+HOT_LOCATIONS = TableSpec(schema(delivery_location=TEXT), schema(approx_orders=LONG, total_orders=LONG))
 STAGE_DELTAS = schema(seq=LONG, delta=INT, id=TEXT, stage=TEXT)
 
 HOT_SHARE = 0.01
@@ -86,12 +87,12 @@ def start_hot_locations(
 
     No such location is missed, and an estimate is short by at most ``1 / counters`` of all messages.
     """
-    hot, total = HOT_LOCATIONS.at(spark, table), Mark(spark, checkpoint, "total")
+    hot, total = HOT_LOCATIONS.at(spark, table), StateValue(spark, checkpoint, "total")
     summary = state_table(spark, checkpoint, "summary", schema(delivery_location=TEXT, count=LONG), *LOCATION)
 
     def track(orders: DataFrame, batch: str) -> None:
-        counts = stacked(summary.read(batch), orders.withColumn("count", F.lit(1)))
-        kept, seen = side_by_side(
+        counts = union_by_name(summary.read(batch), orders.withColumn("count", F.lit(1)))
+        kept, seen = run_concurrently(
             spark,
             lambda: summary.replace(summarise(counts, "delivery_location", counters), batch),
             lambda: total.add(orders, batch),

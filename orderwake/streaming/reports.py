@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import courier, has_status
-from orderwake.operators.joins import stacked
+from orderwake.operators.joins import union_by_name
 from orderwake.operators.latest import latest_by_key
 from orderwake.plans.reports import ASSIGNMENT, FULFILMENT, PER_COURIER, UNDELIVERED, CountReport
 from orderwake.schemas import COURIER_LOG, DELIVERED, LONG, ORDER_LOG, TEXT, schema
-from orderwake.session import side_by_side
+from orderwake.session import run_concurrently
 from orderwake.sources.messages import COURIERS, ORDERS
 from orderwake.sources.tables import stream_folder
 from orderwake.streaming.ingest import decoded_stream, start_validated
-from orderwake.streaming.runtime import Job, aside_log, order_stream, start, state_table
+from orderwake.streaming.runtime import Job, aside_log, order_stream, start
+from orderwake.streaming.state import state_table
 
 
 class RunningCounts:
@@ -60,8 +61,9 @@ class CurrentCounts:
         counts_nowhere = F.coalesce(*[one.report.name for one in self._counts]).isNull()
         new = self._groups.upsert(latest_by_key(grouped, [self._key]), batch, counts_nowhere)
         old = self._groups.rows_for(new, batch)
-        moves = stacked(new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1)))
-        side_by_side(grouped.sparkSession, *[partial(one.add, _net(moves, one.report), batch) for one in self._counts])
+        moves = union_by_name(new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1)))
+        updates = [partial(one.add, _net(moves, one.report), batch) for one in self._counts]
+        run_concurrently(grouped.sparkSession, *updates)
 
 
 def start_fulfilment_report(
@@ -119,7 +121,7 @@ def start_monitoring(
     deliveries = RunningCounts(spark, PER_COURIER, PER_COURIER.address(reports), order_home)
 
     def count_orders(decoded: DataFrame, batch: str) -> None:
-        side_by_side(
+        run_concurrently(
             spark,
             lambda: by_order.update(by_order.grouped(decoded), batch),
             lambda: deliveries.add(PER_COURIER.count(ORDERS.records(decoded)), batch),

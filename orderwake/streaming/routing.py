@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import has_status, route_length
-from orderwake.operators.joins import as_of, lookup, stacked
+from orderwake.operators.joins import as_of, lookup, union_by_name
 from orderwake.plans.dispatch import LOCATION
 from orderwake.schemas import ARRIVAL, INT, LONG, READY, ROUTE_LOG, TEXT, TIME, schema
 from orderwake.session import cached, materialise
-from orderwake.sources.stores import AppendLog, Layout
+from orderwake.sources.stores import AppendLog, TableSpec
 from orderwake.sources.tables import stream_folder
 from orderwake.streaming.runtime import Job, order_stream, start
 
-ROUTED_ORDERS = Layout(
+ROUTED_ORDERS = TableSpec(
     schema(seq=LONG),
     schema(
         arrived_at=TIME, id=TEXT, delivery_location=TEXT, outcome=TEXT, routed_at=TIME, route_seq=LONG, distance=INT
@@ -41,12 +41,12 @@ def start_route_matching(
             new_routes = versions.append(rows.where(F.col("id").isNull()), batch)
             orders = rows.where(F.col("id").isNotNull()).select(_ORDER)
             if routed.exists(batch) and not new_routes.isEmpty():
-                orders = stacked(orders, materialise(_affected(routed.read(batch), new_routes)))
+                orders = union_by_name(orders, materialise(_affected(routed.read(batch), new_routes)))
             routed.upsert(_with_routes(orders, versions.read()), batch)
 
     ready = order_stream(spark, order_log).where(has_status(READY)).select(_ORDER)
     routes = stream_folder(spark, route_log, ROUTE_LOG).withColumn("route", route_length()).toDF(*ROUTE_VERSIONS.names)
-    return start(stacked(ready, routes), checkpoint, match, continuous)
+    return start(union_by_name(ready, routes), checkpoint, match, continuous)
 
 
 def _affected(routed: DataFrame, new_routes: DataFrame) -> DataFrame:

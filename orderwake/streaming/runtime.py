@@ -1,27 +1,25 @@
-"""What all streaming jobs share: how they start and end, and what they carry from one batch to the next."""
+"""What all streaming jobs share: how they start, log their batches and end."""
 
 from __future__ import annotations
 
-import json
+import logging
 import threading
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable
 from concurrent.futures import Future
-from contextlib import closing
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderwake.operators.timeline import numbered
 from orderwake.schemas import ORDER_LOG, TIME
-from orderwake.sources.stores import AppendLog, KeyedTable
-from orderwake.sources.tables import hadoop_path, stream_folder
+from orderwake.sources.stores import AppendLog
+from orderwake.sources.tables import stream_folder
 
 INTERVAL_SETTING = "spark.orderwake.batchInterval"
 BATCH_INTERVAL = "5 seconds"
-MAX_PARTITIONS = 2**22
 
 # What a query runs with unless the session says otherwise. State per order outgrows the heap, so it goes to
 # RocksDB, and times are stored in a form that lets readers skip files.
@@ -35,6 +33,7 @@ QUERY_DEFAULTS = {
 
 Handler = Callable[[DataFrame, str], object]
 
+logger = logging.getLogger(__name__)
 _starting = threading.Lock()
 
 
@@ -68,9 +67,13 @@ def start(stream: DataFrame, checkpoint: str, handle: Handler, continuous: bool)
     The name is the same when a batch is replayed, and differs between jobs that share a sink.
     """
     query_id: Future[str] = Future()
-    writer = stream.writeStream.outputMode("update").foreachBatch(
-        lambda rows, number: handle(rows, f"{query_id.result()}-{number:010d}")
-    )
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        started = time.monotonic()
+        handle(rows, f"{query_id.result()}-{number:010d}")
+        logger.info("%s: batch %d took %.1f s", checkpoint, number, time.monotonic() - started)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
     query = _launch(stream.sparkSession, writer, checkpoint, continuous)
     query_id.set_result(query.id)
     return Job((query,))
@@ -97,73 +100,11 @@ def heartbeat(spark: SparkSession, continuous: bool) -> DataFrame:
     return ticks.select((F.current_timestamp() if continuous else F.lit(None).cast(TIME)).alias("arrived_at"))
 
 
-def state_table(spark: SparkSession, checkpoint: str, name: str, columns: StructType, *keys: str) -> KeyedTable:
-    """A keyed table that belongs to a job's checkpoint."""
-    return KeyedTable(spark, f"{checkpoint}/tables/{name}", columns, keys)
-
-
 def aside_log(spark: SparkSession, aside: str | None, checkpoint: str, columns: StructType) -> AppendLog:
     """Where a job puts the rows that it cannot use: the folder ``aside``, by default ``<checkpoint>/aside``."""
     return AppendLog(spark, aside or f"{checkpoint}/aside", columns)
 
 
-class Mark:
-    """A number that a job carries from batch to batch, such as its clock. Every batch must set it, once."""
-
-    def __init__(self, spark: SparkSession, checkpoint: str, name: str):
-        self._files, self._folder = hadoop_path(spark, f"{checkpoint}/marks/{name}")
-        self._first_written: int | None = None
-
-    def before(self, batch: str) -> int | None:
-        """The value that ``batch`` starts from."""
-        if _number(batch) == 0:
-            return None
-        with closing(self._files.open(self._folder.suffix(f"/{_number(batch) - 1}"))) as file:
-            return json.loads(file.readAllBytes())
-
-    def raise_to(self, rows: DataFrame, value: Column, batch: str) -> int | None:
-        """Move the mark up to the greatest ``value`` among ``rows``, and return where it then stands."""
-        known = [number for number in (self.before(batch), rows.agg(F.max(value)).first()[0]) if number is not None]
-        return self._set(max(known, default=None), batch)
-
-    def add(self, rows: DataFrame, batch: str) -> int:
-        """Move the mark up by the number of ``rows``, and return where it then stands."""
-        return self._set((self.before(batch) or 0) + rows.count(), batch)
-
-    def _set(self, value: int | None, batch: str) -> int | None:
-        """Write the batch's file. Only the last batch is ever replayed, so this run's older files can go."""
-        number = _number(batch)
-        with closing(self._files.create(self._folder.suffix(f"/{number}"))) as file:
-            file.write(json.dumps(value).encode())
-        if self._first_written is None:
-            self._first_written = number
-        elif number - 2 >= self._first_written:
-            self._files.delete(self._folder.suffix(f"/{number - 2}"), False)
-        return value
-
-
-class Offsets(Mark):
-    """Numbers for the rows that a job writes, as a broker would give them: distinct, and rising from batch to batch.
-
-    After writing, ``raise_to`` the highest number that was used.
-    """
-
-    def assign(self, rows: DataFrame, name: str, batch: str, order: Sequence[str] = (), above: int = 0) -> DataFrame:
-        """Add the numbers as ``name``: following ``order`` if there is one, else with gaps but without a shuffle.
-
-        ``above`` is the highest number of other writers that these rows have to overrule.
-        """
-        used = max(self.before(batch) or 0, above)
-        if order:
-            return numbered(rows, order, name).withColumn(name, F.col(name) + used)
-        row_in_partition = F.monotonically_increasing_id() % 2**33
-        return rows.withColumn(name, row_in_partition * MAX_PARTITIONS + F.spark_partition_id() + used + 1)
-
-
-def _number(batch: str) -> int:
-    return int(batch.rpartition("-")[2])
-
-
 def _launch(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, continuous: bool) -> StreamingQuery:
     interval = spark.conf.get(INTERVAL_SETTING, BATCH_INTERVAL)
     writer = writer.trigger(processingTime=interval) if continuous else writer.trigger(availableNow=True)

@@ -18,7 +18,8 @@ from orderwake.sources.messages import ORDERS, encode_orders
 from orderwake.sources.tables import stream_folder
 from orderwake.sources.topics import open_topic
 from orderwake.streaming.ingest import decoded_stream, start_validated
-from orderwake.streaming.runtime import Handler, Job, Offsets, start
+from orderwake.streaming.runtime import Handler, Job, start
+from orderwake.streaming.state import Sequencer
 
 # In a folder, an answer also has the seq and the event time of the message that it answers.
 ANSWERS = schema(MESSAGES, source_seq=LONG, source_time=TIME)
@@ -26,7 +27,7 @@ ANSWERS = schema(MESSAGES, source_seq=LONG, source_time=TIME)
 
 def start_intake(spark: SparkSession, source: str, sink: str, checkpoint: str, continuous: bool = False) -> Job:
     """Publish every order that customers place to the order topic, keyed by its id and without a courier."""
-    topic, offsets = open_topic(spark, sink), Offsets(spark, checkpoint, "offsets")
+    topic, offsets = open_topic(spark, sink), Sequencer(spark, checkpoint, "offsets")
 
     def publish(intake: DataFrame, batch: str) -> None:
         placed = steps.place(offsets.assign(intake, "number", batch))

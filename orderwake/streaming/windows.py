@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 from orderwake.functions.orders import has_status, or_zero
 from orderwake.operators.counters import with_watermark
 from orderwake.schemas import COURIER_LATENESS, LONG, NEW, ORDER_LATENESS, SHIPPED, TEXT, TEXTS, TIME, schema
-from orderwake.session import side_by_side
+from orderwake.session import run_concurrently
 from orderwake.sources.messages import COURIERS, ORDERS, Format
-from orderwake.sources.stores import AppendLog, Layout
+from orderwake.sources.stores import AppendLog, TableSpec
 from orderwake.sources.tables import stream_folder
-from orderwake.streaming.runtime import BATCH_INTERVAL, Handler, Job, Mark, order_stream, start
+from orderwake.streaming.runtime import BATCH_INTERVAL, Handler, Job, order_stream, start
+from orderwake.streaming.state import StateValue
 
-FACTORY_BATCHES = Layout(schema(window_start=TIME), schema(window_end=TIME, order_count=LONG, ids=TEXTS))
-DELIVERY_BATCHES = Layout(
+FACTORY_BATCHES = TableSpec(schema(window_start=TIME), schema(window_end=TIME, order_count=LONG, ids=TEXTS))
+DELIVERY_BATCHES = TableSpec(
     schema(window_start=TIME, delivery_location=TEXT), schema(order_count=LONG, total_distance=LONG)
 )
-THROUGHPUT = Layout(schema(minute_start=TIME, status=TEXT), schema(on_time_count=LONG, late_count=LONG))
+THROUGHPUT = TableSpec(schema(minute_start=TIME, status=TEXT), schema(on_time_count=LONG, late_count=LONG))
 LATE_ROWS = schema(topic=TEXT, seq=LONG, record_key=TEXT, event_time=TIME, watermark=TIME)
 
 
@@ -92,10 +93,10 @@ def start_late_rows(
 
 def _start_watermarked(stream: DataFrame, lateness: int, checkpoint: str, handle: Handler, continuous: bool) -> Job:
     spark = stream.sparkSession
-    high_water = Mark(spark, checkpoint, "high_water")
+    high_water = StateValue(spark, checkpoint, "high_water")
 
     def judge(rows: DataFrame, batch: str) -> None:
-        side_by_side(
+        run_concurrently(
             spark,
             lambda: handle(with_watermark(rows, lateness, high_water.before(batch)), batch),
             lambda: high_water.raise_to(rows, F.unix_micros("event_time"), batch),

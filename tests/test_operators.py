@@ -118,9 +118,9 @@ def test_lookup_equals_a_plain_join(slicing, how):
 
 def test_narrowing_keeps_all_hits_and_gives_up_on_too_many_keys(spark, monkeypatch):
     table, wanted = spark.range(100), spark.range(95, 105)
-    assert values(joins.narrowed(table, wanted, ["id"]), "id") == [(id,) for id in range(95, 100)]
+    assert values(joins.prefilter(table, wanted, ["id"]), "id") == [(id,) for id in range(95, 100)]
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 9)
-    assert joins.narrowed(table, wanted, ["id"]) is table
+    assert joins.prefilter(table, wanted, ["id"]) is table
 
 
 def test_as_of(session):

@@ -59,7 +59,9 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
 def test_each_topic_is_parsed_once_and_without_a_shuffle(plan_of):
     plan = plan_of(topics.reference_events_union)
-    assert plan.count("from_json(") == 2 and not re.search("Exchange|Python", plan)
+    # Each topic has one parser for its plain messages, and one that reads all others as the items of an array.
+    assert sorted(re.findall(r"from_json\(StructField\((\w+)", plan)) == ["bunnyName", "items", "items", "location"]
+    assert not re.search("Exchange|Python", plan)
 
 
 def test_work_goes_to_the_configured_shared_folder(spark):

@@ -80,7 +80,7 @@ def read_intake(spark, output, _):
 
 
 def read_outcomes(spark, output, checkpoint):
-    return dispatcher.Desk(spark, output, checkpoint).outcomes()
+    return dispatcher.DispatcherState(spark, output, checkpoint).outcomes()
 
 
 def read_updates(spark, output, checkpoint):

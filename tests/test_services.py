@@ -14,7 +14,7 @@ from orderwake.sources.messages import COURIERS, ORDERS, REJECTS
 from orderwake.sources.stores import AppendLog
 from orderwake.sources.tables import STREAM_OPTIONS, read_table, read_tables, table_path
 from orderwake.streaming import ingest, lifecycle, services
-from orderwake.streaming.dispatcher import Desk, start_dispatcher, start_live_dispatcher
+from orderwake.streaming.dispatcher import DispatcherState, start_dispatcher, start_live_dispatcher
 from orderwake.streaming.releases import ReleaseTimers, start_courier_releases
 from orderwake.streaming.reports import start_monitoring
 from orderwake.streaming.runtime import INTERVAL_SETTING
@@ -53,7 +53,7 @@ def sent(spark, topic, form):
 
 def outcomes_after(site, start, orders=(), couriers=(), routes=()):
     site.run(start, site.updates, **dict(zip(TOPICS, (orders, couriers, routes), strict=True)))
-    return dict(values(Desk(site.spark, site.output, site.checkpoint).outcomes(), "seq", "outcome"))
+    return dict(values(DispatcherState(site.spark, site.output, site.checkpoint).outcomes(), "seq", "outcome"))
 
 
 def test_the_factory_sends_valid_messages_and_sets_bad_ones_aside(spark, site, data_dirs):

@@ -1,4 +1,4 @@
-"""Logs, keyed tables and marks in folders, report tables in a database, and the mapping to Kafka records."""
+"""Logs, keyed tables and state values in folders, report tables in a database, and the mapping to Kafka records."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from orderwake.sources.stores import AppendLog, KeyedTable
 from orderwake.sources.tables import read_table, read_tables, table_path
 from orderwake.sources.topics import KAFKA_OPTIONS, from_kafka, open_topic, to_kafka
 from orderwake.streaming.reports import start_undelivered_report
-from orderwake.streaming.runtime import Mark
+from orderwake.streaming.state import StateValue
 from tests.support.rows import at, collected, frame, order, order_message, values, write_tables
 
 PAIRS = schema(name=TEXT, amount=LONG)
@@ -94,11 +94,11 @@ def test_batches_without_rows_leave_nothing_behind(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_mark_only_rises_and_can_be_replayed(spark, tmp_path):
-    mark = Mark(spark, str(tmp_path), "clock")
+def test_a_state_value_only_rises_and_can_be_replayed(spark, tmp_path):
+    mark = StateValue(spark, str(tmp_path), "clock")
     reached = [mark.raise_to(spark.range(size), F.col("id"), f"job-{n}") for n, size in enumerate([0, 6, 3, 0, 9])]
     assert reached == [None, 5, 5, 5, 8]
-    assert Mark(spark, str(tmp_path), "clock").before("job-4") == 5
+    assert StateValue(spark, str(tmp_path), "clock").before("job-4") == 5
     assert len(list(tmp_path.glob("marks/clock/[0-9]*"))) == 2
 
 
