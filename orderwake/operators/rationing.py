@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from functools import reduce
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.times import int_div
-from orderwake.operators.joins import lookup
+from orderwake.operators.joins import lookup, union_by_name
 from orderwake.operators.timeline import with_row_number
 from orderwake.schemas import LONG, schema
 from orderwake.session import materialise
 
 FEW_ROUNDS = 6
+FAN_OUT = 16
 MAX_BLOCK_ROWS = 500_000
 
 _PLACE = "_place"
@@ -35,58 +37,84 @@ def assign_rounds(
         return rows.withColumn("round_no", F.lit(None).cast(LONG))
     if per_round <= per_key:
         return with_row_number(rows, ["seq"], _PLACE).withColumn("round_no", _round_by_place(per_round)).drop(_PLACE)
-
     queue = materialise(with_row_number(rows, ["seq"], _PLACE, [key]))
-    settled, rounds_done = [], 0
-    while True:
-        offered, left = queue.agg(F.count_if(F.col(_PLACE) <= per_key), F.count("*")).first()
-        if offered <= per_round:
-            settled.append(queue.withColumn("round_no", _round_by_place(per_key) + rounds_done))
-            return reduce(DataFrame.unionByName, settled).select(*rows.columns, "round_no")
-        span = min(left, block_rows // 2) // per_round
-        if span > FEW_ROUNDS:
-            taken = materialise(_next_rounds(queue, key, per_key, per_round, span))
-        else:
-            span, taken = 1, materialise(_next_round(queue, per_key, per_round))
-        settled.append(taken.withColumn("round_no", F.col("round_no") + rounds_done))
-        queue, rounds_done = materialise(_move_up(queue, taken, key)), rounds_done + span
-
-
-def _round_by_place(size: int) -> Column:
-    return int_div(F.col(_PLACE) + size - 1, size)
-
+    return _Rationing(key, per_key, per_round, block_rows).settle(queue).select(*rows.columns, "round_no")
 
-def _move_up(queue: DataFrame, taken: DataFrame, key: str) -> DataFrame:
-    served = lookup(queue, taken.groupBy(key).agg(F.count("*").alias("_served")), [key])
-    moved = served.withColumn(_PLACE, F.col(_PLACE) - F.coalesce("_served", F.lit(0)))
-    return moved.where(F.col(_PLACE) > 0).drop("_served")
 
+@dataclass(frozen=True)
+class _Rationing:
+    """The steps of ``assign_rounds``. A queue is a table of rows with their place, from 1, among those of their key.
 
-def _next_round(queue: DataFrame, per_key: int, per_round: int) -> DataFrame:
-    offered = with_row_number(queue.where(F.col(_PLACE) <= per_key), ["seq"], "_turn")
-    return offered.where(F.col("_turn") <= per_round).drop("_turn").withColumn("round_no", F.lit(1).cast(LONG))
-
+    The next ``span`` rounds depend only on the *front* of the queue: among the rows whose place they can reach, the
+    first twice as many as they can take. If one of these rounds had room left, all rows beyond it would belong to
+    keys that have their full share in it, and such keys offer less than the rounds can take.
+    """
 
-def _next_rounds(queue: DataFrame, key: str, per_key: int, per_round: int, span: int) -> DataFrame:
-    """The rows of the next ``span`` rounds, found by putting each row into the first round with room for it.
+    key: str
+    per_key: int
+    per_round: int
+    block_rows: int
+
+    def settle(self, queue: DataFrame, rounds: float = math.inf) -> DataFrame:
+        """The rows that the first ``rounds`` take, with their ``round_no``."""
+        settled, done = [], 0
+        while done < rounds:
+            offered, left = queue.agg(F.count_if(F.col(_PLACE) <= self.per_key), F.count("*")).first()
+            if offered <= self.per_round:
+                settled.append(queue.withColumn("round_no", _round_by_place(self.per_key) + done))
+                break
+            span, taken = self._next_rounds(queue, left, rounds - done)
+            settled.append(taken.withColumn("round_no", F.col("round_no") + done))
+            if (done := done + span) < rounds:
+                queue = materialise(self._move_up(queue, taken))
+        return union_by_name(*settled).where(F.col("round_no") <= rounds)
+
+    def _next_rounds(self, queue: DataFrame, size: int, most: float) -> tuple[int, DataFrame]:
+        """Settle some crowded rounds of a queue of ``size`` rows, and return their number and their rows."""
+        front_span = min(size // (FAN_OUT * self.per_round), most)
+        block_span = min(min(size, self.block_rows // 2) // self.per_round, most)
+        if front_span > max(block_span, 1):
+            # Work on the front alone, so that a long queue isn't rewritten after every small step.
+            return front_span, materialise(self.settle(materialise(self._front(queue, front_span)), front_span))
+        if block_span > FEW_ROUNDS:
+            return block_span, materialise(self._first_fit(self._front(queue, block_span), block_span))
+        taken = _first_rows(queue.where(F.col(_PLACE) <= self.per_key), self.per_round)
+        return 1, materialise(taken.withColumn("round_no", F.lit(1).cast(LONG)))
+
+    def _front(self, queue: DataFrame, span: int) -> DataFrame:
+        return _first_rows(queue.where(F.col(_PLACE) <= self.per_key * span), 2 * span * self.per_round)
+
+    def _move_up(self, queue: DataFrame, taken: DataFrame) -> DataFrame:
+        served = lookup(queue, taken.groupBy(self.key).agg(F.count("*").alias("_served")), [self.key])
+        moved = served.withColumn(_PLACE, F.col(_PLACE) - F.coalesce("_served", F.lit(0)))
+        return moved.where(F.col(_PLACE) > 0).drop("_served")
+
+    def _first_fit(self, block: DataFrame, span: int) -> DataFrame:
+        """The rows of ``span`` rounds, found by putting each row of a block into the first round with room for it."""
+        # Plain values, so that executors can run the function without this package.
+        key, per_key, per_round = self.key, self.per_key, self.per_round
+
+        def fit(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values("seq")
+            sizes, last_of_key, first_open, numbers = Counter(), {}, 1, []
+            for name in rows[key]:
+                last, share = last_of_key.get(name, (0, 0))
+                number = max(first_open, last + (share == per_key))
+                last_of_key[name] = (number, share + 1 if number == last else 1)
+                sizes[number] += 1
+                while sizes[first_open] == per_round:
+                    first_open += 1
+                numbers.append(number)
+            return rows.assign(round_no=numbers)
+
+        fitted = block.groupBy().applyInPandas(fit, schema(block.schema, round_no=LONG))
+        return fitted.where(F.col("round_no") <= span)
+
+
+def _first_rows(rows: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` rows by ``seq``, without gathering them in one task as ``limit`` would."""
+    return with_row_number(rows, ["seq"], "_turn").where(F.col("_turn") <= count).drop("_turn")
 
-    Twice the capacity of these rounds is enough to look at. If one of them had room left, all rows beyond it
-    would belong to keys that have their full share in it, and these offer less than that capacity.
-    """
 
-    def first_fit(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("seq")
-        sizes, last_of_key, first_open, numbers = Counter(), {}, 1, []
-        for name in block[key]:
-            last, share = last_of_key.get(name, (0, 0))
-            number = max(first_open, last + (share == per_key))
-            last_of_key[name] = (number, share + 1 if number == last else 1)
-            sizes[number] += 1
-            while sizes[first_open] == per_round:
-                first_open += 1
-            numbers.append(number)
-        return block.assign(round_no=numbers)
-
-    block = queue.where(F.col(_PLACE) <= per_key * span).orderBy("seq").limit(2 * span * per_round)
-    fitted = block.groupBy().applyInPandas(first_fit, schema(queue.schema, round_no=LONG))
-    return fitted.where(F.col("round_no") <= span)
+def _round_by_place(size: int) -> Column:
+    return int_div(F.col(_PLACE) + size - 1, size)

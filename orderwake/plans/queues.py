@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.orders import has_status, route_length, trip_time
+from orderwake.functions.orders import has_status, trip_time
 from orderwake.operators.joins import lookup, union_by_name
 from orderwake.operators.timeline import Timeline, group_min, group_sum, running_min, running_sum, with_row_number
 from orderwake.plans.dispatch import DISPATCHED, LOCATION, LOCATION_FULL, NO_FREE_COURIER, NO_ROUTE, CourierPool
@@ -21,49 +21,52 @@ from orderwake.session import materialise
 QUEUED = ["seq", "arrived_at", "id", "delivery_location", "event_time"]
 
 
-def run_queues(
-    messages: DataFrame, waiting: DataFrame, loads: DataFrame, routes: DataFrame, max_load: int, has_couriers: bool
-) -> DataFrame:
+def tally_queues(messages: DataFrame, waiting: DataFrame, loads: DataFrame, distances: DataFrame) -> DataFrame:
     """Put order ``messages`` through queues that start with the ``waiting`` orders and the ``loads`` of earlier ones.
 
-    Returns all inputs as rows of their location, with its ``distance``, its ``level`` after the row and the
-    ``closing_load`` after all of them. Ready orders have their ``place`` in the queue and an ``outcome``.
+    Returns all inputs as rows of their location, with its ``distance`` if it has a route, and the sums and minima
+    that ``decide`` works from. That takes one shuffle and no join.
     """
     moves = messages.where(has_status(READY, DELIVERED))
     rows = union_by_name(
-        _steps(routes, 0, F.lit(0), F.col("location").alias("delivery_location"), route_length().alias("distance")),
+        _steps(distances, 0, F.lit(0), *LOCATION, "distance"),
         _steps(loads, 1, F.col("load"), *LOCATION),
         _steps(waiting, 2, F.lit(1), *QUEUED),
         _steps(moves, 3, F.when(has_status(READY), 1).otherwise(-1), *QUEUED),
     )
-    is_ready = F.col("id").isNotNull() & (F.col("step") > 0)
     timeline = Timeline(rows, LOCATION, ["phase", "seq"]).scan(
         distance=group_min("distance"),
-        place=running_sum(is_ready.cast("int")),
-        places=group_sum(is_ready.cast("int")),
+        place=running_sum(_is_ready().cast("int")),
+        places=group_sum(_is_ready().cast("int")),
         balance=running_sum("step"),
         closing_balance=group_sum("step"),
     )
-    walked = timeline.scan(dip=running_min("balance"), closing_dip=group_min("balance")).rows()
+    return timeline.scan(dip=running_min("balance"), closing_dip=group_min("balance")).rows()
 
+
+def decide(tallies: DataFrame, max_load: int, has_couriers: bool) -> DataFrame:
+    """Give each ready order among the ``tallies`` its ``place`` in the queue and its ``outcome``.
+
+    All rows get the ``level`` of their location after them, and its ``closing_load`` after all of them.
+    """
     closing_level = F.col("closing_balance") - F.least("closing_dip", F.lit(0))
     left_over = F.least("places", F.greatest(closing_level - max_load, F.lit(0)))
     obstacle = F.when(F.col("distance").isNull(), NO_ROUTE).when(F.lit(not has_couriers), NO_FREE_COURIER)
     by_load = F.when(F.col("place") <= F.col("places") - left_over, DISPATCHED).otherwise(LOCATION_FULL)
     load_if_none_ship = F.greatest(F.col("closing_balance") - F.col("places"), F.lit(0))
-    return walked.select(
+    return tallies.select(
         *QUEUED,
         "distance",
         "step",
         "place",
         (F.col("balance") - F.least("dip", F.lit(0))).alias("level"),
         F.when(obstacle.isNull(), closing_level - left_over).otherwise(load_if_none_ship).alias("closing_load"),
-        F.when(is_ready, F.coalesce(obstacle, by_load)).alias("outcome"),
+        F.when(_is_ready(), F.coalesce(obstacle, by_load)).alias("outcome"),
     )
 
 
 def closing_loads(queues: DataFrame, unserved: DataFrame | None = None) -> DataFrame:
-    """The ``load`` of each busy location after ``run_queues``, if the ``unserved`` orders hand their slots back."""
+    """The ``load`` of each busy location after ``decide``, if the ``unserved`` orders hand their slots back."""
     loads = queues.groupBy(LOCATION).agg(F.max("closing_load").alias("load"))
     if unserved is not None:
         returned = unserved.select(*LOCATION, F.lit(-1).alias("load"))
@@ -72,7 +75,7 @@ def closing_loads(queues: DataFrame, unserved: DataFrame | None = None) -> DataF
 
 
 def slot_times(queues: DataFrame, new_routes: DataFrame, max_load: int) -> DataFrame:
-    """The orders that ``run_queues`` gave a slot, with the time of that as ``slot_at``.
+    """The orders that ``decide`` gave a slot, with the time of that as ``slot_at``.
 
     It is the last of three arrivals: the order's own, that of the delivery that made room, and, for the locations in
     ``new_routes``, ``known_at``, that of their first route.
@@ -102,5 +105,9 @@ def plan_trips(admitted: DataFrame, fleet: CourierPool) -> DataFrame:
     return trips.withColumns(times).drop("trip", "worked", "minus_idle", "free_at")
 
 
+def _is_ready() -> Column:
+    return F.col("id").isNotNull() & (F.col("step") > 0)
+
+
 def _steps(rows: DataFrame, phase: int, step: Column, *columns: Column | str) -> DataFrame:
     return rows.select(*columns, F.lit(phase).alias("phase"), step.cast("long").alias("step"))

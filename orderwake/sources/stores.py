@@ -94,7 +94,7 @@ class AppendLog(_Parts):
 
 
 class KeyedTable(_Parts):
-    """One row per non-null key, changed by one job at a time: ``MERGE`` for plain Parquet.
+    """One row per key, changed by one job at a time: ``MERGE`` for plain Parquet.
 
     An upsert writes only the changed rows, and readers lay them over the last snapshot. Every ``compact_after``
     upserts, a new snapshot is written if the changes have become as costly to read as the old one. Once two
@@ -113,10 +113,19 @@ class KeyedTable(_Parts):
     ):
         super().__init__(spark, path, columns)
         self.keys = list(keys)
-        self._layout = schema(columns, **{_DELETED: FLAG, _VERSION: LONG})
+        self._layout = schema(columns, **{_DELETED: FLAG}).add(_VERSION, LONG, metadata={"keys": self.keys})
         self._compact_after = compact_after
         self._own_parts: list[str] = []
 
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> KeyedTable:
+        """The table that some job keeps at ``path``. Its files name its columns and keys."""
+        parts = _part_names(Folder(spark, path))
+        if not parts:
+            raise FileNotFoundError(f"no keyed table has been written to {path}")
+        *columns, _, version = spark.read.parquet(f"{path}/{parts[-1]}").schema
+        return KeyedTable(spark, path, StructType(columns), version.metadata["keys"])
+
     def exists(self, before: str | None = None) -> bool:
         """Whether anything, even an empty snapshot, has been written."""
         return bool(self._parts(before))
@@ -127,11 +136,12 @@ class KeyedTable(_Parts):
         rows = self._scan(parts[:1])
         if parts[1:]:
             changes = self._scan(parts[1:])
-            rows = rows.join(changes, self.keys, "anti").unionByName(latest_by_key(changes, self.keys, [_VERSION]))
+            same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
+            rows = rows.join(changes, same_key, "anti").unionByName(latest_by_key(changes, self.keys, [_VERSION]))
         return self._visible(rows)
 
     def rows_for(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows whose keys occur in ``wanted``, which is read several times and should be cached.
+        """The rows for the distinct keys in ``wanted``, which is read several times and should be cached.
 
         The table is filtered as it is scanned, so only the hits are shuffled. If the first key is a time, files
         of earlier times are skipped.
@@ -139,10 +149,9 @@ class KeyedTable(_Parts):
         parts = _from_last_snapshot(self._parts(before))
         rows = self._scan(parts)
         if parts:
-            keys = wanted.select(self.keys).distinct()
             if self.schema[self.keys[0]].dataType == TIME:
                 rows = rows.where(F.col(self.keys[0]) >= wanted.agg(F.min(self.keys[0])).scalar())
-            hits = prefilter(rows, keys, self.keys).join(keys, self.keys, "semi")
+            hits = prefilter(rows, wanted, self.keys).join(wanted, self.keys, "semi")
             rows = latest_by_key(hits, self.keys, [_VERSION])
         return self._visible(rows)
 
@@ -210,8 +219,7 @@ class KeyedTable(_Parts):
             self._folder.remove(self._own_parts.pop(0))
 
     def _parts(self, before: str | None = None) -> list[str]:
-        names = (name for name in self._folder.names() if name[0].isdigit())
-        return list(takewhile(lambda part: not _is_from(part, before), names))
+        return list(takewhile(lambda part: not _is_from(part, before), _part_names(self._folder)))
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
@@ -239,6 +247,10 @@ def _discard(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
+def _part_names(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if name[0].isdigit()]
+
+
 def _is_from(part: str, batch: str | None) -> bool:
     return batch is not None and part.endswith(f".{batch}")
 

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwake.functions.orders import courier, is_free, or_zero
+from orderwake.functions.orders import courier, is_free, or_zero, route_length
 from orderwake.functions.times import instant
-from orderwake.operators.joins import union_by_name
+from orderwake.operators.joins import prefilter, union_by_name
 from orderwake.plans import steps
-from orderwake.plans.dispatch import DISPATCHED, MAX_LOAD, NO_FREE_COURIER, CourierPool
-from orderwake.plans.queues import closing_loads, plan_trips, run_queues, slot_times
+from orderwake.plans.dispatch import DISPATCHED, LOCATION, MAX_LOAD, NO_FREE_COURIER, CourierPool
+from orderwake.plans.queues import closing_loads, decide, plan_trips, slot_times, tally_queues
 from orderwake.schemas import ARRIVAL, DELIVERED, LONG, MESSAGES, READY, TEXT, TIME, schema
 from orderwake.session import materialise, run_concurrently
 from orderwake.sources.messages import COURIERS, ORDERS, ROUTES, encode_orders
@@ -30,6 +30,52 @@ LOADS = schema(delivery_location=TEXT, load=LONG)
 SHIPMENTS = schema(MESSAGES, source_seq=LONG, leaves_at=TIME, returns_at=TIME)
 
 
+def start_dispatcher(
+    spark: SparkSession,
+    orders: str,
+    couriers: str,
+    routes: str,
+    shipped: str,
+    updates: str,
+    checkpoint: str,
+    max_load: int = MAX_LOAD,
+    aside: str | None = None,
+    continuous: bool = False,
+) -> Job:
+    """Dispatch with couriers that never run out: each is released right after its allocation.
+
+    Only routes and loads hold orders back, so no outcome depends on where batches are cut.
+    """
+    service = ReturningFleet(spark, shipped, updates, checkpoint, max_load, shares_topic=updates == couriers)
+    return start_validated(_inputs(spark, orders, couriers, routes), checkpoint, aside, service.dispatch, continuous)
+
+
+def start_live_dispatcher(
+    spark: SparkSession,
+    orders: str,
+    couriers: str,
+    routes: str,
+    shipped: str,
+    updates: str,
+    checkpoint: str,
+    max_load: int = MAX_LOAD,
+    aside: str | None = None,
+    continuous: bool = False,
+) -> Job:
+    """Dispatch with a limited fleet: a courier is out until its timer releases it, and orders wait for couriers.
+
+    The updates loop back as input, whether or not they go to the courier topic itself. A courier's timer counts
+    for more than its last message, so it is never sent out twice while its allocation is still on its way.
+    """
+    service = LimitedFleet(spark, shipped, updates, checkpoint, max_load, shares_topic=updates == couriers)
+    inputs = union_by_name(_inputs(spark, orders, couriers, routes), heartbeat(spark, continuous))
+    inputs = inputs.withColumn("own", F.lit(False))
+    if updates != couriers:
+        open_topic(spark, updates).create()
+        inputs = union_by_name(inputs, decoded_stream(spark, updates, COURIERS).withColumn("own", F.lit(True)))
+    return start_validated(inputs, checkpoint, aside, service.dispatch, continuous)
+
+
 class DispatcherState:
     """What a dispatcher keeps between batches, and the topic of its Shipped messages."""
 
@@ -39,10 +85,16 @@ class DispatcherState:
         self.waiting = state_table(spark, checkpoint, "waiting", WAITING, "seq")
         self.loads = state_table(spark, checkpoint, "loads", LOADS, "delivery_location")
 
-    def queues(self, decoded: DataFrame, pool: CourierPool, max_load: int, batch: str) -> DataFrame:
-        """``run_queues`` for a batch, computed once for all that is written from it."""
-        state = self.waiting.read(batch), self.loads.read(batch), self.lookups.routes.read()
-        return materialise(run_queues(ORDERS.records(decoded), *state, max_load, pool.size > 0))
+    def tally(self, decoded: DataFrame, batch: str) -> DataFrame:
+        """Take in a batch's routes, and tally the queues with its orders, once for all that is written from them."""
+        self.lookups.routes.apply(decoded, batch)
+        messages, waiting = ORDERS.records(decoded), self.waiting.read(batch)
+        distances = self.lookups.routes.read().select("location", route_length()).toDF(*LOCATION, "distance")
+        if self.loads.exists(batch):
+            # After the first batch most locations are idle, and their routes needn't be shuffled.
+            active = union_by_name(messages.select(LOCATION), waiting.select(LOCATION)).distinct()
+            distances = materialise(prefilter(distances, active, LOCATION))
+        return materialise(tally_queues(messages, waiting, self.loads.read(batch), distances))
 
     def last_courier_seq(self) -> int:
         """The ``seq`` that an update must exceed to overrule what the courier topic says."""
@@ -68,111 +120,110 @@ class DispatcherState:
         return union_by_name(shipped, self.waiting.read().drop("arrived_at", "event_time"))
 
 
-def start_dispatcher(
-    spark: SparkSession,
-    orders: str,
-    couriers: str,
-    routes: str,
-    shipped: str,
-    updates: str,
-    checkpoint: str,
-    max_load: int = MAX_LOAD,
-    aside: str | None = None,
-    continuous: bool = False,
-) -> Job:
-    """Dispatch with couriers that never run out: each is released right after its allocation.
-
-    Only routes and loads hold orders back, so no outcome depends on where batches are cut.
-    """
-    desk, offsets = DispatcherState(spark, shipped, checkpoint), Sequencer(spark, checkpoint, "offsets")
-    update_topic = open_topic(spark, updates, UPDATE_MESSAGES)
+class ReturningFleet:
+    """The batches of ``start_dispatcher``. If it ``shares_topic``, its updates go to the courier topic itself."""
 
-    def announce(trips: DataFrame, batch: str) -> None:
-        above = desk.last_courier_seq() if updates == couriers else 0
-        pairs = courier_updates(offsets.assign(trips, "turn", batch, above=above // 2))
-        placed = pairs.withColumns({"seq": 2 * F.col("turn") + F.col("half"), "arrived_at": F.col("due_at")})
-        offsets.raise_to(update_topic.append(COURIERS.encode(placed), batch), F.shiftright("seq", 1), batch)
+    def __init__(
+        self, spark: SparkSession, shipped: str, updates: str, checkpoint: str, max_load: int, shares_topic: bool
+    ):
+        self._state = DispatcherState(spark, shipped, checkpoint)
+        self._updates = open_topic(spark, updates, UPDATE_MESSAGES)
+        self._turns = Sequencer(spark, checkpoint, "offsets")
+        self._max_load = max_load
+        self._shares_topic = shares_topic
 
-    def dispatch(decoded: DataFrame, batch: str) -> None:
-        desk.lookups.refresh(decoded, batch)
-        pool = CourierPool(desk.lookups.couriers.read().where(is_free()))
-        queues = desk.queues(decoded, pool, max_load, batch)
+    def dispatch(self, decoded: DataFrame, batch: str) -> None:
+        """Handle one batch of order, courier and route messages."""
+        spark, state = decoded.sparkSession, self._state
+        pool, tallies = run_concurrently(spark, lambda: self._pool(decoded, batch), lambda: state.tally(decoded, batch))
+        queues = decide(tallies, self._max_load, has_couriers=pool.size > 0)
         taken = pool.assign_by_hash(queues.where(F.col("outcome") == DISPATCHED))
         trips = taken.withColumns({"leaves_at": F.col("arrived_at"), "returns_at": F.col("arrived_at")})
         run_concurrently(
             spark,
-            lambda: desk.ship(trips, batch),
-            lambda: announce(trips, batch),
-            lambda: desk.waiting.replace(queues.where(F.col("outcome") != DISPATCHED), batch),
-            lambda: desk.loads.replace(closing_loads(queues), batch),
+            lambda: state.ship(trips, batch),
+            lambda: self._announce(trips, batch),
+            lambda: state.waiting.replace(queues.where(F.col("outcome") != DISPATCHED), batch),
+            lambda: state.loads.replace(closing_loads(queues), batch),
         )
 
-    return start_validated(_inputs(spark, orders, couriers, routes), checkpoint, aside, dispatch, continuous)
+    def _pool(self, decoded: DataFrame, batch: str) -> CourierPool:
+        """Take in a batch's courier messages, and line up those who are free."""
+        couriers = self._state.lookups.couriers
+        couriers.apply(decoded, batch)
+        return CourierPool(couriers.read().where(is_free()))
 
+    def _announce(self, trips: DataFrame, batch: str) -> None:
+        """Send each trip's allocation and release under consecutive numbers, so that nothing comes between them."""
+        above = self._state.last_courier_seq() if self._shares_topic else 0
+        pairs = courier_updates(self._turns.assign(trips, "turn", batch, above=above // 2))
+        placed = pairs.withColumns({"seq": 2 * F.col("turn") + F.col("half"), "arrived_at": F.col("due_at")})
+        sent = self._updates.append(COURIERS.encode(placed), batch)
+        self._turns.raise_to(sent, F.shiftright("seq", 1), batch)
+
+
+class LimitedFleet:
+    """The batches of ``start_live_dispatcher``. Its clock is the latest arrival that it has seen."""
+
+    def __init__(
+        self, spark: SparkSession, shipped: str, updates: str, checkpoint: str, max_load: int, shares_topic: bool
+    ):
+        self._state = DispatcherState(spark, shipped, checkpoint)
+        self._enrolled = self._state.lookups.couriers
+        self._timers = ReleaseTimers(spark, updates, checkpoint)
+        self._clock = StateValue(spark, checkpoint, "clock")
+        self._max_load = max_load
+        self._shares_topic = shares_topic
+
+    def dispatch(self, decoded: DataFrame, batch: str) -> None:
+        """Handle one batch: plan a trip for every order with a slot, and send those that have left by now."""
+        spark, state = decoded.sparkSession, self._state
+        pool, tallies, now = run_concurrently(
+            spark,
+            lambda: self._pool(decoded, batch),
+            lambda: state.tally(decoded, batch),
+            lambda: self._clock.raise_to(decoded, F.unix_micros("arrived_at"), batch),
+        )
+        queues = decide(tallies, self._max_load, has_couriers=pool.size > 0)
+        planned = materialise(plan_trips(self._admitted(queues, decoded, batch), pool))
+        has_left = F.col("leaves_at") <= instant(now)
+        trips, unserved = planned.where(has_left), planned.where(~has_left)
+        waiting = union_by_name(
+            queues.where(F.col("outcome") != DISPATCHED), unserved.withColumn("outcome", F.lit(NO_FREE_COURIER))
+        )
+        above = state.last_courier_seq() if self._shares_topic else 0
+        run_concurrently(
+            spark,
+            lambda: state.ship(trips, batch),
+            lambda: self._timers.advance(self._running_timers(batch), trips, now, batch, above),
+            lambda: state.waiting.replace(waiting, batch),
+            lambda: state.loads.replace(closing_loads(queues, unserved), batch),
+        )
 
-def start_live_dispatcher(
-    spark: SparkSession,
-    orders: str,
-    couriers: str,
-    routes: str,
-    shipped: str,
-    updates: str,
-    checkpoint: str,
-    max_load: int = MAX_LOAD,
-    aside: str | None = None,
-    continuous: bool = False,
-) -> Job:
-    """Dispatch with a limited fleet: a courier is out until its timer releases it, and orders wait for couriers.
-
-    The updates loop back as input, whether or not they go to the courier topic itself. A courier's timer counts
-    for more than its last message, so it is never sent out twice while its allocation is still on its way.
-    """
-    desk, clock = DispatcherState(spark, shipped, checkpoint), StateValue(spark, checkpoint, "clock")
-    enrolled, timers = desk.lookups.couriers, ReleaseTimers(spark, updates, checkpoint)
-    inputs = union_by_name(_inputs(spark, orders, couriers, routes), heartbeat(spark, continuous))
-    inputs = inputs.withColumn("own", F.lit(False))
-    if updates != couriers:
-        timers.topic.create()
-        inputs = union_by_name(inputs, decoded_stream(spark, updates, COURIERS).withColumn("own", F.lit(True)))
-
-    def refresh(decoded: DataFrame, batch: str) -> None:
+    def _pool(self, decoded: DataFrame, batch: str) -> CourierPool:
+        """Take in a batch's courier messages, and line up those who are free or will be, the earliest first."""
         # The job's own updates are older than the others of the batch.
-        enrolled.apply(decoded.where("own"), f"{batch}-own")
-        desk.lookups.refresh(decoded.where(~F.col("own")), batch)
+        if not self._shares_topic:
+            self._enrolled.apply(decoded.where("own"), f"{batch}-own")
+        self._enrolled.apply(decoded.where(~F.col("own")), batch)
 
-    def line_up(decoded: DataFrame, running: DataFrame, batch: str) -> CourierPool:
-        """The couriers who are free or will be, the earliest first."""
-        fleet = enrolled.read().join(running.select("bunny_name", "due_at"), "bunny_name", "left")
+        returns = self._timers.pending.read(batch).select("bunny_name", "due_at")
+        fleet = self._enrolled.read().join(returns, "bunny_name", "left")
         available = fleet.where(is_free() | F.col("due_at").isNotNull())
-        dated = available.join(enrolled.newcomers(decoded, batch), "bunny_name", "left")
+        dated = available.join(self._enrolled.newcomers(decoded, batch), "bunny_name", "left")
         lined = dated.withColumn("free_at", F.coalesce("due_at", "known_at")).drop("due_at", "known_at")
         return CourierPool(materialise(lined), ["free_at", "arrived_at", "seq"])
 
-    def dispatch(decoded: DataFrame, batch: str) -> None:
-        _, now = run_concurrently(
-            spark, lambda: refresh(decoded, batch), lambda: clock.raise_to(decoded, F.unix_micros("arrived_at"), batch)
-        )
-        # Releasing a courier who has been deleted meanwhile would enrol it again.
-        running = timers.pending.read(batch).join(enrolled.read(), "bunny_name", "semi")
-        pool = line_up(decoded, running, batch)
-
-        queues = desk.queues(decoded, pool, max_load, batch)
-        new_routes = desk.lookups.routes.newcomers(decoded, batch).withColumnRenamed("location", "delivery_location")
-        not_backdated = F.greatest("slot_at", instant(clock.before(batch)))
-        admitted = slot_times(queues, new_routes, max_load).withColumn("slot_at", not_backdated)
-        planned = materialise(plan_trips(admitted, pool))
-        trips = planned.where(F.col("leaves_at") <= instant(now))
-        unserved = planned.where(F.col("leaves_at") > instant(now)).withColumn("outcome", F.lit(NO_FREE_COURIER))
-        above = desk.last_courier_seq() if updates == couriers else 0
-        run_concurrently(
-            spark,
-            lambda: desk.ship(trips, batch),
-            lambda: timers.advance(running, trips, now, batch, above),
-            lambda: desk.waiting.replace(union_by_name(queues.where(F.col("outcome") != DISPATCHED), unserved), batch),
-            lambda: desk.loads.replace(closing_loads(queues, unserved), batch),
-        )
+    def _running_timers(self, batch: str) -> DataFrame:
+        """The releases still to come. Releasing a courier who has been deleted meanwhile would enrol it again."""
+        return self._timers.pending.read(batch).join(self._enrolled.read(), "bunny_name", "semi")
 
-    return start_validated(inputs, checkpoint, aside, dispatch, continuous)
+    def _admitted(self, queues: DataFrame, decoded: DataFrame, batch: str) -> DataFrame:
+        """The orders that got a slot, and when. No slot is dated back to before the end of the last batch."""
+        routes = self._state.lookups.routes
+        new_routes = routes.newcomers(decoded, batch).withColumnRenamed("location", "delivery_location")
+        slots = slot_times(queues, new_routes, self._max_load)
+        return slots.withColumn("slot_at", F.greatest("slot_at", instant(self._clock.before(batch))))
 
 
 def _inputs(spark: SparkSession, orders: str, couriers: str, routes: str) -> DataFrame:

@@ -67,7 +67,7 @@ def start_location_loads(
     loads = LOCATION_LOADS.at(spark, table)
 
     def follow(moves: DataFrame, batch: str) -> None:
-        with cached(loads.rows_for(moves, batch)) as earlier:
+        with cached(loads.rows_for(moves.select(LOCATION).distinct(), batch)) as earlier:
             loads.upsert(load_figures(moves, earlier, max_load), batch)
 
     moves = order_stream(spark, order_log, "seq", "delivery_location", "status").where(has_status(SHIPPED, DELIVERED))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import has_status, route_length
-from orderwake.operators.joins import as_of, lookup, union_by_name
+from orderwake.operators.joins import as_of, lookup, prefilter, union_by_name
 from orderwake.plans.dispatch import LOCATION
 from orderwake.schemas import ARRIVAL, INT, LONG, READY, ROUTE_LOG, TEXT, TIME, schema
 from orderwake.session import cached, materialise
@@ -40,9 +40,12 @@ def start_route_matching(
         with cached(rows):
             new_routes = versions.append(rows.where(F.col("id").isNull()), batch)
             orders = rows.where(F.col("id").isNotNull()).select(_ORDER)
-            if routed.exists(batch) and not new_routes.isEmpty():
-                orders = union_by_name(orders, materialise(_affected(routed.read(batch), new_routes)))
-            routed.upsert(_with_routes(orders, versions.read()), batch)
+            known = versions.read()
+            if routed.exists(batch):
+                if not new_routes.isEmpty():
+                    orders = union_by_name(orders, materialise(_affected(routed.read(batch), new_routes)))
+                known = materialise(prefilter(known, orders.select(LOCATION).distinct(), LOCATION))
+            routed.upsert(_with_routes(orders, known), batch)
 
     ready = order_stream(spark, order_log).where(has_status(READY)).select(_ORDER)
     routes = stream_folder(spark, route_log, ROUTE_LOG).withColumn("route", route_length()).toDF(*ROUTE_VERSIONS.names)

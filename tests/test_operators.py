@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.orders import is_free
 from orderwake.functions.times import MINUTE, SECOND
-from orderwake.operators import joins, timeline
+from orderwake.operators import joins, rationing, timeline
 from orderwake.operators.counters import floored_counter, with_watermark
 from orderwake.operators.heavy_hitters import summarise
 from orderwake.operators.hot_keys import find_hot_keys
@@ -153,6 +153,17 @@ def test_percentiles(session):
 )
 def test_rationing(spark, per_key, per_round, block_rows):
     rows = events(120, keys=["hot"] * 12 + ["warm"] * 5 + list("abcdefghijklmnopqrst"))
+    planned = assign_rounds(frame(spark, rows, EVENTS), "key", per_key, per_round, block_rows)
+    assert_same_rows(planned, rationed(rows, per_key, per_round))
+
+
+def test_rationing_a_long_queue_front_by_front(spark, monkeypatch):
+    monkeypatch.setattr(rationing, "FAN_OUT", 3)
+    rows = events(150, keys=["hot"] * 10 + list("abcdefghijklmnopqrst"))
+    assert_same_rows(assign_rounds(frame(spark, rows, EVENTS), "key", 2, 3, block_rows=48), rationed(rows, 2, 3))
+
+
+def rationed(rows, per_key, per_round):
     left, turns = sorted(rows, key=lambda row: row["seq"]), {}
     for number in range(1, len(rows) + 1):
         taken = Counter()
@@ -161,8 +172,7 @@ def test_rationing(spark, per_key, per_round, block_rows):
                 taken[row["key"]] += 1
                 turns[row["seq"]] = number
         left = [row for row in left if row["seq"] not in turns]
-    planned = assign_rounds(frame(spark, rows, EVENTS), "key", per_key, per_round, block_rows)
-    assert_same_rows(planned, [row | {"round_no": turns.get(row["seq"])} for row in rows])
+    return [row | {"round_no": turns.get(row["seq"])} for row in rows]
 
 
 def test_merged_summaries_stay_small_and_close(spark):
