@@ -8,16 +8,21 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
+import re
 import typing
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderwake.plans import catalog, exports, quality, reports, seeds
+from orderwake.functions.times import DAY, HOUR, MILLISECOND, MINUTE, SECOND
+from orderwake.plans import catalog, dispatch, exports, quality, recovery, reports, seeds
 from orderwake.queries.listing import QUERIES
 from orderwake.schemas import TABLES
 from orderwake.session import build_session
 from orderwake.sources.messages import FORMATS
+from orderwake.sources.stores import KeyedTable
 from orderwake.sources.tables import read_folder
 from orderwake.streaming import (
     alerts,
@@ -29,6 +34,7 @@ from orderwake.streaming import (
     releases,
     routing,
     services,
+    sql,
     windows,
 )
 from orderwake.streaming import reports as live_reports
@@ -48,6 +54,11 @@ def list_queries() -> None:
         print(f"{name:34}{_summary(query)}")
 
 
+def show_table(spark: SparkSession, table: str, output: str | None = None) -> None:
+    """Show the first rows of a report or other keyed table in a folder, or copy all to a new ``output`` folder."""
+    _deliver(KeyedTable.load(spark, table).read(), output)
+
+
 def run_sql(
     spark: SparkSession,
     statement: str,
@@ -76,6 +87,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "dispatcher": dispatcher.start_dispatcher,
     "live-dispatcher": dispatcher.start_live_dispatcher,
     "delivery": services.start_delivery,
+    "dispatch-pass": dispatch.run_dispatch_pass,
     "lifecycle": lifecycle.run_lifecycle,
     "courier-releases": releases.start_courier_releases,
     "route-matching": routing.start_route_matching,
@@ -91,9 +103,14 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "assignment-report": live_reports.start_assignment_report,
     "deliveries-report": live_reports.start_deliveries_report,
     "duration-report": durations.start_duration_report,
+    "count-report": live_reports.start_count_report,
+    "sql-job": sql.start_sql_job,
+    "check-reports": reports.report_drift,
     "repair-duration-report": reports.repair_duration_report,
     "reset-reports": reports.reset_reports,
     "rebuild-reports": reports.rebuild_reports,
+    "resend-orders": recovery.resend_orders,
+    "release-couriers": recovery.release_couriers,
     "ingest": ingest.start_ingest,
     "orders-table": ingest.start_orders_table,
     "lookups": ingest.start_lookups,
@@ -117,15 +134,64 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "queries": list_queries,
     "query": run_query,
     "sql": run_sql,
+    "show": show_table,
 }
 
 _CHOICES = {"name": QUERIES, "kind": FORMATS, "service": ingest.CONSUMERS}
+_UNITS = {"ms": MILLISECOND, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
+
+# Options mean the same in every command.
+_OPTION_HELP = {
+    "order_log": "Parquet data of the decoded order topic",
+    "courier_log": "Parquet data of the decoded courier topic",
+    "route_log": "Parquet data of the decoded route topic",
+    "intake": "Parquet data of the orders that customers place",
+    "courier_roster": "Parquet data of the couriers to enrol",
+    "route_sheet": "Parquet data of the routes to load",
+    "orders": "the order topic",
+    "couriers": "the courier topic",
+    "routes": "the route topic",
+    "topic": "a folder of messages, or kafka://host:port/topic",
+    "kind": "what the topic holds: order, courier or route",
+    "source": "the topic to read; for intake, Parquet data",
+    "sink": "the topic to write to, which may be the source",
+    "shipped": "the topic for Shipped messages, which may be the order topic",
+    "updates": "the topic for allocations and releases, which may be the courier topic",
+    "report": "the report table: a folder, or <JDBC URL>#<table>",
+    "reports": "the folder or JDBC URL that holds all report tables",
+    "table": "the folder of a table",
+    **dict.fromkeys(["log", "target", "folder", "changelog", "side_table", "output"], "the folder to write to"),
+    "clean": "the folder for sound rows",
+    "quarantine": "the folder for faulty rows",
+    "checkpoint": "the folder in which the job keeps its position and state",
+    "aside": "the folder for rows that can't be used; in a streaming job <checkpoint>/aside by default",
+    "continuous": "keep running instead of ending when all input is worked off",
+    "renumber": "number the rows afresh, by time of arrival",
+    "matches": "also declare the view delivery_matches",
+    "max_load": "how many orders may be under way to one location",
+    "within": "the bound on the time from New to Delivered, such as 90s or 15m",
+    "idle_for": "how long nothing must have happened, such as 90s or 15m",
+    "lateness": "the watermark's delay; by default 1s for orders and 1m for couriers",
+    "share": "the least share of all New messages that gets a location listed",
+    "counters": "how many locations are tracked at a time",
+    "service": "factory, dispatcher or delivery",
+    "statement": "a SELECT in Spark SQL",
+    "group_by": "an expression in Spark SQL",
+    "keys": "the columns that identify a row of the result",
+    "name": "one of the names that the command 'queries' lists",
+    "data_dir": "the folder that holds the input tables as <name>.parquet",
+    "names": "the couriers' names",
+    "location": "where the route leads",
+    "streets": "the route's streets, from the depot on",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser("orderwake", description="Order-delivery services, reports and analytics.")
-    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
         command = commands.add_parser(name, help=_summary(function), description=_help(function))
@@ -137,35 +203,52 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a command. A streaming job is waited for until it ends or fails."""
+    """Run a command. A streaming job is waited for until it ends or fails; of a table, the first rows are shown."""
     options = vars(build_parser().parse_args(arguments))
-    function, settings = COMMANDS[options.pop("command")], options.pop("conf")
+    function, settings = COMMANDS[options.pop("command")], dict(options.pop("conf"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("orderwake").setLevel(logging.INFO)
     for name, kind in typing.get_type_hints(function).items():
         if name != "return" and kind in (SparkSession, DataFrame):
-            spark = build_session(settings=dict(setting.split("=", 1) for setting in settings))
+            spark = build_session(settings=settings)
             options[name] = spark if kind is SparkSession else read_folder(spark, options[name], TABLES[name])
     result = function(**options)
     if isinstance(result, Job):
         result.wait()
+    elif isinstance(result, DataFrame):
+        _deliver(result, None)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, kind: object) -> None:
-    flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+    flag, default, meaning = f"--{parameter.name.replace('_', '-')}", parameter.default, _OPTION_HELP[parameter.name]
     if kind is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=meaning)
         return
     command.add_argument(
         flag,
-        type=kind if kind in (int, float) else str,
+        type={int: int, float: float, timedelta: _duration, timedelta | None: _duration}.get(kind, str),
         nargs="+" if kind == Sequence[str] else None,
         choices=_CHOICES.get(parameter.name),
         metavar=parameter.name.upper(),
         required=default is parameter.empty,
         default=None if default is parameter.empty else default,
-        help=None if default in (None, parameter.empty) else f"default: {default}",
+        help=meaning if default in (None, (), parameter.empty) else f"{meaning} (default: {default})",
     )
 
 
+def _duration(text: str) -> timedelta:
+    if not (parts := re.fullmatch(rf"(\d+)({'|'.join(_UNITS)})", text)):
+        raise argparse.ArgumentTypeError(f"expected a whole number followed by one of {', '.join(_UNITS)}")
+    return int(parts[1]) * _UNITS[parts[2]]
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def _help(function: Callable[..., object]) -> str:
     return inspect.getdoc(function).replace("``", "")
 

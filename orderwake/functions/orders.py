@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderwake.functions.times import MILLISECOND, SECOND, micros, shifted
-from orderwake.schemas import NEW, UNDER_WAY
+from orderwake.schemas import NEW, STATUSES, UNDER_WAY
 
 # The labels that the reports show: the three fulfilment stages, and where unassigned couriers are counted.
 OPEN = "Open"
@@ -33,6 +33,11 @@ def stage() -> Column:
     return F.when(has_status(NEW), OPEN).when(has_status(*UNDER_WAY), IN_PROGRESS).otherwise(CLOSED)
 
 
+def life_cycle_step(status: str) -> Column:
+    """The place of the column ``status`` in the life cycle, from 1 for New to 4 for Delivered; 0 if it is unknown."""
+    return F.array_position(F.lit(list(STATUSES)), F.col(status)).cast("int")
+
+
 def courier() -> Column:
     """The first element of ``bunny``: null if the array is null, is empty or starts with null."""
     return F.get("bunny", 0)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderwake.plans.durations import DELIVERY_BOUND, delivery_matches
 from orderwake.plans.reports import DATABASE_NAMES, REPORTS
@@ -22,6 +21,7 @@ def declare_topics(spark: SparkSession, orders: str, couriers: str, routes: str)
 
     The order topic appears twice: ``orders_append`` is every valid message, and ``orders`` is the current state.
     """
+    drop_topics(spark)
     order_messages = ORDERS.decode(open_topic(spark, orders).read())
     _declare("orders_append", ORDERS, ORDERS.records(order_messages))
     _declare("orders", ORDERS, ORDERS.current(order_messages))
@@ -29,6 +29,12 @@ def declare_topics(spark: SparkSession, orders: str, couriers: str, routes: str)
     _declare("location_route", ROUTES, ROUTES.current(ROUTES.decode(open_topic(spark, routes).read())))
 
 
+def drop_topics(spark: SparkSession) -> None:
+    """Drop the views of the topics, if they are declared. The topics themselves stay as they are."""
+    for view in TOPIC_VIEWS:
+        spark.catalog.dropTempView(view)
+
+
 def declare_matches(spark: SparkSession, within: timedelta = DELIVERY_BOUND) -> None:
     """Declare ``delivery_matches``, the New-to-Delivered runs in ``orders_append``: Spark SQL has no row patterns."""
     log = spark.table("orders_append").withColumnsRenamed({field.name: field.column for field in ORDERS.fields})
@@ -52,6 +58,4 @@ def view_sizes(spark: SparkSession) -> DataFrame:
 
 
 def _declare(view: str, form: Format, rows: DataFrame) -> None:
-    fields = [F.col(field.column).alias(field.name) for field in form.fields]
-    rows.sparkSession.catalog.dropTempView(view)
-    rows.select(*fields, "seq", "arrived_at").createTempView(view)
+    form.with_field_names(rows).createTempView(view)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import courier, has_status, is_free, or_zero
-from orderwake.functions.times import MILLISECOND, MINUTE, elapsed, utc_date
+from orderwake.functions.times import HOUR, MILLISECOND, MINUTE, elapsed, floored, utc_date
 from orderwake.operators.joins import as_of, lookup
 from orderwake.operators.latest import earliest_by_key, top_rows
 from orderwake.operators.timeline import Timeline, following, previous, running_sum
@@ -33,20 +34,38 @@ def trips(order_log: DataFrame) -> DataFrame:
     return earliest_by_key(joined.where(F.col("end_time") >= F.col("start_time")), ["id"], ["end_time"])
 
 
-def double_bookings(order_log: DataFrame) -> DataFrame:
-    """The trips that began while their courier was still out, with the number of its ``open_trips``.
+def with_open_trips(all_trips: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``open_trips``: how many earlier trips with the same ``keys`` were still under way when a trip began.
 
-    Trips aren't compared in pairs: a sweep along each courier's time counts starts up and ends down. Ends go
-    first, so trips that merely touch don't overlap, and a trip that takes no time is never open.
+    Trips aren't compared in pairs: a sweep along the time counts starts up and ends down. Ends go first, so trips
+    that merely touch don't overlap, and a trip that takes no time is never open.
     """
     lasts = (F.col("end_time") > F.col("start_time")).cast("int")
     start = F.struct(F.col("start_time").alias("moment"), F.lit(1).alias("starts"), lasts.alias("step"))
     end = F.struct(F.col("end_time").alias("moment"), F.lit(0).alias("starts"), (-lasts).alias("step"))
-    edges = materialise(trips(order_log)).select("*", F.inline(F.array(start, end)))
-    swept = Timeline(edges, ["bunny_name"], ["moment", "starts", "seq"]).scan(out=running_sum("step")).rows()
-    others = F.col("out") - F.col("step")
-    clashes = swept.where((F.col("starts") == 1) & (others > 0))
-    return clashes.select("id", "bunny_name", "start_time", "end_time", others.alias("open_trips"))
+    edges = materialise(all_trips).select("*", F.inline(F.array(start, end)))
+    swept = Timeline(edges, keys, ["moment", "starts", "seq"]).scan(out=running_sum("step")).rows()
+    others = (F.col("out") - F.col("step")).alias("open_trips")
+    return swept.where(F.col("starts") == 1).select(*all_trips.columns, others)
+
+
+def double_bookings(order_log: DataFrame) -> DataFrame:
+    """The trips that began while their courier was still out, with the number of its ``open_trips``."""
+    clashes = with_open_trips(trips(order_log), ["bunny_name"]).where(F.col("open_trips") > 0)
+    return clashes.select("id", "bunny_name", "start_time", "end_time", "open_trips")
+
+
+def fleet_demand(order_log: DataFrame, period: timedelta = HOUR) -> DataFrame:
+    """Per period: the trips that began, the couriers used for them, and the fleet that would have been enough.
+
+    That is the greatest number of trips under way as one of them began, itself included.
+    """
+    periods = with_open_trips(trips(order_log), []).groupBy(floored("start_time", period).alias("period_start"))
+    return periods.agg(
+        F.count("*").alias("trip_count"),
+        F.count_distinct("bunny_name").alias("couriers_used"),
+        (F.max("open_trips") + 1).alias("couriers_needed"),
+    )
 
 
 def stranded_couriers(courier_log: DataFrame, order_log: DataFrame) -> DataFrame:
@@ -56,9 +75,8 @@ def stranded_couriers(courier_log: DataFrame, order_log: DataFrame) -> DataFrame
     totals = cargo.groupBy("bunny_name").agg(F.sum("count").alias("orders"))
     assigned = current_couriers(courier_log).where(~F.col("is_free"))
     stranded = assigned.join(totals, "bunny_name", "left").join(cargo, ["bunny_name", "location"], "anti")
-    return stranded.select(
-        "bunny_name", "location", F.col("arrived_at").alias("assigned_at"), or_zero("orders").alias("orders_elsewhere")
-    )
+    since, elsewhere = F.col("arrived_at").alias("assigned_at"), or_zero("orders").alias("orders_elsewhere")
+    return stranded.select("bunny_name", "location", "event_time", since, elsewhere)
 
 
 def unconfirmed_shipments(

@@ -16,7 +16,7 @@ from orderwake.operators.counters import floored_counter
 from orderwake.operators.joins import lookup, union_by_name
 from orderwake.operators.latest import top_rows
 from orderwake.operators.rationing import assign_rounds
-from orderwake.operators.timeline import with_row_number
+from orderwake.operators.timeline import Timeline, running_sum, with_row_number
 from orderwake.plans import steps
 from orderwake.plans.state import current_couriers, current_orders, current_routes
 from orderwake.schemas import DELIVERED, READY, SHIPPED
@@ -64,19 +64,53 @@ def unroutable_orders(order_log: DataFrame, route_log: DataFrame) -> DataFrame:
     return queued.select("id", "seq", "delivery_location", "event_time", "queue_position")
 
 
+def spelling_suggestions(order_log: DataFrame, route_log: DataFrame) -> DataFrame:
+    """Per location that has ready orders but no route: a routed one that differs only in case or white space.
+
+    ``suggestion`` is the first by name of the ``candidate_count`` such locations. If there is none it is null, and
+    the location really lacks a route. Both sides are reduced to one row per spelling before they meet.
+    """
+    spelling = F.lower(F.regexp_replace("delivery_location", r"[\p{Z}\t\n\r]", "")).alias("spelling")
+    routed = _routed_locations(route_log)
+    candidates = routed.groupBy(spelling).agg(F.min("delivery_location").alias("suggestion"), F.count("*").alias("n"))
+    ready = current_orders(order_log).where(has_status(READY)).groupBy(LOCATION).agg(F.count("*").alias("order_count"))
+    unrouted = materialise(ready.join(routed, LOCATION, "anti").select("*", spelling))
+    matched = lookup(unrouted, candidates, ["spelling"])
+    return matched.select(*LOCATION, "order_count", "suggestion", or_zero("n").alias("candidate_count"))
+
+
 def load_trace(order_log: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """The Shipped and Delivered rows, with the load of their location as ``level``; it never goes below 0.
 
     ``absorbed`` counts the deliveries so far that found the load at 0. ``opening`` gives the ``current_load``
     that locations start from; its rows are returned too, without ``seq`` and ``status``.
     """
-    rows = order_log.where(has_status(SHIPPED, DELIVERED))
-    moves = rows.select("seq", *LOCATION, "status", F.when(has_status(SHIPPED), 1).otherwise(-1).alias("step"))
+    step = F.when(has_status(SHIPPED), 1).otherwise(-1)
+    moves = order_log.where(has_status(SHIPPED, DELIVERED)).withColumn("step", step)
     if opening is not None:
         moves = union_by_name(moves, opening.select(*LOCATION, F.col("current_load").alias("step")))
     return floored_counter(moves, LOCATION, ["seq"], F.col("step")).drop("step")
 
 
+def overloads(order_log: DataFrame, max_load: int = MAX_LOAD) -> DataFrame:
+    """Every spell in which a location's load was above ``max_load``, numbered from 1 per location.
+
+    A spell begins with the shipment that breaks the limit. It ends with the delivery that restores it, so
+    ``ended_at`` is null while it lasts. Both times are arrivals.
+    """
+    level, is_shipment = F.col("level"), has_status(SHIPPED)
+    begins, ends = is_shipment & (level == max_load + 1), ~is_shipment & (level == max_load)
+    above = load_trace(order_log).where((is_shipment & (level > max_load)) | ends)
+    timeline = Timeline(materialise(above.select(*LOCATION, "seq", "arrived_at", "status", "level")), LOCATION, ["seq"])
+    spells = timeline.scan(spell_no=running_sum(begins.cast("int"))).rows().where(F.col("spell_no") > 0)
+    return spells.groupBy(*LOCATION, "spell_no").agg(
+        F.min_by("arrived_at", "seq").alias("started_at"),
+        F.min_by("arrived_at", F.when(ends, F.col("seq"))).alias("ended_at"),
+        F.max(level).alias("peak_load"),
+        F.count_if(is_shipment).alias("excess_shipments"),
+    )
+
+
 def load_figures(order_log: DataFrame, earlier: DataFrame, max_load: int = MAX_LOAD) -> DataFrame:
     """Sum up the ``load_trace`` per location, going on from the ``earlier`` result of this function.
 
@@ -174,6 +208,15 @@ def write_decisions(decisions: DataFrame, folder: str) -> None:
     )
 
 
+def run_dispatch_pass(
+    order_log: DataFrame, courier_log: DataFrame, route_log: DataFrame, folder: str, max_load: int = MAX_LOAD
+) -> DataFrame:
+    """Ship what the couriers now free can take, and write shipments, allocations and waiting orders to a folder."""
+    decisions = materialise(dispatch_round(order_log, courier_log, route_log, max_load))
+    write_decisions(decisions, folder)
+    return decisions.select("id", "delivery_location", "outcome", "distance", "shipped_time", "bunny_name")
+
+
 def max_load_sweep(
     order_log: DataFrame, courier_log: DataFrame, route_log: DataFrame, max_loads: Sequence[int] = range(1, 9)
 ) -> DataFrame:

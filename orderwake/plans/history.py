@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.orders import STAGES, courier, has_status, stage
+from orderwake.functions.orders import STAGES, courier, has_status, life_cycle_step, stage
 from orderwake.functions.times import MINUTE, floored, utc_date
 from orderwake.operators.joins import union_by_name
 from orderwake.operators.timeline import Timeline, following, max_before, position, previous, running_sum
@@ -47,8 +47,7 @@ def status_transitions(order_log: DataFrame) -> DataFrame:
     counts = moves.groupBy("from_status", F.col("status").alias("to_status")).agg(
         F.count("*").alias("transition_count"), F.count_distinct("id").alias("order_count")
     )
-    life_cycle = F.lit(list(STATUSES))
-    step = F.array_position(life_cycle, F.col("to_status")).cast("int")
+    life_cycle, step = F.lit(list(STATUSES)), life_cycle_step("to_status")
     return counts.withColumn("is_expected", (step > 0) & F.get(life_cycle, step - 2).eqNullSafe(F.col("from_status")))
 
 

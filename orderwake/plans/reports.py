@@ -57,6 +57,10 @@ class Report:
             return DatabaseTable(spark, address, self.columns, self.key, DATABASE_NAMES)
         return KeyedTable(spark, address, self.columns, [self.key])
 
+    def listed(self, rows: DataFrame) -> DataFrame:
+        """Its ``rows`` in the shape that all reports share: ``report``, ``report_key`` and ``amount``."""
+        return rows.select(F.lit(self.name), self.key, self.amount).toDF("report", "report_key", "amount")
+
     def stamped(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the time of writing, if the report stores it."""
         return rows.withColumn(self.stamp, F.current_timestamp()) if self.stamp else rows
@@ -114,14 +118,20 @@ COUNT_REPORTS = (FULFILMENT, UNDELIVERED, ASSIGNMENT, PER_COURIER)
 REPORTS = (*COUNT_REPORTS, DURATION)
 
 
-def report_rows(spark: SparkSession, reports: str, listed: Sequence[Report] = REPORTS) -> DataFrame:
-    """The rows of the report tables in a folder or database, as ``report``, ``report_key`` and ``amount``."""
+def custom_count(group_by: str) -> CountReport:
+    """A report that counts rows per value of the SQL expression ``group_by``, as ``group_key`` and ``row_count``."""
+    return CountReport(
+        name="custom",
+        table="custom_count",
+        columns=schema(group_key=TEXT, row_count=LONG),
+        amount="row_count",
+        group=lambda: F.expr(group_by).cast(TEXT),
+    )
 
-    def rows_of(report: Report) -> DataFrame:
-        rows = report.open(spark, report.address(reports)).read()
-        return rows.select(F.lit(report.name), report.key, report.amount).toDF("report", "report_key", "amount")
 
-    return union_by_name(*map(rows_of, listed))
+def report_rows(spark: SparkSession, reports: str, listed: Sequence[Report] = REPORTS) -> DataFrame:
+    """The rows of the report tables in a folder or database, as ``report``, ``report_key`` and ``amount``."""
+    return union_by_name(*[report.listed(report.open(spark, report.address(reports)).read()) for report in listed])
 
 
 def reset_reports(spark: SparkSession, reports: str) -> None:
@@ -129,24 +139,41 @@ def reset_reports(spark: SparkSession, reports: str) -> None:
     run_concurrently(spark, *[report.open(spark, report.address(reports)).clear for report in REPORTS])
 
 
+def full_reports(order_log: DataFrame, courier_log: DataFrame) -> dict[Report, DataFrame]:
+    """What the full logs say for each report, late rows included. Current orders are worked out once for two."""
+    orders, matches = run_concurrently(
+        order_log.sparkSession,
+        lambda: materialise(current_orders(order_log).groupBy("status", "delivery_location").count()),
+        lambda: delivery_matches(order_log),
+    )
+    return {
+        FULFILMENT: FULFILMENT.count(orders, "count"),
+        UNDELIVERED: UNDELIVERED.count(orders, "count"),
+        ASSIGNMENT: ASSIGNMENT.count(current_couriers(courier_log)),
+        PER_COURIER: PER_COURIER.count(order_log.where(has_status(DELIVERED))),
+        DURATION: duration_entries(matches),
+    }
+
+
 def rebuild_reports(order_log: DataFrame, courier_log: DataFrame, reports: str) -> None:
     """Replace the five report tables with what the full logs say, late rows included."""
     spark = order_log.sparkSession
-
-    def write(report: Report, rows: DataFrame) -> None:
-        report.open(spark, report.address(reports)).replace(report.stamped(rows))
-
-    def write_current_orders() -> None:
-        counts = materialise(current_orders(order_log).groupBy("status", "delivery_location").count())
-        run_concurrently(spark, *[partial(write, one, one.count(counts, "count")) for one in (FULFILMENT, UNDELIVERED)])
-
-    run_concurrently(
-        spark,
-        write_current_orders,
-        lambda: write(ASSIGNMENT, ASSIGNMENT.count(current_couriers(courier_log))),
-        lambda: write(PER_COURIER, PER_COURIER.count(order_log.where(has_status(DELIVERED)))),
-        lambda: write(DURATION, duration_entries(delivery_matches(order_log))),
-    )
+    writes = [
+        partial(report.open(spark, report.address(reports)).replace, report.stamped(rows))
+        for report, rows in full_reports(order_log, courier_log).items()
+    ]
+    run_concurrently(spark, *writes)
+
+
+def report_drift(order_log: DataFrame, courier_log: DataFrame, reports: str) -> DataFrame:
+    """List the report rows whose ``stored`` amount isn't the one ``expected`` from the full logs. Nothing is changed.
+
+    It tells whether a rebuild is called for, after a job has lost its checkpoint or dropped late rows.
+    """
+    expected = union_by_name(*[report.listed(rows) for report, rows in full_reports(order_log, courier_log).items()])
+    stored = report_rows(order_log.sparkSession, reports).withColumnRenamed("amount", "stored")
+    both = stored.join(expected.withColumnRenamed("amount", "expected"), ["report", "report_key"], "full")
+    return both.where(~F.col("stored").eqNullSafe(F.col("expected")))
 
 
 def duration_corrections(stored: DataFrame, order_log: DataFrame) -> DataFrame:

@@ -8,29 +8,46 @@ from orderwake.plans import couriers
 from orderwake.queries.sql_terms import COURIERS_NOW, IS_FREE, ORDERS_NOW, day, millis
 from orderwake.sources.tables import read_table, read_tables
 
+_TRIPS = """(
+    WITH starts AS (
+        SELECT DISTINCT ON (id) id, seq, bunny[1] AS bunny_name, event_time AS start_time
+        FROM order_log WHERE status = 'Shipped' AND event_time IS NOT NULL AND bunny[1] IS NOT NULL ORDER BY seq)
+    SELECT s.*, min(d.event_time) AS end_time
+    FROM starts s JOIN order_log d ON d.id = s.id AND d.status = 'Delivered' AND d.event_time >= s.start_time
+    GROUP BY ALL)"""
+
 
 def courier_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that a courier was given while still out on others."""
     return couriers.double_bookings(read_table(spark, data_dir, "order_log"))
 
 
-COURIER_DOUBLE_BOOKINGS_SQL = """
-WITH starts AS (
-    SELECT DISTINCT ON (id) id, seq, bunny[1] AS bunny_name, event_time AS start_time
-    FROM order_log WHERE status = 'Shipped' AND event_time IS NOT NULL AND bunny[1] IS NOT NULL ORDER BY seq),
-trips AS (
-    SELECT s.*, min(d.event_time) AS end_time
-    FROM starts s JOIN order_log d ON d.id = s.id AND d.status = 'Delivered' AND d.event_time >= s.start_time
-    GROUP BY ALL)
+COURIER_DOUBLE_BOOKINGS_SQL = f"""
+WITH trips AS {_TRIPS}
 SELECT t.id, t.bunny_name, t.start_time, t.end_time, count(*) AS open_trips
 FROM trips t JOIN trips e
     ON e.bunny_name = t.bunny_name AND (e.start_time, e.seq) < (t.start_time, t.seq) AND e.end_time > t.start_time
 GROUP BY ALL"""
 
 
+def fleet_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many couriers each hour's trips used, and how many would have been enough, to size the fleet."""
+    return couriers.fleet_demand(read_table(spark, data_dir, "order_log"))
+
+
+FLEET_DEMAND_SQL = f"""
+WITH trips AS {_TRIPS},
+crowds AS (
+    SELECT t.*, count(*) FILTER ((e.start_time, e.seq) < (t.start_time, t.seq)) + 1 AS under_way
+    FROM trips t LEFT JOIN trips e ON e.start_time <= t.start_time AND e.end_time > t.start_time GROUP BY ALL)
+SELECT date_trunc('hour', start_time) AS period_start, count(*) AS trip_count,
+    count(DISTINCT bunny_name) AS couriers_used, max(under_way) AS couriers_needed
+FROM crowds GROUP BY ALL"""
+
+
 def stranded_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The couriers who count as assigned but carry nothing to their location, and so should be released."""
-    return couriers.stranded_couriers(*read_tables(spark, data_dir, "courier_log", "order_log"))
+    return couriers.stranded_couriers(*read_tables(spark, data_dir, "courier_log", "order_log")).drop("event_time")
 
 
 STRANDED_COURIERS_SQL = f"""

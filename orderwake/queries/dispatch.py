@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderwake.plans import dispatch
 from orderwake.queries.sql_terms import ORDERS_NOW, POOL_SIZE, ROUTES_NOW
-from orderwake.session import materialise, new_work_folder
+from orderwake.session import new_work_folder
 from orderwake.sources.tables import read_table, read_tables
 
 _LOGS = ("order_log", "courier_log", "route_log")
@@ -34,6 +34,20 @@ SELECT id, seq, delivery_location, event_time,
 FROM {ORDERS_NOW} WHERE status = 'EggIsReady' AND delivery_location NOT IN (SELECT location FROM route_log)"""
 
 
+def location_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations whose ready orders wait for a route, each with the routed location that was probably meant."""
+    return dispatch.spelling_suggestions(*read_tables(spark, data_dir, "order_log", "route_log"))
+
+
+SPELLING_SUGGESTIONS_SQL = rf"""
+SELECT delivery_location, count(DISTINCT id) AS order_count, min(location) AS suggestion,
+    count(DISTINCT location) AS candidate_count
+FROM ({UNROUTABLE_ORDERS_SQL}) LEFT JOIN route_log
+    ON lower(regexp_replace(location, '[\pZ\t\n\r]', '', 'g'))
+        = lower(regexp_replace(delivery_location, '[\pZ\t\n\r]', '', 'g'))
+GROUP BY delivery_location"""
+
+
 def location_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load of its location after every shipment and delivery."""
     trace = dispatch.load_trace(read_table(spark, data_dir, "order_log"))
@@ -51,11 +65,28 @@ SELECT unnest(seqs) AS seq, delivery_location, unnest(statuses) AS status,
 FROM moves"""
 
 
+def location_overloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which a location had more than two orders under way, which the dispatcher should prevent."""
+    return dispatch.overloads(read_table(spark, data_dir, "order_log"))
+
+
+LOCATION_OVERLOADS_SQL = f"""
+WITH moves AS (
+    SELECT t.*, arrived_at, lag(load_after, 1, 0) OVER (PARTITION BY t.delivery_location ORDER BY seq) AS found
+    FROM ({LOCATION_LOAD_SQL}) t JOIN order_log USING (seq)),
+spells AS (
+    SELECT *, count(*) FILTER (found <= 2) OVER (PARTITION BY delivery_location ORDER BY seq) AS spell_no
+    FROM moves WHERE greatest(found, load_after) > 2)
+SELECT delivery_location, spell_no, min(arrived_at) FILTER (found <= 2) AS started_at,
+    min(arrived_at) FILTER (load_after <= 2) AS ended_at, max(load_after) AS peak_load,
+    count(*) FILTER (status = 'Shipped') AS excess_shipments
+FROM spells GROUP BY ALL"""
+
+
 def dispatch_round(spark: SparkSession, data_dir: str, max_load: int = 4) -> DataFrame:
     """Ship what the couriers now free can take, write the decisions out, and say why the other orders wait."""
-    decisions = materialise(dispatch.dispatch_round(*read_tables(spark, data_dir, *_LOGS), max_load))
-    dispatch.write_decisions(decisions, new_work_folder(spark, "dispatch-pass"))
-    return decisions.select("id", "delivery_location", "outcome", "distance", "shipped_time", "bunny_name")
+    folder = new_work_folder(spark, "dispatch-pass")
+    return dispatch.run_dispatch_pass(*read_tables(spark, data_dir, *_LOGS), folder, max_load)
 
 
 def dispatch_max_load_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

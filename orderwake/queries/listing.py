@@ -14,6 +14,7 @@ from orderwake.queries import (
     history,
     models,
     monitors,
+    recovery,
     reports,
     routes,
     services,
@@ -21,9 +22,11 @@ from orderwake.queries import (
     topics,
 )
 
+MODULES = (services, reports, topics, recovery, state, history, monitors, durations, dispatch, couriers, routes, models)
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (services, reports, topics, state, history, monitors, durations, dispatch, couriers, routes, models)
+    for module in MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

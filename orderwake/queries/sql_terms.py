@@ -64,6 +64,26 @@ def duration_report(rows: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY end_time DESC, end_seq DESC) = 1)"""
 
 
+def order_message(time: str = "event_time") -> str:
+    """The ``msg_key`` and ``msg_value`` of an order row."""
+    return f"""json_object('id', id)::VARCHAR AS msg_key,
+        json_object(
+            'id', id, 'deliveryLocation', delivery_location, 'eventTime', {_time_text(time)}, 'status', status,
+            'bunny', CASE WHEN bunny[1] IS NULL THEN [] ELSE [bunny[1]] END, 'distance', coalesce(distance, 0)
+        )::VARCHAR AS msg_value"""
+
+
+def courier_message(time: str = "event_time") -> str:
+    """The ``msg_key`` and ``msg_value`` of a courier row."""
+    return f"""json_object('bunnyName', bunny_name)::VARCHAR AS msg_key,
+        json_object('bunnyName', bunny_name, 'location', location, 'eventTime', {_time_text(time)})::VARCHAR
+            AS msg_value"""
+
+
+def _time_text(time: str) -> str:
+    return f"strftime({time} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%g')"
+
+
 def json_fields(text: str) -> str:
     """A map from the names in a standard JSON object to their last values; null for any other text."""
     outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""

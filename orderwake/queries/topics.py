@@ -15,8 +15,10 @@ from orderwake.queries.sql_terms import (
     KNOWN_STATUSES,
     ORDER_MESSAGES,
     ROUTE_MESSAGES,
+    courier_message,
     json_fields,
     json_text,
+    order_message,
     standing,
     valid,
     with_watermark,
@@ -35,8 +37,6 @@ from orderwake.streaming.runtime import Job
 
 TOPICS = {"order_messages": ORDERS, "courier_messages": COURIERS, "route_messages": ROUTES}
 
-_TIME_TEXT = "strftime(event_time AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%g')"
-
 
 def catalog_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the topics as views for SQL users, and count the rows and keys of each."""
@@ -102,12 +102,7 @@ def order_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENCODED_ORDERS_SQL = f"""
-SELECT seq, json_object('id', id)::VARCHAR AS msg_key,
-    json_object(
-        'id', id, 'deliveryLocation', delivery_location, 'eventTime', {_TIME_TEXT}, 'status', status,
-        'bunny', CASE WHEN bunny[1] IS NULL THEN [] ELSE [bunny[1]] END, 'distance', coalesce(distance, 0)
-    )::VARCHAR AS msg_value
-FROM order_log WHERE event_time IS NOT NULL AND status IN {KNOWN_STATUSES}"""
+SELECT seq, {order_message()} FROM order_log WHERE event_time IS NOT NULL AND status IN {KNOWN_STATUSES}"""
 
 
 def courier_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +112,7 @@ def courier_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent.drop("arrived_at")
 
 
-ENCODED_COURIERS_SQL = f"""
-SELECT seq, json_object('bunnyName', bunny_name)::VARCHAR AS msg_key,
-    json_object('bunnyName', bunny_name, 'location', location, 'eventTime', {_TIME_TEXT})::VARCHAR AS msg_value
-FROM courier_log WHERE event_time IS NOT NULL"""
+ENCODED_COURIERS_SQL = f"SELECT seq, {courier_message()} FROM courier_log WHERE event_time IS NOT NULL"
 
 
 def reference_events_union(spark: SparkSession, data_dir: str) -> DataFrame:

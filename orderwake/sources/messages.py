@@ -67,6 +67,10 @@ class Format:
         """The topic as a keyed table: each key's last valid message, unless it was deleted afterwards."""
         return self.changes(decoded).where(~F.col("is_delete")).drop("is_delete")
 
+    def with_field_names(self, log: DataFrame) -> DataFrame:
+        """Rows of the topic's log as SQL users see them: with the names of the message fields."""
+        return log.select(*[F.col(field.column).alias(field.name) for field in self.fields], *ARRIVAL.names)
+
     def from_log(self, log: DataFrame) -> DataFrame:
         """The rows of a stored log in the shape of decoded, valid messages."""
         verdict = {"topic": F.lit(self.topic), "is_delete": F.lit(False), "reason": F.lit(None).cast(TEXT)}

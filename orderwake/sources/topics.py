@@ -47,7 +47,8 @@ class FolderTopic(AppendLog):
         cores = self.spark.sparkContext.defaultParallelism
         if not 2 * MIN_TASK_BYTES <= size < cores * MAX_SPREAD_BYTES_PER_CORE:
             return messages
-        return messages.repartition(min(size // MIN_TASK_BYTES, cores), "seq")
+        # A stream keeps this number while its folder grows, so it gets all cores from the start.
+        return messages.repartition(cores if messages.isStreaming else min(size // MIN_TASK_BYTES, cores), "seq")
 
 
 class KafkaTopic:
@@ -92,11 +93,14 @@ def open_topic(spark: SparkSession, address: str, columns: StructType = MESSAGES
     return KafkaTopic(spark, address) if address.startswith(KAFKA_SCHEME) else FolderTopic(spark, address, columns)
 
 
-def send(messages: DataFrame, address: str) -> DataFrame:
-    """Send messages of distinct keys so that they overrule all that a topic holds, and return them as sent."""
+def send(messages: DataFrame, address: str, spacing: int = 1) -> DataFrame:
+    """Send messages of distinct keys so that they overrule all that a topic holds, and return them as sent.
+
+    Their ``seq`` values are multiples of ``spacing``, which leaves room for the answers to each.
+    """
     topic = open_topic(messages.sparkSession, address)
-    arrival = {"seq": F.monotonically_increasing_id() + topic.last_seq() + 1, "arrived_at": F.current_timestamp()}
-    return topic.append(messages.withColumns(arrival))
+    number = F.monotonically_increasing_id() + topic.last_seq() // spacing + 1
+    return topic.append(messages.withColumns({"seq": number * spacing, "arrived_at": F.current_timestamp()}))
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from orderwake.functions.orders import courier, has_status
 from orderwake.operators.joins import union_by_name
 from orderwake.operators.latest import latest_by_key
-from orderwake.plans.reports import ASSIGNMENT, FULFILMENT, PER_COURIER, UNDELIVERED, CountReport
+from orderwake.plans.reports import ASSIGNMENT, FULFILMENT, PER_COURIER, UNDELIVERED, CountReport, custom_count
 from orderwake.schemas import COURIER_LOG, DELIVERED, LONG, ORDER_LOG, TEXT, schema
 from orderwake.session import run_concurrently
-from orderwake.sources.messages import COURIERS, ORDERS
+from orderwake.sources.messages import COURIERS, FORMATS, ORDERS
 from orderwake.sources.tables import stream_folder
 from orderwake.streaming.ingest import decoded_stream, start_validated
 from orderwake.streaming.runtime import Job, aside_log, order_stream, start
@@ -105,6 +105,29 @@ def start_deliveries_report(
     return counting + start(delivered.where(courier().isNull()), f"{checkpoint}/refusals", refuse, continuous)
 
 
+def start_count_report(
+    spark: SparkSession,
+    kind: str,
+    group_by: str,
+    topic: str,
+    report: str,
+    checkpoint: str,
+    aside: str | None = None,
+    continuous: bool = False,
+) -> Job:
+    """Keep a count of a topic's current records per value of a SQL expression, such as ``status``.
+
+    The expression sees the columns of the topic's log. Records for which it is null count nowhere, so it can filter.
+    """
+    form = FORMATS[kind]
+    counts = CurrentCounts(spark, form.key.column, {custom_count(group_by): report}, checkpoint)
+
+    def count(decoded: DataFrame, batch: str) -> None:
+        counts.update(counts.grouped(decoded), batch)
+
+    return start_validated(decoded_stream(spark, topic, form), checkpoint, aside, count, continuous)
+
+
 def start_monitoring(
     spark: SparkSession,
     orders: str,

@@ -61,10 +61,11 @@ class Job:
                 query.stop()
 
 
-def start(stream: DataFrame, checkpoint: str, handle: Handler, continuous: bool) -> Job:
+def start(stream: DataFrame, checkpoint: str, handle: Handler, continuous: bool, mode: str = "update") -> Job:
     """Call ``handle`` with the new or changed rows of each micro-batch and the batch's name.
 
-    The name is the same when a batch is replayed, and differs between jobs that share a sink.
+    The name is the same when a batch is replayed, and differs between jobs that share a sink. ``mode`` is Spark's
+    output mode.
     """
     query_id: Future[str] = Future()
 
@@ -73,7 +74,7 @@ def start(stream: DataFrame, checkpoint: str, handle: Handler, continuous: bool)
         handle(rows, f"{query_id.result()}-{number:010d}")
         logger.info("%s: batch %d took %.1f s", checkpoint, number, time.monotonic() - started)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch)
     query = _launch(stream.sparkSession, writer, checkpoint, continuous)
     query_id.set_result(query.id)
     return Job((query,))

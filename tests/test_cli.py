@@ -9,7 +9,7 @@ from orderwake.plans.reports import FULFILMENT
 from orderwake.queries.reports import FULFILMENT_REPORT_SQL
 from orderwake.queries.state import CURRENT_ROUTES_SQL
 from orderwake.sources.tables import table_path
-from tests.support.rows import assert_same_rows, order_message, run_sql, values, write_tables
+from tests.support.rows import assert_same_rows, order, order_message, run_sql, values, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -63,3 +63,15 @@ def test_sql_sees_topics_matches_and_reports(spark, site, data_dirs, tmp_path):
     run("sql", "--matches", statement=statement, **topics, reports=reports, output=site.output)
     result = spark.read.parquet(site.output)
     assert values(result, *result.columns) == [("Delivered", 8, ["Ash", "Elm"], 2, 3)]
+
+
+def test_a_length_of_time_is_given_with_its_unit(spark, site, capsys):
+    log = [order(1, "New", 0), order(2, "New", 0, "b"), order(3, "Delivered", 89), order(4, "Delivered", 90, "b")]
+    paths = {"order_log": table_path(write_tables(site.feed, order_log=log), "order_log"), "report": site.output}
+    with pytest.raises(SystemExit, match="2"):
+        run("duration-report", **paths, checkpoint=site.checkpoint, within="90")
+    assert "--within" in capsys.readouterr().err
+
+    run("duration-report", **paths, checkpoint=site.checkpoint, within="90s")
+    run("show", table=site.output, output=site.updates)
+    assert values(spark.read.parquet(site.updates), "order_id", "duration_seconds") == [("a", 89)]

@@ -12,6 +12,7 @@ from orderwake.queries import (
     history,
     models,
     monitors,
+    recovery,
     reports,
     routes,
     services,
@@ -37,6 +38,8 @@ STATEMENTS = {
     reports.duration_report_repair: reports.DURATION_CORRECTIONS_SQL,
     reports.report_reset_rebuild_job: reports.REBUILT_REPORTS_SQL,
     reports.monitoring_from_topics_job: reports.MONITORED_REPORTS_SQL,
+    reports.status_report_job: reports.STATUS_REPORT_SQL,
+    reports.hourly_deliveries_sql_job: reports.HOURLY_DELIVERIES_SQL,
     topics.catalog_setup_job: topics.CATALOG_SIZES_SQL,
     topics.order_topic_ingest: topics.DECODED_ORDERS_SQL,
     topics.message_rejects: topics.MESSAGE_REJECTS_SQL,
@@ -51,6 +54,8 @@ STATEMENTS = {
     topics.order_log_validation: topics.ORDER_FAULTS_SQL,
     topics.topic_compaction: topics.COMPACTED_TOPICS_SQL,
     topics.watermark_delay_sweep: topics.WATERMARK_SWEEP_SQL,
+    recovery.stalled_order_resend: recovery.RESENT_ORDERS_SQL,
+    recovery.stranded_courier_release: recovery.RELEASED_COURIERS_SQL,
     state.current_orders: state.CURRENT_ORDERS_SQL,
     state.current_couriers: state.CURRENT_COURIERS_SQL,
     state.current_routes: state.CURRENT_ROUTES_SQL,
@@ -82,10 +87,13 @@ STATEMENTS = {
     durations.slowest_deliveries: durations.SLOWEST_DELIVERIES_SQL,
     dispatch.ready_order_routes: dispatch.READY_ORDER_ROUTES_SQL,
     dispatch.unroutable_orders: dispatch.UNROUTABLE_ORDERS_SQL,
+    dispatch.location_spelling_suggestions: dispatch.SPELLING_SUGGESTIONS_SQL,
     dispatch.location_load: dispatch.LOCATION_LOAD_SQL,
+    dispatch.location_overloads: dispatch.LOCATION_OVERLOADS_SQL,
     dispatch.dispatch_max_load_sweep: dispatch.DISPATCH_MAX_LOAD_SWEEP_SQL,
     dispatch.dispatch_backlog_rounds: dispatch.DISPATCH_BACKLOG_ROUNDS_SQL,
     couriers.courier_double_bookings: couriers.COURIER_DOUBLE_BOOKINGS_SQL,
+    couriers.fleet_demand_by_hour: couriers.FLEET_DEMAND_SQL,
     couriers.stranded_couriers: couriers.STRANDED_COURIERS_SQL,
     couriers.shipments_without_allocation: couriers.SHIPMENTS_WITHOUT_ALLOCATION_SQL,
     couriers.courier_utilisation: couriers.COURIER_UTILISATION_SQL,

@@ -77,6 +77,15 @@ def test_compaction_keeps_the_rows_and_removes_only_parts_of_its_own_run(spark,
     assert inherited < set(tmp_path.iterdir()) and len(list(tmp_path.iterdir())) <= 7
 
 
+def test_a_table_can_be_opened_without_knowing_its_columns(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        KeyedTable.load(spark, str(tmp_path))
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
+    table.replace(pairs(spark, a=1, b=2))
+    table.upsert(pairs(spark, a=3))
+    assert contents(KeyedTable.load(spark, str(tmp_path)).read()) == {"a": 3, "b": 2}
+
+
 def test_a_log_takes_each_batch_once_and_hides_failed_writes(spark, tmp_path):
     log = AppendLog(spark, f"{tmp_path}/log", PAIRS)
     assert log.read().isEmpty()
