@@ -33,7 +33,7 @@ from orderwake.sources.stores import AppendLog
 from orderwake.sources.tables import read_table, table_path
 from orderwake.sources.topics import open_topic
 from orderwake.streaming import ingest
-from orderwake.streaming.runtime import Job
+from orderwake.streaming.runtime import start_all
 
 TOPICS = {"order_messages": ORDERS, "courier_messages": COURIERS, "route_messages": ROUTES}
 
@@ -158,9 +158,10 @@ def stream_consumer_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     run, log = Workspace(spark, data_dir, "consumers"), read_table(spark, data_dir, "order_log")
     feed = AppendLog(spark, run.path("feed"), ORDER_LOG)
     homes = {name: (f"{run.output}/{name}", f"{run.checkpoint}/{name}") for name in ingest.CONSUMERS}
+    consumers = [partial(ingest.start_consumer, spark, name, feed.path, *home) for name, home in homes.items()]
     for arrivals in instalments(log, F.col("seq"), even_cuts(log, F.col("seq"), 2)):
         feed.append(arrivals)
-        sum((ingest.start_consumer(spark, name, feed.path, *home) for name, home in homes.items()), Job()).wait()
+        start_all(*consumers).wait()
     stored = [
         spark.read.schema(ORDER_LOG).parquet(folder).select(F.lit(name).alias("consumer"), "seq", "id", "status")
         for name, (folder, _) in homes.items()

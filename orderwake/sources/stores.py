@@ -140,6 +140,10 @@ class KeyedTable(_Parts):
             rows = rows.join(changes, same_key, "anti").unionByName(latest_by_key(changes, self.keys, [_VERSION]))
         return self._visible(rows)
 
+    def versions(self, before: str | None = None) -> DataFrame:
+        """All rows, and some that have been replaced since. Nothing is merged, so a filter can skip whole files."""
+        return self._visible(self._scan(_from_last_snapshot(self._parts(before))))
+
     def rows_for(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The rows for the distinct keys in ``wanted``, which is read several times and should be cached.
 
@@ -178,11 +182,14 @@ class KeyedTable(_Parts):
     def upsert(self, rows: DataFrame, batch: str | None = None, delete: Column | None = None) -> DataFrame:
         """Insert or replace rows of distinct keys; for those that meet ``delete``, remove the key instead.
 
-        Returns the rows as they are stored, the deleting ones included.
+        Returns the rows as they are stored, including those that may have deleted something.
         """
-        if self._needs_snapshot():
+        deletes = F.lit(False) if delete is None else delete.eqNullSafe(True)
+        if not self.exists():
+            rows = rows.where(~deletes)
+        elif self._needs_snapshot():
             self.replace(self.read())
-        return self._write(_CHANGES, rows, batch, F.lit(False) if delete is None else delete.eqNullSafe(True))
+        return self._write(_CHANGES, rows, batch, deletes)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as they are stored."""

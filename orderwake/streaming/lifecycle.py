@@ -24,8 +24,8 @@ from orderwake.sources.messages import COURIERS, ORDERS, ROUTES
 from orderwake.sources.stores import AppendLog
 from orderwake.sources.tables import stream_folder
 from orderwake.streaming.ingest import Lookups
-from orderwake.streaming.runtime import Job, aside_log, start
-from orderwake.streaming.state import Sequencer, state_table
+from orderwake.streaming.runtime import Job, aside_log, start, start_all
+from orderwake.streaming.state import Sequencer, first_copies, state_table
 
 
 def run_lifecycle(
@@ -48,7 +48,7 @@ def run_lifecycle(
         lambda: _start_step(log, SHIPPED, steps.deliver, f"{checkpoint}/delivery", continuous),
     ]
     if continuous:
-        sum((start_stage() for start_stage in stages), Job()).wait()
+        start_all(*stages).wait()
     else:
         for start_stage in stages:
             start_stage().wait()
@@ -77,9 +77,11 @@ def _start_intake(intake: str, log: AppendLog, checkpoint: str, aside: str, cont
         placed = steps.place(offsets.assign(orders, "number", batch)).withColumn("distance", F.lit(0))
         offsets.raise_to(log.append(placed, batch), steps.order_number(), batch)
 
-    refuse = aside_log(log.spark, aside, checkpoint, ORDER_INTAKE).append
-    accepting = start(rows.where(is_order).drop("bunny").dropDuplicates(), checkpoint, enter, continuous)
-    return accepting + start(rows.where(~is_order), f"{checkpoint}/refusals", refuse, continuous)
+    refused = aside_log(log.spark, aside, checkpoint, ORDER_INTAKE)
+    return start_all(
+        lambda: start(first_copies(rows.where(is_order).drop("bunny")), checkpoint, enter, continuous),
+        lambda: start(rows.where(~is_order), f"{checkpoint}/refusals", refused.append, continuous),
+    )
 
 
 def _start_step(

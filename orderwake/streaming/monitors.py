@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from orderwake.functions.orders import has_status, stage
 from orderwake.operators.heavy_hitters import summarise
 from orderwake.operators.joins import union_by_name
-from orderwake.operators.latest import latest_by_key
 from orderwake.plans.dispatch import LOCATION, MAX_LOAD, load_figures
 from orderwake.plans.history import stage_deltas
 from orderwake.schemas import DELIVERED, INT, LONG, NEW, SHIPPED, TEXT, schema
-from orderwake.session import cached, run_concurrently
+from orderwake.session import cached, materialise, run_concurrently
+from orderwake.sources.messages import ORDERS
 from orderwake.sources.stores import AppendLog, TableSpec
 from orderwake.streaming.runtime import Job, order_stream, start
+from orderwake.streaming.stages import OrderStages, changed_orders
 from orderwake.streaming.state import StateValue, state_table
 
 STATUS_COUNTS = TableSpec(schema(status=TEXT), schema(message_count=LONG))
@@ -49,15 +50,22 @@ def start_stage_deltas(
     spark: SparkSession, order_log: str, changelog: str, checkpoint: str, continuous: bool = False
 ) -> Job:
     """Append a retraction and an addition to a changelog whenever an order changes its fulfilment stage."""
-    deltas = AppendLog(spark, changelog, STAGE_DELTAS)
-    stages = state_table(spark, checkpoint, "stages", schema(id=TEXT, stage=TEXT), "id")
-
-    def publish(rows: DataFrame, batch: str) -> None:
-        moved = stages.upsert(latest_by_key(rows, ["id"]), batch)
-        deltas.append(stage_deltas(rows, stages.rows_for(moved, batch)), batch)
-
-    staged = order_stream(spark, order_log).select("seq", "id", stage().alias("stage"))
-    return start(staged, checkpoint, publish, continuous)
+    deltas, stages = AppendLog(spark, changelog, STAGE_DELTAS), OrderStages(spark, checkpoint)
+
+    def publish(both: DataFrame, batch: str) -> None:
+        with cached(both):
+            rows, changed = both.where(F.isnotnull("seq")).drop("was_known"), both.where(F.isnull("seq"))
+            opening = stages.before(changed, batch)
+            run_concurrently(
+                spark,
+                lambda: deltas.append(stage_deltas(rows, materialise(opening)), batch),
+                lambda: stages.remember(changed, batch),
+            )
+
+    # A batch holds all of its messages, and one row without a seq for each of their orders.
+    orders = ORDERS.from_log(order_stream(spark, order_log))
+    staged = orders.select("seq", "id", stage().alias("stage"))
+    return start(union_by_name(staged, changed_orders(orders)), checkpoint, publish, continuous)
 
 
 def start_location_loads(

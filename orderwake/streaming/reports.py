@@ -7,9 +7,6 @@ that changed. A ``report`` is a folder, or ``<JDBC URL>#<table>``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +15,12 @@ from orderwake.operators.joins import union_by_name
 from orderwake.operators.latest import latest_by_key
 from orderwake.plans.reports import ASSIGNMENT, FULFILMENT, PER_COURIER, UNDELIVERED, CountReport, custom_count
 from orderwake.schemas import COURIER_LOG, DELIVERED, LONG, ORDER_LOG, TEXT, schema
-from orderwake.session import run_concurrently
+from orderwake.session import cached, run_concurrently
 from orderwake.sources.messages import COURIERS, FORMATS, ORDERS
 from orderwake.sources.tables import stream_folder
 from orderwake.streaming.ingest import decoded_stream, start_validated
-from orderwake.streaming.runtime import Job, aside_log, order_stream, start
+from orderwake.streaming.runtime import Job, aside_log, order_stream, start, start_all
+from orderwake.streaming.stages import DELETED, OrderStages, changed_orders
 from orderwake.streaming.state import state_table
 
 
@@ -41,37 +39,45 @@ class RunningCounts:
         totals = self._totals.add(changes.where(amount != 0), batch, amount == 0)
         self._table.upsert(self.report.stamped(totals), batch, amount == 0)
 
+    def move(self, old: DataFrame, new: DataFrame, group: str, batch: str) -> None:
+        """Take ``old`` records out of the count of their ``group`` and put ``new`` ones in. Null is no group."""
+        signed = union_by_name(old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1)))
+        groups = signed.where(F.col(group).isNotNull()).groupBy(F.col(group).alias(self.report.key))
+        self.add(groups.agg(F.sum("sign").alias(self.report.amount)), batch)
+
 
 class CurrentCounts:
-    """Reports that count each record, named by ``key``, in the group of its last row."""
+    """A report that counts each record, named by ``key``, in the group of its last row.
+
+    A record that counts nowhere, such as a delivered order among the undelivered ones, is forgotten. So the job's
+    memory is no larger than the sum of the report's counts.
+    """
 
-    def __init__(self, spark: SparkSession, key: str, addresses: Mapping[CountReport, str], checkpoint: str):
+    def __init__(self, spark: SparkSession, key: str, report: CountReport, address: str, checkpoint: str):
         self._key = key
-        self._counts = [RunningCounts(spark, report, address, checkpoint) for report, address in addresses.items()]
-        columns = schema(**{key: TEXT}, **{report.name: TEXT for report in addresses})
-        self._groups = state_table(spark, checkpoint, "groups", columns, key)
+        self._counts = RunningCounts(spark, report, address, checkpoint)
+        self._groups = state_table(spark, checkpoint, "groups", schema(**{key: TEXT}, group=TEXT), key)
 
     def grouped(self, decoded: DataFrame) -> DataFrame:
-        """Reduce decoded messages to their key, ``seq`` and group in each report. A delete is in no group."""
-        groups = [F.when(~F.col("is_delete"), one.report.group()).alias(one.report.name) for one in self._counts]
-        return decoded.where(F.col("reason").isNull()).select(self._key, "seq", *groups)
+        """Reduce decoded messages to their key, ``seq`` and ``group``. A delete is in no group."""
+        group = F.when(~F.col("is_delete"), self._counts.report.group())
+        return decoded.where(F.col("reason").isNull()).select(self._key, "seq", group.alias("group"))
 
     def update(self, grouped: DataFrame, batch: str) -> None:
-        """Move the records of a batch of ``grouped`` messages. A record that counts nowhere is forgotten."""
-        counts_nowhere = F.coalesce(*[one.report.name for one in self._counts]).isNull()
-        new = self._groups.upsert(latest_by_key(grouped, [self._key]), batch, counts_nowhere)
-        old = self._groups.rows_for(new, batch)
-        moves = union_by_name(new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1)))
-        updates = [partial(one.add, _net(moves, one.report), batch) for one in self._counts]
-        run_concurrently(grouped.sparkSession, *updates)
+        """Move the records of a batch of ``grouped`` messages."""
+        new = self._groups.upsert(latest_by_key(grouped, [self._key]), batch, F.isnull("group"))
+        self._counts.move(self._groups.rows_for(new, batch), new, "group", batch)
+
+    def apply(self, decoded: DataFrame, batch: str) -> None:
+        """Move the records of a batch of decoded messages."""
+        self.update(self.grouped(decoded), batch)
 
 
 def start_fulfilment_report(
     spark: SparkSession, order_log: str, report: str, checkpoint: str, continuous: bool = False
 ) -> Job:
     """Keep a report of how many orders are open, in progress and delivered right now."""
-    orders = ORDERS.from_log(order_stream(spark, order_log))
-    return _start_current(orders, "id", FULFILMENT, report, checkpoint, continuous)
+    return _start_fulfilment(ORDERS.from_log(order_stream(spark, order_log)), report, checkpoint, continuous)
 
 
 def start_undelivered_report(
@@ -100,9 +106,11 @@ def start_deliveries_report(
 ) -> Job:
     """Keep a report of the Delivered messages of each courier. Those that name no courier go aside."""
     delivered = order_stream(spark, order_log).where(has_status(DELIVERED))
-    counting = start(PER_COURIER.count(delivered), checkpoint, PER_COURIER.open(spark, report).upsert, continuous)
-    refuse = aside_log(spark, aside, checkpoint, ORDER_LOG).append
-    return counting + start(delivered.where(courier().isNull()), f"{checkpoint}/refusals", refuse, continuous)
+    table, refused = PER_COURIER.open(spark, report), aside_log(spark, aside, checkpoint, ORDER_LOG)
+    return start_all(
+        lambda: start(PER_COURIER.count(delivered), checkpoint, table.upsert, continuous),
+        lambda: start(delivered.where(courier().isNull()), f"{checkpoint}/refusals", refused.append, continuous),
+    )
 
 
 def start_count_report(
@@ -120,12 +128,8 @@ def start_count_report(
     The expression sees the columns of the topic's log. Records for which it is null count nowhere, so it can filter.
     """
     form = FORMATS[kind]
-    counts = CurrentCounts(spark, form.key.column, {custom_count(group_by): report}, checkpoint)
-
-    def count(decoded: DataFrame, batch: str) -> None:
-        counts.update(counts.grouped(decoded), batch)
-
-    return start_validated(decoded_stream(spark, topic, form), checkpoint, aside, count, continuous)
+    counts = CurrentCounts(spark, form.key.column, custom_count(group_by), report, checkpoint)
+    return start_validated(decoded_stream(spark, topic, form), checkpoint, aside, counts.apply, continuous)
 
 
 def start_monitoring(
@@ -139,32 +143,42 @@ def start_monitoring(
 ) -> Job:
     """Keep all four counting reports in a folder or database, straight from the raw order and courier topics."""
     order_home, courier_home, aside = f"{checkpoint}/orders", f"{checkpoint}/couriers", aside or f"{checkpoint}/aside"
-    by_order = CurrentCounts(spark, "id", {one: one.address(reports) for one in (FULFILMENT, UNDELIVERED)}, order_home)
-    by_courier = CurrentCounts(spark, "bunny_name", {ASSIGNMENT: ASSIGNMENT.address(reports)}, courier_home)
+    undelivered = CurrentCounts(spark, "id", UNDELIVERED, UNDELIVERED.address(reports), order_home)
     deliveries = RunningCounts(spark, PER_COURIER, PER_COURIER.address(reports), order_home)
+    assignment = CurrentCounts(spark, "bunny_name", ASSIGNMENT, ASSIGNMENT.address(reports), courier_home)
 
     def count_orders(decoded: DataFrame, batch: str) -> None:
         run_concurrently(
             spark,
-            lambda: by_order.update(by_order.grouped(decoded), batch),
+            lambda: undelivered.apply(decoded, batch),
             lambda: deliveries.add(PER_COURIER.count(ORDERS.records(decoded)), batch),
         )
 
-    def count_couriers(decoded: DataFrame, batch: str) -> None:
-        by_courier.update(by_courier.grouped(decoded), batch)
-
     order_messages, courier_messages = decoded_stream(spark, orders, ORDERS), decoded_stream(spark, couriers, COURIERS)
-    order_job = start_validated(order_messages, order_home, aside, count_orders, continuous)
-    return order_job + start_validated(courier_messages, courier_home, aside, count_couriers, continuous)
+    return start_all(
+        lambda: start_validated(order_messages, order_home, aside, count_orders, continuous),
+        lambda: _start_fulfilment(order_messages, FULFILMENT.address(reports), f"{checkpoint}/stages", continuous),
+        lambda: start_validated(courier_messages, courier_home, aside, assignment.apply, continuous),
+    )
 
 
 def _start_current(
     decoded: DataFrame, key: str, report: CountReport, address: str, checkpoint: str, continuous: bool
 ) -> Job:
-    counts = CurrentCounts(decoded.sparkSession, key, {report: address}, checkpoint)
+    counts = CurrentCounts(decoded.sparkSession, key, report, address, checkpoint)
     return start(counts.grouped(decoded), checkpoint, counts.update, continuous)
 
 
-def _net(moves: DataFrame, report: CountReport) -> DataFrame:
-    counted = moves.where(F.col(report.name).isNotNull())
-    return counted.groupBy(F.col(report.name).alias(report.key)).agg(F.sum("sign").alias(report.amount))
+def _start_fulfilment(decoded: DataFrame, address: str, checkpoint: str, continuous: bool) -> Job:
+    """Every order ever seen counts in this report, so it has its own way of remembering them."""
+    spark = decoded.sparkSession
+    stages, counts = OrderStages(spark, checkpoint), RunningCounts(spark, FULFILMENT, address, checkpoint)
+
+    def count(changed: DataFrame, batch: str) -> None:
+        with cached(changed):
+            old, new = (rows.where(F.col("stage") != DELETED) for rows in (stages.before(changed, batch), changed))
+            run_concurrently(
+                spark, lambda: counts.move(old, new, "stage", batch), lambda: stages.remember(changed, batch)
+            )
+
+    return start(changed_orders(decoded), checkpoint, count, continuous)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import has_status, route_length
+from orderwake.functions.times import instant
 from orderwake.operators.joins import as_of, lookup, prefilter, union_by_name
 from orderwake.plans.dispatch import LOCATION
 from orderwake.schemas import ARRIVAL, INT, LONG, READY, ROUTE_LOG, TEXT, TIME, schema
@@ -13,6 +14,7 @@ from orderwake.session import cached, materialise
 from orderwake.sources.stores import AppendLog, TableSpec
 from orderwake.sources.tables import stream_folder
 from orderwake.streaming.runtime import Job, order_stream, start
+from orderwake.streaming.state import state_table
 
 ROUTED_ORDERS = TableSpec(
     schema(seq=LONG),
@@ -21,8 +23,7 @@ ROUTED_ORDERS = TableSpec(
     ),
 )
 ROUTE_VERSIONS = schema(ARRIVAL, delivery_location=TEXT, distance=INT)
-
-_ORDER = ["seq", "arrived_at", "id", "delivery_location"]
+READY_ORDERS = schema(ARRIVAL, id=TEXT, delivery_location=TEXT)
 
 
 def start_route_matching(
@@ -35,29 +36,30 @@ def start_route_matching(
     """
     routed = ROUTED_ORDERS.at(spark, table)
     versions = AppendLog(spark, f"{checkpoint}/tables/routes", ROUTE_VERSIONS)
+    waiting = state_table(spark, checkpoint, "waiting", READY_ORDERS, "seq")
+
+    def affected_by(new_routes: DataFrame, batch: str) -> DataFrame:
+        earliest = instant(new_routes.agg(F.unix_micros(F.min("arrived_at"))).first()[0])
+        recent = routed.versions(batch).where(F.col("routed_at") >= earliest).select(READY_ORDERS.names)
+        open_to_change = materialise(union_by_name(waiting.read(batch), recent))
+        return materialise(lookup(open_to_change, new_routes.select(LOCATION).distinct(), LOCATION, "semi").distinct())
 
     def match(rows: DataFrame, batch: str) -> None:
         with cached(rows):
             new_routes = versions.append(rows.where(F.col("id").isNull()), batch)
-            orders = rows.where(F.col("id").isNotNull()).select(_ORDER)
-            known = versions.read()
+            orders, known = rows.where(F.col("id").isNotNull()).select(READY_ORDERS.names), versions.read()
             if routed.exists(batch):
                 if not new_routes.isEmpty():
-                    orders = union_by_name(orders, materialise(_affected(routed.read(batch), new_routes)))
+                    orders = union_by_name(orders, affected_by(new_routes, batch))
                 known = materialise(prefilter(known, orders.select(LOCATION).distinct(), LOCATION))
-            routed.upsert(_with_routes(orders, known), batch)
+            matched = routed.upsert(_with_routes(orders, known), batch)
+            waiting.upsert(matched, batch, delete=F.col("routed_at").isNotNull())
 
-    ready = order_stream(spark, order_log).where(has_status(READY)).select(_ORDER)
+    ready = order_stream(spark, order_log).where(has_status(READY)).select(READY_ORDERS.names)
     routes = stream_folder(spark, route_log, ROUTE_LOG).withColumn("route", route_length()).toDF(*ROUTE_VERSIONS.names)
     return start(union_by_name(ready, routes), checkpoint, match, continuous)
 
 
-def _affected(routed: DataFrame, new_routes: DataFrame) -> DataFrame:
-    earliest = new_routes.agg(F.min("arrived_at")).scalar()
-    open_to_change = routed.where(F.col("routed_at").isNull() | (F.col("routed_at") >= earliest)).select(_ORDER)
-    return lookup(materialise(open_to_change), new_routes.select(LOCATION).distinct(), LOCATION, "semi")
-
-
 def _with_routes(orders: DataFrame, versions: DataFrame) -> DataFrame:
     framed = as_of(orders, versions, LOCATION, "arrived_at", F.struct("seq", "arrived_at", "distance"))
     at_once, retried = F.col("earlier").isNotNull(), F.col("later").isNotNull()

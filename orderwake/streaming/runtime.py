@@ -43,9 +43,6 @@ class Job:
 
     queries: tuple[StreamingQuery, ...] = ()
 
-    def __add__(self, other: Job) -> Job:
-        return Job(self.queries + other.queries)
-
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
         try:
@@ -80,6 +77,18 @@ def start(stream: DataFrame, checkpoint: str, handle: Handler, continuous: bool,
     return Job((query,))
 
 
+def start_all(*starters: Callable[[], Job]) -> Job:
+    """Start several jobs as one. If one can't be started, none is left running."""
+    started = Job()
+    try:
+        for start_job in starters:
+            started = Job(started.queries + start_job().queries)
+    except BaseException:
+        started.stop()
+        raise
+    return started
+
+
 def start_copy(stream: DataFrame, folder: str, checkpoint: str, continuous: bool) -> Job:
     """Store a stream in a Parquet ``folder`` of its own, exactly once."""
     writer = stream.writeStream.format("parquet").option("path", folder)

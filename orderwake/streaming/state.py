@@ -1,6 +1,6 @@
-"""What a job carries from one batch to the next, where Spark's streaming aggregations can't express it.
+"""What a job carries from one batch to the next: in Spark's state store where an aggregation can express it.
 
-All of it lies inside the job's checkpoint folder and is stored per batch, so a batch that is replayed after a
+The rest lies inside the job's checkpoint folder and is stored per batch, so a batch that is replayed after a
 failure starts from the same state as the first time.
 """
 
@@ -20,6 +20,18 @@ from orderwake.sources.stores import KeyedTable
 MAX_PARTITIONS = 2**22
 
 
+def changed_groups(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """A streaming aggregation that adds ``was_known``: whether an earlier batch had rows of the group."""
+    # In a stream the current time is that of the batch, and stays the same if the batch is replayed.
+    groups = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
+    return groups.agg(*aggregates, (F.min("_batch_time") < F.max("_batch_time")).alias("was_known"))
+
+
+def first_copies(stream: DataFrame) -> DataFrame:
+    """A stream without repeated rows. Unlike ``dropDuplicates``, it removes a flood of copies before the shuffle."""
+    return changed_groups(stream, stream.columns).where(~F.col("was_known")).drop("was_known")
+
+
 def state_table(spark: SparkSession, checkpoint: str, name: str, columns: StructType, *keys: str) -> KeyedTable:
     """A keyed table that belongs to a job's checkpoint."""
     return KeyedTable(spark, f"{checkpoint}/tables/{name}", columns, keys)

@@ -16,7 +16,7 @@ from orderwake.session import run_concurrently
 from orderwake.sources.messages import COURIERS, ORDERS, Format
 from orderwake.sources.stores import AppendLog, TableSpec
 from orderwake.sources.tables import stream_folder
-from orderwake.streaming.runtime import BATCH_INTERVAL, Handler, Job, order_stream, start
+from orderwake.streaming.runtime import BATCH_INTERVAL, Handler, Job, order_stream, start, start_all
 from orderwake.streaming.state import StateValue
 
 FACTORY_BATCHES = TableSpec(schema(window_start=TIME), schema(window_end=TIME, order_count=LONG, ids=TEXTS))
@@ -88,7 +88,9 @@ def start_late_rows(
         rows = stream_folder(spark, log, form.log).select("seq", record_key, "event_time")
         return _start_watermarked(rows, lateness, f"{checkpoint}/{form.topic}", capture, continuous)
 
-    return watch(order_log, ORDERS, ORDER_LATENESS) + watch(courier_log, COURIERS, COURIER_LATENESS)
+    return start_all(
+        lambda: watch(order_log, ORDERS, ORDER_LATENESS), lambda: watch(courier_log, COURIERS, COURIER_LATENESS)
+    )
 
 
 def _start_watermarked(stream: DataFrame, lateness: int, checkpoint: str, handle: Handler, continuous: bool) -> Job:
