@@ -39,12 +39,14 @@ def location_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFra
     return dispatch.spelling_suggestions(*read_tables(spark, data_dir, "order_log", "route_log"))
 
 
-SPELLING_SUGGESTIONS_SQL = rf"""
+# Unicode's lower case of a dotted capital I keeps the dot, which DuckDB drops.
+_SPELLING = r"lower(replace(regexp_replace({}, '[\pZ\t\n\r]', '', 'g'), 'İ', 'i' || chr(775)))"
+
+SPELLING_SUGGESTIONS_SQL = f"""
 SELECT delivery_location, count(DISTINCT id) AS order_count, min(location) AS suggestion,
     count(DISTINCT location) AS candidate_count
-FROM ({UNROUTABLE_ORDERS_SQL}) LEFT JOIN route_log
-    ON lower(regexp_replace(location, '[\pZ\t\n\r]', '', 'g'))
-        = lower(regexp_replace(delivery_location, '[\pZ\t\n\r]', '', 'g'))
+FROM ({UNROUTABLE_ORDERS_SQL})
+LEFT JOIN route_log ON {_SPELLING.format("location")} = {_SPELLING.format("delivery_location")}
 GROUP BY delivery_location"""
 
 

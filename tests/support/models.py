@@ -66,7 +66,7 @@ def courier_of(row):
 def is_delay(delay, least):
     """Whether a delay is a whole number of seconds from ``least`` to below twice that; or none, without a ``least``."""
     seconds = delay.total_seconds()
-    return seconds in range(least, 2 * least) if least and least > 0 else seconds == 0
+    return seconds.is_integer() and least <= seconds < 2 * least if least and least > 0 else seconds == 0
 
 
 def dispatch_messages(orders, routes, has_couriers, max_load):
