@@ -130,14 +130,17 @@ def load_figures(order_log: DataFrame, earlier: DataFrame, max_load: int = MAX_L
 
 
 class CourierPool:
-    """Couriers lined up in ``order``, by default the longest free first. They should be cached or materialised."""
+    """Couriers, each with its ``seat`` from 1 in ``order``: by default the longest free first.
+
+    ``couriers`` is read several times, so it should be cached or materialised.
+    """
 
     def __init__(self, couriers: DataFrame, order: Sequence[str] = ("arrived_at", "seq")):
         self.size, size_in_bytes = couriers.agg(F.count("*"), F.sum(F.octet_length("bunny_name") + SEAT_BYTES)).first()
         seats = with_row_number(couriers, order, "seat").withColumnRenamed("event_time", "courier_time")
-        seats = seats.drop("seq", "arrived_at", "location")
+        self.seats = seats.drop("seq", "arrived_at", "location")
         # A pool too large to broadcast has enough seats to spread a shuffle evenly.
-        self._seats = F.broadcast(seats) if (size_in_bytes or 0) <= MAX_BROADCAST_BYTES else seats
+        self._joinable = F.broadcast(self.seats) if (size_in_bytes or 0) <= MAX_BROADCAST_BYTES else self.seats
 
     def assign_in_turn(self, orders: DataFrame, turn: Column) -> DataFrame:
         """Give each order the courier whose ``turn`` it is, from 1 on, so that all go out before one goes twice.
@@ -145,7 +148,7 @@ class CourierPool:
         Adds ``bunny_name``, and the event time of that courier's last message as ``courier_time``.
         """
         seated = orders.withColumn("seat", F.pmod(turn - 1, F.lit(max(self.size, 1))) + 1)
-        return seated.join(self._seats, "seat").drop("seat")
+        return seated.join(self._joinable, "seat").drop("seat")
 
     def assign_by_hash(self, orders: DataFrame) -> DataFrame:
         """The same, but a hash of ``seq`` picks the courier, so the orders needn't be numbered first."""

@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.orders import has_status, trip_time
+from orderwake.functions.orders import has_status
 from orderwake.operators.joins import lookup, union_by_name
-from orderwake.operators.timeline import Timeline, group_min, group_sum, running_min, running_sum, with_row_number
-from orderwake.plans.dispatch import DISPATCHED, LOCATION, LOCATION_FULL, NO_FREE_COURIER, NO_ROUTE, CourierPool
+from orderwake.operators.timeline import Timeline, group_min, group_sum, running_min, running_sum
+from orderwake.plans.dispatch import DISPATCHED, LOCATION, LOCATION_FULL, NO_FREE_COURIER, NO_ROUTE
 from orderwake.schemas import DELIVERED, READY
-from orderwake.session import materialise
 
 QUEUED = ["seq", "arrived_at", "id", "delivery_location", "event_time"]
 
@@ -89,22 +88,6 @@ def slot_times(queues: DataFrame, new_routes: DataFrame, max_load: int) -> DataF
     return timed.select(*QUEUED, "distance", F.greatest("arrived_at", "opened_at", "known_at").alias("slot_at"))
 
 
-def plan_trips(admitted: DataFrame, fleet: CourierPool) -> DataFrame:
-    """Deal orders out to a ``fleet`` in the order of their ``slot_at``; add ``turn``, ``leaves_at`` and ``returns_at``.
-
-    A trip leaves once the order has its slot and the courier, first available at ``free_at``, is back. So a
-    courier returns after all its trip time so far plus its time spent idle, which is a running maximum.
-    """
-    turns = with_row_number(materialise(admitted), ["slot_at", "seq"], "turn")
-    dealt = materialise(fleet.assign_in_turn(turns, F.col("turn")).withColumn("trip", trip_time()))
-    could_leave = F.unix_micros(F.greatest("slot_at", "free_at"))
-    timeline = Timeline(dealt, ["bunny_name"], ["turn"]).scan(worked=running_sum("trip"))
-    trips = timeline.scan(minus_idle=running_min(F.col("worked") - F.col("trip") - could_leave)).rows()
-    returns = F.col("worked") - F.col("minus_idle")
-    times = {"leaves_at": F.timestamp_micros(returns - F.col("trip")), "returns_at": F.timestamp_micros(returns)}
-    return trips.withColumns(times).drop("trip", "worked", "minus_idle", "free_at")
-
-
 def _is_ready() -> Column:
     return F.col("id").isNotNull() & (F.col("step") > 0)
 

@@ -1,0 +1,78 @@
+"""Plan the trips of a limited fleet: who takes which order, and when they leave and return.
+
+An order should go to whichever courier is free first. That depends on all trips before it, so for one fleet it
+could only be worked out in one task. The fleet is therefore split into *crews*, and orders are dealt out to the
+crews in turn. An order waits for a courier only while its whole crew is out.
+"""
+
+from __future__ import annotations
+
+import heapq
+import math
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderwake.functions.orders import trip_time
+from orderwake.operators.timeline import Timeline, running_min, running_sum, with_row_number
+from orderwake.plans.dispatch import CourierPool
+from orderwake.schemas import LONG, TIME, schema
+from orderwake.session import materialise
+
+CREW_SIZE = 32
+MAX_CREW_ORDERS = 200_000
+
+_ALWAYS = -(2**63)
+
+
+def plan_trips(
+    admitted: DataFrame, fleet: CourierPool, crew_size: int = CREW_SIZE, max_crew_orders: int = MAX_CREW_ORDERS
+) -> DataFrame:
+    """Serve orders by their ``slot_at``; add their ``turn``, their courier, ``leaves_at`` and ``returns_at``.
+
+    A courier is first available at its ``free_at``, or from the start if that is null. Crews shrink until none has
+    more than ``max_crew_orders``; if that leaves single couriers, their trips follow from window functions.
+    """
+    orders = materialise(admitted)
+    crews = max(fleet.size // crew_size, math.ceil(orders.count() / max_crew_orders), 1)
+    turns = with_row_number(orders, ["slot_at", "seq"], "turn").withColumn("trip", trip_time())
+    planned = _plan_per_crew(turns, fleet, crews) if crews < fleet.size else _plan_per_courier(turns, fleet)
+    leaves = F.col("leaves")
+    times = {"leaves_at": F.timestamp_micros(leaves), "returns_at": F.timestamp_micros(leaves + F.col("trip"))}
+    return planned.withColumns(times).drop("trip", "leaves", "free_at")
+
+
+def _plan_per_crew(turns: DataFrame, fleet: CourierPool, crews: int) -> DataFrame:
+    """Add the courier, and when it ``leaves`` in epoch µs. All times pass through Python as such numbers."""
+
+    def serve(orders: pa.Table, couriers: pa.Table) -> pa.Table:
+        orders = orders.sort_by("turn")
+        idle = sorted(zip(couriers["free_at"].to_pylist(), couriers["seat"].to_pylist(), strict=True))
+        seats, departures = [], []
+        for slot_at, trip in zip(orders["slot_at"].to_pylist(), orders["trip"].to_pylist(), strict=True):
+            free_at, seat = idle[0]
+            seats.append(seat)
+            departures.append(max(slot_at, free_at))
+            heapq.heapreplace(idle, (departures[-1] + trip, seat))
+        taken = orders.append_column("taken_by", pa.array(seats, pa.int64()))
+        return taken.append_column("leaves", pa.array(departures, pa.int64()))
+
+    times = [field.name for field in turns.schema if field.dataType == TIME]
+    orders = turns.withColumns({"crew": F.col("turn") % crews, **{name: F.unix_micros(name) for name in times}})
+    free_at = F.coalesce(F.unix_micros("free_at"), F.lit(_ALWAYS))
+    couriers = fleet.seats.select((F.col("seat") % crews).alias("crew"), "seat", free_at.alias("free_at"))
+    crewed = orders.groupBy("crew").cogroup(couriers.groupBy("crew"))
+    served = crewed.applyInArrow(serve, schema(orders.schema, taken_by=LONG, leaves=LONG))
+    timed = served.withColumns({name: F.timestamp_micros(name) for name in times})
+    return fleet.assign_in_turn(timed, F.col("taken_by")).drop("crew", "taken_by")
+
+
+def _plan_per_courier(turns: DataFrame, fleet: CourierPool) -> DataFrame:
+    """The same for crews of one: a courier leaves after its earlier trips plus its idle time, a running maximum."""
+    dealt = materialise(fleet.assign_in_turn(turns, F.col("turn")))
+    worked_before = F.col("worked") - F.col("trip")
+    could_leave = F.unix_micros(F.greatest("slot_at", "free_at"))
+    timeline = Timeline(dealt, ["bunny_name"], ["turn"]).scan(worked=running_sum("trip"))
+    trips = timeline.scan(minus_idle=running_min(worked_before - could_leave)).rows()
+    return trips.withColumn("leaves", worked_before - F.col("minus_idle")).drop("worked", "minus_idle")

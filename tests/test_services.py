@@ -94,6 +94,13 @@ def test_a_live_courier_takes_the_next_order_when_its_timer_fires(spark, site):
     assert at(11) <= updates[1]["arrived_at"] == updates[2]["arrived_at"] < at(21)
 
 
+def test_no_order_waits_for_a_latecomer_while_another_courier_is_idle(spark, site):
+    setting = [courier_message(0, "Ada"), courier_message(900, "Bo")], [route_message(0, "Pier", ["Ash"])]
+    outcomes_after(site, start_live_dispatcher, [ready(10), ready(20)], *setting)
+    trips = DispatcherState(spark, site.output, site.checkpoint).outcomes()
+    assert values(trips, "bunny_name", "leaves_at") == [("Ada", at(10)), ("Ada", at(20))]
+
+
 @pytest.mark.parametrize(("start", "moves"), [(start_dispatcher, ["Pier", ""]), (start_live_dispatcher, ["Pier"])])
 def test_updates_on_the_courier_topic_itself_overrule_what_it_held(spark, site, start, moves):
     site.updates = table_path(site.feed, "courier_messages")

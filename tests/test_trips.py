@@ -1,0 +1,44 @@
+"""Trip planning against a version that takes one order at a time."""
+
+from __future__ import annotations
+
+from random import Random
+
+import pytest
+
+from orderwake.plans.dispatch import CourierPool
+from orderwake.plans.trips import plan_trips
+from orderwake.schemas import COURIER_LOG, ORDER_LOG, TIME, schema
+from tests.support.models import is_delay
+from tests.support.rows import at, collected, frame, order
+from tests.support.rules import keyed
+
+
+@pytest.mark.parametrize(
+    ("crew_size", "max_crew_orders", "crews"),
+    [(32, 500, 1), (3, 500, 2), (32, 50, 4), (32, 10, 7)],
+    ids=["one crew", "two crews", "crews shrunk to fit", "single couriers"],
+)
+def test_an_order_leaves_as_soon_as_a_courier_of_its_crew_is_free(slicing, crew_size, max_crew_orders, crews):
+    random = Random(0)
+    orders = [
+        order(seq, "EggIsReady", seq, distance=random.choice([0, 1, 4, 30])) | {"slot_at": at(random.randrange(400))}
+        for seq in range(200)
+    ]
+    couriers = [
+        {"seq": seq, "bunny_name": f"c{seq}", "free_at": at(seconds)}
+        for seq, seconds in enumerate([None, None, 0, 5, 5, 300, 9_000])
+    ]
+    fleet = CourierPool(frame(slicing, couriers, schema(COURIER_LOG, free_at=TIME)), ["free_at", "seq"])
+    admitted = frame(slicing, orders, schema(ORDER_LOG, slot_at=TIME))
+    trips = keyed(collected(plan_trips(admitted, fleet, crew_size, max_crew_orders)), "seq")
+
+    free_at = {row["bunny_name"]: row["free_at"] or at(-1) for row in couriers}
+    assert len(trips) == len(orders)
+    for turn, row in enumerate(sorted(orders, key=lambda row: (row["slot_at"], row["seq"]))):
+        trip, crew = trips[row["seq"]], list(free_at)[turn % crews :: crews]
+        first_free = min(crew, key=free_at.get)
+        assert (trip["bunny_name"], trip["leaves_at"]) == (first_free, max(row["slot_at"], free_at[first_free]))
+        assert is_delay(trip["returns_at"] - trip["leaves_at"], row["distance"])
+        assert trip["event_time"] == row["event_time"]
+        free_at[first_free] = trip["returns_at"]
