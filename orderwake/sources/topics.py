@@ -93,6 +93,13 @@ def open_topic(spark: SparkSession, address: str, columns: StructType = MESSAGES
     return KafkaTopic(spark, address) if address.startswith(KAFKA_SCHEME) else FolderTopic(spark, address, columns)
 
 
+def open_sink(spark: SparkSession, address: str, columns: StructType = MESSAGES) -> Topic:
+    """The topic that a job writes to. It is created at once, so that its readers can start before any message."""
+    topic = open_topic(spark, address, columns)
+    topic.create()
+    return topic
+
+
 def send(messages: DataFrame, address: str, spacing: int = 1) -> DataFrame:
     """Send messages of distinct keys so that they overrule all that a topic holds, and return them as sent.
 

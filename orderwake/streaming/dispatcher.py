@@ -19,7 +19,7 @@ from orderwake.plans.trips import plan_trips
 from orderwake.schemas import ARRIVAL, DELIVERED, LONG, MESSAGES, READY, TEXT, TIME, schema
 from orderwake.session import materialise, run_concurrently
 from orderwake.sources.messages import COURIERS, ORDERS, ROUTES, encode_orders
-from orderwake.sources.topics import open_topic
+from orderwake.sources.topics import open_sink
 from orderwake.streaming.ingest import Lookups, decoded_stream, start_validated
 from orderwake.streaming.releases import UPDATE_MESSAGES, ReleaseTimers, courier_updates
 from orderwake.streaming.runtime import Job, heartbeat
@@ -72,7 +72,6 @@ def start_live_dispatcher(
     inputs = union_by_name(_inputs(spark, orders, couriers, routes), heartbeat(spark, continuous))
     inputs = inputs.withColumn("own", F.lit(False))
     if updates != couriers:
-        open_topic(spark, updates).create()
         inputs = union_by_name(inputs, decoded_stream(spark, updates, COURIERS).withColumn("own", F.lit(True)))
     return start_validated(inputs, checkpoint, aside, service.dispatch, continuous)
 
@@ -81,7 +80,7 @@ class DispatcherState:
     """What a dispatcher keeps between batches, and the topic of its Shipped messages."""
 
     def __init__(self, spark: SparkSession, shipped: str, checkpoint: str):
-        self.shipped = open_topic(spark, shipped, SHIPMENTS)
+        self.shipped = open_sink(spark, shipped, SHIPMENTS)
         self.lookups = Lookups(spark, f"{checkpoint}/tables")
         self.waiting = state_table(spark, checkpoint, "waiting", WAITING, "seq")
         self.loads = state_table(spark, checkpoint, "loads", LOADS, "delivery_location")
@@ -128,7 +127,7 @@ class ReturningFleet:
         self, spark: SparkSession, shipped: str, updates: str, checkpoint: str, max_load: int, shares_topic: bool
     ):
         self._state = DispatcherState(spark, shipped, checkpoint)
-        self._updates = open_topic(spark, updates, UPDATE_MESSAGES)
+        self._updates = open_sink(spark, updates, UPDATE_MESSAGES)
         self._turns = Sequencer(spark, checkpoint, "offsets")
         self._max_load = max_load
         self._shares_topic = shares_topic

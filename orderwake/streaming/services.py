@@ -16,7 +16,7 @@ from orderwake.plans import steps
 from orderwake.schemas import LONG, MESSAGES, NEW, ORDER_INTAKE, SHIPPED, TIME, schema
 from orderwake.sources.messages import ORDERS, encode_orders
 from orderwake.sources.tables import stream_folder
-from orderwake.sources.topics import open_topic
+from orderwake.sources.topics import open_sink, open_topic
 from orderwake.streaming.ingest import decoded_stream, start_validated
 from orderwake.streaming.runtime import Handler, Job, start
 from orderwake.streaming.state import Sequencer
@@ -27,7 +27,7 @@ ANSWERS = schema(MESSAGES, source_seq=LONG, source_time=TIME)
 
 def start_intake(spark: SparkSession, source: str, sink: str, checkpoint: str, continuous: bool = False) -> Job:
     """Publish every order that customers place to the order topic, keyed by its id and without a courier."""
-    topic, offsets = open_topic(spark, sink), Sequencer(spark, checkpoint, "offsets")
+    topic, offsets = open_sink(spark, sink), Sequencer(spark, checkpoint, "offsets")
 
     def publish(intake: DataFrame, batch: str) -> None:
         placed = steps.place(offsets.assign(intake, "number", batch))
@@ -40,16 +40,16 @@ def start_factory(
     spark: SparkSession, source: str, sink: str, checkpoint: str, aside: str | None = None, continuous: bool = False
 ) -> Job:
     """Answer every New message with an EggIsReady message, dated after the production delay."""
-    orders = decoded_stream(spark, source, ORDERS, NEW)
-    return start_validated(orders, checkpoint, aside, _answering(spark, sink, steps.produce), continuous)
+    answer = _answering(spark, sink, steps.produce)
+    return start_validated(decoded_stream(spark, source, ORDERS, NEW), checkpoint, aside, answer, continuous)
 
 
 def start_delivery(
     spark: SparkSession, source: str, sink: str, checkpoint: str, aside: str | None = None, continuous: bool = False
 ) -> Job:
     """Answer every Shipped message with a Delivered message, dated after a trip of its distance."""
-    orders = decoded_stream(spark, source, ORDERS, SHIPPED)
-    return start_validated(orders, checkpoint, aside, _answering(spark, sink, steps.deliver), continuous)
+    answer = _answering(spark, sink, steps.deliver)
+    return start_validated(decoded_stream(spark, source, ORDERS, SHIPPED), checkpoint, aside, answer, continuous)
 
 
 def read_answers(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +60,7 @@ def read_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _answering(spark: SparkSession, sink: str, step: Callable[[DataFrame], DataFrame]) -> Handler:
-    topic = open_topic(spark, sink, ANSWERS)
+    topic = open_sink(spark, sink, ANSWERS)
 
     def answer(decoded: DataFrame, batch: str) -> None:
         orders = ORDERS.records(decoded).withColumns({"source_seq": F.col("seq"), "source_time": F.col("event_time")})

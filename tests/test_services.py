@@ -64,6 +64,13 @@ def test_the_factory_sends_valid_messages_and_sets_bad_ones_aside(spark, site, d
     assert_same_rows(site.set_aside(REJECTS), [row for row in judged if "reason" in row])
 
 
+def test_readers_can_start_before_the_first_message(spark, site):
+    site.run(services.start_factory, order_messages=[])
+    services.start_delivery(spark, site.updates, site.updates, f"{site.checkpoint}/delivery").wait()
+    start_monitoring(spark, site.output, site.updates, f"{site.feed}/reports", f"{site.checkpoint}/monitoring").wait()
+    assert report_rows(spark, f"{site.feed}/reports").isEmpty()
+
+
 def test_waiting_orders_ship_once_a_route_a_courier_and_a_slot_turn_up(site):
     after = partial(outcomes_after, site, partial(start_dispatcher, max_load=1))
     assert after(orders=[ready(1), ready(2)]) == {1: "no_route", 2: "no_route"}
