@@ -1,14 +1,14 @@
 """Keyed tables in a relational database, for dashboards that read their reports from there.
 
 An address is ``<JDBC URL>#<table>``. The database's JDBC jar must be on Spark's class path; settings under
-``spark.orderwake.jdbc.``, such as ``user``, ``password`` and ``batchsize``, become JDBC options. Keys are
-compared exactly everywhere else, so the database should use a binary collation.
+``spark.orderwake.jdbc.``, such as ``user``, ``password``, ``batchsize`` and ``numPartitions``, become JDBC options.
+Keys are compared exactly everywhere else, so the database should use a binary collation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Mapping
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -21,6 +21,8 @@ from orderwake.session import settings_under
 
 JDBC_SCHEME = "jdbc:"
 JDBC_OPTIONS = "spark.orderwake.jdbc."
+# How many tasks read or write at a time, so that a large cluster doesn't use up the database's connections.
+CONNECTIONS = 16
 
 # The column types of new tables: standard SQL, and the databases that need others.
 _SQL_TYPES = {TEXT: "VARCHAR(32000)", INT: "INTEGER", LONG: "BIGINT", TIME: "TIMESTAMP"}
@@ -53,12 +55,14 @@ class DatabaseTable:
         self.key = key
         self._changes = f"{self.name}_changes"
         self._stored_names = {name: (renamed or {}).get(name, name) for name in columns.names}
-        self._options = {"url": url, **settings_under(spark, JDBC_OPTIONS)}
+        self._options = {"url": url, "numPartitions": str(CONNECTIONS), **settings_under(spark, JDBC_OPTIONS)}
+        with closing(self._connect()) as connection:
+            self._quote = connection.getMetaData().getIdentifierQuoteString()
         self._create()
 
     def read(self) -> DataFrame:
-        """All rows."""
-        stored = self.spark.read.format("jdbc").options(**self._options, dbtable=self.name).load()
+        """All rows, read in parallel by ranges of the last column that isn't text."""
+        stored = self._load(dbtable=self.name, **self._ranges())
         return stored.select(*self._stored_names.values()).toDF(*self.schema.names).to(self.schema)
 
     def upsert(self, rows: DataFrame, batch: str | None = None, delete: Column | None = None) -> None:
@@ -71,18 +75,29 @@ class DatabaseTable:
 
     def clear(self) -> None:
         """Remove all rows and keep the table."""
-        with self._transaction() as (execute, _):
-            execute(f"DELETE FROM {self.name}")
+        self._execute(f"DELETE FROM {self.name}")
+
+    def _load(self, **options: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**self._options, **options).load()
+
+    def _ranges(self) -> dict[str, str]:
+        """The reader options that cut the table into ranges. They never leave a row out."""
+        measures = [field.name for field in self.schema if field.dataType != TEXT]
+        if not measures:
+            return {}
+        column = self._quoted(measures[-1])
+        bounds = self._load(query=f"SELECT MIN({column}) AS low_end, MAX({column}) AS high_end FROM {self.name}")
+        low, high = bounds.select(*[F.col(name).cast(TEXT) for name in bounds.columns]).first()
+        return {} if low == high else {"partitionColumn": column, "lowerBound": low, "upperBound": high}
 
     def _create(self) -> None:
         types = _SQL_TYPES | _OWN_TYPES.get(self._options["url"].split(":")[1], {})
         kinds = {field.name: types[field.dataType] for field in self.schema} | {self.key: _TEXT_KEY}
-        for table, last_clause in ((self.name, "PRIMARY KEY ({key})"), (self._changes, "{removed} INTEGER")):
-            if not self._exists(table):
-                with self._transaction() as (execute, listed):
-                    columns = "".join(f"{listed([name])} {kind}, " for name, kind in kinds.items())
-                    ending = last_clause.format(key=listed([self.key]), removed=listed([_REMOVED]))
-                    execute(f"CREATE TABLE {table} ({columns}{ending})")
+        columns = ", ".join(f"{self._quoted(name)} {kind}" for name, kind in kinds.items())
+        if not self._exists(self.name):
+            self._execute(f"CREATE TABLE {self.name} ({columns}, PRIMARY KEY ({self._quoted(self.key)}))")
+        if not self._exists(self._changes):
+            self._execute(f"CREATE TABLE {self._changes} ({columns}, {self._quoted(_REMOVED)} INTEGER)")
 
     def _exists(self, table: str) -> bool:
         with closing(self._connect()) as connection:
@@ -93,32 +108,29 @@ class DatabaseTable:
         return True
 
     def _apply(self, rows: DataFrame, delete: Column, whole_table: bool) -> None:
-        with self._transaction() as (execute, _):
-            execute(f"DELETE FROM {self._changes}")
+        self._execute(f"DELETE FROM {self._changes}")
         # Only a removal lacks text, and not every database takes the null that Spark sends for it.
         flagged = rows.select(*self.schema.names, F.when(delete, 1).otherwise(0).alias(_REMOVED)).fillna("")
         staged = flagged.toDF(*self._stored_names.values(), _REMOVED)
         staged.write.format("jdbc").options(**self._options, dbtable=self._changes).mode("append").save()
-        with self._transaction() as (execute, listed):
-            key, columns = listed([self.key]), listed(self.schema.names)
-            changed = "" if whole_table else f" WHERE {key} IN (SELECT {key} FROM {self._changes})"
-            execute(f"DELETE FROM {self.name}{changed}")
-            # DISTINCT, because a retried task may have inserted its changes twice.
-            kept = f"SELECT DISTINCT {columns} FROM {self._changes} WHERE {listed([_REMOVED])} = 0"
-            execute(f"INSERT INTO {self.name} ({columns}) {kept}")
-
-    @contextmanager
-    def _transaction(self) -> Iterator[tuple[Callable[[str], object], Callable[[Sequence[str]], str]]]:
-        """Yield a function that executes a statement, and one that lists columns by their quoted names."""
-        with closing(self._connect()) as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
 
-            def listed(names: Sequence[str]) -> str:
-                return ", ".join(f"{quote}{self._stored_names.get(name, name)}{quote}" for name in names)
+        key, columns = self._quoted(self.key), self._quoted(*self.schema.names)
+        changed = "" if whole_table else f" WHERE {key} IN (SELECT {key} FROM {self._changes})"
+        # DISTINCT, because a retried task may have inserted its changes twice.
+        kept = f"SELECT DISTINCT {columns} FROM {self._changes} WHERE {self._quoted(_REMOVED)} = 0"
+        self._execute(f"DELETE FROM {self.name}{changed}", f"INSERT INTO {self.name} ({columns}) {kept}")
+
+    def _quoted(self, *names: str) -> str:
+        """A list of columns as the database spells them."""
+        return ", ".join(f"{self._quote}{self._stored_names.get(name, name)}{self._quote}" for name in names)
 
+    def _execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
+        with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
-                yield connection.createStatement().executeUpdate, listed
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
             except BaseException:
                 connection.rollback()
                 raise

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import has_status
-from orderwake.functions.times import HOUR, shifted, utc_date
+from orderwake.functions.times import HOUR, micros, shifted, utc_date
 from orderwake.models import demand, late_delivery, trip_time
 from orderwake.sources.tables import read_table
 from tests.support.estimates import first_rows, last_day, measured_trips
@@ -29,7 +29,7 @@ def rows(data_dirs):
 
 def delivered_an_hour_later(log, results):
     is_tested = F.array_contains(F.split(F.lit("|".join(row["id"] for row in results)), r"\|"), F.col("id"))
-    delay = F.when(has_status("Delivered") & is_tested, HOUR).otherwise(0)
+    delay = F.when(has_status("Delivered") & is_tested, micros(HOUR)).otherwise(0)
     return log.withColumn("event_time", shifted("event_time", delay))
 
 

@@ -16,7 +16,7 @@ from orderwake.sources.tables import read_table, read_tables, table_path
 from orderwake.sources.topics import KAFKA_OPTIONS, from_kafka, open_topic, to_kafka
 from orderwake.streaming.reports import start_undelivered_report
 from orderwake.streaming.state import StateValue
-from tests.support.rows import at, collected, frame, order, order_message, values, write_tables
+from tests.support.rows import assert_same_rows, at, collected, frame, order, order_message, values, write_tables
 
 PAIRS = schema(name=TEXT, amount=LONG)
 
@@ -129,6 +129,17 @@ def test_reports_can_be_kept_and_repaired_in_a_database(spark, database, tmp_pat
     assert values(spark.read.jdbc(database, "undelivered_orders"), "deliveryLocation", "order_count") == [("Pier", 2)]
 
 
+def test_a_database_table_is_read_by_several_tasks(spark, database):
+    entries = [
+        {"order_id": f"o{n}", "location": "Pier", "duration_seconds": 1, "delivery_timestamp": at(seconds)}
+        for n, seconds in enumerate([None, *range(0, 400_000, 10_000)])
+    ]
+    table = reports.DURATION.open(spark, reports.DURATION.address(database))
+    table.replace(frame(spark, entries, table.schema))
+    assert_same_rows(table.read(), entries)
+    assert table.read().groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10
+
+
 @pytest.mark.parametrize("address", ["jdbc:derby:memory:x", "jdbc:derby:memory:x#a; DROP TABLE b"])
 def test_a_database_address_needs_a_plain_table_name(spark, address):
     with pytest.raises(ValueError, match="table name"):
