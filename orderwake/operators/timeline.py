@@ -95,7 +95,8 @@ class Timeline:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         if not keys:
-            # Always 0. A literal would be folded away and leave the windows below without a partition key.
+            # The whole table is one key, which is sliced like any other unless the table is small. The key is always
+            # 0; a literal would be folded away, and Spark would warn about the window over the few slice summaries.
             rows, keys = rows.withColumn(_ONLY_GROUP, F.xxhash64(*order) % 1), [_ONLY_GROUP]
         self._keys = list(keys)
         self._order = list(order)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 
@@ -143,6 +146,11 @@ def test_no_query_is_left_out():
     assert set(QUERIES.values()) == STATEMENTS.keys() | CHECKS.keys()
 
 
+def test_the_guide_lists_every_query_once():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(QUERIES)
+
+
 @pytest.mark.parametrize("query", CHECKS)
 @on_all_data
 def test_open_result_obeys_its_rules(result_of, data_dirs, query, data):
