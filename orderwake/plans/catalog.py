@@ -20,6 +20,7 @@ def declare_topics(spark: SparkSession, orders: str, couriers: str, routes: str)
     """Declare the three topics as views, in place of earlier ones. Columns are named like the message fields.
 
     The order topic appears twice: ``orders_append`` is every valid message, and ``orders`` is the current state.
+    A view of a folder shows the files that are there now; declare the topics again to see later ones.
     """
     drop_topics(spark)
     order_messages = ORDERS.decode(open_topic(spark, orders).read())

@@ -8,26 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import has_status, or_zero, shipped_time
-from orderwake.operators.counters import floored_counter
 from orderwake.operators.joins import lookup, union_by_name
 from orderwake.operators.latest import top_rows
 from orderwake.operators.rationing import assign_rounds
-from orderwake.operators.timeline import Timeline, running_sum, with_row_number
+from orderwake.operators.timeline import with_row_number
 from orderwake.plans import steps
+from orderwake.plans.fleet import CourierPool
 from orderwake.plans.state import current_couriers, current_orders, current_routes
-from orderwake.schemas import DELIVERED, READY, SHIPPED
+from orderwake.schemas import READY, SHIPPED
 from orderwake.session import materialise, run_concurrently
 
 MAX_LOAD = 2
 LOCATION = ["delivery_location"]
 
-MAX_BROADCAST_BYTES = 32 * 2**20
-SEAT_BYTES = 64
-
 # What can become of a ready order.
 DISPATCHED = "shipped"
 NO_ROUTE = "no_route"
@@ -79,82 +76,6 @@ def spelling_suggestions(order_log: DataFrame, route_log: DataFrame) -> DataFram
     return matched.select(*LOCATION, "order_count", "suggestion", or_zero("n").alias("candidate_count"))
 
 
-def load_trace(order_log: DataFrame, opening: DataFrame | None = None) -> DataFrame:
-    """The Shipped and Delivered rows, with the load of their location as ``level``; it never goes below 0.
-
-    ``absorbed`` counts the deliveries so far that found the load at 0. ``opening`` gives the ``current_load``
-    that locations start from; its rows are returned too, without ``seq`` and ``status``.
-    """
-    step = F.when(has_status(SHIPPED), 1).otherwise(-1)
-    moves = order_log.where(has_status(SHIPPED, DELIVERED)).withColumn("step", step)
-    if opening is not None:
-        moves = union_by_name(moves, opening.select(*LOCATION, F.col("current_load").alias("step")))
-    return floored_counter(moves, LOCATION, ["seq"], F.col("step")).drop("step")
-
-
-def overloads(order_log: DataFrame, max_load: int = MAX_LOAD) -> DataFrame:
-    """Every spell in which a location's load was above ``max_load``, numbered from 1 per location.
-
-    A spell begins with the shipment that breaks the limit. It ends with the delivery that restores it, so
-    ``ended_at`` is null while it lasts. Both times are arrivals.
-    """
-    level, is_shipment = F.col("level"), has_status(SHIPPED)
-    begins, ends = is_shipment & (level == max_load + 1), ~is_shipment & (level == max_load)
-    above = load_trace(order_log).where((is_shipment & (level > max_load)) | ends)
-    timeline = Timeline(materialise(above.select(*LOCATION, "seq", "arrived_at", "status", "level")), LOCATION, ["seq"])
-    spells = timeline.scan(spell_no=running_sum(begins.cast("int"))).rows().where(F.col("spell_no") > 0)
-    return spells.groupBy(*LOCATION, "spell_no").agg(
-        F.min_by("arrived_at", "seq").alias("started_at"),
-        F.min_by("arrived_at", F.when(ends, F.col("seq"))).alias("ended_at"),
-        F.max(level).alias("peak_load"),
-        F.count_if(is_shipment).alias("excess_shipments"),
-    )
-
-
-def load_figures(order_log: DataFrame, earlier: DataFrame, max_load: int = MAX_LOAD) -> DataFrame:
-    """Sum up the ``load_trace`` per location, going on from the ``earlier`` result of this function.
-
-    ``over_limit_count`` are the shipments that found the load at ``max_load`` or above, and ``ignored_count`` the
-    deliveries that found it at 0.
-    """
-    traces = load_trace(order_log, earlier).groupBy(LOCATION)
-    figures = traces.agg(
-        F.max_by("level", "seq").alias("current_load"),
-        F.max("level").alias("peak_load"),
-        F.count_if(has_status(SHIPPED) & (F.col("level") > max_load)).alias("over_limit_count"),
-        F.max("absorbed").alias("ignored_count"),
-    )
-    peaks = [F.max(name).alias(name) for name in ("current_load", "peak_load")]
-    counts = [F.sum(name).alias(name) for name in ("over_limit_count", "ignored_count")]
-    return union_by_name(figures, earlier.drop("current_load")).groupBy(LOCATION).agg(*peaks, *counts)
-
-
-class CourierPool:
-    """Couriers, each with its ``seat`` from 1 in ``order``: by default the longest free first.
-
-    ``couriers`` is read several times, so it should be cached or materialised.
-    """
-
-    def __init__(self, couriers: DataFrame, order: Sequence[str] = ("arrived_at", "seq")):
-        self.size, size_in_bytes = couriers.agg(F.count("*"), F.sum(F.octet_length("bunny_name") + SEAT_BYTES)).first()
-        seats = with_row_number(couriers, order, "seat").withColumnRenamed("event_time", "courier_time")
-        self.seats = seats.drop("seq", "arrived_at", "location")
-        # A pool too large to broadcast has enough seats to spread a shuffle evenly.
-        self._joinable = F.broadcast(self.seats) if (size_in_bytes or 0) <= MAX_BROADCAST_BYTES else self.seats
-
-    def assign_in_turn(self, orders: DataFrame, turn: Column) -> DataFrame:
-        """Give each order the courier whose ``turn`` it is, from 1 on, so that all go out before one goes twice.
-
-        Adds ``bunny_name``, and the event time of that courier's last message as ``courier_time``.
-        """
-        seated = orders.withColumn("seat", F.pmod(turn - 1, F.lit(max(self.size, 1))) + 1)
-        return seated.join(self._joinable, "seat").drop("seat")
-
-    def assign_by_hash(self, orders: DataFrame) -> DataFrame:
-        """The same, but a hash of ``seq`` picks the courier, so the orders needn't be numbered first."""
-        return self.assign_in_turn(orders, F.shiftrightunsigned(F.xxhash64("seq"), 1))
-
-
 def dispatch_pass(ready: DataFrame, locations: DataFrame, pool: CourierPool, max_load: int) -> DataFrame:
     """Serve ``ready`` orders once, by ``seq``, with the couriers of ``pool``; nobody returns meanwhile.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.orders import trip_time
 from orderwake.operators.timeline import Timeline, running_min, running_sum, with_row_number
-from orderwake.plans.dispatch import CourierPool
+from orderwake.plans.fleet import CourierPool
 from orderwake.schemas import LONG, TIME, schema
 from orderwake.session import materialise
 

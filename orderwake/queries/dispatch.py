@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwake.plans import dispatch
+from orderwake.plans import dispatch, loads
 from orderwake.queries.sql_terms import ORDERS_NOW, POOL_SIZE, ROUTES_NOW
 from orderwake.session import new_work_folder
 from orderwake.sources.tables import read_table, read_tables
@@ -52,7 +52,7 @@ GROUP BY delivery_location"""
 
 def location_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load of its location after every shipment and delivery."""
-    trace = dispatch.load_trace(read_table(spark, data_dir, "order_log"))
+    trace = loads.load_trace(read_table(spark, data_dir, "order_log"))
     return trace.select("seq", "delivery_location", "status", F.col("level").alias("load_after"))
 
 
@@ -69,7 +69,7 @@ FROM moves"""
 
 def location_overloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which a location had more than two orders under way, which the dispatcher should prevent."""
-    return dispatch.overloads(read_table(spark, data_dir, "order_log"))
+    return loads.overloads(read_table(spark, data_dir, "order_log"))
 
 
 LOCATION_OVERLOADS_SQL = f"""

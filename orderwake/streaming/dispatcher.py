@@ -13,7 +13,8 @@ from orderwake.functions.orders import courier, is_free, or_zero, route_length
 from orderwake.functions.times import instant
 from orderwake.operators.joins import prefilter, union_by_name
 from orderwake.plans import steps
-from orderwake.plans.dispatch import DISPATCHED, LOCATION, MAX_LOAD, NO_FREE_COURIER, CourierPool
+from orderwake.plans.dispatch import DISPATCHED, LOCATION, MAX_LOAD, NO_FREE_COURIER
+from orderwake.plans.fleet import CourierPool
 from orderwake.plans.queues import closing_loads, decide, slot_times, tally_queues
 from orderwake.plans.trips import plan_trips
 from orderwake.schemas import ARRIVAL, DELIVERED, LONG, MESSAGES, READY, TEXT, TIME, schema

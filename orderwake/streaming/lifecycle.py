@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from orderwake.functions.orders import courier, first_time, has_status, is_free, route_length
 from orderwake.operators.joins import lookup, union_by_name
 from orderwake.plans import steps
-from orderwake.plans.dispatch import LOCATION, CourierPool
+from orderwake.plans.dispatch import LOCATION
+from orderwake.plans.fleet import CourierPool
 from orderwake.schemas import DELIVERED, NEW, ORDER_INTAKE, ORDER_LOG, READY, SHIPPED
 from orderwake.session import cached, run_concurrently
 from orderwake.sources.messages import COURIERS, ORDERS, ROUTES

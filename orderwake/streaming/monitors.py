@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from orderwake.functions.orders import has_status, stage
 from orderwake.operators.heavy_hitters import summarise
 from orderwake.operators.joins import union_by_name
-from orderwake.plans.dispatch import LOCATION, MAX_LOAD, load_figures
+from orderwake.plans.dispatch import LOCATION, MAX_LOAD
 from orderwake.plans.history import stage_deltas
+from orderwake.plans.loads import load_figures
 from orderwake.schemas import DELIVERED, INT, LONG, NEW, SHIPPED, TEXT, schema
 from orderwake.session import cached, materialise, run_concurrently
 from orderwake.sources.messages import ORDERS

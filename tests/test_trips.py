@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from orderwake.plans.dispatch import CourierPool
+from orderwake.plans.fleet import CourierPool
 from orderwake.plans.trips import plan_trips
 from orderwake.schemas import COURIER_LOG, ORDER_LOG, TIME, schema
 from tests.support.models import is_delay
