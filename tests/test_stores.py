@@ -1,4 +1,7 @@
-"""Logs, keyed tables and state values in folders, report tables in a database, and the mapping to Kafka records."""
+"""Logs, keyed tables and state values in folders, report tables in a database, and the mapping to Kafka records.
+
+All addresses here, the hostile one included, are made up for the tests.
+"""
 
 from __future__ import annotations
 
