@@ -8,8 +8,9 @@ from orderwake.cli import COMMANDS, main
 from orderwake.plans.reports import FULFILMENT
 from orderwake.queries.reports import FULFILMENT_REPORT_SQL
 from orderwake.queries.state import CURRENT_ROUTES_SQL
+from orderwake.sources.stores import KeyedTable
 from orderwake.sources.tables import table_path
-from tests.support.rows import assert_same_rows, order, order_message, run_sql, values, write_tables
+from tests.support.rows import assert_same_rows, at, order, order_message, run_sql, values, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -75,3 +76,20 @@ def test_a_length_of_time_is_given_with_its_unit(spark, site, capsys):
     run("duration-report", **paths, checkpoint=site.checkpoint, within="90s")
     run("show", table=site.output, output=site.updates)
     assert values(spark.read.parquet(site.updates), "order_id", "duration_seconds") == [("a", 89)]
+
+
+def test_reports_can_be_defined_in_sql(spark, site, tmp_path):
+    write_tables(site.feed, order_messages=[order_message(1, "New", "a"), order_message(2, "Shipped", "a")])
+    source = {"kind": "order", "topic": table_path(site.feed, "order_messages")}
+
+    in_transit = "CASE WHEN status = 'Shipped' THEN delivery_location END"
+    run("count-report", **source, group_by=in_transit, report=f"{tmp_path}/transit", checkpoint=f"{tmp_path}/a")
+    assert values(KeyedTable.load(spark, f"{tmp_path}/transit").read(), "group_key", "row_count") == [("Pier", 1)]
+
+    statement = """
+        SELECT window.start AS hour, status, count(*) AS messages
+        FROM orders_append GROUP BY window(eventTime, '1 hour'), status"""
+    paths = {"table": site.output, "checkpoint": site.checkpoint}
+    run("sql-job", "--keys", "hour", "status", **source, **paths, statement=statement, lateness="2m")
+    hours = KeyedTable.load(spark, site.output).read()
+    assert values(hours, *hours.columns) == [(at(0), "New", 1), (at(0), "Shipped", 1)]

@@ -5,9 +5,11 @@ Each job gets the awkward tables in four pieces. It is stopped after each, and t
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ from orderwake.queries import topics as topic_queries
 from orderwake.schemas import MESSAGES, ORDER_LOG
 from orderwake.sources.messages import ORDERS
 from orderwake.sources.stores import AppendLog
-from orderwake.sources.tables import table_path
+from orderwake.sources.tables import STREAM_OPTIONS, table_path
 from orderwake.streaming import (
     alerts,
     dispatcher,
@@ -223,3 +225,19 @@ def test_job_in_several_sittings_equals_one_pass(final_rows, data_dirs, job):
     else:
         wanted = run_sql(data_dirs["awkward"], expected)
         assert_same_rows([{name: row[name] for name in wanted.column_names} for row in rows], wanted.to_pylist())
+
+
+@pytest.mark.parametrize("job", ["fulfilment", "durations"])
+def test_a_backlog_worked_off_file_by_file_equals_one_pass(spark, site, data_dirs, job):
+    case, session, log = CASES[job], spark.newSession(), table_path(site.feed, "order_log")
+    session.conf.set(f"{STREAM_OPTIONS}maxFilesPerTrigger", "1")
+    for rows in pieces(load(data_dirs["awkward"], "order_log"), 3):
+        write_tables(site.feed, order_log=rows)
+        for file in Path(log).iterdir():
+            os.utime(file, (0, file.stat().st_mtime - 10))
+
+    started = case.start(session, log, site.output, site.checkpoint)
+    started.wait()
+    assert len(started.queries[0].recentProgress) == 3
+    wanted = run_sql(data_dirs["awkward"], case.expected)
+    assert_same_rows(case.read(session, site.output, site.checkpoint).select(wanted.column_names), wanted.to_pylist())
