@@ -126,7 +126,8 @@ class _Encoder:
             self._cache, self._cache_bytes = {}, 0
         if new := [word for word in spellings if word not in self._cache]:
             self._learn(new)
-        ids, word_bounds = buffers(pa.array(map(self._cache.get, spellings), pa.large_binary()).take(words.indices), _ID)
+        encoded = pa.array(map(self._cache.get, spellings), pa.large_binary())
+        ids, word_bounds = buffers(encoded.take(words.indices), _ID)
         return ids, word_bounds[cuts.searchsorted(bounds)]
 
     def id_lists(self, texts: pa.Array) -> pa.Array:
@@ -160,7 +161,7 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 
 
 def _map_ids(ids: Column | str, tokens: pa.Array, finish: Callable[..., pa.Array], result_type: str) -> Column:
-    """Look ids up, and let ``finish(bytes, bounds of tokens in them, bounds of rows among tokens)`` shape the result."""
+    """Look ids up, and let ``finish(bytes, bounds of tokens in them, bounds of rows among tokens)`` do the rest."""
 
     def over_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in columns:
@@ -187,7 +188,8 @@ def _model_from_ranks(path: Path) -> models.BPE:
     entries = map(bytes.split, path.read_bytes().splitlines())
     ranks = {to_characters(base64.b64decode(token)): int(rank) for token, rank in filter(None, entries)}
     halves = ((token[:cut], token[cut:]) for token in sorted(ranks, key=ranks.get) for cut in range(1, len(token)))
-    return models.BPE(ranks, [(left, right) for left, right in halves if left in ranks and right in ranks], ignore_merges=True)
+    merges = [(left, right) for left, right in halves if left in ranks and right in ranks]
+    return models.BPE(ranks, merges, ignore_merges=True)
 
 
 def _model_from_json(path: Path) -> models.Model:

@@ -36,7 +36,7 @@ def take_census(
     conclude: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Run the three steps over ``texts``, whose column ``text`` is never null and whose others identify a row.
+    """Run the three steps over ``texts``, whose column ``text`` is never null and whose others tell copies apart.
 
     ``report(chunk)`` returns sorted distinct uint64 hashes and a uint32 for each. ``combine(values, starts)`` reduces
     the runs of values that begin at ``starts`` to one uint32 each. ``conclude(chunk, answers)`` gets these for the
@@ -44,8 +44,7 @@ def take_census(
     """
     total = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     n_chunks = count_groups(texts, total, CHUNK_BYTES)
-    identity = [name for name in texts.columns if name != "text"]
-    chunked = texts.withColumn("chunk", F.pmod(F.xxhash64(*identity), F.lit(n_chunks)).cast("int"))
+    chunked = texts.withColumn("chunk", F.pmod(F.xxhash64(*texts.columns), F.lit(n_chunks)).cast("int"))
 
     def send(chunk: pa.Table) -> pa.Table:
         hashes, values = report(chunk)

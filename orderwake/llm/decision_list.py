@@ -103,10 +103,13 @@ def _best_cut(name: str, above: bool, values: np.ndarray, bad: np.ndarray) -> tu
 
 
 def _prune(conditions: list[Condition], features: Mapping[str, np.ndarray], bad: np.ndarray) -> Rule:
-    """The shortest start of the conditions that does best on examples which they were not grown on."""
+    """The shortest start of the conditions that does best on examples which they were not grown on.
+
+    So a condition stays only if the examples that it spares are not bad enough to be rejected themselves.
+    """
     rules = [Rule(tuple(conditions[:length])) for length in range(1, len(conditions) + 1)]
     covered = [bad[rule.holds(features)] for rule in rules]
-    return rules[np.argmax([(own.sum() + 1) / (len(own) + 2) for own in covered])]
+    return rules[np.argmax([own.sum() - MIN_PRECISION * len(own) for own in covered])]
 
 
 def _round_between(low: float, high: float) -> float:

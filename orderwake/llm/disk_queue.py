@@ -102,8 +102,8 @@ class DiskQueue(AbstractContextManager):
     and only that front is ever sorted. No key may be pushed that is below the smallest key last peeked at.
     """
 
-    def __init__(self, limit: int, memory: int, front_rows: int = BLOCK_ROWS):
-        self._scratch, self._front_rows = Scratch(memory), front_rows
+    def __init__(self, limit: int, memory: int, front_rows: int | None = None):
+        self._scratch, self._front_rows = Scratch(memory), front_rows or BLOCK_ROWS
         self._edges = _divide(0, max(limit, 1), MAX_SINGLE_KEY_BINS if limit <= MAX_SINGLE_KEY_BINS else FAN_OUT)
         self._bins = [Tape(self._scratch) for _ in self._edges[1:]]
         self._front = np.zeros((0, 1), np.int64)

@@ -54,8 +54,9 @@ class GlobAutomaton:
             _set_bit(self._initial, state)
             for repeats, intervals in elements:
                 state += not repeats
+                masks = self._stays if repeats else self._enters
                 for interval in intervals:
-                    _set_bit((self._stays if repeats else self._enters)[slice(*self._edges.searchsorted(interval))], state)
+                    _set_bit(masks[slice(*self._edges.searchsorted(interval))], state)
             _set_bit(self._accepting, state)
 
     @property

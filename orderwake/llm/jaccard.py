@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from orderwake.llm.batches import bounds_of, buffers, changes, lists, row_counts, rows_of, slices, unlist, whole_text
 from orderwake.llm.census import take_census
 from orderwake.llm.components import connected_components
-from orderwake.llm.frames import broadcast_if_small, salted_lookup, stored, with_group_value
+from orderwake.llm.frames import broadcast_if_small, packed, salted_lookup, stored, unpacked, with_group_value
 from orderwake.llm.words import shingle_sets
+from orderwake.operators.latest import earliest_by_key
 
 GROUP_TOKENS = 1 << 16
 # Every member of a group is charged at least this many tokens, which bounds their number as well.
@@ -84,7 +85,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     affected = stored(ids.where(~F.col("leads") | (F.col("n_rows") > 1)), "duplicates")
     untouched = docs.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "anti")
     repeated = docs.join(broadcast_if_small(affected.where("leads").select("doc_id")), "doc_id", "semi")
-    return untouched.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+    copies = packed(repeated, "doc_id", "text").withColumn("tiebreak", F.to_json("row"))
+    return untouched.union(unpacked(earliest_by_key(copies, ["doc_id", "text"], ["tiebreak"]))).to(docs.schema)
 
 
 def token_group_matrix(profiles: DataFrame, group_tokens: int) -> DataFrame:

@@ -30,6 +30,7 @@ MAX_TRAINING_VALUES = 1 << 20
 CALIBRATION_QUERIES = 200
 
 PACK = "number int, ids binary, codes binary, vectors binary"
+MATCH = "query_id long, vec_id long, score double, hamming int"
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,10 @@ class HashIndex:
 
 
 def build_index(
-    embeddings: DataFrame, bits: int = MAX_BITS, max_training_values: int = MAX_TRAINING_VALUES, shard_bytes: int = SHARD_BYTES
+    embeddings: DataFrame,
+    bits: int = MAX_BITS,
+    max_training_values: int = MAX_TRAINING_VALUES,
+    shard_bytes: int = SHARD_BYTES,
 ) -> HashIndex:
     """Index every usable row of ``vec_id`` and ``embedding``; other columns are ignored.
 
@@ -81,10 +85,11 @@ def search(index: HashIndex, queries: DataFrame, k: int, radius: int) -> DataFra
     block_tiles = F.sequence(number, F.lit(n_tiles - 1), F.lit(n_blocks))
     n_tasks = min(n_tiles, 4 * shuffle_partitions(queries.sparkSession))
     shards = index.shards.select(F.explode(shard_tiles).alias("tile"), contents.alias("shard"))
-    blocks = _packed(queries, index.coder, n_blocks).select(F.explode(block_tiles).alias("tile"), contents.alias("block"))
+    blocks = _packed(queries, index.coder, n_blocks)
+    blocks = blocks.select(F.explode(block_tiles).alias("tile"), contents.alias("block"))
     tiles = shards.repartition(n_tasks, "tile").join(blocks.repartition(n_tasks, "tile").hint("merge"), "tile")
 
-    found = tiles.mapInArrow(partial(_probe, index.coder, k, radius), "query_id long, vec_id long, score double, hamming int")
+    found = tiles.mapInArrow(partial(_probe, index.coder, k, radius), MATCH)
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.min("hamming").alias("hamming"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score", "hamming").where(F.col("rank") <= k)
@@ -145,7 +150,8 @@ def _probe(coder: Coder, k: int, radius: int, batches: Iterator[pa.RecordBatch])
         for shard, block in zip(map(_Pack, batch["shard"]), map(_Pack, batch["block"]), strict=True):
             tables = MultiIndex(shard.codes, coder.bits)
             radii = range(min(radius, coder.bits), coder.bits + 1)
-            rows, scores = zip(*(_nearest(shard, tables, block, query, k, radii) for query in range(len(block.ids))))
+            found = [_nearest(shard, tables, block, query, k, radii) for query in range(len(block.ids))]
+            rows, scores = zip(*found, strict=True)
             queries, rows = np.repeat(np.arange(len(block.ids)), list(map(len, rows))), np.concatenate(rows)
             yield pa.record_batch(
                 {

@@ -29,6 +29,10 @@ COUNTED_BYTES = {
 }
 STATISTICS = ("n_words", "word_chars", "n_distinct_words", "n_repeat_words", "n_lines", "n_dup_lines", *COUNTED_BYTES)
 
+_BYTE_KINDS = bytes(
+    next((kind for kind, members in enumerate(COUNTED_BYTES.values(), 1) if byte in members), 0) for byte in range(256)
+)
+
 
 def text_statistics(text: Column | str) -> Column:
     """A struct of the ``STATISTICS`` of a whole text, all 0 for a null or empty one.
@@ -58,7 +62,8 @@ def quality_features(statistics: Column) -> dict[str, Column]:
 
 def fails_base_rules(statistics: Column) -> Column:
     """Whether a text is too short or mostly repeats itself."""
-    return (statistics.n_words < MIN_WORDS) | (100 * statistics.n_repeat_words > MAX_REPEAT_PERCENT * statistics.n_words)
+    n_words = statistics.n_words
+    return (n_words < MIN_WORDS) | (100 * statistics.n_repeat_words > MAX_REPEAT_PERCENT * n_words)
 
 
 def learn_quality_rules(examples: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> list[Rule]:
@@ -122,8 +127,3 @@ def _equal_runs(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.nd
     keys = hashes + rows.astype(np.uint64) * GOLDEN
     order = keys.argsort()
     return order, changes(keys[order])
-
-
-_BYTE_KINDS = bytes(
-    next((kind for kind, members in enumerate(COUNTED_BYTES.values(), 1) if byte in members), 0) for byte in range(256)
-)

@@ -17,9 +17,10 @@ from orderwake.llm.batches import map_texts
 MIN_SCORE = 0.5
 MIN_LITERAL_LENGTH = 6
 
+_ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 # Kind, pattern, and the least length of the secret, which is the pattern's last group.
 PATTERNS = (
-    ("assign", re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 8),
+    ("assign", re.compile(_ASSIGNED, re.ASCII | re.IGNORECASE), 8),
     ("access", re.compile(r"(AKIA[A-Z0-9]+)"), 16),
     ("hex", re.compile(r"([0-9a-f]{32,})"), 32),
 )
@@ -69,7 +70,7 @@ def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", min_score: float = MIN_SCORE) -> DataFrame:
-    """Replace each run of overlapping findings in ``text`` by ``mask``. Other texts, null included, stay as they are."""
+    """Replace each run of overlapping findings in ``text`` by ``mask``. Null and other texts stay as they are."""
 
     def redact(text: str) -> str | None:
         parts, position = [], 0

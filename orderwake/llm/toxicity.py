@@ -76,10 +76,10 @@ def train_toxicity(
         features, width = _Features(buckets), -(-len(buckets) // 8)
         return lambda texts: blobs(np.packbits(features.of(texts), axis=1).ravel(), width * np.arange(len(texts) + 1))
 
-    n_rows = n_toxic + n_clean
-    described = thinned(examples, "doc_id", n_rows, max_rows).withColumn("text", map_texts("text", start_task, "binary"))
+    n_rows, present = n_toxic + n_clean, map_texts("text", start_task, "binary").alias("present")
+    described = thinned(examples, "doc_id", n_rows, max_rows).select("doc_id", "label", present)
     sample = bounded_sample(described, "doc_id", n_rows, max_rows).toArrow()
-    bits = buffers(sample["text"].combine_chunks())[0].reshape(len(sample), -1)
+    bits = buffers(sample["present"].combine_chunks())[0].reshape(len(sample), -1)
     patterns, which, totals = np.unique(bits, axis=0, return_inverse=True, return_counts=True)
     scaled = np.unpackbits(patterns, axis=1, count=len(buckets)) * ratios.astype(np.float32)
     weights, bias = _fit_logistic(scaled, np.bincount(which, sample["label"].to_numpy()), totals, penalty)

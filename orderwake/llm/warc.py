@@ -43,7 +43,9 @@ RECORD = pa.schema(
 )
 
 
-def read_warc(spark: SparkSession, path: str, strict: bool = True, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, strict: bool = True, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """The records of all ``.warc.zst`` files under ``path``, with the columns of ``RECORD``.
 
     Each record's version, mandatory fields, length, ending and digests are checked. A fault fails the job if
@@ -74,7 +76,8 @@ def write_warc(
     own dictionary. Files are committed by Spark, so lost tasks leave nothing behind.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", whole_text("html").cast("binary").alias("payload"))
-    rows = with_group_value(rows.withColumn("digest", F.sha2("payload", 256)), "digest", "first", F.min, "page_id", "page_id")
+    rows = rows.withColumn("digest", F.sha2("payload", 256))
+    rows = with_group_value(rows, "digest", "first", F.min, "page_id", salt_by="page_id")
     revisits = (F.octet_length("payload") >= min_revisit_bytes) & (F.col("page_id") > F.col("first"))
     rows = rows.withColumn("first", F.when(revisits, F.col("first")))
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -109,7 +112,7 @@ def _read_archives(strict: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _open(uri: str) -> pa.NativeFile:
-    files, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    files, path = FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))
     return files.open_input_stream(path, compression=None, buffer_size=BATCH_BYTES)
 
 
