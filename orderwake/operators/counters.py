@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.times import instant, shifted
-from orderwake.operators.timeline import Timeline, max_before, running_min, running_sum
+from orderwake.operators.timeline import Timeline, max_before
 
 
 def floored_counter(rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: Column) -> DataFrame:
@@ -18,7 +18,7 @@ def floored_counter(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     Adds ``level``, the counter after the row, and ``absorbed``, how much the floor has swallowed so far. The
     floor swallows exactly the deepest dip of the plain running sum, so ``level`` is that sum plus the dip.
     """
-    timeline = Timeline(rows, keys, order).scan(_sum=running_sum(step)).scan(_dip=running_min("_sum"))
+    timeline = Timeline(rows, keys, order).scan_sum_and_dip(step, "_sum", "_dip")
     absorbed = F.greatest(-F.col("_dip"), F.lit(0))
     return timeline.rows().withColumns({"level": F.col("_sum") + absorbed, "absorbed": absorbed}).drop("_sum", "_dip")
 

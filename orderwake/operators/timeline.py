@@ -12,15 +12,17 @@ import copy
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderwake.operators.hot_keys import find_hot_keys
 
+MAX_PARTITIONS = 2**22
+
 _SLICE = "_slice"
 _ONLY_GROUP = "_only_group"
 
-_Windowed = Callable[[str, WindowSpec], Column]
+_Windowed = Callable[[Column | str, WindowSpec], Column]
 
 
 @dataclass(frozen=True)
@@ -114,32 +116,48 @@ class Timeline:
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column per named scan."""
         rows = self._rows.withColumns({name: _column(scan.value) for name, scan in scans.items()})
-        groups = [*self._keys, _SLICE] if self._hot else self._keys
-        window = Window.partitionBy(*groups).orderBy(*self._order)
-        scanned = rows.withColumns({name: scan.within_slice(name, window) for name, scan in scans.items()})
+        scanned = rows.withColumns({name: scan.within_slice(name, self._window()) for name, scan in scans.items()})
         if not self._hot:
             return self._with(scanned)
+        place = F.struct(*self._order)
+        summaries = self._slices(rows).agg(*[scan.summarise(name, place).alias(name) for name, scan in scans.items()])
+        carried = {name: scan.across_slices(name, self._across()) for name, scan in scans.items()}
+        combined = {name: scan.combine(F.col(name), F.col(_carry(name))) for name, scan in scans.items()}
+        return self._joined(scanned, summaries.withColumns(carried), combined)
+
+    def scan_sum_and_dip(self, step: Column, total: str, dip: str) -> Timeline:
+        """Add ``total``, the running sum of a non-null integer, and ``dip``, the least that it has been so far.
+
+        Two chained scans give the same, but the second would compute the first again for its summaries. Here one
+        summary holds both a slice's sum and its least prefix.
+        """
+        summed = self._rows.withColumn(total, _framed(F.sum, 0)(step, self._window()))
+        scanned = summed.withColumn(dip, _framed(F.min, 0)(total, self._window()))
+        if not self._hot:
+            return self._with(scanned)
+        summaries = self._slices(summed).agg(F.sum(step).alias(total), F.min(total).alias(dip))
+        opening = summaries.withColumn(total, F.coalesce(_framed(F.sum, -1)(total, self._across()), F.lit(0)))
+        carried = opening.withColumn(dip, _framed(F.min, -1)(F.col(total) + F.col(dip), self._across()))
+        before = F.coalesce(_carry(total), F.lit(0))
+        combined = {total: F.col(total) + before, dip: F.least(F.col(dip) + before, _carry(dip))}
+        return self._joined(scanned, carried, combined)
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self._keys, *[_SLICE] if self._hot else []).orderBy(*self._order)
+
+    def _slices(self, rows: DataFrame) -> GroupedData:
+        return rows.where(self._hot.test()).groupBy(*self._keys, _SLICE)
 
+    def _across(self) -> WindowSpec:
+        return Window.partitionBy(*self._keys).orderBy(_SLICE)
+
+    def _joined(self, scanned: DataFrame, carried: DataFrame, combined: dict[str, Column]) -> Timeline:
+        """Combine each row with what the other slices of its group contribute."""
         # One row per slice of a hot key, so the broadcast is bounded by the number of cuts.
-        carried = F.broadcast(self._carried(rows, scans))
-        same_slice = [F.col(name).eqNullSafe(F.col(_carry(name))) for name in groups]
-        combined = {name: scan.combine(F.col(name), F.col(_carry(name))) for name, scan in scans.items()}
+        carried = F.broadcast(carried.toDF(*map(_carry, carried.columns)))
+        same_slice = [F.col(name).eqNullSafe(F.col(_carry(name))) for name in (*self._keys, _SLICE)]
         return self._with(scanned.join(carried, same_slice, "left").withColumns(combined).select(scanned.columns))
 
-    def _carried(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        """What the other slices of its group contribute to each slice of a hot key."""
-        place = F.struct(*self._order)
-        summaries = (
-            rows.where(self._hot.test())
-            .groupBy(*self._keys, _SLICE)
-            .agg(*[scan.summarise(name, place).alias(name) for name, scan in scans.items()])
-        )
-        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        return summaries.select(
-            *[F.col(name).alias(_carry(name)) for name in (*self._keys, _SLICE)],
-            *[scan.across_slices(name, slices).alias(_carry(name)) for name, scan in scans.items()],
-        )
-
     def _with(self, rows: DataFrame) -> Timeline:
         changed = copy.copy(self)
         changed._rows = rows
@@ -151,6 +169,19 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str, keys: Sequ
     return Timeline(rows, keys, order).scan(**{name: position()}).rows()
 
 
+def renumbered(rows: DataFrame, *order: str) -> DataFrame:
+    """Give the rows a new, distinct ``seq`` from 1: in ``order`` if there is one, else with gaps and no shuffle."""
+    if order:
+        return with_row_number(rows, order, "_number").withColumn("seq", F.col("_number")).drop("_number")
+    return rows.withColumn("seq", distinct_number())
+
+
+def distinct_number() -> Column:
+    """A positive number that no other row has. Unlike Spark's own, it grows only with the size of a partition."""
+    row_in_partition = F.monotonically_increasing_id() % 2**33
+    return row_in_partition * MAX_PARTITIONS + F.spark_partition_id() + 1
+
+
 def _framed(aggregate: Callable[[str], Column], last_row: int) -> _Windowed:
     return lambda name, window: aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, last_row))
 

@@ -47,6 +47,11 @@ def test_hot_keys_bring_in_no_single_task_and_no_pairing(plan_of, slicing, query
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan_of(query, slicing))
 
 
+def test_a_sliced_counter_reads_its_input_only_twice(plan_of, slicing):
+    plan = plan_of(dispatch.location_load, slicing)
+    assert [operators(plan, name) for name in ("Scan parquet", "Exchange", "BroadcastExchange")] == [2, 3, 1]
+
+
 def test_last_rows_are_picked_before_the_shuffle_too(plan_of):
     assert operators(plan_of(state.current_orders), "WindowGroupLimit") == 2
 
