@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from dataclasses import dataclass
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,107 +9,63 @@ from orderwake.functions.times import int_div
 from orderwake.operators.joins import lookup, union_by_name
 from orderwake.operators.timeline import with_row_number
 from orderwake.schemas import LONG, schema
-from orderwake.session import materialise
-
-FEW_ROUNDS = 6
-FAN_OUT = 16
-MAX_BLOCK_ROWS = 500_000
+from orderwake.session import materialise, new_work_folder, run_concurrently
 
 _PLACE = "_place"
+_TURN = "_turn"
 
 
-def assign_rounds(
-    rows: DataFrame, key: str, per_key: int, per_round: int, block_rows: int = MAX_BLOCK_ROWS
-) -> DataFrame:
+def assign_rounds(rows: DataFrame, key: str, per_key: int, per_round: int) -> DataFrame:
     """Add ``round_no``. Each round takes, by ``seq``, the first ``per_round`` rows left, ``per_key`` at most per key.
 
-    A round is *crowded* if the keys offer more than it can take. Only crowded rounds depend on the ones before
-    them, and they all come first: afterwards a row's round follows from its place in its key's queue, however
-    long that is. A few crowded rounds, or large ones, are settled one at a time across the cluster. Many small
-    ones are settled a block at a time, from no more than ``block_rows`` rows.
+    The keys that have their full share in the next round are *busy*. Each step supposes that they stay so, and that
+    no other key gets there. Then a busy key's rounds follow from its rows' places in its own queue, and the other rows
+    fill the remaining seats by rank. All rounds are accepted up to the first that contradicts this, and the next step
+    goes on from there. So there are as many steps as changes in which keys are held back, however long the queue and
+    its hot keys are. Once a round has seats to spare, all later ones have, and places decide alone.
     """
     if min(per_key, per_round) < 1:
         return rows.withColumn("round_no", F.lit(None).cast(LONG))
     if per_round <= per_key:
-        return with_row_number(rows, ["seq"], _PLACE).withColumn("round_no", _round_by_place(per_round)).drop(_PLACE)
-    queue = materialise(with_row_number(rows, ["seq"], _PLACE, [key]))
-    return _Rationing(key, per_key, per_round, block_rows).settle(queue).select(*rows.columns, "round_no")
-
-
-@dataclass(frozen=True)
-class _Rationing:
-    """The steps of ``assign_rounds``. A queue is a table of rows with their place, from 1, among those of their key.
-
-    The next ``span`` rounds depend only on the *front* of the queue: among the rows whose place they can reach, the
-    first twice as many as they can take. If one of these rounds had room left, all rows beyond it would belong to
-    keys that have their full share in it, and such keys offer less than the rounds can take.
-    """
-
-    key: str
-    per_key: int
-    per_round: int
-    block_rows: int
-
-    def settle(self, queue: DataFrame, rounds: float = math.inf) -> DataFrame:
-        """The rows that the first ``rounds`` take, with their ``round_no``."""
-        settled, done = [], 0
-        while done < rounds:
-            offered, left = queue.agg(F.count_if(F.col(_PLACE) <= self.per_key), F.count("*")).first()
-            if offered <= self.per_round:
-                settled.append(queue.withColumn("round_no", _round_by_place(self.per_key) + done))
-                break
-            span, taken = self._next_rounds(queue, left, rounds - done)
-            settled.append(taken.withColumn("round_no", F.col("round_no") + done))
-            if (done := done + span) < rounds:
-                queue = materialise(self._move_up(queue, taken))
-        return union_by_name(*settled).where(F.col("round_no") <= rounds)
-
-    def _next_rounds(self, queue: DataFrame, size: int, most: float) -> tuple[int, DataFrame]:
-        """Settle some crowded rounds of a queue of ``size`` rows, and return their number and their rows."""
-        front_span = min(size // (FAN_OUT * self.per_round), most)
-        block_span = min(min(size, self.block_rows // 2) // self.per_round, most)
-        if front_span > max(block_span, 1):
-            # Work on the front alone, so that a long queue isn't rewritten after every small step.
-            return front_span, materialise(self.settle(materialise(self._front(queue, front_span)), front_span))
-        if block_span > FEW_ROUNDS:
-            return block_span, materialise(self._first_fit(self._front(queue, block_span), block_span))
-        taken = _first_rows(queue.where(F.col(_PLACE) <= self.per_key), self.per_round)
-        return 1, materialise(taken.withColumn("round_no", F.lit(1).cast(LONG)))
-
-    def _front(self, queue: DataFrame, span: int) -> DataFrame:
-        return _first_rows(queue.where(F.col(_PLACE) <= self.per_key * span), 2 * span * self.per_round)
-
-    def _move_up(self, queue: DataFrame, taken: DataFrame) -> DataFrame:
-        served = lookup(queue, taken.groupBy(self.key).agg(F.count("*").alias("_served")), [self.key])
-        moved = served.withColumn(_PLACE, F.col(_PLACE) - F.coalesce("_served", F.lit(0)))
-        return moved.where(F.col(_PLACE) > 0).drop("_served")
-
-    def _first_fit(self, block: DataFrame, span: int) -> DataFrame:
-        """The rows of ``span`` rounds, found by putting each row of a block into the first round with room for it."""
-        # Plain values, so that executors can run the function without this package.
-        key, per_key, per_round = self.key, self.per_key, self.per_round
-
-        def fit(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values("seq")
-            sizes, last_of_key, first_open, numbers = Counter(), {}, 1, []
-            for name in rows[key]:
-                last, share = last_of_key.get(name, (0, 0))
-                number = max(first_open, last + (share == per_key))
-                last_of_key[name] = (number, share + 1 if number == last else 1)
-                sizes[number] += 1
-                while sizes[first_open] == per_round:
-                    first_open += 1
-                numbers.append(number)
-            return rows.assign(round_no=numbers)
-
-        fitted = block.groupBy().applyInPandas(fit, schema(block.schema, round_no=LONG))
-        return fitted.where(F.col("round_no") <= span)
-
-
-def _first_rows(rows: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` rows by ``seq``, without gathering them in one task as ``limit`` would."""
-    return with_row_number(rows, ["seq"], "_turn").where(F.col("_turn") <= count).drop("_turn")
-
-
-def _round_by_place(size: int) -> Column:
-    return int_div(F.col(_PLACE) + size - 1, size)
+        return with_row_number(rows, ["seq"], _TURN).withColumn("round_no", _round(_TURN, per_round)).drop(_TURN)
+    spark, layout = rows.sparkSession, schema(rows.schema, round_no=LONG)
+    settled, done = new_work_folder(spark, "rounds"), 0
+
+    def line_up(waiting: DataFrame) -> DataFrame:
+        return materialise(with_row_number(waiting.select(rows.columns), ["seq"], _PLACE, [key]))
+
+    def accept(forecast: DataFrame, n_rounds: int, before: int) -> DataFrame:
+        is_taken = F.coalesce(F.col("round_no") <= n_rounds, F.lit(False))
+        taken = forecast.where(is_taken).withColumn("round_no", F.col("round_no") + before).select(layout.names)
+        work = (lambda: line_up(forecast.where(~is_taken))), (lambda: taken.write.parquet(settled, mode="append"))
+        return run_concurrently(spark, *work)[0]
+
+    queue = line_up(rows)
+    while (offered := queue.where(F.col(_PLACE) <= per_key)).count() > per_round:
+        next_round = with_row_number(offered, ["seq"], _TURN).where(F.col(_TURN) <= per_round)
+        busy = materialise(next_round.where(F.col(_PLACE) == per_key).select(key))
+        seats = per_round - per_key * busy.count()
+        by_place = lookup(queue, busy, [key], "semi").withColumn("round_no", _round(_PLACE, per_key))
+        by_rank = with_row_number(lookup(queue, busy, [key], "anti"), ["seq"], _TURN)
+        forecast = materialise(union_by_name(by_place, by_rank.withColumn("round_no", _round(_TURN, seats))))
+        n_rounds = _first_wrong_round(forecast, key, per_key, per_round, seats) - 1
+        queue, done = accept(forecast, n_rounds, done), done + n_rounds
+    rest = queue.withColumn("round_no", _round(_PLACE, per_key) + done).select(layout.names)
+    return rest.unionByName(spark.read.schema(layout).parquet(settled)) if done else rest
+
+
+def _first_wrong_round(forecast: DataFrame, key: str, per_key: int, per_round: int, seats: int) -> int:
+    """The first round that isn't full, gives a key too much, or takes a row ahead of one that could go instead."""
+    shares = forecast.groupBy("round_no", key).agg(F.count("*").alias("share"), F.max("seq").alias("last"))
+    rounds = shares.groupBy("round_no").agg(
+        F.sum("share").alias("size"), F.max("share").alias("share"), F.max("last").alias("last")
+    )
+    next_in_line = forecast.select(_TURN, F.col("seq").alias("next"))
+    judged = rounds.join(next_in_line, F.col(_TURN) == F.col("round_no") * seats + 1, "left")
+    wrong = (F.col("size") < per_round) | (F.col("share") > per_key) | (F.col("last") > F.col("next"))
+    return judged.agg(F.coalesce(F.min(F.when(wrong, F.col("round_no"))), F.max("round_no") + 1)).first()[0]
+
+
+def _round(number: str, size: int) -> Column:
+    """The round of a row's ``number`` if each takes ``size``; null if they take none."""
+    return int_div(F.col(number) + size - 1, size) if size else F.lit(None).cast(LONG)

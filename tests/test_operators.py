@@ -147,20 +147,19 @@ def test_percentiles(session):
     assert_same_rows(found.agg(*[percentile("seq", p).alias(f"p{p}") for p in percents]), expected)
 
 
-@pytest.mark.parametrize(
-    ("per_key", "per_round", "block_rows"),
-    [(2, 0, 500), (3, 2, 500), (2, 500, 500), (2, 25, 500), (2, 3, 500), (1, 4, 70), (2, 5, 80)],
-)
-def test_rationing(spark, per_key, per_round, block_rows):
-    rows = events(120, keys=["hot"] * 12 + ["warm"] * 5 + list("abcdefghijklmnopqrst"))
-    planned = assign_rounds(frame(spark, rows, EVENTS), "key", per_key, per_round, block_rows)
+@pytest.mark.parametrize(("per_key", "per_round"), [(2, 0), (3, 2), (2, 500), (2, 12), (2, 3), (1, 6), (2, 4)])
+def test_rationing(spark, per_key, per_round):
+    rows = events(50, keys=["hot"] * 12 + ["warm"] * 5 + list("abcdefghijklmnopqrst"))
+    planned = assign_rounds(frame(spark, rows, EVENTS), "key", per_key, per_round)
     assert_same_rows(planned, rationed(rows, per_key, per_round))
 
 
-def test_rationing_a_long_queue_front_by_front(spark, monkeypatch):
-    monkeypatch.setattr(rationing, "FAN_OUT", 3)
-    rows = events(150, keys=["hot"] * 10 + list("abcdefghijklmnopqrst"))
-    assert_same_rows(assign_rounds(frame(spark, rows, EVENTS), "key", 2, 3, block_rows=48), rationed(rows, 2, 3))
+def test_a_small_fleet_and_a_hot_key_take_few_steps_for_many_rounds(spark, monkeypatch):
+    steps, judge = [], rationing._first_wrong_round
+    monkeypatch.setattr(rationing, "_first_wrong_round", lambda *arguments: steps.append(1) or judge(*arguments))
+    rows = events(1500, keys=["hot"] * 150 + [f"k{n}" for n in range(300)])
+    assert_same_rows(assign_rounds(frame(spark, rows, EVENTS), "key", 2, 10), rationed(rows, 2, 10))
+    assert len(steps) <= 6
 
 
 def rationed(rows, per_key, per_round):
