@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import courier, has_status, is_free, or_zero
-from orderwake.functions.times import HOUR, MILLISECOND, MINUTE, elapsed, floored, utc_date
+from orderwake.functions.times import HOUR, MILLISECOND, MINUTE, elapsed, floored, micros, utc_date
 from orderwake.operators.joins import as_of, lookup
 from orderwake.operators.latest import earliest_by_key, top_rows
 from orderwake.operators.timeline import Timeline, following, previous, running_sum
@@ -56,15 +56,20 @@ def double_bookings(order_log: DataFrame) -> DataFrame:
 
 
 def fleet_demand(order_log: DataFrame, period: timedelta = HOUR) -> DataFrame:
-    """Per period: the trips that began, the couriers used for them, and the fleet that would have been enough.
+    """Per period in which a trip began or ran: those that began, the couriers out, and the fleet that would do.
 
-    That is the greatest number of trips under way as one of them began, itself included.
+    That is the greatest number of trips under way at once, which is reached at the start of the period or of a trip.
+    A trip that takes no time counts at its start.
     """
-    periods = with_open_trips(trips(order_log), []).groupBy(floored("start_time", period).alias("period_start"))
-    return periods.agg(
-        F.count("*").alias("trip_count"),
+    begins = F.col("step") == 0
+    first = F.unix_micros(floored("start_time", period))
+    touched = F.sequence(first, F.greatest(first, F.unix_micros("end_time") - 1), F.lit(micros(period)))
+    spells = with_open_trips(trips(order_log), []).select("*", F.posexplode(touched).alias("step", "period"))
+    needed = F.greatest(F.count_if(~begins), F.max(F.when(begins, F.col("open_trips") + 1)))
+    return spells.groupBy(F.timestamp_micros("period").alias("period_start")).agg(
+        F.count_if(begins).alias("trip_count"),
         F.count_distinct("bunny_name").alias("couriers_used"),
-        (F.max("open_trips") + 1).alias("couriers_needed"),
+        needed.alias("couriers_needed"),
     )
 
 

@@ -39,10 +39,17 @@ FLEET_DEMAND_SQL = f"""
 WITH trips AS {_TRIPS},
 crowds AS (
     SELECT t.*, count(*) FILTER ((e.start_time, e.seq) < (t.start_time, t.seq)) + 1 AS under_way
-    FROM trips t LEFT JOIN trips e ON e.start_time <= t.start_time AND e.end_time > t.start_time GROUP BY ALL)
-SELECT date_trunc('hour', start_time) AS period_start, count(*) AS trip_count,
-    count(DISTINCT bunny_name) AS couriers_used, max(under_way) AS couriers_needed
-FROM crowds GROUP BY ALL"""
+    FROM trips t LEFT JOIN trips e ON e.start_time <= t.start_time AND e.end_time > t.start_time GROUP BY ALL),
+hours AS (
+    SELECT unnest(generate_series(date_trunc('hour', min(start_time)), max(end_time), INTERVAL 1 HOUR)) AS period_start
+    FROM trips)
+SELECT period_start, count(*) FILTER (start_time >= period_start) AS trip_count,
+    count(DISTINCT bunny_name) AS couriers_used,
+    greatest(max(under_way) FILTER (start_time >= period_start), count(*) FILTER (start_time < period_start))
+        AS couriers_needed
+FROM hours JOIN crowds
+    ON start_time < period_start + INTERVAL 1 HOUR AND (start_time >= period_start OR end_time > period_start)
+GROUP BY ALL"""
 
 
 def stranded_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
