@@ -19,7 +19,7 @@ from orderwake.plans.durations import delivery_matches, duration_entries
 from orderwake.plans.state import current_couriers, current_orders
 from orderwake.schemas import DELIVERED, LONG, TEXT, TIME, schema
 from orderwake.session import materialise, run_concurrently
-from orderwake.sources.databases import JDBC_SCHEME, DatabaseTable
+from orderwake.sources.databases import JDBC_SCHEME, DatabaseTable, open_table
 from orderwake.sources.stores import KeyedTable
 
 ReportTable = KeyedTable | DatabaseTable
@@ -53,9 +53,7 @@ class Report:
 
     def open(self, spark: SparkSession, address: str) -> ReportTable:
         """The table at ``address``: a folder, or ``<JDBC URL>#<table>``."""
-        if str(address).startswith(JDBC_SCHEME):
-            return DatabaseTable(spark, address, self.columns, self.key, DATABASE_NAMES)
-        return KeyedTable(spark, address, self.columns, [self.key])
+        return open_table(spark, address, self.columns, [self.key], DATABASE_NAMES)
 
     def listed(self, rows: DataFrame) -> DataFrame:
         """Its ``rows`` in the shape that all reports share: ``report``, ``report_key`` and ``amount``."""

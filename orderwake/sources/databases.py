@@ -2,37 +2,55 @@
 
 An address is ``<JDBC URL>#<table>``. The database's JDBC jar must be on Spark's class path; settings under
 ``spark.orderwake.jdbc.``, such as ``user``, ``password``, ``batchsize`` and ``numPartitions``, become JDBC options.
-Keys are compared exactly everywhere else, so the database should use a binary collation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from orderwake.schemas import INT, LONG, TEXT, TIME
+from orderwake.schemas import TEXT, TIME
 from orderwake.session import settings_under
+from orderwake.sources.stores import KeyedTable
 
 JDBC_SCHEME = "jdbc:"
 JDBC_OPTIONS = "spark.orderwake.jdbc."
 # How many tasks read or write at a time, so that a large cluster doesn't use up the database's connections.
 CONNECTIONS = 16
 
-# The column types of new tables: standard SQL, and the databases that need others.
-_SQL_TYPES = {TEXT: "VARCHAR(32000)", INT: "INTEGER", LONG: "BIGINT", TIME: "TIMESTAMP"}
+# The column types of new tables: standard SQL, and the databases that need others. The rest are named as in Spark.
+_SQL_TYPES = {TEXT: "VARCHAR(32000)", DoubleType(): "DOUBLE PRECISION"}
 _OWN_TYPES = dict.fromkeys(["mysql", "mariadb"], {TEXT: "TEXT", TIME: "DATETIME(3)"})
-_TEXT_KEY = "VARCHAR(768) NOT NULL"
+_HASH = "key_hash"
 _REMOVED = "row_removed"
+# Not every database takes the null that Spark sends for text, so this stands in for it among the changes.
+_NULL_TEXT = "null-5f0c1e7a9b3d4c62"
+
+
+def open_table(
+    spark: SparkSession,
+    address: str,
+    columns: StructType,
+    keys: Sequence[str],
+    renamed: Mapping[str, str] | None = None,
+) -> KeyedTable | DatabaseTable:
+    """The keyed table at ``address``: a folder, or ``<JDBC URL>#<table>``."""
+    if str(address).startswith(JDBC_SCHEME):
+        return DatabaseTable(spark, address, columns, keys, renamed)
+    return KeyedTable(spark, address, columns, keys)
 
 
 class DatabaseTable:
-    """A database table whose primary key is one text column.
+    """A database table with one row per value of its ``keys``.
+
+    The primary key is ``key_hash``, the SHA-256 of those values. So keys may be null or of any length, and differ by
+    case or trailing spaces whatever the database's collation.
 
     Spark's JDBC writer can only insert. So the executors insert into a companion table ``<table>_changes`` in
     parallel, and one transaction then moves the changes over. Applying the same changes twice does no harm.
@@ -44,7 +62,7 @@ class DatabaseTable:
         spark: SparkSession,
         address: str,
         columns: StructType,
-        key: str,
+        keys: Sequence[str],
         renamed: Mapping[str, str] | None = None,
     ):
         url, _, self.name = address.rpartition("#")
@@ -52,7 +70,7 @@ class DatabaseTable:
             raise ValueError("expected a JDBC URL followed by # and a plain table name")
         self.spark = spark
         self.schema = columns
-        self.key = key
+        self.keys = list(keys)
         self._changes = f"{self.name}_changes"
         self._stored_names = {name: (renamed or {}).get(name, name) for name in columns.names}
         self._options = {"url": url, "numPartitions": str(CONNECTIONS), **settings_under(spark, JDBC_OPTIONS)}
@@ -92,32 +110,39 @@ class DatabaseTable:
 
     def _create(self) -> None:
         types = _SQL_TYPES | _OWN_TYPES.get(self._options["url"].split(":")[1], {})
-        kinds = {field.name: types[field.dataType] for field in self.schema} | {self.key: _TEXT_KEY}
+        kinds = {field.name: types.get(field.dataType, field.dataType.simpleString()) for field in self.schema}
+        kinds[_HASH] = "CHAR(64) NOT NULL"
         columns = ", ".join(f"{self._quoted(name)} {kind}" for name, kind in kinds.items())
-        if not self._exists(self.name):
-            self._execute(f"CREATE TABLE {self.name} ({columns}, PRIMARY KEY ({self._quoted(self.key)}))")
-        if not self._exists(self._changes):
+        if not self._can_select("1", self.name):
+            self._execute(f"CREATE TABLE {self.name} ({columns}, PRIMARY KEY ({self._quoted(_HASH)}))")
+        elif not self._can_select(self._quoted(_HASH), self.name):
+            raise ValueError(f"the table {self.name} has no column {_HASH}; name a new table and rebuild the report")
+        if not self._can_select("1", self._changes):
             self._execute(f"CREATE TABLE {self._changes} ({columns}, {self._quoted(_REMOVED)} INTEGER)")
 
-    def _exists(self, table: str) -> bool:
+    def _can_select(self, value: str, table: str) -> bool:
         with closing(self._connect()) as connection:
             try:
-                connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
+                connection.createStatement().executeQuery(f"SELECT {value} FROM {table} WHERE 1 = 0").close()
             except Py4JJavaError:
                 return False
         return True
 
     def _apply(self, rows: DataFrame, delete: Column, whole_table: bool) -> None:
         self._execute(f"DELETE FROM {self._changes}")
-        # Only a removal lacks text, and not every database takes the null that Spark sends for it.
-        flagged = rows.select(*self.schema.names, F.when(delete, 1).otherwise(0).alias(_REMOVED)).fillna("")
-        staged = flagged.toDF(*self._stored_names.values(), _REMOVED)
+        key_hash = F.sha2(F.to_json(F.struct(*[_exact(self.schema[key]) for key in self.keys])), 256)
+        flagged = rows.select(*self.schema.names, key_hash, F.when(delete, 1).otherwise(0))
+        staged = flagged.toDF(*self._stored_names.values(), _HASH, _REMOVED).fillna(_NULL_TEXT)
         staged.write.format("jdbc").options(**self._options, dbtable=self._changes).mode("append").save()
 
-        key, columns = self._quoted(self.key), self._quoted(*self.schema.names)
+        key, columns = self._quoted(_HASH), self._quoted(*self.schema.names, _HASH)
+        values = ", ".join(
+            f"NULLIF({name}, '{_NULL_TEXT}')" if field.dataType == TEXT else name
+            for field, name in zip(self.schema, map(self._quoted, self.schema.names), strict=True)
+        )
         changed = "" if whole_table else f" WHERE {key} IN (SELECT {key} FROM {self._changes})"
         # DISTINCT, because a retried task may have inserted its changes twice.
-        kept = f"SELECT DISTINCT {columns} FROM {self._changes} WHERE {self._quoted(_REMOVED)} = 0"
+        kept = f"SELECT DISTINCT {values}, {key} FROM {self._changes} WHERE {self._quoted(_REMOVED)} = 0"
         self._execute(f"DELETE FROM {self.name}{changed}", f"INSERT INTO {self.name} ({columns}) {kept}")
 
     def _quoted(self, *names: str) -> str:
@@ -143,3 +168,8 @@ class DatabaseTable:
         options = jdbc.JDBCOptions(java.PythonUtils.toScalaMap({**self._options, "dbtable": self.name}))
         dialect = java.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
         return dialect.createConnectionFactory(options).apply(-1)
+
+
+def _exact(field: StructField) -> Column:
+    """A key's value in a form whose JSON loses nothing and depends on no time zone."""
+    return (F.unix_micros(field.name) if field.dataType == TIME else F.col(field.name)).alias(field.name)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderwake.schemas import TABLES
-from orderwake.session import settings_under
+from orderwake.operators.timeline import Timeline, previous
+from orderwake.schemas import ARRIVAL, TABLES
+from orderwake.session import materialise, settings_under
 from orderwake.sources.files import Folder
 
 STREAM_OPTIONS = "spark.orderwake.stream."
@@ -38,8 +39,11 @@ def stream_folder(spark: SparkSession, path: str, schema: StructType, paced: boo
 
     A micro-batch takes all files that are there, so the order of rows inside and among them doesn't matter.
     If the stream is ``paced``, settings under ``spark.orderwake.stream.`` become reader options:
-    ``maxFilesPerTrigger`` cuts a backlog into smaller batches, provided the files were written in ``seq`` order.
+    ``maxFilesPerTrigger`` cuts a backlog into smaller batches. Jobs let a later batch overrule an earlier one, so that
+    is refused unless the files were written in ``seq`` order.
     """
+    if pace(spark, paced) and "seq" in schema.names:
+        _require_files_in_order(spark, path)
     if Folder(spark, path).is_file():
         # The file source takes a folder or a glob, but not the plain name of a file.
         parent, slash, name = path.rpartition("/")
@@ -55,3 +59,16 @@ def pace(spark: SparkSession, paced: bool) -> dict[str, str]:
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
+def _require_files_in_order(spark: SparkSession, path: str) -> None:
+    rows = read_folder(spark, path, ARRIVAL).select("seq", "_metadata.file_path", "_metadata.file_modification_time")
+    files = rows.groupBy("file_path", F.col("file_modification_time").alias("written"))
+    spans = materialise(files.agg(F.min("seq").alias("first"), F.max("seq").alias("last")))
+    neighbours = Timeline(spans, [], ["first"]).scan(before=previous(F.struct("file_path", "written", "last"))).rows()
+    clashes = (F.col("before.last") >= F.col("first")) | (F.col("before.written") >= F.col("written"))
+    if pair := neighbours.where(clashes).select("before.file_path", "file_path").first():
+        raise ValueError(
+            f"{pair[0]} and {pair[1]} were not written in seq order, so they can't be read in separate batches;"
+            f" unset {STREAM_OPTIONS}* or rewrite the files in order"
+        )

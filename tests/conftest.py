@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -40,6 +41,8 @@ def slicing(spark):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Data folders by name: two sizes of the sample tables, small awkward tables, and empty ones."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "sample": str(samples / "sf0.001"),
@@ -54,6 +57,13 @@ def site(spark, tmp_path):
     return Site(spark, tmp_path)
 
 
+@pytest.fixture
+def database(spark, tmp_path):
+    """An empty database in the memory of Spark's JVM, by way of the Derby library that Spark ships."""
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture(scope="module")
 def ahead(request):
     """Do the slow part of parametrised tests on a few threads, as one small Spark job leaves most cores idle.
