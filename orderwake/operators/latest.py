@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The highest limit that Spark, by default, applies before the shuffle too.
+MAX_TOP_ROWS = 1000
+
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each key in ``order``, numbered from 1 in the column ``rank``.

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.orders import has_status, or_zero, shipped_time
+from orderwake.functions.orders import courier, has_status, or_zero, shipped_time
 from orderwake.operators.joins import lookup, union_by_name
 from orderwake.operators.latest import top_rows
 from orderwake.operators.rationing import assign_rounds
@@ -136,9 +136,11 @@ def run_dispatch_pass(
     order_log: DataFrame, courier_log: DataFrame, route_log: DataFrame, folder: str, max_load: int = MAX_LOAD
 ) -> DataFrame:
     """Ship what the couriers now free can take, and write shipments, allocations and waiting orders to a folder."""
-    decisions = materialise(dispatch_round(order_log, courier_log, route_log, max_load))
-    write_decisions(decisions, folder)
-    return decisions.select("id", "delivery_location", "outcome", "distance", "shipped_time", "bunny_name")
+    write_decisions(dispatch_round(order_log, courier_log, route_log, max_load), folder)
+    shipped, waiting = (order_log.sparkSession.read.parquet(f"{folder}/{name}") for name in ("shipped", "waiting"))
+    trip = "distance", F.col("event_time").alias("shipped_time"), courier().alias("bunny_name")
+    sent = shipped.select("id", *LOCATION, F.lit(DISPATCHED).alias("outcome"), *trip)
+    return union_by_name(sent, waiting.select("id", *LOCATION, "outcome"))
 
 
 def max_load_sweep(

@@ -20,19 +20,20 @@ class CourierPool:
     """
 
     def __init__(self, couriers: DataFrame, order: Sequence[str] = ("arrived_at", "seq")):
-        self.size, size_in_bytes = couriers.agg(F.count("*"), F.sum(F.octet_length("bunny_name") + SEAT_BYTES)).first()
-        seats = with_row_number(couriers, order, "seat").withColumnRenamed("event_time", "courier_time")
-        self.seats = seats.drop("seq", "arrived_at", "location")
-        # A pool too large to broadcast has enough seats to spread a shuffle evenly.
-        self._joinable = F.broadcast(self.seats) if (size_in_bytes or 0) <= MAX_BROADCAST_BYTES else self.seats
+        self._couriers, self._order = couriers, order
+        self.size, self._bytes = couriers.agg(F.count("*"), F.sum(F.octet_length("bunny_name") + SEAT_BYTES)).first()
 
     def assign_in_turn(self, orders: DataFrame, turn: Column) -> DataFrame:
         """Give each order the courier whose ``turn`` it is, from 1 on, so that all go out before one goes twice.
 
         Adds ``bunny_name``, and the event time of that courier's last message as ``courier_time``.
         """
+        seats = with_row_number(self._couriers, self._order, "seat")
+        seats = seats.select("seat", "bunny_name", F.col("event_time").alias("courier_time"))
+        # A pool too large to broadcast has enough seats to spread a shuffle evenly.
+        joinable = F.broadcast(seats) if (self._bytes or 0) <= MAX_BROADCAST_BYTES else seats
         seated = orders.withColumn("seat", F.pmod(turn - 1, F.lit(max(self.size, 1))) + 1)
-        return seated.join(self._joinable, "seat").drop("seat")
+        return seated.join(joinable, "seat").drop("seat")
 
     def assign_by_hash(self, orders: DataFrame) -> DataFrame:
         """The same, but a hash of ``seq`` picks the courier, so the orders needn't be numbered first."""

@@ -12,25 +12,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import has_status
-from orderwake.operators.joins import lookup, union_by_name
-from orderwake.operators.timeline import Timeline, group_min, group_sum, running_min, running_sum
+from orderwake.operators.joins import union_by_name
+from orderwake.operators.timeline import Timeline, group_min, group_sum, running_sum
 from orderwake.plans.dispatch import DISPATCHED, LOCATION, LOCATION_FULL, NO_FREE_COURIER, NO_ROUTE
 from orderwake.schemas import DELIVERED, READY
 
 QUEUED = ["seq", "arrived_at", "id", "delivery_location", "event_time"]
+OBSTACLES = (NO_ROUTE, NO_FREE_COURIER, LOCATION_FULL)
 
 
 def tally_queues(messages: DataFrame, waiting: DataFrame, loads: DataFrame, distances: DataFrame) -> DataFrame:
     """Put order ``messages`` through queues that start with the ``waiting`` orders and the ``loads`` of earlier ones.
 
     Returns all inputs as rows of their location, with its ``distance`` if it has a route, and the sums and minima
-    that ``decide`` works from. That takes one shuffle and no join.
+    that ``decide`` works from. That takes one shuffle and no join. Waiting orders keep their column ``held_in``.
     """
     moves = messages.where(has_status(READY, DELIVERED))
     rows = union_by_name(
         _steps(distances, 0, F.lit(0), *LOCATION, "distance"),
         _steps(loads, 1, F.col("load"), *LOCATION),
-        _steps(waiting, 2, F.lit(1), *QUEUED),
+        _steps(waiting, 2, F.lit(1), *QUEUED, "held_in"),
         _steps(moves, 3, F.when(has_status(READY), 1).otherwise(-1), *QUEUED),
     )
     timeline = Timeline(rows, LOCATION, ["phase", "seq"]).scan(
@@ -40,14 +41,11 @@ def tally_queues(messages: DataFrame, waiting: DataFrame, loads: DataFrame, dist
         balance=running_sum("step"),
         closing_balance=group_sum("step"),
     )
-    return timeline.scan(dip=running_min("balance"), closing_dip=group_min("balance")).rows()
+    return timeline.scan(closing_dip=group_min("balance")).rows()
 
 
 def decide(tallies: DataFrame, max_load: int, has_couriers: bool) -> DataFrame:
-    """Give each ready order among the ``tallies`` its ``place`` in the queue and its ``outcome``.
-
-    All rows get the ``level`` of their location after them, and its ``closing_load`` after all of them.
-    """
+    """Give each ready order among the ``tallies`` its ``outcome``, and all rows their location's ``closing_load``."""
     closing_level = F.col("closing_balance") - F.least("closing_dip", F.lit(0))
     left_over = F.least("places", F.greatest(closing_level - max_load, F.lit(0)))
     obstacle = F.when(F.col("distance").isNull(), NO_ROUTE).when(F.lit(not has_couriers), NO_FREE_COURIER)
@@ -55,37 +53,26 @@ def decide(tallies: DataFrame, max_load: int, has_couriers: bool) -> DataFrame:
     load_if_none_ship = F.greatest(F.col("closing_balance") - F.col("places"), F.lit(0))
     return tallies.select(
         *QUEUED,
+        "held_in",
         "distance",
-        "step",
-        "place",
-        (F.col("balance") - F.least("dip", F.lit(0))).alias("level"),
+        F.lit(False).alias("left_slot"),
         F.when(obstacle.isNull(), closing_level - left_over).otherwise(load_if_none_ship).alias("closing_load"),
         F.when(_is_ready(), F.coalesce(obstacle, by_load)).alias("outcome"),
     )
 
 
-def closing_loads(queues: DataFrame, unserved: DataFrame | None = None) -> DataFrame:
-    """The ``load`` of each busy location after ``decide``, if the ``unserved`` orders hand their slots back."""
-    loads = queues.groupBy(LOCATION).agg(F.max("closing_load").alias("load"))
-    if unserved is not None:
-        returned = unserved.select(*LOCATION, F.lit(-1).alias("load"))
-        loads = union_by_name(loads, returned).groupBy(LOCATION).agg(F.sum("load").alias("load"))
-    return loads.where(F.col("load") > 0)
-
+def hold_back(decided: DataFrame, after: int | None) -> DataFrame:
+    """Revise ``decide`` for couriers that ran out ``after`` some ``seq``, or at once: later orders take no slot."""
+    unserved = (F.col("outcome") == DISPATCHED) & (F.lit(True) if after is None else F.col("seq") > after)
+    outcome = F.when(unserved, NO_FREE_COURIER).otherwise(F.col("outcome"))
+    return decided.withColumns({"left_slot": unserved, "outcome": outcome})
 
-def slot_times(queues: DataFrame, new_routes: DataFrame, max_load: int) -> DataFrame:
-    """The orders that ``decide`` gave a slot, with the time of that as ``slot_at``.
 
-    It is the last of three arrivals: the order's own, that of the delivery that made room, and, for the locations in
-    ``new_routes``, ``known_at``, that of their first route.
-    """
-    still_queued = F.col("level") - max_load
-    openings = queues.where((F.col("step") < 0) & (still_queued >= 0)).select(
-        *LOCATION, (F.col("place") - still_queued).alias("place"), F.col("arrived_at").alias("opened_at")
-    )
-    admitted = lookup(queues.where(F.col("outcome") == DISPATCHED), new_routes, LOCATION)
-    timed = admitted.join(openings, [*LOCATION, "place"], "left")
-    return timed.select(*QUEUED, "distance", F.greatest("arrived_at", "opened_at", "known_at").alias("slot_at"))
+def closing_states(decided: DataFrame) -> DataFrame:
+    """Each location's ``load`` after ``decide``, and the ``obstacle`` of the orders that wait there, if any do."""
+    obstacles = [F.when(F.bool_or(F.col("outcome") == reason), reason) for reason in OBSTACLES]
+    load = F.max("closing_load") - F.count_if("left_slot")
+    return decided.groupBy(LOCATION).agg(load.alias("load"), F.coalesce(*obstacles).alias("obstacle"))
 
 
 def _is_ready() -> Column:

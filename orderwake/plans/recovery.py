@@ -38,7 +38,7 @@ def resend_orders(order_log: DataFrame, topic: str, idle_for: timedelta = STUCK_
     A message needs a time, so a row without one is dated by its arrival.
     """
     orders = unanswered_orders(order_log, idle_for).withColumn("event_time", F.coalesce("event_time", "arrived_at"))
-    return send(encode_orders(orders), topic, spacing=len(STATUSES))
+    return send(encode_orders(orders), topic)
 
 
 def release_couriers(

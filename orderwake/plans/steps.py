@@ -1,8 +1,4 @@
-"""The four steps of an order's life. Each is a projection, so it runs on tables and streams without a shuffle.
-
-A folder has no broker to number what several services write to it. So an order owns the four ``seq`` values from
-four times its number on, and every step takes the next: read by ``seq``, its last row is always its latest.
-"""
+"""The four steps of an order's life. An answer names the row that it answers as its ``source_seq``."""
 
 from __future__ import annotations
 
@@ -10,14 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import ready_time, shipped_time, trip_time
-from orderwake.functions.times import int_div, shifted
-from orderwake.schemas import DELIVERED, READY, SHIPPED, STATUSES, TEXT
+from orderwake.functions.times import instant, shifted
+from orderwake.operators.timeline import renumbered
+from orderwake.schemas import DELIVERED, READY, SHIPPED, TEXT
+
+# The last millisecond of the year 9999 in epoch µs. A message can name no later time.
+LAST_MESSAGE_TIME = 253_402_300_799_999_000
 
 
 def place(intake: DataFrame) -> DataFrame:
-    """Customers' orders, each with its ``number``, as they go on the topic: the courier's place is there, but empty."""
-    arrival = {"seq": F.col("number") * len(STATUSES), "arrived_at": F.current_timestamp()}
-    return intake.withColumns({**arrival, "bunny": F.array(F.lit(None).cast(TEXT))})
+    """Customers' orders as they go on the topic: numbered by their time, and with an empty place for the courier."""
+    numbered = renumbered(intake.withColumn("tiebreak", F.xxhash64("id")), "event_time", "tiebreak").drop("tiebreak")
+    return numbered.withColumns({"arrived_at": F.current_timestamp(), "bunny": F.array(F.lit(None).cast(TEXT))})
 
 
 def produce(new: DataFrame) -> DataFrame:
@@ -35,11 +35,7 @@ def deliver(shipped: DataFrame) -> DataFrame:
     return _advance(shipped, DELIVERED, shifted("event_time", trip_time()))
 
 
-def order_number() -> Column:
-    """The number that the order of a row was placed with."""
-    return int_div(F.col("seq"), len(STATUSES))
-
-
 def _advance(orders: DataFrame, status: str, event_time: Column) -> DataFrame:
-    arrival = {"seq": F.coalesce(F.try_add("seq", F.lit(1)), "seq"), "arrived_at": F.current_timestamp()}
-    return orders.withColumns({**arrival, "status": F.lit(status), "event_time": event_time})
+    origin = {"source_seq": F.col("seq"), "arrived_at": F.current_timestamp()}
+    sendable = F.when(event_time > instant(LAST_MESSAGE_TIME), instant(LAST_MESSAGE_TIME)).otherwise(event_time)
+    return orders.withColumns({**origin, "status": F.lit(status), "event_time": sendable})

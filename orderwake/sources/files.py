@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_renaming = threading.Lock()
+
 
 class Folder:
     """A path in Hadoop's ``FileSystem``. Methods take the ``name`` of an entry below it; the default is itself."""
@@ -30,6 +33,10 @@ class Folder:
         entries = self._files.listStatus(self._root) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def visible_names(self) -> list[str]:
+        """Those of the ``names`` that Spark's readers don't skip."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
@@ -43,7 +50,13 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry, and fail rather than replace another."""
-        if self.exists(new_name) or not self._files.rename(self._path(name), self._path(new_name)):
+        with _renaming:
+            moved = not self.exists(new_name) and self._files.rename(self._path(name), self._path(new_name))
+        # If another process has made such a folder in between, Hadoop has moved the entry into it.
+        if moved and self.exists(inside := f"{new_name}/{name.rpartition('/')[2]}"):
+            moved = False
+            self._files.rename(self._path(inside), self._path(name))
+        if not moved:
             raise FileExistsError(f"another job wrote {self._path(new_name).toString()} first")
 
     def remove(self, name: str) -> None:

@@ -1,4 +1,4 @@
-"""Parquet sinks for ``foreachBatch`` that a replayed batch leaves unchanged: a log and a keyed table.
+"""Parquet sinks for ``foreachBatch`` that a replayed batch leaves unchanged: logs and a keyed table.
 
 Each write becomes one subfolder, named after the micro-batch that made it, and is skipped if that subfolder
 is there already. It is written under a hidden name and then renamed, so readers see all of it or nothing;
@@ -9,7 +9,7 @@ behind, so that idle jobs don't keep waking each other up.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
@@ -35,23 +35,23 @@ _CHANGES = "changes"
 
 
 class _Parts:
-    """A folder of Parquet data that grows by whole subfolders."""
+    """A folder of Parquet data that grows by whole subfolders, which are written with the given ``options``."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType):
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, options: Mapping[str, str] | None = None):
         self.spark = spark
+        self.options = options or {}
         self.path = str(path).rstrip("/")
         self.schema = columns
         self._folder = Folder(spark, self.path)
 
     def _add_part(self, name: str, rows: DataFrame, layout: StructType, even_if_empty: bool = False) -> bool:
-        """Write ``rows`` as the subfolder ``name``, and say whether it was added."""
-        hidden = f"_writing-{uuid.uuid4().hex}"
-        draft = f"{hidden}/part"
+        """Write ``rows`` at the path ``name``, whose first folder must be new, and say whether it was added."""
+        (part, _, below), hidden = name.partition("/"), f"_writing-{uuid.uuid4().hex}"
         try:
-            rows.select(layout.names).to(layout).write.parquet(f"{self.path}/{draft}")
-            if not (even_if_empty or self._has_rows(draft, layout)):
+            rows.select(layout.names).to(layout).write.options(**self.options).parquet(f"{self.path}/{hidden}/{below}")
+            if not (even_if_empty or self._has_rows(hidden, layout)):
                 return False
-            self._folder.rename(draft, name)
+            self._folder.rename(hidden, part)
             return True
         finally:
             self._folder.remove(hidden)
@@ -59,7 +59,8 @@ class _Parts:
     def _has_rows(self, name: str, layout: StructType) -> bool:
         if self._folder.size(name) > MAX_EMPTY_PART_BYTES:
             return True
-        return not read_folder(self.spark, f"{self.path}/{name}", layout).isEmpty()
+        files = [f"{self.path}/{name}/{entry}" for entry in Folder(self.spark, f"{self.path}/{name}").visible_names()]
+        return not self.spark.read.schema(layout).parquet(*files).isEmpty()
 
 
 class AppendLog(_Parts):
@@ -93,6 +94,49 @@ class AppendLog(_Parts):
         return stream_folder(self.spark, self.path, self.schema, paced)
 
 
+class NumberedLog(AppendLog):
+    """A log whose ``seq`` is unique and rises in order of writing, as a broker's would, however many jobs write.
+
+    A batch is numbered above all that the log holds, and its subfolder is named after that highest number. Of two jobs
+    that start from the same number only one can commit, and the other numbers its rows again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: StructType):
+        super().__init__(spark, path, columns)
+        self._measured: set[str] = set()
+        self._highest = 0
+
+    def publish(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """Add ``rows`` unless ``batch`` already has, and return them as they are stored.
+
+        They come with distinct positive ``seq`` values, such as ``renumbered`` gives, which are all raised alike.
+        """
+        # Only a job's last batch is ever replayed, and its part is measured only when the next one is published.
+        unmeasured = set(self._folder.visible_names()) - self._measured if batch else ()
+        if replayed := next((part for part in unmeasured if self._folder.exists(f"{part}/{batch}")), None):
+            _discard(rows)
+            return read_folder(self.spark, f"{self.path}/{replayed}", self.schema)
+        while True:
+            highest = self._last_seq()
+            name = f"above-{highest:019d}/{batch or uuid.uuid4().hex}"
+            try:
+                if not self._add_part(name, rows.withColumn("seq", F.col("seq") + highest), self.schema):
+                    return empty_table(self.spark, self.schema)
+                return read_folder(self.spark, f"{self.path}/{name}", self.schema)
+            except FileExistsError:
+                if self._last_seq() == highest:
+                    raise
+
+    def _last_seq(self) -> int:
+        """The highest ``seq`` so far, for which only entries that are new since the last call are read."""
+        if new := set(self._folder.visible_names()) - self._measured:
+            paths = [f"{self.path}/{name}" for name in new]
+            rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+            self._highest = max(self._highest, rows.agg(F.max("seq")).first()[0] or 0)
+            self._measured |= new
+        return self._highest
+
+
 class KeyedTable(_Parts):
     """One row per key, changed by one job at a time: ``MERGE`` for plain Parquet.
 

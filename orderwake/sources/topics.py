@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderwake.functions.orders import or_zero
+from orderwake.operators.timeline import renumbered
 from orderwake.schemas import MESSAGES
 from orderwake.session import settings_under
-from orderwake.sources.stores import AppendLog
+from orderwake.sources.stores import NumberedLog
 from orderwake.sources.tables import pace
 
 KAFKA_SCHEME = "kafka://"
@@ -25,7 +25,7 @@ MIN_TASK_BYTES = 2**19
 MAX_SPREAD_BYTES_PER_CORE = 2**24
 
 
-class FolderTopic(AppendLog):
+class FolderTopic(NumberedLog):
     """A topic in a folder.
 
     Decoding costs ten times as much as reading, and a small folder has too few row groups to occupy the cluster.
@@ -38,10 +38,6 @@ class FolderTopic(AppendLog):
     def stream(self, paced: bool = True) -> DataFrame:
         return self._spread(super().stream(paced))
 
-    def last_seq(self) -> int:
-        """The highest ``seq`` so far."""
-        return super().read().agg(or_zero(F.max("seq"))).first()[0]
-
     def _spread(self, messages: DataFrame) -> DataFrame:
         size = self._folder.size() if self.exists() else 0
         cores = self.spark.sparkContext.defaultParallelism
@@ -74,15 +70,15 @@ class KafkaTopic:
         options = {"startingOffsets": "earliest", **self.options, **pace(self.spark, paced)}
         return from_kafka(self.spark.readStream.format("kafka").options(subscribe=self.name, **options).load())
 
-    def last_seq(self) -> int:
-        """Always 0, as the brokers number what is sent."""
-        return 0
-
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Send ``rows``. A replayed ``batch`` sends the same messages again."""
         to_kafka(rows).write.format("kafka").options(topic=self.name, **self.options).save()
         return rows
 
+    def publish(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """The same, as the brokers number whatever is sent."""
+        return self.append(rows, batch)
+
 
 Topic = FolderTopic | KafkaTopic
 
@@ -100,14 +96,10 @@ def open_sink(spark: SparkSession, address: str, columns: StructType = MESSAGES)
     return topic
 
 
-def send(messages: DataFrame, address: str, spacing: int = 1) -> DataFrame:
-    """Send messages of distinct keys so that they overrule all that a topic holds, and return them as sent.
-
-    Their ``seq`` values are multiples of ``spacing``, which leaves room for the answers to each.
-    """
-    topic = open_topic(messages.sparkSession, address)
-    number = F.monotonically_increasing_id() + topic.last_seq() // spacing + 1
-    return topic.append(messages.withColumns({"seq": number * spacing, "arrived_at": F.current_timestamp()}))
+def send(messages: DataFrame, address: str) -> DataFrame:
+    """Send messages of distinct keys so that they overrule all that a topic holds, and return them as sent."""
+    dated = messages.withColumn("arrived_at", F.current_timestamp())
+    return open_topic(messages.sparkSession, address).publish(renumbered(dated))
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

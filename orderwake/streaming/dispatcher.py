@@ -1,33 +1,33 @@
 """The dispatch service: it ships ready orders that have a route, a free slot at their location and a courier.
 
-Each batch first brings the courier and route tables up to date. Then the orders that are still waiting and the
-new messages go through their locations' queues, so whatever has changed, every waiting order is tried again.
+Each batch first brings the courier and route tables up to date. Then the new messages go through their locations'
+queues, and every waiting order whose obstacle may have gone is tried again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwake.functions.orders import courier, is_free, or_zero, route_length
-from orderwake.functions.times import instant
-from orderwake.operators.joins import prefilter, union_by_name
+from orderwake.functions.orders import courier, is_free, trip_time
+from orderwake.functions.times import instant, shifted
+from orderwake.operators.joins import union_by_name
+from orderwake.operators.timeline import distinct_number, renumbered, with_row_number
 from orderwake.plans import steps
-from orderwake.plans.dispatch import DISPATCHED, LOCATION, MAX_LOAD, NO_FREE_COURIER
+from orderwake.plans.dispatch import DISPATCHED, MAX_LOAD
 from orderwake.plans.fleet import CourierPool
-from orderwake.plans.queues import closing_loads, decide, slot_times, tally_queues
-from orderwake.plans.trips import plan_trips
-from orderwake.schemas import ARRIVAL, DELIVERED, LONG, MESSAGES, READY, TEXT, TIME, schema
+from orderwake.plans.queues import hold_back
+from orderwake.schemas import DELIVERED, LONG, MESSAGES, READY, TIME, schema
 from orderwake.session import materialise, run_concurrently
 from orderwake.sources.messages import COURIERS, ORDERS, ROUTES, encode_orders
-from orderwake.sources.topics import open_sink
-from orderwake.streaming.ingest import Lookups, decoded_stream, start_validated
+from orderwake.sources.stores import NumberedLog
+from orderwake.sources.topics import Topic, open_sink, open_topic
+from orderwake.streaming.ingest import decoded_stream, start_validated
+from orderwake.streaming.queues import Queues
 from orderwake.streaming.releases import UPDATE_MESSAGES, ReleaseTimers, courier_updates
 from orderwake.streaming.runtime import Job, heartbeat
-from orderwake.streaming.state import Sequencer, StateValue, state_table
+from orderwake.streaming.state import StateValue
 
-WAITING = schema(ARRIVAL, id=TEXT, delivery_location=TEXT, event_time=TIME, outcome=TEXT)
-LOADS = schema(delivery_location=TEXT, load=LONG)
 # In a folder, a Shipped message also has the seq of the ready message, and its trip's times on the arrival clock.
 SHIPMENTS = schema(MESSAGES, source_seq=LONG, leaves_at=TIME, returns_at=TIME)
 
@@ -48,7 +48,7 @@ def start_dispatcher(
 
     Only routes and loads hold orders back, so no outcome depends on where batches are cut.
     """
-    service = ReturningFleet(spark, shipped, updates, checkpoint, max_load, shares_topic=updates == couriers)
+    service = ReturningFleet(spark, open_sink(spark, shipped, SHIPMENTS), updates, checkpoint, max_load)
     return start_validated(_inputs(spark, orders, couriers, routes), checkpoint, aside, service.dispatch, continuous)
 
 
@@ -66,10 +66,11 @@ def start_live_dispatcher(
 ) -> Job:
     """Dispatch with a limited fleet: a courier is out until its timer releases it, and orders wait for couriers.
 
-    The updates loop back as input, whether or not they go to the courier topic itself. A courier's timer counts
-    for more than its last message, so it is never sent out twice while its allocation is still on its way.
+    Every batch is one decision. The earliest orders that have a slot leave then, on the routes in force then, with
+    all the couriers who are free then. The updates loop back as input, whether or not they go to the courier topic
+    itself. A courier's timer counts for more than its last message, so it is never on two trips at once.
     """
-    service = LimitedFleet(spark, shipped, updates, checkpoint, max_load, shares_topic=updates == couriers)
+    service = LimitedFleet(spark, open_sink(spark, shipped, SHIPMENTS), updates, checkpoint, max_load)
     inputs = union_by_name(_inputs(spark, orders, couriers, routes), heartbeat(spark, continuous))
     inputs = inputs.withColumn("own", F.lit(False))
     if updates != couriers:
@@ -77,154 +78,112 @@ def start_live_dispatcher(
     return start_validated(inputs, checkpoint, aside, service.dispatch, continuous)
 
 
-class DispatcherState:
-    """What a dispatcher keeps between batches, and the topic of its Shipped messages."""
-
-    def __init__(self, spark: SparkSession, shipped: str, checkpoint: str):
-        self.shipped = open_sink(spark, shipped, SHIPMENTS)
-        self.lookups = Lookups(spark, f"{checkpoint}/tables")
-        self.waiting = state_table(spark, checkpoint, "waiting", WAITING, "seq")
-        self.loads = state_table(spark, checkpoint, "loads", LOADS, "delivery_location")
-
-    def tally(self, decoded: DataFrame, batch: str) -> DataFrame:
-        """Take in a batch's routes, and tally the queues with its orders, once for all that is written from them."""
-        self.lookups.routes.apply(decoded, batch)
-        messages, waiting = ORDERS.records(decoded), self.waiting.read(batch)
-        distances = self.lookups.routes.read().select("location", route_length()).toDF(*LOCATION, "distance")
-        if self.loads.exists(batch):
-            # After the first batch most locations are idle, and their routes needn't be shuffled.
-            active = union_by_name(messages.select(LOCATION), waiting.select(LOCATION)).distinct()
-            distances = materialise(prefilter(distances, active, LOCATION))
-        return materialise(tally_queues(messages, waiting, self.loads.read(batch), distances))
-
-    def last_courier_seq(self) -> int:
-        """The ``seq`` that an update must exceed to overrule what the courier topic says."""
-        return self.lookups.couriers.read().agg(or_zero(F.max("seq"))).first()[0]
-
-    def ship(self, trips: DataFrame, batch: str) -> None:
-        """Send the Shipped message of each trip."""
-        self.shipped.append(encode_orders(steps.ship(trips.withColumn("source_seq", F.col("seq")))), batch)
-
-    def outcomes(self) -> DataFrame:
-        """What has become of each ready message so far, from a folder of Shipped messages and the waiting orders."""
-        shipped = ORDERS.parse(self.shipped.read()).select(
-            F.col("source_seq").alias("seq"),
-            "id",
-            "delivery_location",
-            F.lit(DISPATCHED).alias("outcome"),
-            F.col("event_time").alias("shipped_time"),
-            "distance",
-            courier().alias("bunny_name"),
-            "leaves_at",
-            "returns_at",
-        )
-        return union_by_name(shipped, self.waiting.read().drop("arrived_at", "event_time"))
+def dispatch_outcomes(spark: SparkSession, shipped: str, checkpoint: str) -> DataFrame:
+    """What has become of each ready message so far, from a dispatcher's folder of Shipped messages and its queues."""
+    own = open_topic(spark, shipped, SHIPMENTS).read().where(F.col("leaves_at").isNotNull())
+    trips = ORDERS.parse(own).select(
+        F.col("source_seq").alias("seq"),
+        "id",
+        "delivery_location",
+        F.lit(DISPATCHED).alias("outcome"),
+        F.col("event_time").alias("shipped_time"),
+        "distance",
+        courier().alias("bunny_name"),
+        "leaves_at",
+        "returns_at",
+    )
+    return union_by_name(trips, Queues(spark, checkpoint).unshipped().drop("arrived_at", "event_time"))
 
 
 class ReturningFleet:
-    """The batches of ``start_dispatcher``. If it ``shares_topic``, its updates go to the courier topic itself."""
+    """The batches of ``start_dispatcher``."""
 
-    def __init__(
-        self, spark: SparkSession, shipped: str, updates: str, checkpoint: str, max_load: int, shares_topic: bool
-    ):
-        self._state = DispatcherState(spark, shipped, checkpoint)
+    def __init__(self, spark: SparkSession, shipped: Topic | NumberedLog, updates: str, checkpoint: str, max_load: int):
+        self._queues = Queues(spark, checkpoint)
+        self._shipped = shipped
         self._updates = open_sink(spark, updates, UPDATE_MESSAGES)
-        self._turns = Sequencer(spark, checkpoint, "offsets")
         self._max_load = max_load
-        self._shares_topic = shares_topic
 
     def dispatch(self, decoded: DataFrame, batch: str) -> None:
         """Handle one batch of order, courier and route messages."""
-        spark, state = decoded.sparkSession, self._state
-        pool, tallies = run_concurrently(spark, lambda: self._pool(decoded, batch), lambda: state.tally(decoded, batch))
-        queues = decide(tallies, self._max_load, has_couriers=pool.size > 0)
-        taken = pool.assign_by_hash(queues.where(F.col("outcome") == DISPATCHED))
-        trips = taken.withColumns({"leaves_at": F.col("arrived_at"), "returns_at": F.col("arrived_at")})
+        queues = self._queues
+        queues.lookups.refresh(decoded, batch)
+        pool = CourierPool(queues.lookups.couriers.read().where(is_free()))
+        if (decided := queues.advance(decoded, batch, self._max_load, has_couriers=pool.size > 0)) is None:
+            return
+        admitted = decided.where(F.col("outcome") == DISPATCHED)
+        timed = admitted.withColumns({"leaves_at": F.col("arrived_at"), "returns_at": F.col("arrived_at")})
+        trips = pool.assign_by_hash(timed)
         run_concurrently(
-            spark,
-            lambda: state.ship(trips, batch),
+            decoded.sparkSession,
+            lambda: self._shipped.publish(encode_orders(renumbered(steps.ship(trips), "seq")), batch),
             lambda: self._announce(trips, batch),
-            lambda: state.waiting.replace(queues.where(F.col("outcome") != DISPATCHED), batch),
-            lambda: state.loads.replace(closing_loads(queues), batch),
+            lambda: queues.save(decided, batch),
         )
 
-    def _pool(self, decoded: DataFrame, batch: str) -> CourierPool:
-        """Take in a batch's courier messages, and line up those who are free."""
-        couriers = self._state.lookups.couriers
-        couriers.apply(decoded, batch)
-        return CourierPool(couriers.read().where(is_free()))
-
     def _announce(self, trips: DataFrame, batch: str) -> None:
         """Send each trip's allocation and release under consecutive numbers, so that nothing comes between them."""
-        above = self._state.last_courier_seq() if self._shares_topic else 0
-        pairs = courier_updates(self._turns.assign(trips, "turn", batch, above=above // 2))
+        pairs = courier_updates(trips.withColumn("turn", distinct_number()))
         placed = pairs.withColumns({"seq": 2 * F.col("turn") + F.col("half"), "arrived_at": F.col("due_at")})
-        sent = self._updates.append(COURIERS.encode(placed), batch)
-        self._turns.raise_to(sent, F.shiftright("seq", 1), batch)
+        self._updates.publish(COURIERS.encode(placed), batch)
 
 
 class LimitedFleet:
     """The batches of ``start_live_dispatcher``. Its clock is the latest arrival that it has seen."""
 
-    def __init__(
-        self, spark: SparkSession, shipped: str, updates: str, checkpoint: str, max_load: int, shares_topic: bool
-    ):
-        self._state = DispatcherState(spark, shipped, checkpoint)
-        self._enrolled = self._state.lookups.couriers
+    def __init__(self, spark: SparkSession, shipped: Topic, updates: str, checkpoint: str, max_load: int):
+        self._queues = Queues(spark, checkpoint)
+        self._enrolled = self._queues.lookups.couriers
+        self._shipped = shipped
         self._timers = ReleaseTimers(spark, updates, checkpoint)
         self._clock = StateValue(spark, checkpoint, "clock")
         self._max_load = max_load
-        self._shares_topic = shares_topic
 
     def dispatch(self, decoded: DataFrame, batch: str) -> None:
-        """Handle one batch: plan a trip for every order with a slot, and send those that have left by now."""
-        spark, state = decoded.sparkSession, self._state
-        pool, tallies, now = run_concurrently(
+        """Handle one batch: release the couriers who are due, and send out as many orders as couriers are free."""
+        spark, queues = decoded.sparkSession, self._queues
+        latest, *_ = run_concurrently(
             spark,
-            lambda: self._pool(decoded, batch),
-            lambda: state.tally(decoded, batch),
             lambda: self._clock.raise_to(decoded, F.unix_micros("arrived_at"), batch),
+            lambda: self._enrol(decoded, batch),
+            lambda: queues.lookups.routes.apply(decoded, batch),
         )
-        queues = decide(tallies, self._max_load, has_couriers=pool.size > 0)
-        planned = materialise(plan_trips(self._admitted(queues, decoded, batch), pool))
-        has_left = F.col("leaves_at") <= instant(now)
-        trips, unserved = planned.where(has_left), planned.where(~has_left)
-        waiting = union_by_name(
-            queues.where(F.col("outcome") != DISPATCHED), unserved.withColumn("outcome", F.lit(NO_FREE_COURIER))
-        )
-        above = state.last_courier_seq() if self._shares_topic else 0
+        now = instant(latest)
+        timers = materialise(self._standing_timers(now, batch))
+        pool = self._pool(timers, now)
+        if (decided := queues.advance(decoded, batch, self._max_load, has_couriers=pool.size > 0)) is None:
+            if not self._timers.pending.read(batch).where(F.col("due_at") <= now).isEmpty():
+                self._timers.advance(timers, now, batch)
+            return
+
+        turns = with_row_number(decided.where(F.col("outcome") == DISPATCHED), ["seq"], "turn")
+        taken = pool.assign_in_turn(turns.where(F.col("turn") <= pool.size), F.col("turn"))
+        trips = materialise(taken.withColumns({"leaves_at": now, "returns_at": shifted(now, trip_time())}))
         run_concurrently(
             spark,
-            lambda: state.ship(trips, batch),
-            lambda: self._timers.advance(self._running_timers(batch), trips, now, batch, above),
-            lambda: state.waiting.replace(waiting, batch),
-            lambda: state.loads.replace(closing_loads(queues, unserved), batch),
+            lambda: self._shipped.publish(encode_orders(steps.ship(trips)).withColumn("seq", F.col("turn")), batch),
+            lambda: self._timers.advance(union_by_name(courier_updates(trips), timers), now, batch),
+            lambda: queues.save(hold_back(decided, after=trips.agg(F.max("seq")).first()[0]), batch),
         )
 
-    def _pool(self, decoded: DataFrame, batch: str) -> CourierPool:
-        """Take in a batch's courier messages, and line up those who are free or will be, the earliest first."""
-        # The job's own updates are older than the others of the batch.
-        if not self._shares_topic:
-            self._enrolled.apply(decoded.where("own"), f"{batch}-own")
+    def _enrol(self, decoded: DataFrame, batch: str) -> None:
+        """Take in a batch's courier messages. The job's own updates are older than the others."""
+        self._enrolled.apply(decoded.where("own"), f"{batch}-own")
         self._enrolled.apply(decoded.where(~F.col("own")), batch)
 
-        returns = self._timers.pending.read(batch).select("bunny_name", "due_at")
-        fleet = self._enrolled.read().join(returns, "bunny_name", "left")
-        available = fleet.where(is_free() | F.col("due_at").isNotNull())
-        dated = available.join(self._enrolled.newcomers(decoded, batch), "bunny_name", "left")
-        lined = dated.withColumn("free_at", F.coalesce("due_at", "known_at")).drop("due_at", "known_at")
-        return CourierPool(materialise(lined), ["free_at", "arrived_at", "seq"])
-
-    def _running_timers(self, batch: str) -> DataFrame:
-        """The releases still to come. Releasing a courier who has been deleted meanwhile would enrol it again."""
-        return self._timers.pending.read(batch).join(self._enrolled.read(), "bunny_name", "semi")
-
-    def _admitted(self, queues: DataFrame, decoded: DataFrame, batch: str) -> DataFrame:
-        """The orders that got a slot, and when. No slot is dated back to before the end of the last batch."""
-        routes = self._state.lookups.routes
-        new_routes = routes.newcomers(decoded, batch).withColumnRenamed("location", "delivery_location")
-        slots = slot_times(queues, new_routes, self._max_load)
-        return slots.withColumn("slot_at", F.greatest("slot_at", instant(self._clock.before(batch))))
+    def _standing_timers(self, now: Column, batch: str) -> DataFrame:
+        """The releases still to come. One that is due lapses if its courier has been deleted or sent elsewhere."""
+        state = F.struct("location", "event_time").alias("last"), is_free().alias("free")
+        couriers = self._enrolled.read().select("bunny_name", *state)
+        own_allocation = F.struct(F.col("sent_to").alias("location"), "event_time")
+        stands = (F.col("due_at") > now) | F.col("free") | (F.col("last") == own_allocation)
+        return self._timers.pending.read(batch).join(couriers, "bunny_name", "left").where(stands).drop("last", "free")
+
+    def _pool(self, timers: DataFrame, now: Column) -> CourierPool:
+        """The couriers who are free now, the longest free first."""
+        fleet = self._enrolled.read().join(timers.select("bunny_name", "due_at"), "bunny_name", "left")
+        free = fleet.where(F.coalesce(F.col("due_at") <= now, is_free()))
+        return CourierPool(free.withColumn("arrived_at", F.greatest("arrived_at", "due_at")).drop("due_at"))
 
 
 def _inputs(spark: SparkSession, orders: str, couriers: str, routes: str) -> DataFrame:

@@ -1,32 +1,36 @@
 """The whole life cycle as one chain of four streaming queries around a single order log.
 
-Each stage reads the log from its own position, picks one status, and appends the next status to the same log.
-In this closed loop every shipment is delivered, which gives its slot and its courier back, and waiting changes
-no event time. So only a missing route or a fleet without any free courier holds an order back.
-
-An order's rows have consecutive ``seq`` values, so read by ``seq`` no location or courier has two orders at once.
+Each stage reads the log from its own position, picks its statuses, and appends the next status to the same log. A row
+names the one that it answers as its ``source_seq``. In this closed loop every shipment is delivered, which gives its
+slot and its courier back, and waiting changes no event time. So in the end only a missing route or a fleet without
+any free courier holds an order back, whatever the maximum load.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwake.functions.orders import courier, first_time, has_status, is_free, route_length
-from orderwake.operators.joins import lookup, union_by_name
+from orderwake.functions.orders import courier, has_status
+from orderwake.operators.joins import union_by_name
+from orderwake.operators.timeline import renumbered
 from orderwake.plans import steps
-from orderwake.plans.dispatch import LOCATION
-from orderwake.plans.fleet import CourierPool
-from orderwake.schemas import DELIVERED, NEW, ORDER_INTAKE, ORDER_LOG, READY, SHIPPED
-from orderwake.session import cached, run_concurrently
+from orderwake.plans.dispatch import LOCATION_FULL, MAX_LOAD
+from orderwake.schemas import DELIVERED, LONG, NEW, ORDER_INTAKE, ORDER_LOG, READY, SHIPPED, schema
+from orderwake.session import cached
 from orderwake.sources.messages import COURIERS, ORDERS, ROUTES
-from orderwake.sources.stores import AppendLog
+from orderwake.sources.stores import NumberedLog
 from orderwake.sources.tables import stream_folder
-from orderwake.streaming.ingest import Lookups
+from orderwake.streaming.dispatcher import ReturningFleet
+from orderwake.streaming.queues import Queues
 from orderwake.streaming.runtime import Job, aside_log, start, start_all
-from orderwake.streaming.state import Sequencer, first_copies, state_table
+from orderwake.streaming.state import first_copies
+
+LINKED_LOG = schema(ORDER_LOG, source_seq=LONG)
+NO_LIMIT = 2**62
 
 
 def run_lifecycle(
@@ -37,46 +41,61 @@ def run_lifecycle(
     order_log: str,
     checkpoint: str,
     aside: str | None = None,
+    updates: str | None = None,
+    max_load: int = MAX_LOAD,
     continuous: bool = False,
 ) -> None:
-    """Run intake, production, dispatch and delivery until no order can move further, or continuously."""
-    log = AppendLog(spark, order_log, ORDER_LOG)
+    """Run intake, production, dispatch and delivery until no order can move further, or continuously.
+
+    A location's backlog moves ``max_load`` orders per turn of dispatch and delivery. Allocations and releases go to
+    the topic ``updates``, by default ``<checkpoint>/updates``.
+    """
+    log, dispatcher_home = NumberedLog(spark, order_log, LINKED_LOG), f"{checkpoint}/dispatcher"
     log.create()
-    stages = [
-        lambda: _start_intake(intake, log, f"{checkpoint}/intake", aside or f"{checkpoint}/aside", continuous),
-        lambda: _start_step(log, NEW, steps.produce, f"{checkpoint}/factory", continuous),
-        lambda: _start_dispatch(log, courier_log, route_log, f"{checkpoint}/dispatcher", continuous),
-        lambda: _start_step(log, SHIPPED, steps.deliver, f"{checkpoint}/delivery", continuous),
-    ]
+    service = ReturningFleet(spark, log, updates or f"{checkpoint}/updates", dispatcher_home, max_load)
+    enter = partial(_start_intake, intake, log, f"{checkpoint}/intake", aside or f"{checkpoint}/aside", continuous)
+    produce = partial(_start_step, log, NEW, steps.produce, f"{checkpoint}/factory", continuous)
+    dispatch = partial(_start_dispatch, service, log, courier_log, route_log, dispatcher_home, continuous)
+    deliver = partial(_start_step, log, SHIPPED, steps.deliver, f"{checkpoint}/delivery", continuous)
     if continuous:
-        start_all(*stages).wait()
-    else:
-        for start_stage in stages:
-            start_stage().wait()
+        start_all(enter, produce, dispatch, deliver).wait()
+        return
+
+    for start_stage in (enter, produce, dispatch, deliver):
+        start_stage().wait()
+    awaits_slot = (F.col("obstacle") == LOCATION_FULL) & (F.col("load") > 0)
+    while not Queues(spark, dispatcher_home).locations.read().where(awaits_slot).isEmpty():
+        dispatch().wait()
+        deliver().wait()
 
 
 def order_journeys(order_log: DataFrame) -> DataFrame:
     """One row per order of a log that ``run_lifecycle`` wrote: how far it got, with whom, and when."""
-    shipped = has_status(SHIPPED)
-    journeys = order_log.groupBy(steps.order_number().alias("number"), "id", "delivery_location").agg(
-        first_time(NEW).alias("created_time"),
-        F.max_by("status", "seq").alias("final_status"),
-        F.max(F.when(shipped, F.col("distance"))).alias("distance"),
-        F.max(F.when(shipped, courier())).alias("bunny_name"),
-        first_time(READY).alias("ready_time"),
-        first_time(SHIPPED).alias("shipped_time"),
-        first_time(DELIVERED).alias("delivered_time"),
+
+    def follow(orders: DataFrame, status: str, time: str, *details: Column | str) -> DataFrame:
+        answer = F.col("source_seq").alias("seq"), F.col("seq").alias("answer"), F.col("event_time").alias(time)
+        answered = orders.join(order_log.where(has_status(status)).select(*answer, *details), "seq", "left")
+        reached = F.when(F.col("answer").isNotNull(), status).otherwise(F.col("status"))
+        return answered.withColumns({"status": reached, "seq": F.coalesce("answer", "seq")}).drop("answer")
+
+    journeys = order_log.where(has_status(NEW)).select("seq", "id", "delivery_location", "event_time", "status")
+    journeys = follow(journeys, READY, "ready_time")
+    journeys = follow(journeys, SHIPPED, "shipped_time", "distance", courier().alias("bunny_name"))
+    return follow(journeys, DELIVERED, "delivered_time").select(
+        "id",
+        "delivery_location",
+        F.col("event_time").alias("created_time"),
+        F.col("status").alias("final_status"),
+        *("distance", "bunny_name", "ready_time", "shipped_time", "delivered_time"),
     )
-    return journeys.drop("number")
 
 
-def _start_intake(intake: str, log: AppendLog, checkpoint: str, aside: str, continuous: bool) -> Job:
-    rows, offsets = stream_folder(log.spark, intake, ORDER_INTAKE), Sequencer(log.spark, checkpoint, "offsets")
-    is_order = has_status(NEW) & F.col("event_time").isNotNull()
+def _start_intake(intake: str, log: NumberedLog, checkpoint: str, aside: str, continuous: bool) -> Job:
+    rows, is_order = stream_folder(log.spark, intake, ORDER_INTAKE), has_status(NEW) & F.col("event_time").isNotNull()
 
     def enter(orders: DataFrame, batch: str) -> None:
-        placed = steps.place(offsets.assign(orders, "number", batch)).withColumn("distance", F.lit(0))
-        offsets.raise_to(log.append(placed, batch), steps.order_number(), batch)
+        with cached(orders):
+            log.publish(steps.place(orders).withColumns({"distance": F.lit(0), "source_seq": F.lit(None)}), batch)
 
     refused = aside_log(log.spark, aside, checkpoint, ORDER_INTAKE)
     return start_all(
@@ -86,36 +105,24 @@ def _start_intake(intake: str, log: AppendLog, checkpoint: str, aside: str, cont
 
 
 def _start_step(
-    log: AppendLog, status: str, step: Callable[[DataFrame], DataFrame], checkpoint: str, continuous: bool
+    log: NumberedLog, status: str, step: Callable[[DataFrame], DataFrame], checkpoint: str, continuous: bool
 ) -> Job:
     def advance(orders: DataFrame, batch: str) -> None:
-        log.append(step(orders), batch)
-
-    return start(log.stream().where(has_status(status)), checkpoint, advance, continuous)
+        log.publish(renumbered(step(orders), "seq"), batch)
 
+    return start(log.stream(paced=False).where(has_status(status)), checkpoint, advance, continuous)
 
-def _start_dispatch(log: AppendLog, courier_log: str, route_log: str, checkpoint: str, continuous: bool) -> Job:
-    spark = log.spark
-    lookups = Lookups(spark, f"{checkpoint}/tables")
-    waiting = state_table(spark, checkpoint, "waiting", ORDER_LOG, "seq")
 
+def _start_dispatch(
+    service: ReturningFleet, log: NumberedLog, courier_log: str, route_log: str, checkpoint: str, continuous: bool
+) -> Job:
     def dispatch(rows: DataFrame, batch: str) -> None:
         with cached(rows):
-            lookups.refresh(rows, batch)
-            pool = CourierPool(lookups.couriers.read().where(is_free()))
-            distances = lookups.routes.read().select("location", route_length()).toDF(*LOCATION, "distance")
-            queued = union_by_name(waiting.read(batch), ORDERS.records(rows)).drop("distance")
-            ready = lookup(queued, distances, LOCATION)
-            can_ship = F.col("distance").isNotNull() & F.lit(pool.size > 0)
-            run_concurrently(
-                spark,
-                lambda: log.append(steps.ship(pool.assign_by_hash(ready.where(can_ship))), batch),
-                lambda: waiting.replace(ready.where(~can_ship), batch),
-            )
+            service.dispatch(rows, batch)
 
     rows = union_by_name(
-        ORDERS.from_log(log.stream().where(has_status(READY))),
-        COURIERS.from_log(stream_folder(spark, courier_log, COURIERS.log, paced=False)),
-        ROUTES.from_log(stream_folder(spark, route_log, ROUTES.log, paced=False)),
+        ORDERS.from_log(log.stream(paced=False).where(has_status(READY, DELIVERED))),
+        COURIERS.from_log(stream_folder(log.spark, courier_log, COURIERS.log, paced=False)),
+        ROUTES.from_log(stream_folder(log.spark, route_log, ROUTES.log, paced=False)),
     )
     return start(rows, checkpoint, dispatch, continuous)

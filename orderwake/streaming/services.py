@@ -1,7 +1,8 @@
 """The services that answer each message by itself: intake, production and delivery.
 
-None of them groups or shuffles anything. Their five-second batches are simply the trigger of a continuous job.
-A service may write to the topic that it reads, so all of them and the dispatcher can share one order topic.
+None of them keeps any state, and they shuffle only to number what they send. Their five-second batches are simply the
+trigger of a continuous job. A service may write to the topic that it reads, so all of them and the dispatcher can share
+one order topic.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.orders import courier
+from orderwake.operators.timeline import renumbered
 from orderwake.plans import steps
 from orderwake.schemas import LONG, MESSAGES, NEW, ORDER_INTAKE, SHIPPED, TIME, schema
 from orderwake.sources.messages import ORDERS, encode_orders
@@ -19,7 +21,6 @@ from orderwake.sources.tables import stream_folder
 from orderwake.sources.topics import open_sink, open_topic
 from orderwake.streaming.ingest import decoded_stream, start_validated
 from orderwake.streaming.runtime import Handler, Job, start
-from orderwake.streaming.state import Sequencer
 
 # In a folder, an answer also has the seq and the event time of the message that it answers.
 ANSWERS = schema(MESSAGES, source_seq=LONG, source_time=TIME)
@@ -27,11 +28,10 @@ ANSWERS = schema(MESSAGES, source_seq=LONG, source_time=TIME)
 
 def start_intake(spark: SparkSession, source: str, sink: str, checkpoint: str, continuous: bool = False) -> Job:
     """Publish every order that customers place to the order topic, keyed by its id and without a courier."""
-    topic, offsets = open_sink(spark, sink), Sequencer(spark, checkpoint, "offsets")
+    topic = open_sink(spark, sink)
 
     def publish(intake: DataFrame, batch: str) -> None:
-        placed = steps.place(offsets.assign(intake, "number", batch))
-        offsets.raise_to(topic.append(ORDERS.encode(placed), batch), steps.order_number(), batch)
+        topic.publish(ORDERS.encode(steps.place(intake)), batch)
 
     return start(stream_folder(spark, source, ORDER_INTAKE).drop("bunny"), checkpoint, publish, continuous)
 
@@ -63,7 +63,7 @@ def _answering(spark: SparkSession, sink: str, step: Callable[[DataFrame], DataF
     topic = open_sink(spark, sink, ANSWERS)
 
     def answer(decoded: DataFrame, batch: str) -> None:
-        orders = ORDERS.records(decoded).withColumns({"source_seq": F.col("seq"), "source_time": F.col("event_time")})
-        topic.append(encode_orders(step(orders)), batch)
+        orders = ORDERS.records(decoded).withColumn("source_time", F.col("event_time"))
+        topic.publish(encode_orders(renumbered(step(orders), "seq")), batch)
 
     return answer

@@ -13,12 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderwake.operators.timeline import with_row_number
 from orderwake.sources.files import Folder
 from orderwake.sources.stores import KeyedTable
 
-MAX_PARTITIONS = 2**22
-
 
 def changed_groups(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """A streaming aggregation that adds ``was_known``: whether an earlier batch had rows of the group."""
@@ -69,23 +66,5 @@ class StateValue:
         return value
 
 
-class Sequencer(StateValue):
-    """Numbers for the rows that a job writes, as a broker would give them: distinct, and rising from batch to batch.
-
-    After writing, ``raise_to`` the highest number that was used.
-    """
-
-    def assign(self, rows: DataFrame, name: str, batch: str, order: Sequence[str] = (), above: int = 0) -> DataFrame:
-        """Add the numbers as ``name``: following ``order`` if there is one, else with gaps but without a shuffle.
-
-        ``above`` is the highest number of other writers that these rows have to overrule.
-        """
-        used = max(self.before(batch) or 0, above)
-        if order:
-            return with_row_number(rows, order, name).withColumn(name, F.col(name) + used)
-        row_in_partition = F.monotonically_increasing_id() % 2**33
-        return rows.withColumn(name, row_in_partition * MAX_PARTITIONS + F.spark_partition_id() + used + 1)
-
-
 def _batch_number(batch: str) -> int:
     return int(batch.rpartition("-")[2])

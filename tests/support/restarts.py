@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from bisect import bisect_left
 from pathlib import Path
 
 from orderwake.sources.stores import AppendLog
@@ -25,6 +26,16 @@ def pieces(rows, count):
     return [rows[len(rows) * piece // count : len(rows) * (piece + 1) // count] for piece in range(count)]
 
 
+def periods(tables, count):
+    """Each of the named tables cut into ``count`` lists, all at the same times of arrival."""
+    arrivals = sorted(row["arrived_at"] for rows in tables.values() for row in rows)
+    ends = [piece[-1] for piece in pieces(arrivals, count)]
+    return {
+        name: [[row for row in rows if bisect_left(ends, row["arrived_at"]) == period] for period in range(count)]
+        for name, rows in tables.items()
+    }
+
+
 class Site:
     """The inputs, outputs and checkpoint of one job under test."""
 

@@ -5,12 +5,16 @@ Each takes a result's rows and the data folder, and holds for every choice that
 
 from __future__ import annotations
 
+import json
 from collections import Counter
+from functools import cache
 
+from orderwake.schemas import MESSAGES
 from orderwake.sources.messages import COURIERS, ORDERS, ROUTES
+from orderwake.sources.stores import AppendLog
 from tests.support import models
 from tests.support.models import MILLISECOND, courier_of, free_names, is_delay, latest
-from tests.support.rows import load
+from tests.support.rows import collected, load
 
 
 def keyed(rows, *columns):
@@ -20,6 +24,15 @@ def keyed(rows, *columns):
     return by_key
 
 
+def sent(spark, topic, form):
+    """The messages in a topic folder, by ``seq``. All must be valid and rightly keyed."""
+    messages = collected(AppendLog(spark, topic, MESSAGES).read())
+    records = models.usable(messages, form)
+    assert len(keyed(records, "seq")) == len(messages)
+    assert all(json.loads(row["msg_key"]) == {form.key.name: row[form.key.column]} for row in records)
+    return records
+
+
 def check_production(rows, data_dir):
     _check_answers(rows, data_dir, "New", "EggIsReady", lambda source: 5)
 
@@ -53,14 +66,26 @@ def check_live_fleet(rows, data_dir, max_load=2):
     assert keyed(rows, "seq").keys() == ready.keys()
 
     trips = [row for row in rows if row["outcome"] == "shipped"]
-    routed_at, back_at = _first_arrivals(data_dir, ROUTES), _first_arrivals(data_dir, COURIERS)
+    topics = {form: models.usable(load(data_dir, f"{form.topic}_messages"), form) for form in (ROUTES, COURIERS)}
+
+    @cache
+    def in_force(form, time):
+        last = latest([row for row in topics[form] if time is None or row["arrived_at"] <= time], form.key.column)
+        return {key: row for key, row in last.items() if row["msg_value"] is not None}
+
+    back_at = {}
     for trip in sorted(trips, key=lambda trip: (trip["leaves_at"], trip["returns_at"])):
-        assert trip["leaves_at"] >= ready[trip["seq"]]["arrived_at"]
-        assert trip["leaves_at"] >= routed_at[trip["delivery_location"]]
-        assert trip["leaves_at"] >= back_at[trip["bunny_name"]]
-        assert is_delay(trip["returns_at"] - trip["leaves_at"], trip["distance"])
+        leaves_at = trip["leaves_at"]
+        assert leaves_at >= ready[trip["seq"]]["arrived_at"] and leaves_at >= back_at.get(trip["bunny_name"], leaves_at)
+        assert trip["distance"] == len(in_force(ROUTES, leaves_at)[trip["delivery_location"]]["route"])
+        assert trip["bunny_name"] in free_names(in_force(COURIERS, leaves_at))
+        assert is_delay(trip["returns_at"] - leaves_at, trip["distance"])
         back_at[trip["bunny_name"]] = trip["returns_at"]
 
+    if any(row["outcome"] == "no_free_courier" for row in rows):
+        latest_news = max(row["arrived_at"] for row in [*ready.values(), *topics[COURIERS], *topics[ROUTES]])
+        assert all(back_at[name] >= latest_news for name in free_names(in_force(COURIERS, None)))
+
     freed = Counter(row["delivery_location"] for row in orders if row["status"] == "Delivered")
     for place, count in Counter(trip["delivery_location"] for trip in trips).items():
         assert count <= max_load + freed[place]
@@ -98,11 +123,6 @@ def check_lifecycle(rows, data_dir):
             assert row["distance"] is row["bunny_name"] is row["shipped_time"] is row["delivered_time"] is None
 
 
-def _first_arrivals(data_dir, form):
-    last_first = sorted(models.records(data_dir, form), key=lambda row: row["arrived_at"], reverse=True)
-    return {row[form.key.column]: row["arrived_at"] for row in last_first}
-
-
 def _check_answers(rows, data_dir, asked, answered, least_delay):
     sources = {row["seq"]: row for row in models.records(data_dir, ORDERS) if row["status"] == asked}
     assert keyed(rows, "seq").keys() == sources.keys()

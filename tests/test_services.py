@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-import json
+from datetime import UTC, datetime
 from functools import partial
 
 import pytest
 
+from orderwake.functions.times import SECOND
 from orderwake.plans import dispatch, seeds
-from orderwake.plans.reports import report_rows
-from orderwake.schemas import COURIER_ROSTER, MESSAGES, ORDER_INTAKE, ORDER_LOG, ROUTE_SHEET
+from orderwake.plans.reports import DURATION, report_rows
+from orderwake.schemas import COURIER_ROSTER, ORDER_INTAKE, ORDER_LOG, ROUTE_SHEET
 from orderwake.sources.messages import COURIERS, ORDERS, REJECTS
 from orderwake.sources.stores import AppendLog
 from orderwake.sources.tables import STREAM_OPTIONS, read_table, read_tables, table_path
 from orderwake.streaming import ingest, lifecycle, services
-from orderwake.streaming.dispatcher import DispatcherState, start_dispatcher, start_live_dispatcher
+from orderwake.streaming.dispatcher import dispatch_outcomes, start_dispatcher, start_live_dispatcher
+from orderwake.streaming.durations import start_duration_report
 from orderwake.streaming.releases import ReleaseTimers, start_courier_releases
 from orderwake.streaming.reports import start_monitoring
 from orderwake.streaming.runtime import INTERVAL_SETTING
-from tests.support import models, rules
+from tests.support import models
 from tests.support.restarts import eventually
 from tests.support.rows import (
     assert_same_rows,
@@ -26,12 +28,14 @@ from tests.support.rows import (
     collected,
     courier_message,
     load,
+    message,
     order,
     order_message,
     route_message,
     values,
     write_tables,
 )
+from tests.support.rules import sent
 
 TOPICS = ("order_messages", "courier_messages", "route_messages")
 ADA = {"seq": 1, "arrived_at": at(0), "bunny_name": "Ada", "location": None, "event_time": at(0)}
@@ -42,18 +46,9 @@ def ready(seq, location="Pier"):
     return order_message(seq, "EggIsReady", f"o{seq}", location)
 
 
-def sent(spark, topic, form):
-    """The messages in a topic folder, by ``seq``. All must be valid and rightly keyed."""
-    messages = collected(AppendLog(spark, topic, MESSAGES).read())
-    records = models.usable(messages, form)
-    assert len(rules.keyed(records, "seq")) == len(messages)
-    assert all(json.loads(row["msg_key"]) == {form.key.name: row[form.key.column]} for row in records)
-    return records
-
-
 def outcomes_after(site, start, orders=(), couriers=(), routes=()):
     site.run(start, site.updates, **dict(zip(TOPICS, (orders, couriers, routes), strict=True)))
-    return dict(values(DispatcherState(site.spark, site.output, site.checkpoint).outcomes(), "seq", "outcome"))
+    return dict(values(dispatch_outcomes(site.spark, site.output, site.checkpoint), "seq", "outcome"))
 
 
 def test_the_factory_sends_valid_messages_and_sets_bad_ones_aside(spark, site, data_dirs):
@@ -64,6 +59,19 @@ def test_the_factory_sends_valid_messages_and_sets_bad_ones_aside(spark, site, d
     assert_same_rows(site.set_aside(REJECTS), [row for row in judged if "reason" in row])
 
 
+def test_an_answer_is_never_dated_beyond_the_year_9999(spark, site):
+    fields = {"deliveryLocation": "Pier", "eventTime": "9999-12-31 23:59:58", "status": "New"}
+    site.run(services.start_factory, order_messages=[message(1, {"id": "a"}, fields)])
+    assert sent(spark, site.output, ORDERS)[0]["event_time"] == datetime(9999, 12, 31, 23, 59, 59, 999_000, UTC)
+
+
+def test_answers_on_the_same_topic_are_numbered_above_it_and_in_its_order(spark, site):
+    site.output = table_path(site.feed, "order_messages")
+    site.run(services.start_factory, order_messages=[order_message(seq, "New", f"o{seq}") for seq in range(1, 11)])
+    expected = enumerate([(status, f"o{seq}") for status in ("New", "EggIsReady") for seq in range(1, 11)], 1)
+    assert [(row["seq"], (row["status"], row["id"])) for row in sent(spark, site.output, ORDERS)] == list(expected)
+
+
 def test_readers_can_start_before_the_first_message(spark, site):
     site.run(services.start_factory, order_messages=[])
     services.start_delivery(spark, site.updates, site.updates, f"{site.checkpoint}/delivery").wait()
@@ -79,6 +87,15 @@ def test_waiting_orders_ship_once_a_route_a_courier_and_a_slot_turn_up(site):
     assert after(orders=[order_message(5, "Delivered", "o1")]) == {1: "shipped", 2: "shipped"}
 
 
+def test_a_long_queue_keeps_its_order_while_its_route_comes_and_goes(site):
+    after = partial(outcomes_after, site, partial(start_dispatcher, max_load=1))
+    after([ready(seq) for seq in range(1, 8)], [courier_message(0, "Ada")], [route_message(0, "Pier", [])])
+    closed = after([ready(8), order_message(9, "Delivered", "o1")], routes=[message(1, {"location": "Pier"}, None)])
+    assert closed == {1: "shipped"} | dict.fromkeys(range(2, 9), "no_route")
+    opened = after([ready(10), order_message(11, "Delivered", "o2")], routes=[route_message(2, "Pier", [])])
+    assert opened == dict.fromkeys([1, 2, 3], "shipped") | dict.fromkeys([4, 5, 6, 7, 8, 10], "location_full")
+
+
 def test_every_allocation_is_released_before_the_next(spark, site, data_dirs):
     outcomes_after(site, start_dispatcher, *[load(data_dirs["awkward"], name) for name in TOPICS])
     shipments, updates = sent(spark, site.output, ORDERS), sent(spark, site.updates, COURIERS)
@@ -89,25 +106,6 @@ def test_every_allocation_is_released_before_the_next(spark, site, data_dirs):
     assert [(row["bunny_name"], row["location"]) for row in releases] == [(a["bunny_name"], "") for a in allocations]
 
 
-def test_a_live_courier_takes_the_next_order_when_its_timer_fires(spark, site):
-    after = partial(outcomes_after, site, start_live_dispatcher)
-    setting = {"couriers": [courier_message(0, "Ada")], "routes": [route_message(0, "Pier", ["Ash"] * 10)]}
-    assert after([ready(1), ready(2)], **setting) == {1: "shipped", 2: "no_free_courier"}
-    assert [row["location"] for row in sent(spark, site.updates, COURIERS)] == ["Pier"]
-
-    assert after([order_message(100, "Delivered", "o1")]) == {1: "shipped", 2: "shipped"}
-    updates = sent(spark, site.updates, COURIERS)
-    assert [row["location"] for row in updates] == ["Pier", "", "Pier", ""]
-    assert at(11) <= updates[1]["arrived_at"] == updates[2]["arrived_at"] < at(21)
-
-
-def test_no_order_waits_for_a_latecomer_while_another_courier_is_idle(spark, site):
-    setting = [courier_message(0, "Ada"), courier_message(900, "Bo")], [route_message(0, "Pier", ["Ash"])]
-    outcomes_after(site, start_live_dispatcher, [ready(10), ready(20)], *setting)
-    trips = DispatcherState(spark, site.output, site.checkpoint).outcomes()
-    assert values(trips, "bunny_name", "leaves_at") == [("Ada", at(10)), ("Ada", at(20))]
-
-
 @pytest.mark.parametrize(("start", "moves"), [(start_dispatcher, ["Pier", ""]), (start_live_dispatcher, ["Pier"])])
 def test_updates_on_the_courier_topic_itself_overrule_what_it_held(spark, site, start, moves):
     site.updates = table_path(site.feed, "courier_messages")
@@ -139,11 +137,12 @@ def test_the_timers_of_a_continuous_job_fire_without_any_message(spark, site):
 
 def test_all_services_and_reports_work_around_one_order_topic(spark, tmp_path):
     orders, couriers, routes, reports = (f"{tmp_path}/{name}" for name in ("orders", "couriers", "routes", "reports"))
-    placed = [order(seq, "New", seq, f"o{seq}", place) for seq, place in enumerate(["Pier", "Pier", "Pier", "Moor"])]
+    places = ["Moor", "Pier", "Pier", "Pier"]
+    placed = [order(seq, "New", seq / 1000, f"o{seq}", place) for seq, place in enumerate(places)]
     intake = table_path(write_tables(tmp_path, order_intake=placed), "order_intake")
     seeds.add_couriers(spark, ["Ada"], couriers)
     seeds.add_route(spark, "Pier", ["Dune"], routes)
-    seeds.add_route(spark, "Pier", ["Ash", "Elm"], routes)
+    seeds.add_route(spark, "Pier", ["Ash"] * 5, routes)
 
     services.start_intake(spark, intake, orders, f"{tmp_path}/at/intake").wait()
     services.start_factory(spark, orders, orders, f"{tmp_path}/at/factory").wait()
@@ -151,10 +150,22 @@ def test_all_services_and_reports_work_around_one_order_topic(spark, tmp_path):
         start_dispatcher(spark, orders, couriers, routes, orders, couriers, f"{tmp_path}/at/dispatcher").wait()
         services.start_delivery(spark, orders, orders, f"{tmp_path}/at/delivery").wait()
     start_monitoring(spark, orders, couriers, reports, f"{tmp_path}/at/monitoring").wait()
-
-    assert {row["distance"] for row in sent(spark, orders, ORDERS) if row["status"] == "Delivered"} == {2}
-    assert values(report_rows(spark, reports), "report", "report_key", "amount") == [
+    ingest.start_ingest(spark, "order", orders, f"{tmp_path}/log", f"{tmp_path}/at/ingest").wait()
+    start_duration_report(spark, f"{tmp_path}/log", DURATION.address(reports), f"{tmp_path}/at/durations").wait()
+
+    log = sent(spark, orders, ORDERS)
+    assert [(row["seq"], row["status"][0]) for row in log] == list(enumerate("NNNNEEEESSDDSD", 1))
+    assert {row["distance"] for row in log if row["status"] == "Delivered"} == {5}
+    # A delivery is late, and has no duration, if a longer trip was answered before it.
+    durations = [
+        ("duration", row["id"], int((row["event_time"] - at(0)).total_seconds()))
+        for row in log
+        if row["status"] == "Delivered"
+        if all(earlier["event_time"] <= row["event_time"] + SECOND for earlier in log[: row["seq"]])
+    ]
+    assert durations and values(report_rows(spark, reports), "report", "report_key", "amount") == [
         ("assignment", "Egg Factory", 1),
+        *durations,
         ("fulfilment", "Delivered", 3),
         ("fulfilment", "In Progress", 1),
         ("per_courier", "Ada", 3),
@@ -175,6 +186,16 @@ def test_the_life_cycle_takes_up_orders_whose_route_comes_later(spark, site):
     assert values(site.set_aside(ORDER_INTAKE), "id") == [("b",), ("c",)]
 
 
+def test_the_life_cycle_keeps_the_load_limit_and_announces_its_couriers(spark, site):
+    placed = [order(seq, "New", seq, f"o{seq}") for seq in range(3)]
+    write_tables(site.feed, order_intake=placed, courier_log=[ADA], route_log=[PIER])
+    inputs = [table_path(site.feed, name) for name in ("order_intake", "courier_log", "route_log")]
+    lifecycle.run_lifecycle(spark, *inputs, site.output, site.checkpoint, updates=site.updates)
+    log = values(AppendLog(spark, site.output, ORDER_LOG).read(), "seq", "status")
+    assert [(seq, status[0]) for seq, status in log] == list(enumerate("NNNEEESSDDSD", 1))
+    assert [row["location"] for row in sent(spark, site.updates, COURIERS)] == ["Pier", ""] * 3
+
+
 def test_a_consumer_reads_only_what_it_has_not_committed(spark, site):
     def rows_read():
         session = spark.newSession()

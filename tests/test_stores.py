@@ -5,7 +5,7 @@ All addresses here, the hostile one included, are made up for the tests.
 
 from __future__ import annotations
 
-import uuid
+from functools import partial
 from random import Random
 
 import pytest
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from orderwake.plans import reports
 from orderwake.schemas import LONG, MESSAGES, TEXT, schema
+from orderwake.session import run_concurrently
 from orderwake.sources.databases import DatabaseTable
-from orderwake.sources.stores import AppendLog, KeyedTable
+from orderwake.sources.stores import AppendLog, KeyedTable, NumberedLog
 from orderwake.sources.tables import read_table, read_tables, table_path
 from orderwake.sources.topics import KAFKA_OPTIONS, from_kafka, open_topic, to_kafka
 from orderwake.streaming.reports import start_undelivered_report
@@ -29,23 +30,17 @@ def pairs(spark, **amounts):
 
 
 def contents(rows):
-    found = values(rows, "name", "amount")
+    found = rows.select("name", "amount").collect()
     assert len(dict(found)) == len(found)
     return dict(found)
 
 
-@pytest.fixture
-def database(spark, tmp_path):
-    """An empty database in the memory of Spark's JVM, by way of the Derby library that Spark ships."""
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-
-
 @pytest.fixture(params=["folder", "database"])
 def table(request, spark, tmp_path):
     if request.param == "folder":
         return KeyedTable(spark, f"{tmp_path}/pairs", PAIRS, ["name"])
-    return DatabaseTable(spark, f"{request.getfixturevalue('database')}#pairs", PAIRS, "name", {"amount": "theAmount"})
+    address = f"{request.getfixturevalue('database')}#pairs"
+    return DatabaseTable(spark, address, PAIRS, ["name"], {"amount": "theAmount"})
 
 
 def test_upserts_insert_replace_and_delete(spark, table):
@@ -58,6 +53,26 @@ def test_upserts_insert_replace_and_delete(spark, table):
     assert table.read().isEmpty() and table.read().dtypes == pairs(spark).dtypes
 
 
+def test_keys_are_exact_whatever_their_case_spaces_and_length(spark, table):
+    amounts = {"Pier": 1, "pier": 2, "Pier ": 3, "é" * 1100: 4, "": 5, None: 6}
+    table.upsert(spark.createDataFrame(list(amounts.items()), PAIRS))
+    table.upsert(pairs(spark, Pier=7))
+    assert contents(table.read()) == amounts | {"Pier": 7}
+
+
+def test_jobs_that_publish_at_the_same_time_get_numbers_of_their_own(spark, tmp_path):
+    def log():
+        return NumberedLog(spark, str(tmp_path), schema(seq=LONG, name=TEXT))
+
+    def publish(batch):
+        log().publish(spark.range(1, 4).toDF("seq").withColumn("name", F.lit(batch)), batch)
+
+    run_concurrently(spark, *[partial(publish, f"job{n}-0") for n in range(3)])
+    publish("job1-0")
+    numbers, names = zip(*values(log().read(), "seq", "name"), strict=True)
+    assert numbers == tuple(range(1, 10)) and names[::3] == names[1::3] == names[2::3]
+
+
 def test_a_replayed_batch_finds_and_leaves_the_table_as_it_did_before(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
     table.add(pairs(spark, a=1, b=1), "job-0")
@@ -146,7 +161,7 @@ def test_a_database_table_is_read_by_several_tasks(spark, database):
 @pytest.mark.parametrize("address", ["jdbc:derby:memory:x", "jdbc:derby:memory:x#a; DROP TABLE b"])
 def test_a_database_address_needs_a_plain_table_name(spark, address):
     with pytest.raises(ValueError, match="table name"):
-        DatabaseTable(spark, address, PAIRS, "name")
+        DatabaseTable(spark, address, PAIRS, ["name"])
 
 
 def test_kafka_addresses_and_client_settings(spark):
