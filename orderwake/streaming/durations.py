@@ -20,7 +20,7 @@ from orderwake.operators.patterns import Pattern
 from orderwake.plans.durations import DELIVERY_BOUND, delivery_matches, delivery_pattern, duration_entries
 from orderwake.plans.reports import DURATION
 from orderwake.schemas import FLAG, LONG, ORDER_LATENESS, TEXT, TIME, schema
-from orderwake.session import materialise, run_concurrently
+from orderwake.session import cached, materialise, run_concurrently
 from orderwake.sources.stores import AppendLog
 from orderwake.streaming.runtime import Job, order_stream, start
 from orderwake.streaming.state import StateValue, state_table
@@ -28,6 +28,10 @@ from orderwake.streaming.state import StateValue, state_table
 OPEN_ROWS = schema(seq=LONG, id=TEXT, delivery_location=TEXT, event_time=TIME, status=TEXT)
 MATCHES = schema(id=TEXT, end_seq=LONG, location=TEXT, end_time=TIME, duration_seconds=LONG, provisional=FLAG)
 
+# With these Bloom filters, a search for a list of ids reads no row of the files that hold none of them.
+FIND_BY_ID = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+MAX_LISTED_IDS = 1000
+
 
 def start_duration_report(
     spark: SparkSession,
@@ -41,7 +45,7 @@ def start_duration_report(
     pattern, table = delivery_pattern(within), DURATION.open(spark, report)
     high_water = StateValue(spark, checkpoint, "high_water")
     open_rows = state_table(spark, checkpoint, "open", OPEN_ROWS, "seq")
-    match_log = AppendLog(spark, f"{checkpoint}/tables/matches", MATCHES)
+    match_log = AppendLog(spark, f"{checkpoint}/tables/matches", MATCHES, FIND_BY_ID)
 
     def publish(rows: DataFrame, held: DataFrame, watermark: Column, batch: str) -> None:
         found = delivery_matches(rows, within).withColumn("provisional", F.col("end_time") > watermark)
@@ -51,11 +55,16 @@ def start_duration_report(
             withdraw(delivery_matches(held, within).join(matches, "id", "anti").select("id").distinct(), batch)
 
     def withdraw(broken: DataFrame, batch: str) -> None:
-        if not broken.isEmpty():
-            earlier = duration_entries(match_log.read().where(~F.col("provisional")).join(broken, "id", "semi"))
-            entries = broken.toDF("order_id").join(earlier, "order_id", "left")
+        if ids := [row.id for row in broken.take(MAX_LISTED_IDS + 1)]:
+            final = match_log.read().where(~F.col("provisional"))
+            own = final.where(F.col("id").isin(ids)) if len(ids) <= MAX_LISTED_IDS else final.join(broken, "id", "semi")
+            entries = broken.toDF("order_id").join(duration_entries(own), "order_id", "left")
             table.upsert(entries, f"{batch}-withdrawn", F.col("duration_seconds").isNull())
 
+    def match_once_read(arrivals: DataFrame, batch: str) -> None:
+        with cached(arrivals):
+            match(arrivals, batch)
+
     def match(arrivals: DataFrame, batch: str) -> None:
         judged, highest = run_concurrently(
             spark,
@@ -77,7 +86,7 @@ def start_duration_report(
         "delivery_location": F.when(pattern.end, F.col("delivery_location")),
     }
     timed = order_stream(spark, order_log, *OPEN_ROWS.names).where(F.col("event_time").isNotNull())
-    return start(timed.withColumns(needed), checkpoint, match, continuous)
+    return start(timed.withColumns(needed), checkpoint, match_once_read, continuous)
 
 
 def _still_open(rows: DataFrame, pattern: Pattern, watermark: Column) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderwake.functions.orders import has_status, route_length
 from orderwake.functions.times import instant
 from orderwake.operators.joins import as_of, lookup, prefilter, union_by_name
+from orderwake.operators.latest import latest_by_key
 from orderwake.plans.dispatch import LOCATION
 from orderwake.schemas import ARRIVAL, INT, LONG, READY, ROUTE_LOG, TEXT, TIME, schema
 from orderwake.session import cached, materialise
@@ -36,6 +37,7 @@ def start_route_matching(
     """
     routed = ROUTED_ORDERS.at(spark, table)
     versions = AppendLog(spark, f"{checkpoint}/tables/routes", ROUTE_VERSIONS)
+    latest = state_table(spark, checkpoint, "latest_routes", ROUTE_VERSIONS, *LOCATION)
     waiting = state_table(spark, checkpoint, "waiting", READY_ORDERS, "seq")
 
     def affected_by(new_routes: DataFrame, batch: str) -> DataFrame:
@@ -44,16 +46,30 @@ def start_route_matching(
         open_to_change = materialise(union_by_name(waiting.read(batch), recent))
         return materialise(lookup(open_to_change, new_routes.select(LOCATION).distinct(), LOCATION, "semi").distinct())
 
+    def earlier_versions(orders: DataFrame, batch: str) -> DataFrame:
+        """Each location's last route before this batch; all its routes only if an order arrived before that one."""
+        last = materialise(latest.rows_for(materialise(orders.select(LOCATION).distinct()), batch))
+        firsts = orders.groupBy(LOCATION).agg(F.min("arrived_at").alias("first_order"))
+        behind = materialise(last.join(firsts, LOCATION).where(F.col("first_order") < F.col("arrived_at")))
+        return last if behind.isEmpty() else union_by_name(last, prefilter(versions.read(), behind, LOCATION))
+
+    def keep_later(routes: DataFrame) -> DataFrame:
+        is_later = F.struct("arrived_at", "seq") > F.struct("stored.arrived_at", "stored.seq")
+        return routes.where(F.isnull("stored") | is_later)
+
     def match(rows: DataFrame, batch: str) -> None:
         with cached(rows):
-            new_routes = versions.append(rows.where(F.col("id").isNull()), batch)
-            orders, known = rows.where(F.col("id").isNotNull()).select(READY_ORDERS.names), versions.read()
-            if routed.exists(batch):
-                if not new_routes.isEmpty():
-                    orders = union_by_name(orders, affected_by(new_routes, batch))
-                known = materialise(prefilter(known, orders.select(LOCATION).distinct(), LOCATION))
-            matched = routed.upsert(_with_routes(orders, known), batch)
-            waiting.upsert(matched, batch, delete=F.col("routed_at").isNotNull())
+            known = new_routes = versions.append(rows.where(F.col("id").isNull()), batch)
+            orders = rows.where(F.col("id").isNotNull()).select(*READY_ORDERS.names, F.lit(False).alias("seen_before"))
+            if not new_routes.isEmpty():
+                latest.merge(latest_by_key(new_routes, LOCATION, ["arrived_at", "seq"]), keep_later, batch)
+                if routed.exists(batch):
+                    orders = orders.unionByName(affected_by(new_routes, batch).withColumn("seen_before", F.lit(True)))
+            if latest.exists(batch):
+                known = materialise(union_by_name(new_routes, earlier_versions(orders, batch)))
+            matched, has_route = materialise(_with_routes(orders, known)), F.col("routed_at").isNotNull()
+            routed.upsert(matched, batch)
+            waiting.upsert(matched.where(F.col("seen_before") | ~has_route), batch, delete=has_route)
 
     ready = order_stream(spark, order_log).where(has_status(READY)).select(READY_ORDERS.names)
     routes = stream_folder(spark, route_log, ROUTE_LOG).withColumn("route", route_length()).toDF(*ROUTE_VERSIONS.names)
