@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderwake.functions.times import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from orderwake.plans import catalog, dispatch, exports, quality, recovery, reports, seeds
+from orderwake.plans.catalog import Catalog
 from orderwake.queries.listing import QUERIES
 from orderwake.schemas import TABLES
 from orderwake.session import build_session
@@ -35,6 +36,7 @@ from orderwake.streaming import (
     routing,
     services,
     sql,
+    state_sql,
     windows,
 )
 from orderwake.streaming import reports as live_reports
@@ -81,6 +83,12 @@ def run_sql(
     _deliver(spark.sql(statement), output)
 
 
+def run_catalog_sql(spark: SparkSession, catalog: str, statement: str, output: str | None = None) -> None:
+    """Run Spark SQL over the tables of a stored catalog."""
+    Catalog(spark, catalog).open()
+    _deliver(spark.sql(statement), output)
+
+
 COMMANDS: dict[str, Callable[..., object]] = {
     "intake": services.start_intake,
     "factory": services.start_factory,
@@ -105,6 +113,11 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "duration-report": durations.start_duration_report,
     "count-report": live_reports.start_count_report,
     "sql-job": sql.start_sql_job,
+    "state-report": state_sql.start_state_report,
+    "state-feed": state_sql.start_state_feed,
+    "declare-topics": catalog.declare_topics,
+    "declare-table": catalog.declare_table,
+    "drop-table": catalog.drop_table,
     "check-reports": reports.report_drift,
     "repair-duration-report": reports.repair_duration_report,
     "reset-reports": reports.reset_reports,
@@ -134,6 +147,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "queries": list_queries,
     "query": run_query,
     "sql": run_sql,
+    "catalog-sql": run_catalog_sql,
     "show": show_table,
 }
 
@@ -159,7 +173,7 @@ _OPTION_HELP = {
     "updates": "the topic for allocations and releases, which may be the courier topic",
     "report": "the report table: a folder, or <JDBC URL>#<table>",
     "reports": "the folder or JDBC URL that holds all report tables",
-    "table": "the folder of a table",
+    "table": "the folder of a table; for sql-job with keys also <JDBC URL>#<table>",
     **dict.fromkeys(["log", "target", "folder", "changelog", "side_table", "output"], "the folder to write to"),
     "clean": "the folder for sound rows",
     "quarantine": "the folder for faulty rows",
@@ -178,6 +192,10 @@ _OPTION_HELP = {
     "statement": "a SELECT in Spark SQL",
     "group_by": "an expression in Spark SQL",
     "keys": "the columns that identify a row of the result",
+    "scope": "for each key, the order field that it comes from, so that a batch recomputes only what it touches",
+    "catalog": "the folder of a stored catalog",
+    "view": "the table's name in SQL",
+    "full_log": "show every valid message instead of the current records",
     "name": "one of the names that the command 'queries' lists",
     "data_dir": "the folder that holds the input tables as <name>.parquet",
     "names": "the couriers' names",

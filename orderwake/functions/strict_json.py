@@ -6,15 +6,16 @@ escapes. Nearly all messages are plain, so a regular expression picks them out a
 
 All others take a slower way. Their fields are parsed as variants, which keep their JSON type, and the text is parsed
 as the first element of an array whose second element must come out intact.
+
+The steps are SQL text, so that DataFrames and stored views decode by the very same rules.
 """
 
 from __future__ import annotations
 
-import operator
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,15 +60,24 @@ def with_fields(rows: DataFrame, text: Column, fields: Sequence[Field]) -> DataF
 
     Also adds ``flaw``, the first that applies of not_object, missing_field, wrong_type and bad_time, else null.
     """
-    sent = fields_of(_parser(tuple(fields))).alias(*[field.column for field in fields], "flaw")
-    decoded = rows.withColumn("_text", text).select(*rows.columns, sent)
+    steps = select_lists([f"`{name}`" for name in rows.columns], "_text", fields)
+    return reduce(lambda decoded, step: decoded.selectExpr(*step), steps, rows.withColumn("_text", text))
+
+
+def select_lists(carried: Sequence[str], text: str, fields: Sequence[Field]) -> Iterator[list[str]]:
+    """``with_fields`` as SELECT lists, each over the result of the one before, which keep the ``carried`` columns."""
+    added = [*[field.column for field in fields], "flaw"]
+
+    def replacing(column: str, value: str) -> list[str]:
+        return [*carried, *[f"{value} AS {name}" if name == column else name for name in added]]
+
+    yield [*carried, f"inline(array({_parser(text, fields)})) AS ({', '.join(added)})"]
     for field in fields:
         if field.kind == TIME:
-            decoded = decoded.withColumn(field.column, F.explode(F.array(_parse_time(F.col(field.column)))))
-            decoded = decoded.withColumn("flaw", F.coalesce("flaw", F.when(F.isnull(field.column), "bad_time")))
+            yield replacing(field.column, f"explode(array({_parse_time(field.column)}))")
+            yield replacing("flaw", f"coalesce(flaw, CASE WHEN {field.column} IS NULL THEN 'bad_time' END)")
         elif field.default is not None:
-            decoded = decoded.withColumn(field.column, F.coalesce(field.column, F.lit(field.default)))
-    return decoded
+            yield replacing(field.column, f"coalesce({field.column}, {field.default})")
 
 
 def fields_of(struct: Column) -> Column:
@@ -89,13 +99,12 @@ def to_object(**fields: Column) -> Column:
     return F.to_json(F.struct(*[value.alias(name) for name, value in fields.items()]), _WRITE_OPTIONS)
 
 
-@cache
-def _parser(fields: tuple[Field, ...]) -> Column:
-    """A struct of the fields of the column ``_text`` as they were sent, and of its ``flaw``."""
-    text = F.col("_text")
+def _parser(text: str, fields: Sequence[Field]) -> str:
+    """A struct of the fields of ``text`` as they were sent, and of its ``flaw``."""
     # A plain message has no field named flaw, so that comes out null.
-    plain = F.from_json(text, schema(**{field.name: field.sent_as for field in fields}, flaw=TEXT))
-    return F.when(text.rlike(_plain_pattern(fields)), plain).otherwise(_parse_strictly(text, fields))
+    layout = schema(**{field.name: field.sent_as for field in fields}, flaw=TEXT).simpleString()
+    is_plain = f"{text} RLIKE r'{_plain_pattern(fields)}'"
+    return f"CASE WHEN {is_plain} THEN from_json({text}, '{layout}') ELSE {_parse_strictly(text, fields)} END"
 
 
 def _plain_pattern(fields: Sequence[Field]) -> str:
@@ -107,52 +116,39 @@ def _plain_pattern(fields: Sequence[Field]) -> str:
     return rf"\A\{{(?:{_TYPE_TAG})?{members}\}}\z"
 
 
-def _parse_strictly(text: Column, fields: Sequence[Field]) -> Column:
+def _parse_strictly(text: str, fields: Sequence[Field]) -> str:
     """A struct of the fields of any text, and of its ``flaw`` unless that is a bad time."""
+    absent = {field: f"(sent.{field.name} IS NULL OR is_variant_null(sent.{field.name}))" for field in fields}
+    missing = " OR ".join(absent[field] for field in fields if field.required)
+    mistyped = " OR ".join(f"isnull(typed.{field.name}) != {absent[field]}" for field in fields)
+    flaw = f"""CASE WHEN sent IS NULL THEN 'not_object' WHEN {missing} THEN 'missing_field'
+        WHEN {mistyped} THEN 'wrong_type' END"""
+    typed = ", ".join(f"{_from_variant(f'sent.{field.name}', field.sent_as)} AS {field.name}" for field in fields)
+    judged = ", ".join([*[f"typed.{field.name} AS {field.name}" for field in fields], f"{flaw} AS flaw"])
+    return _let("sent", _variants(text, fields), _let("typed", f"struct({typed})", f"struct({judged})"))
 
-    def judge(sent: Column, typed: Column) -> Column:
-        absent = {field: sent[field.name].isNull() | F.is_variant_null(sent[field.name]) for field in fields}
-        flaw = (
-            F.when(sent.isNull(), "not_object")
-            .when(_any(absent[field] for field in fields if field.required), "missing_field")
-            .when(_any(typed[field.name].isNull() != absent[field] for field in fields), "wrong_type")
-        )
-        return typed.withField("flaw", flaw)
-
-    def convert(sent: Column) -> Column:
-        typed = F.struct(*[_from_variant(sent[field.name], field.sent_as).alias(field.name) for field in fields])
-        return _let(typed, lambda values: judge(sent, values))
 
-    return _let(_variants(text, fields), convert)
-
-
-def _variants(text: Column, fields: Sequence[Field]) -> Column:
+def _variants(text: str, fields: Sequence[Field]) -> str:
     """A struct of the fields as variants, or null unless ``text`` is exactly one JSON object."""
     members = ", ".join(f"`{field.name}`: variant" for field in fields)
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"$seal":"'), seal, F.lit('"}]}'))
+    seal = f"string(xxhash64({text}))"
+    wrapped = f"""concat('{{"items":[', {text}, ',{{"$seal":"', {seal}, '"}}]}}')"""
     layout = f"items array<struct<{members}, `$seal`: string>>, broken string"
-
-    def first_if_intact(parsed: Column) -> Column:
-        intact = parsed["broken"].isNull() & (F.get(parsed["items"], 1)["$seal"] == seal)
-        return F.when(intact, F.get(parsed["items"], 0))
-
-    return _let(F.from_json(wrapped, layout, _READ_OPTIONS), first_if_intact)
-
-
-def _from_variant(value: Column, kind: DataType) -> Column:
-    fits = F.schema_of_variant(value).isin(_JSON_TYPES[kind])
-    return F.when(fits, F.try_variant_get(value, "$", kind.simpleString()))
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _READ_OPTIONS.items())
+    intact = f"parsed.broken IS NULL AND get(parsed.items, 1).`$seal` = {seal}"
+    first_if_intact = f"CASE WHEN {intact} THEN get(parsed.items, 0) END"
+    return _let("parsed", f"from_json({wrapped}, '{layout}', map({options}))", first_if_intact)
 
 
-def _parse_time(text: Column) -> Column:
-    return F.when(text.rlike(_TIME_PATTERN), utc_time(text))
+def _from_variant(value: str, kind: DataType) -> str:
+    fits = f"schema_of_variant({value}) IN ({', '.join(map(repr, _JSON_TYPES[kind]))})"
+    return f"CASE WHEN {fits} THEN try_variant_get({value}, '$', '{kind.simpleString()}') END"
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+def _parse_time(text: str) -> str:
+    return f"CASE WHEN {text} RLIKE r'{_TIME_PATTERN}' THEN try_cast({text} || 'Z' AS timestamp) END"
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+def _let(name: str, value: str, use: str) -> str:
+    """``use``, in which ``name`` stands for a ``value`` that is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {use})[0]"

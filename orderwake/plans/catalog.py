@@ -1,37 +1,138 @@
-"""Named, typed views of the topics and reports, for people who work in SQL."""
+"""Named, typed views of the topics and reports, for people who work in SQL.
+
+A view of a topic holds no data and no list of files, so every query of it sees all messages so far.
+"""
 
 from __future__ import annotations
 
+import json
+import uuid
+from dataclasses import asdict, dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderwake.plans.durations import DELIVERY_BOUND, delivery_matches
 from orderwake.plans.reports import DATABASE_NAMES, REPORTS
-from orderwake.session import materialise
-from orderwake.sources.messages import COURIERS, ORDERS, ROUTES, Format
-from orderwake.sources.topics import open_topic
+from orderwake.schemas import MESSAGES
+from orderwake.session import materialise, new_work_folder
+from orderwake.sources.files import Folder
+from orderwake.sources.messages import COURIERS, FORMATS, ORDERS, ROUTES
+from orderwake.sources.tables import empty_table
+from orderwake.sources.topics import KafkaTopic, open_topic
 
 # The views of the topics, and the message field that identifies a record in each.
 TOPIC_VIEWS = {"orders_append": "id", "orders": "id", "bunny_location": "bunnyName", "location_route": "location"}
 
 
-def declare_topics(spark: SparkSession, orders: str, couriers: str, routes: str) -> None:
-    """Declare the three topics as views, in place of earlier ones. Columns are named like the message fields.
+@dataclass(frozen=True)
+class Declaration:
+    """A table over a ``topic`` of some ``kind``: its current records or, as a ``full_log``, all its valid messages."""
+
+    name: str
+    kind: str
+    topic: str
+    full_log: bool = False
+
+    def describe(self) -> dict:
+        """The declaration together with the key and the typed columns that follow from it."""
+        form = FORMATS[self.kind]
+        columns = {field.name: field.dataType.simpleString() for field in form.view}
+        return {"table": asdict(self), "key": [] if self.full_log else [form.key.name], "columns": columns}
+
+    def create_view(self, spark: SparkSession) -> None:
+        """Make the table readable by name in a session, in place of any view of that name."""
+        if not self.name.isidentifier():
+            raise ValueError(f"{self.name} is no plain table name")
+        topic = open_topic(spark, self.topic)
+        if isinstance(topic, KafkaTopic):
+            messages = f"{self.name}_messages"
+            topic.read().createOrReplaceTempView(messages)
+        else:
+            messages = _folder_relation(spark, self.topic)
+        definition = FORMATS[self.kind].view_sql(messages, self.full_log)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{self.name}` AS {definition}")
+
+
+class Catalog:
+    """Declarations that outlast the session, in a ``folder``. Each change adds a JSON file that lists them all."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, Folder(spark, folder)
+
+    def tables(self) -> dict[str, Declaration]:
+        """The declarations by name."""
+        return self._latest()[1]
+
+    def open(self) -> None:
+        """Make all tables readable by name from this session's SQL."""
+        for table in self.tables().values():
+            table.create_view(self._spark)
+
+    def declare(self, *tables: Declaration) -> None:
+        """Add or replace tables, here and for all sessions that open the catalog from now on."""
+        for table in tables:
+            table.create_view(self._spark)
+        version, known = self._latest()
+        self._save(version + 1, known | {table.name: table for table in tables})
+
+    def drop(self, name: str) -> None:
+        """Forget a table. Its topic stays as it is."""
+        version, known = self._latest()
+        if known.pop(name, None) is None:
+            raise ValueError(f"the catalog has no table {name}")
+        self._save(version + 1, known)
+        self._spark.catalog.dropTempView(name)
+
+    def _latest(self) -> tuple[int, dict[str, Declaration]]:
+        files = [name for name in self._folder.names() if name.removesuffix(".json").isdigit()]
+        if not files:
+            return 0, {}
+        tables = [Declaration(**entry["table"]) for entry in json.loads(self._folder.read_text(files[-1]))]
+        return int(files[-1].removesuffix(".json")), {table.name: table for table in tables}
+
+    def _save(self, version: int, tables: dict[str, Declaration]) -> None:
+        """The rename fails if another session has made this version first, so no change is ever lost unnoticed."""
+        draft = f"_writing-{uuid.uuid4().hex}"
+        self._folder.write_text(draft, json.dumps([table.describe() for table in tables.values()], indent=2))
+        self._folder.rename(draft, f"{version:012d}.json")
+
+
+def topic_tables(orders: str, couriers: str, routes: str) -> list[Declaration]:
+    """The usual tables. The order topic appears twice: as every valid message, and as the current state."""
+    return [
+        Declaration("orders_append", ORDERS.topic, orders, full_log=True),
+        Declaration("orders", ORDERS.topic, orders),
+        Declaration("bunny_location", COURIERS.topic, couriers),
+        Declaration("location_route", ROUTES.topic, routes),
+    ]
+
 
-    The order topic appears twice: ``orders_append`` is every valid message, and ``orders`` is the current state.
-    A view of a folder shows the files that are there now; declare the topics again to see later ones.
+def declare_topics(spark: SparkSession, orders: str, couriers: str, routes: str, catalog: str | None = None) -> None:
+    """Declare the topics as orders, orders_append, bunny_location and location_route, in place of earlier ones.
+
+    Columns are named like the message fields. Without a ``catalog`` the tables last as long as the session.
     """
-    drop_topics(spark)
-    order_messages = ORDERS.decode(open_topic(spark, orders).read())
-    _declare("orders_append", ORDERS, ORDERS.records(order_messages))
-    _declare("orders", ORDERS, ORDERS.current(order_messages))
-    _declare("bunny_location", COURIERS, COURIERS.current(COURIERS.decode(open_topic(spark, couriers).read())))
-    _declare("location_route", ROUTES, ROUTES.current(ROUTES.decode(open_topic(spark, routes).read())))
+    tables = topic_tables(orders, couriers, routes)
+    if catalog:
+        Catalog(spark, catalog).declare(*tables)
+    else:
+        for table in tables:
+            table.create_view(spark)
+
+
+def declare_table(spark: SparkSession, catalog: str, view: str, kind: str, topic: str, full_log: bool = False) -> None:
+    """Add a table over a topic to a stored catalog, or replace it."""
+    Catalog(spark, catalog).declare(Declaration(view, kind, topic, full_log))
+
+
+def drop_table(spark: SparkSession, catalog: str, view: str) -> None:
+    """Remove a table from a stored catalog. Its topic stays as it is."""
+    Catalog(spark, catalog).drop(view)
 
 
 def drop_topics(spark: SparkSession) -> None:
-    """Drop the views of the topics, if they are declared. The topics themselves stay as they are."""
+    """Drop the session's views of the topics, if they are declared. The topics themselves stay as they are."""
     for view in TOPIC_VIEWS:
         spark.catalog.dropTempView(view)
 
@@ -58,5 +159,18 @@ def view_sizes(spark: SparkSession) -> DataFrame:
     return spark.sql(" UNION ALL ".join(counts))
 
 
-def _declare(view: str, form: Format, rows: DataFrame) -> None:
-    form.with_field_names(rows).createTempView(view)
+def view_records(spark: SparkSession) -> DataFrame:
+    """``table_name``, ``record_key`` and ``seq`` of every row that the views of the topics have now."""
+    rows = [f"SELECT '{view}' AS table_name, {key} AS record_key, seq FROM {view}" for view, key in TOPIC_VIEWS.items()]
+    return spark.sql(" UNION ALL ".join(rows))
+
+
+def _folder_relation(spark: SparkSession, topic: str) -> str:
+    """SQL for the files of a topic, which Spark lists anew for each query."""
+    folder, options = Folder(spark, topic), "recursiveFileLookup = 'true'"
+    if not folder.visible_names():
+        # SQL takes the columns from a file, so a topic that has none yet is read together with an empty one.
+        folder.create()
+        empty_table(spark, MESSAGES).write.parquet(blank := new_work_folder(spark, "no-messages"))
+        options += f", path = '{blank}'"
+    return f"parquet.`{str(topic).replace('`', '``')}` WITH ({options})"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderwake.queries import (
     couriers,
+    deployments,
     dispatch,
     durations,
     history,
@@ -22,7 +23,10 @@ from orderwake.queries import (
     topics,
 )
 
-MODULES = (services, reports, topics, recovery, state, history, monitors, durations, dispatch, couriers, routes, models)
+MODULES = (
+    *(services, reports, deployments, topics, recovery),
+    *(state, history, monitors, durations, dispatch, couriers, routes, models),
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

@@ -1,4 +1,4 @@
-"""The five monitoring reports: kept up to date from streams, rebuilt, and repaired; and two defined in SQL."""
+"""The five monitoring reports: kept up to date from streams, rebuilt, and repaired; and a custom count."""
 
 from __future__ import annotations
 
@@ -20,14 +20,11 @@ from orderwake.queries.sql_terms import (
 )
 from orderwake.queries.topics import DECODED_ORDERS_SQL
 from orderwake.queries.workspace import Workspace
-from orderwake.schemas import LONG, TEXT, TIME, schema
 from orderwake.sources.messages import ORDERS
-from orderwake.sources.stores import TableSpec
 from orderwake.sources.tables import read_table, read_tables
 from orderwake.streaming import reports as live
 from orderwake.streaming.durations import start_duration_report
 from orderwake.streaming.ingest import start_ingest
-from orderwake.streaming.sql import start_sql_job
 
 
 def fulfilment_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,26 +151,3 @@ def status_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STATUS_REPORT_SQL = f"SELECT status, count(*) AS order_count FROM {standing(ORDER_MESSAGES, 'id')} GROUP BY status"
-
-# A report in Spark SQL, as a user would deploy it, and the table that it fills.
-HOURLY_DELIVERIES_STATEMENT = """
-SELECT window.start AS hour_start, deliveryLocation AS delivery_location, count(*) AS delivered_orders,
-    sum(distance) AS total_distance
-FROM orders_append WHERE status = 'Delivered' GROUP BY window(eventTime, '1 hour'), deliveryLocation"""
-HOURLY_DELIVERIES = TableSpec(
-    schema(hour_start=TIME, delivery_location=TEXT), schema(delivered_orders=LONG, total_distance=LONG)
-)
-
-
-def hourly_deliveries_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deploy a SQL statement on the raw order topic that counts deliveries per location and hour of event time."""
-    run, keys = Workspace(spark, data_dir, "hourly-deliveries"), HOURLY_DELIVERIES.keys.names
-    paths = run["order_messages"], run.output, run.checkpoint
-    start_sql_job(spark, HOURLY_DELIVERIES_STATEMENT, ORDERS.topic, *paths, keys).wait()
-    return HOURLY_DELIVERIES.at(spark, run.output).read()
-
-
-HOURLY_DELIVERIES_SQL = f"""
-SELECT date_trunc('hour', event_time) AS hour_start, deliveryLocation AS delivery_location,
-    count(*) AS delivered_orders, coalesce(sum(distance), 0)::BIGINT AS total_distance
-FROM {valid(ORDER_MESSAGES)} WHERE status = 'Delivered' AND epoch_us(event_time) >= 0 GROUP BY ALL"""

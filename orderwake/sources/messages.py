@@ -6,14 +6,16 @@ has no value but a key that names a record, and otherwise rejected with a reason
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderwake.functions import strict_json
-from orderwake.functions.orders import courier, has_status, or_zero
+from orderwake.functions.orders import courier, or_zero
 from orderwake.functions.strict_json import Field
 from orderwake.operators.joins import union_by_name
 from orderwake.operators.latest import latest_by_key
@@ -42,35 +44,43 @@ class Format:
         """The schema of the decoded topic."""
         return schema(ARRIVAL, **{field.column: field.kind for field in self.fields})
 
+    @property
+    def view(self) -> StructType:
+        """The same as SQL users see it."""
+        return schema(schema(**{field.name: field.kind for field in self.fields}), ARRIVAL)
+
     def decode(self, messages: DataFrame) -> DataFrame:
         """Add ``topic``, a column per field, ``is_delete``, and ``reason``: null unless the message is rejected.
 
         Of a delete only the key column has a meaning, and of a rejected message none.
         """
-        parsed = strict_json.with_fields(messages, F.coalesce("msg_value", "msg_key"), self.fields)
-        flaw, no_value, no_key = F.col("flaw"), F.isnull("msg_value"), F.isnull(self.key.column)
-        if "status" in self.columns:
-            flaw = F.coalesce(flaw, F.when(~has_status(*STATUSES), "bad_status"))
-        reason = F.when(no_value, F.when(no_key, "bad_delete")).otherwise(flaw)
-        verdict = {"topic": F.lit(self.topic), "is_delete": no_value & ~no_key, "reason": reason}
-        return parsed.withColumns(verdict).drop("flaw")
+        return reduce(lambda rows, step: rows.selectExpr(*step), self._decoding(messages.columns), messages)
 
     def records(self, decoded: DataFrame, *extra: str) -> DataFrame:
         """The valid messages among ``decoded``, as rows of the topic's log."""
         return self._usable(decoded).where(~F.col("is_delete")).select(*self.log.names, *extra)
 
-    def changes(self, decoded: DataFrame) -> DataFrame:
+    def changes(self, decoded: DataFrame, *extra: str) -> DataFrame:
         """The deciding message of each key: its valid message or delete that arrived last."""
-        return latest_by_key(self._usable(decoded).select(*self.log.names, "is_delete"), [self.key.column])
+        return latest_by_key(self._usable(decoded).select(*self.log.names, "is_delete", *extra), [self.key.column])
 
-    def current(self, decoded: DataFrame) -> DataFrame:
+    def current(self, decoded: DataFrame, *extra: str) -> DataFrame:
         """The topic as a keyed table: each key's last valid message, unless it was deleted afterwards."""
-        return self.changes(decoded).where(~F.col("is_delete")).drop("is_delete")
+        return self.changes(decoded, *extra).where(~F.col("is_delete")).drop("is_delete")
 
     def with_field_names(self, log: DataFrame) -> DataFrame:
         """Rows of the topic's log as SQL users see them: with the names of the message fields."""
         return log.select(*[F.col(field.column).alias(field.name) for field in self.fields], *ARRIVAL.names)
 
+    def view_sql(self, messages: str, full_log: bool) -> str:
+        """A SELECT over the relation ``messages`` that gives ``records`` or else ``current``, with the field names."""
+        for step in self._decoding(MESSAGES.names):
+            messages = f"(SELECT {', '.join(step)} FROM {messages})"
+        place = "1" if full_log else f"row_number() OVER (PARTITION BY {self.key.column} ORDER BY seq DESC)"
+        usable = f"SELECT *, {place} AS place FROM {messages} WHERE reason IS NULL"
+        shown = ", ".join([*[f"{field.column} AS {field.name}" for field in self.fields], *ARRIVAL.names])
+        return f"SELECT {shown} FROM ({usable}) WHERE place = 1 AND NOT is_delete"
+
     def from_log(self, log: DataFrame) -> DataFrame:
         """The rows of a stored log in the shape of decoded, valid messages."""
         verdict = {"topic": F.lit(self.topic), "is_delete": F.lit(False), "reason": F.lit(None).cast(TEXT)}
@@ -91,6 +101,16 @@ class Format:
         times = {field.column: strict_json.utc_time(F.col(field.column)) for field in self.fields if field.kind == TIME}
         return messages.select("*", strict_json.fields_of(sent).alias(*self.columns)).withColumns(times)
 
+    def _decoding(self, columns: Sequence[str]) -> Iterator[list[str]]:
+        carried = [f"`{name}`" for name in columns]
+        yield from strict_json.select_lists(carried, "coalesce(msg_value, msg_key)", self.fields)
+        flaw, has_key = "flaw", f"{self.key.column} IS NOT NULL"
+        if "status" in self.columns:
+            flaw = f"coalesce(flaw, CASE WHEN status NOT IN {STATUSES} THEN 'bad_status' END)"
+        reason = f"CASE WHEN msg_value IS NOT NULL THEN {flaw} WHEN NOT ({has_key}) THEN 'bad_delete' END"
+        verdict = f"'{self.topic}' AS topic", f"msg_value IS NULL AND {has_key} AS is_delete", f"{reason} AS reason"
+        yield [*carried, *self.columns, *verdict]
+
     def _usable(self, decoded: DataFrame) -> DataFrame:
         return decoded.where((F.col("topic") == self.topic) & F.col("reason").isNull())
 

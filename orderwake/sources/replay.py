@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderwake.operators.timeline import with_row_number
+
 
 def even_cuts(log: DataFrame, place: Column, parts: int) -> list[int]:
     """Values that cut the range of the integer ``place`` into ``parts`` of equal width."""
@@ -19,3 +21,9 @@ def instalments(log: DataFrame, place: Column, cuts: Sequence[int]) -> list[Data
     after = [F.lit(True), *[place > cut for cut in cuts]]
     up_to = [*[place <= cut for cut in cuts], F.lit(True)]
     return [log.where(start & end) for start, end in zip(after, up_to, strict=True)]
+
+
+def halves(log: DataFrame) -> list[DataFrame]:
+    """The first half of a log's rows by ``seq``, rounded down, and the rest."""
+    last = with_row_number(log.select("seq"), ["seq"], "number").where(F.col("number") == log.count() // 2).first()
+    return instalments(log, F.col("seq"), [last.seq]) if last else [log.limit(0), log]

@@ -1,32 +1,27 @@
-"""Deploy a Spark SQL statement as a streaming job, for reports that the library doesn't define itself."""
+"""Deploy a Spark SQL statement over a topic's messages as a streaming job, for reports that the library lacks."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderwake.functions.times import MILLISECOND
+from orderwake.operators.counters import with_watermark
 from orderwake.schemas import COURIER_LATENESS, ORDER_LATENESS
-from orderwake.sources.messages import FORMATS
-from orderwake.sources.stores import AppendLog, KeyedTable
+from orderwake.session import cached, materialise, run_concurrently
+from orderwake.sources.databases import open_table
+from orderwake.sources.messages import FORMATS, REJECTS, Format, rejects
+from orderwake.sources.stores import AppendLog
 from orderwake.sources.topics import open_topic
-from orderwake.streaming.runtime import Job, start
+from orderwake.streaming.runtime import Job, aside_log, start, start_all
+from orderwake.streaming.state import StateValue
 
 # What a statement calls each kind of topic, and how late its messages may be. Routes have no event time.
 STREAM_VIEWS = {"order": "orders_append", "courier": "bunny_location_append", "route": "location_route_append"}
 LATENESS = {"order": ORDER_LATENESS, "courier": COURIER_LATENESS}
-
-
-def message_stream(spark: SparkSession, kind: str, topic: str, lateness: timedelta | None = None) -> DataFrame:
-    """A topic's valid messages under their field names, with a watermark on ``eventTime`` if they have one."""
-    form = FORMATS[kind]
-    messages = form.with_field_names(form.records(form.decode(open_topic(spark, topic).stream())))
-    if kind not in LATENESS:
-        return messages
-    delay = LATENESS[kind] if lateness is None else lateness
-    return messages.withWatermark("eventTime", f"{delay // MILLISECOND} milliseconds")
+LATE = "late"
 
 
 def start_sql_job(
@@ -38,21 +33,73 @@ def start_sql_job(
     checkpoint: str,
     keys: Sequence[str] = (),
     lateness: timedelta | None = None,
+    aside: str | None = None,
     continuous: bool = False,
 ) -> Job:
-    """Keep the result of a SELECT over a topic in a table: upserted by ``keys``, or without them appended.
+    """Keep the result of a SELECT over a topic's messages in a table: upserted by ``keys``, or without them appended.
 
     The statement reads ``orders_append``, ``bunny_location_append`` or ``location_route_append``, and may join any
-    view of the session. If it groups by a window of ``eventTime``, Spark forgets each window once the watermark has
-    passed it, and drops messages that come later still. The watermark starts out in 1970.
+    view of the session. A table with keys may be in a database. Every message with a value either reaches the statement
+    or is set aside: as invalid, or as late if its time is more than ``lateness`` before that of an earlier message.
+    That is judged message by message, so it doesn't depend on where batches are cut.
     """
+    form = FORMATS[kind]
+    punctual = AppendLog(spark, f"{checkpoint}/tables/punctual", form.log)
+    punctual.create()
+    result = select(spark, statement, {STREAM_VIEWS[kind]: form.with_field_names(punctual.stream(paced=False))}, keys)
+    delay = (LATENESS[kind] if lateness is None else lateness) if kind in LATENESS else None
+
+    def start_gate() -> Job:
+        return _start_gate(form, topic, punctual, checkpoint, delay, aside, continuous)
+
+    def start_statement() -> Job:
+        if keys:
+            return start(result, checkpoint, open_table(spark, table, result.schema, keys).upsert, continuous)
+        return start(result, checkpoint, AppendLog(spark, table, result.schema).append, continuous, mode="append")
+
+    if continuous:
+        return start_all(start_gate, start_statement)
+    start_gate().wait()
+    return start_statement()
+
+
+def select(spark: SparkSession, statement: str, views: Mapping[str, DataFrame], keys: Sequence[str] = ()) -> DataFrame:
+    """The result of a SELECT, which must have the columns ``keys``, over ``views`` that no other query sees."""
+    declared = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in views)
     escaped = statement.replace("{", "{{").replace("}", "}}")
-    result = spark.sql(
-        f"WITH {STREAM_VIEWS[kind]} AS (SELECT * FROM {{messages}}) SELECT * FROM ({escaped}\n)",
-        messages=message_stream(spark, kind, topic, lateness),
-    )
+    result = spark.sql(f"WITH {declared} SELECT * FROM ({escaped}\n)", **views)
     if unknown := set(keys) - set(result.columns):
         raise ValueError(f"the statement has no column {', '.join(sorted(unknown))}")
-    if keys:
-        return start(result, checkpoint, KeyedTable(spark, table, result.schema, keys).upsert, continuous)
-    return start(result, checkpoint, AppendLog(spark, table, result.schema).append, continuous, mode="append")
+    return result
+
+
+def _start_gate(
+    form: Format,
+    topic: str,
+    punctual: AppendLog,
+    checkpoint: str,
+    delay: timedelta | None,
+    aside: str | None,
+    continuous: bool,
+) -> Job:
+    spark = punctual.spark
+    quarantine, high_water = aside_log(spark, aside, checkpoint, REJECTS), StateValue(spark, checkpoint, "high_water")
+
+    def mark_late(decoded: DataFrame, batch: str) -> DataFrame:
+        valid = decoded.where(F.isnull("reason") & ~F.col("is_delete"))
+        judged = with_watermark(valid, delay, high_water.before(batch))
+        high_water.raise_to(valid, F.unix_micros("event_time"), batch)
+        raw = {name: F.when(F.col("is_late"), F.col(name)) for name in ("msg_key", "msg_value")}
+        marked = judged.withColumns({"reason": F.when(F.col("is_late"), LATE), **raw}).select(decoded.columns)
+        return materialise(marked).unionByName(decoded.where(F.col("reason").isNotNull()))
+
+    def sort_out(decoded: DataFrame, batch: str) -> None:
+        with cached(decoded):
+            judged = decoded if delay is None else mark_late(decoded, batch)
+            run_concurrently(
+                spark,
+                lambda: quarantine.append(rejects(judged), batch),
+                lambda: punctual.append(form.records(judged), batch),
+            )
+
+    return start(form.decode(open_topic(spark, topic).stream()), f"{checkpoint}/gate", sort_out, continuous)

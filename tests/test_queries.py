@@ -10,6 +10,7 @@ import pytest
 
 from orderwake.queries import (
     couriers,
+    deployments,
     dispatch,
     durations,
     history,
@@ -42,7 +43,10 @@ STATEMENTS = {
     reports.report_reset_rebuild_job: reports.REBUILT_REPORTS_SQL,
     reports.monitoring_from_topics_job: reports.MONITORED_REPORTS_SQL,
     reports.status_report_job: reports.STATUS_REPORT_SQL,
-    reports.hourly_deliveries_sql_job: reports.HOURLY_DELIVERIES_SQL,
+    deployments.hourly_deliveries_sql_job: deployments.HOURLY_DELIVERIES_SQL,
+    deployments.current_state_sql_job: deployments.IN_TRANSIT_SQL,
+    deployments.sql_to_topic_job: deployments.UNDELIVERED_ORDERS_SQL,
+    deployments.lasting_catalog_job: deployments.CATALOG_READINGS_SQL,
     topics.catalog_setup_job: topics.CATALOG_SIZES_SQL,
     topics.order_topic_ingest: topics.DECODED_ORDERS_SQL,
     topics.message_rejects: topics.MESSAGE_REJECTS_SQL,

@@ -23,6 +23,7 @@ from orderwake.plans.reports import (
     UNDELIVERED,
     report_rows,
 )
+from orderwake.queries import deployments
 from orderwake.queries import monitors as monitor_queries
 from orderwake.queries import reports as report_queries
 from orderwake.queries import services as service_queries
@@ -42,11 +43,13 @@ from orderwake.streaming import (
     reports,
     routing,
     services,
+    sql,
+    state_sql,
     windows,
 )
 from orderwake.streaming.runtime import Job
 from tests.support import estimates, rules
-from tests.support.restarts import crash_before_commit, pieces
+from tests.support.restarts import crash_before_commit, periods, pieces
 from tests.support.rows import assert_same_rows, collected, load, run_sql, write_tables
 
 TOPICS = ("order_messages", "courier_messages", "route_messages")
@@ -61,6 +64,7 @@ class Case:
     expected: str | Callable
     inputs: tuple[str, ...] = ("order_log",)
     given_at_once: tuple[str, ...] = ()
+    on_one_clock: bool = False
 
 
 def log_of(schema):
@@ -81,10 +85,6 @@ def read_intake(spark, output, _):
     return published.withColumn("key_id", F.get_json_object("msg_key", "$.id"))
 
 
-def read_outcomes(spark, output, checkpoint):
-    return dispatcher.DispatcherState(spark, output, checkpoint).outcomes()
-
-
 def read_updates(spark, output, checkpoint):
     return releases.ReleaseTimers(spark, output, checkpoint).updates().withColumnRenamed("order_seq", "seq")
 
@@ -94,17 +94,50 @@ def dispatching(start, spark, orders, couriers, routes, output, checkpoint):
 
 
 def whole_lifecycle(*arguments):
-    lifecycle.run_lifecycle(*arguments)
+    lifecycle.run_lifecycle(*arguments, max_load=25)
     return Job()
 
 
+def hourly_deliveries(spark, *paths):
+    keys = deployments.HOURLY_DELIVERIES.keys.names
+    return sql.start_sql_job(spark, deployments.HOURLY_DELIVERIES_STATEMENT, "order", *paths, keys)
+
+
+def in_transit(spark, orders, output, checkpoint):
+    deployed = deployments.IN_TRANSIT_STATEMENT, output, ["delivery_location"], checkpoint
+    return state_sql.start_state_report(spark, *deployed, orders, scope=["deliveryLocation"])
+
+
+def undelivered_feed(spark, orders, output, checkpoint):
+    deployed = deployments.UNDELIVERED_STATEMENT, output, ["id"], checkpoint
+    return state_sql.start_state_feed(spark, *deployed, orders, scope=["id"])
+
+
+def read_feed(spark, output, _):
+    rules.sent(spark, output, ORDERS)
+    return ORDERS.current(ORDERS.decode(AppendLog(spark, output, MESSAGES).read())).withColumn("key_id", F.col("id"))
+
+
 CASES = {
     "live dispatcher": Case(
-        partial(dispatching, dispatcher.start_live_dispatcher), read_outcomes, rules.check_live_fleet, TOPICS
+        partial(dispatching, dispatcher.start_live_dispatcher),
+        dispatcher.dispatch_outcomes,
+        rules.check_live_fleet,
+        TOPICS,
+        on_one_clock=True,
     ),
     "dispatcher": Case(
-        partial(dispatching, dispatcher.start_dispatcher), read_outcomes, rules.check_dispatcher, TOPICS, TOPICS[1:]
+        partial(dispatching, dispatcher.start_dispatcher),
+        dispatcher.dispatch_outcomes,
+        rules.check_dispatcher,
+        TOPICS,
+        TOPICS[1:],
     ),
+    "hourly deliveries": Case(
+        hourly_deliveries, table_of(deployments.HOURLY_DELIVERIES), deployments.HOURLY_DELIVERIES_SQL, TOPICS[:1]
+    ),
+    "state report": Case(in_transit, table_of(deployments.IN_TRANSIT), deployments.IN_TRANSIT_SQL, TOPICS[:1]),
+    "state feed": Case(undelivered_feed, read_feed, deployments.UNDELIVERED_ORDERS_SQL, TOPICS[:1]),
     "lifecycle": Case(
         whole_lifecycle,
         lambda *place: lifecycle.order_journeys(log_of(ORDER_LOG)(*place)),
@@ -206,8 +239,9 @@ def final_rows(ahead, spark, data_dirs, tmp_path_factory):
         feed, output, checkpoint = (f"{home}/{job}/{name}" for name in ("feed", "output", "checkpoint"))
         tables = {name: load(data_dirs["awkward"], name) for name in case.inputs}
         write_tables(feed, **{name: tables.pop(name) for name in case.given_at_once})
+        parts = periods(tables, 4) if case.on_one_clock else {name: pieces(rows, 4) for name, rows in tables.items()}
         for sitting in range(4):
-            write_tables(feed, **{name: pieces(rows, 4)[sitting] for name, rows in tables.items()})
+            write_tables(feed, **{name: rows[sitting] for name, rows in parts.items()})
             case.start(spark, *[table_path(feed, name) for name in case.inputs], output, checkpoint).wait()
             if sitting == 1:
                 crash_before_commit(checkpoint)
@@ -241,3 +275,11 @@ def test_a_backlog_worked_off_file_by_file_equals_one_pass(spark, site, data_dir
     assert len(started.queries[0].recentProgress) == 3
     wanted = run_sql(data_dirs["awkward"], case.expected)
     assert_same_rows(case.read(session, site.output, site.checkpoint).select(wanted.column_names), wanted.to_pylist())
+
+
+def test_interleaved_files_are_refused_rather_than_read_one_by_one(spark, site, data_dirs):
+    site.spark, rows = spark.newSession(), load(data_dirs["awkward"], "order_log")
+    site.spark.conf.set(f"{STREAM_OPTIONS}maxFilesPerTrigger", "1")
+    write_tables(site.feed, order_log=rows[::2])
+    with pytest.raises(ValueError, match="not written in seq order"):
+        site.run(reports.start_undelivered_report, order_log=rows[1::2])

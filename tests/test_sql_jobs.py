@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import json
+from datetime import UTC, datetime
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from orderwake.functions.times import HOUR
-from orderwake.sources.stores import KeyedTable
+from orderwake.schemas import LONG, MESSAGES, TEXT, schema
+from orderwake.sources.databases import open_table
+from orderwake.sources.messages import REJECTS
+from orderwake.sources.stores import AppendLog, KeyedTable
 from orderwake.streaming.reports import start_count_report
 from orderwake.streaming.sql import start_sql_job
+from orderwake.streaming.state_sql import start_state_feed, start_state_report
 from tests.support.restarts import crash_before_commit
 from tests.support.rows import at, collected, courier_message, message, order_message, route_message, values
 
@@ -26,12 +34,16 @@ def placed(seq, seconds):
     return order_message(seconds, "New", f"o{seq}") | {"seq": seq}
 
 
-@pytest.mark.parametrize(("lateness", "first_minute"), [(None, 1), (HOUR, 2)])
-def test_a_window_takes_late_messages_until_the_watermark_has_passed_it(site, lateness, first_minute):
-    job = deployed(PER_MINUTE, keys=["minute"], lateness=lateness)
-    site.run(job, order_messages=[placed(1, 10), placed(2, 100)])
-    site.run(job, order_messages=[placed(3, 20), placed(4, 70)])
-    assert stored(site) == {at(0): first_minute, at(60): 2}
+@pytest.mark.parametrize(("lateness", "late"), [(None, [4, 7]), (HOUR, [])])
+def test_every_message_is_counted_or_set_aside(site, lateness, late):
+    job, long_ago = deployed(PER_MINUTE, keys=["minute"], lateness=lateness), datetime(1969, 7, 20, tzinfo=UTC)
+    first = placed(1, (long_ago - at(0)).total_seconds())
+    cut_off = placed(5, 0) | {"msg_value": "["}
+    site.run(job, order_messages=[first, placed(2, 10), placed(3, 100), placed(4, 20), cut_off])
+    site.run(job, order_messages=[placed(6, 99), placed(7, 98.999)])
+    assert stored(site) == {long_ago: 1, at(0): 2 - (4 in late), at(60): 3 - (7 in late)}
+    refused = values(site.set_aside(REJECTS).where("msg_value IS NOT NULL"), "reason", "seq")
+    assert refused == [*[("late", seq) for seq in late], ("not_object", 5)]
 
 
 def test_null_is_a_key_like_any_other(site):
@@ -70,3 +82,61 @@ def test_a_custom_count_follows_moves_and_deletes(site):
     moves = [order_message(3, "Delivered", "a"), order_message(4, "Shipped", "b", "Moor")]
     site.run(job, order_messages=[*moves, message(5, {"id": "c"}, None)])
     assert stored(site) == {"Moor": 1}
+
+
+def shipped(seq, id, location, distance):
+    fields = {"deliveryLocation": location, "eventTime": "2025-03-30 00:00:00", "status": "Shipped"}
+    return message(seq, {"id": id}, fields | {"distance": distance})
+
+
+@pytest.mark.parametrize(("home", "scope"), [("folder", []), ("database", ["deliveryLocation", "status"])])
+def test_a_sum_over_current_orders_follows_moves_deletes_and_replays(request, spark, site, home, scope):
+    statement = """
+        SELECT deliveryLocation AS place, status, count(*) AS n, sum(distance) AS total FROM orders GROUP BY ALL"""
+    report = site.output if home == "folder" else f"{request.getfixturevalue('database')}#sums"
+    keys = ["place", "status"]
+
+    def job(session, orders, _, checkpoint):
+        return start_state_report(session, statement, report, keys, checkpoint, orders, scope=scope)
+
+    def sums_after(*messages):
+        site.run(job, order_messages=messages)
+        table = open_table(spark, report, schema(place=TEXT, status=TEXT, n=LONG, total=LONG), keys)
+        return values(table.read(), "place", "n", "total")
+
+    first = shipped(1, "a", "Pier", 3), shipped(2, "b", "Pier", -1), shipped(3, "c", "Dune", None)
+    assert sums_after(*first, shipped(4, "d", "Fen", 1)) == [("Dune", 1, 0), ("Fen", 1, 1), ("Pier", 2, 2)]
+    second = shipped(5, "a", "Moor", 4), message(6, {"id": "c"}, None), shipped(7, "b", "Moor", "far")
+    assert sums_after(*second) == [("Fen", 1, 1), ("Moor", 1, 4), ("Pier", 1, -1)]
+    crash_before_commit(site.checkpoint)
+    assert sums_after(shipped(8, "b", "Moor", 2)) == [("Fen", 1, 1), ("Moor", 2, 6)]
+    assert values(site.set_aside(REJECTS), "seq") == [(7,)]
+
+
+def test_a_feed_over_several_tables_sends_only_what_changes(spark, site):
+    statement = """
+        SELECT id, size(route) AS streets, (SELECT count(*) FROM orders_append a WHERE a.id = o.id) AS messages
+        FROM orders o JOIN location_route ON deliveryLocation = location"""
+
+    def job(session, orders, routes, sink, checkpoint):
+        return start_state_feed(session, statement, sink, ["id"], checkpoint, orders, routes=routes, scope=["id"])
+
+    routes = [route_message(1, "Pier", ["Ash"]), route_message(2, "Moor", [])]
+    site.run(job, order_messages=[order_message(1, "New", "a")], route_messages=routes)
+    site.run(job, order_messages=[order_message(seq, "New", "b", "Moor") for seq in (2, 3)], route_messages=[])
+    crash_before_commit(site.checkpoint)
+    site.run(job, order_messages=[], route_messages=[message(3, {"location": "Pier"}, None)])
+    feed = values(AppendLog(spark, site.output, MESSAGES).read(), "seq", "msg_key", "msg_value")
+    assert [(json.loads(key), value and json.loads(value)) for _, key, value in feed] == [
+        ({"id": "a"}, {"id": "a", "streets": 1, "messages": 1}),
+        ({"id": "b"}, {"id": "b", "streets": 0, "messages": 2}),
+        ({"id": "a"}, None),
+    ]
+
+
+def test_a_key_that_names_several_rows_fails_the_job(site):
+    def job(session, orders, report, checkpoint):
+        return start_state_report(session, "SELECT status, id FROM orders", report, ["status"], checkpoint, orders)
+
+    with pytest.raises(StreamingQueryException, match="several rows for the key"):
+        site.run(job, order_messages=[order_message(1, "New", "a"), order_message(2, "New", "b")])
