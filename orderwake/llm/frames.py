@@ -11,6 +11,8 @@ from orderwake.session import new_work_folder
 
 MAX_BROADCAST_BYTES = 32 << 20
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 
 # Small row groups, measured from the first row on, keep readers and writers of very wide rows within memory.
 TABLE_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
@@ -21,6 +23,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Lower Spark's 64 MB per Arrow batch, unless the session has its own limit. A task holds several at once."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, which outlives any executor.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderwake.llm import mixing, neighbours, warc
 from orderwake.llm.bpe import ByteBpe
+from orderwake.llm.frames import limit_arrow_batches
 from orderwake.llm.jaccard import jaccard_join
 from orderwake.llm.labels import is_held_out, training_examples
 from orderwake.llm.quality import judge_quality, learn_quality_rules
@@ -32,7 +33,8 @@ SITE_RULES = (
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+    """One of the tables ``documents``, ``labels``, ``pages`` and ``embeddings``, in a session set up for long rows."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
