@@ -53,7 +53,8 @@ class Folder:
         with _renaming:
             moved = not self.exists(new_name) and self._files.rename(self._path(name), self._path(new_name))
         # If another process has made such a folder in between, Hadoop has moved the entry into it.
-        if moved and self.exists(inside := f"{new_name}/{name.rpartition('/')[2]}"):
+        inside = f"{new_name}/{name.rpartition('/')[2]}"
+        if moved and not self.is_file(new_name) and self.exists(inside):
             moved = False
             self._files.rename(self._path(inside), self._path(name))
         if not moved:

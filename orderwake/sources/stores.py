@@ -8,6 +8,7 @@ behind, so that idle jobs don't keep waking each other up.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -32,6 +33,7 @@ _DELETED = "_deleted"
 _VERSION = "_version"
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_ABOVE = "above-"
 
 
 class _Parts:
@@ -104,37 +106,42 @@ class NumberedLog(AppendLog):
     def __init__(self, spark: SparkSession, path: str, columns: StructType):
         super().__init__(spark, path, columns)
         self._measured: set[str] = set()
+        self._part_of: dict[str, str] = {}
         self._highest = 0
+        self._measuring = threading.Lock()
 
     def publish(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows`` unless ``batch`` already has, and return them as they are stored.
 
         They come with distinct positive ``seq`` values, such as ``renumbered`` gives, which are all raised alike.
         """
-        # Only a job's last batch is ever replayed, and its part is measured only when the next one is published.
-        unmeasured = set(self._folder.visible_names()) - self._measured if batch else ()
-        if replayed := next((part for part in unmeasured if self._folder.exists(f"{part}/{batch}")), None):
+        highest, batch = self._catch_up(), batch or uuid.uuid4().hex
+        if batch in self._part_of:
             _discard(rows)
-            return read_folder(self.spark, f"{self.path}/{replayed}", self.schema)
+            return read_folder(self.spark, f"{self.path}/{self._part_of[batch]}", self.schema)
         while True:
-            highest = self._last_seq()
-            name = f"above-{highest:019d}/{batch or uuid.uuid4().hex}"
+            name = f"{_ABOVE}{highest:019d}/{batch}"
             try:
                 if not self._add_part(name, rows.withColumn("seq", F.col("seq") + highest), self.schema):
                     return empty_table(self.spark, self.schema)
                 return read_folder(self.spark, f"{self.path}/{name}", self.schema)
             except FileExistsError:
-                if self._last_seq() == highest:
+                tried, highest = highest, self._catch_up()
+                if highest == tried:
                     raise
 
-    def _last_seq(self) -> int:
-        """The highest ``seq`` so far, for which only entries that are new since the last call are read."""
-        if new := set(self._folder.visible_names()) - self._measured:
-            paths = [f"{self.path}/{name}" for name in new]
-            rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-            self._highest = max(self._highest, rows.agg(F.max("seq")).first()[0] or 0)
-            self._measured |= new
-        return self._highest
+    def _catch_up(self) -> int:
+        """Note the batches of the entries that are new since the last call, and return the highest ``seq`` so far."""
+        with self._measuring:
+            paths = {name: f"{self.path}/{name}" for name in set(self._folder.visible_names()) - self._measured}
+            if paths:
+                rows = self.spark.read.schema(self.schema).parquet(*paths.values(), recursiveFileLookup=True)
+                self._highest = max(self._highest, rows.agg(F.max("seq")).first()[0] or 0)
+            for name, path in paths.items():
+                self._measured.add(name)
+                if name.startswith(_ABOVE):
+                    self._part_of |= dict.fromkeys(Folder(self.spark, path).visible_names(), name)
+            return self._highest
 
 
 class KeyedTable(_Parts):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwake.functions.orders import courier, is_free, trip_time
+from orderwake.functions.orders import courier, has_status, is_free, trip_time
 from orderwake.functions.times import instant, shifted
 from orderwake.operators.joins import union_by_name
 from orderwake.operators.timeline import distinct_number, renumbered, with_row_number
@@ -17,7 +17,7 @@ from orderwake.plans import steps
 from orderwake.plans.dispatch import DISPATCHED, MAX_LOAD
 from orderwake.plans.fleet import CourierPool
 from orderwake.plans.queues import hold_back
-from orderwake.schemas import DELIVERED, LONG, MESSAGES, READY, TIME, schema
+from orderwake.schemas import DELIVERED, LONG, MESSAGES, READY, SHIPPED, TIME, schema
 from orderwake.session import materialise, run_concurrently
 from orderwake.sources.messages import COURIERS, ORDERS, ROUTES, encode_orders
 from orderwake.sources.stores import NumberedLog
@@ -80,8 +80,9 @@ def start_live_dispatcher(
 
 def dispatch_outcomes(spark: SparkSession, shipped: str, checkpoint: str) -> DataFrame:
     """What has become of each ready message so far, from a dispatcher's folder of Shipped messages and its queues."""
-    own = open_topic(spark, shipped, SHIPMENTS).read().where(F.col("leaves_at").isNotNull())
-    trips = ORDERS.parse(own).select(
+    answers = open_topic(spark, shipped, SHIPMENTS).read().where(F.col("source_seq").isNotNull())
+    trips = ORDERS.parse(answers).where(has_status(SHIPPED))
+    outcomes = trips.select(
         F.col("source_seq").alias("seq"),
         "id",
         "delivery_location",
@@ -92,7 +93,7 @@ def dispatch_outcomes(spark: SparkSession, shipped: str, checkpoint: str) -> Dat
         "leaves_at",
         "returns_at",
     )
-    return union_by_name(trips, Queues(spark, checkpoint).unshipped().drop("arrived_at", "event_time"))
+    return union_by_name(outcomes, Queues(spark, checkpoint).unshipped().drop("arrived_at", "event_time"))
 
 
 class ReturningFleet:

@@ -140,7 +140,7 @@ CASES = {
     "state feed": Case(undelivered_feed, read_feed, deployments.UNDELIVERED_ORDERS_SQL, TOPICS[:1]),
     "lifecycle": Case(
         whole_lifecycle,
-        lambda *place: lifecycle.order_journeys(log_of(ORDER_LOG)(*place)),
+        lambda *place: lifecycle.order_journeys(log_of(lifecycle.LINKED_LOG)(*place)),
         rules.check_lifecycle,
         ("order_intake", "courier_log", "route_log"),
         ("courier_log", "route_log"),
