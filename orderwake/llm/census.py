@@ -26,6 +26,7 @@ from orderwake.llm.batches import blobs, buffers, changes
 from orderwake.llm.frames import shuffle_partitions
 
 CHUNK_BYTES = 4 << 20
+MIN_TASK_BYTES = 64 << 10
 GROUPS_PER_TASK = 32
 
 
@@ -80,8 +81,8 @@ def take_census(
 
 def count_groups(rows: DataFrame, total_bytes: int, group_bytes: int) -> int:
     """Into how many groups to deal data so that they average at most ``group_bytes`` and all tasks get as many."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    return partitions * max(1, math.ceil(total_bytes / group_bytes / partitions))
+    n_tasks = min(shuffle_partitions(rows.sparkSession), 1 + total_bytes // MIN_TASK_BYTES)
+    return n_tasks * max(1, math.ceil(total_bytes / group_bytes / n_tasks))
 
 
 def dealt(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
