@@ -43,10 +43,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, none for a null text, and whether they decode to the very same text."""
-    tokenizer = default_tokenizer()
-    encoded = docs.select("doc_id", "lang", "source", "text", tokenizer.encode("text").alias("ids"))
-    round_trips = (tokenizer.decode_bytes("ids") == whole_text("text").cast("binary")).alias("round_trips")
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trips)
+    encoded = docs.select("doc_id", "lang", "source", "text", default_tokenizer().round_trip("text").alias("tokens"))
+    n_tokens = F.size("tokens.ids").cast("long").alias("n_tokens")
+    round_trips = (F.col("tokens.decoded") == whole_text("text").cast("binary")).alias("round_trips")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "tokens.ids", round_trips)
 
 
 STAGES = [

@@ -68,6 +68,22 @@ class ByteBpe:
 
         return map_texts(text, start_task, "binary" if packed else "array<int>")
 
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of a text's ``ids`` and the bytes that they are ``decoded`` to, from one Python process, not two."""
+        definition, tokens = self._definition, self._tokens
+
+        def start_task() -> Kernel:
+            encoder = _Encoder(definition, tokens)
+
+            def there_and_back(texts: pa.Array) -> pa.Array:
+                ids, bounds = encoder.ids(texts)
+                decoded = _joined_bytes(*_spell(tokens, ids), bounds)
+                return batches.record(ids=(blobs if packed else lists)(ids.view("<i4"), bounds), decoded=decoded)
+
+            return there_and_back
+
+        return map_texts(text, start_task, f"ids {'binary' if packed else 'array<int>'}, decoded binary")
+
     def encode_with_offsets(self, text: Column | str) -> Column:
         """The tokens of a whole text, each with its ``id`` and the code points from ``start`` up to ``end``.
 
@@ -79,7 +95,7 @@ class ByteBpe:
 
     def decode_bytes(self, ids: Column | str) -> Column:
         """The exact bytes of the tokens; none for null. An id that is null or not in the vocabulary fails the job."""
-        return _map_ids(ids, self._tokens, lambda data, cuts, bounds: blobs(data, cuts[bounds]), "binary")
+        return _map_ids(ids, self._tokens, _joined_bytes, "binary")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of the tokens. What they hold of a split character, as at the edge of a window, becomes U+FFFD."""
@@ -168,14 +184,22 @@ def _map_ids(ids: Column | str, tokens: pa.Array, finish: Callable[..., pa.Array
             flat, bounds = batches.unlist(rows) if pa.types.is_list(rows.type) else buffers(rows, _ID)
             for part in batches.row_ranges(bounds, batches.SLICE_BYTES):
                 own = bounds[part.start : part.stop + 1]
-                spelt = tokens.take(flat[own[0] : own[-1]])
-                if spelt.null_count:
-                    raise ValueError("an id is not in the vocabulary")
-                yield finish(*buffers(spelt), own - own[0])
+                yield finish(*_spell(tokens, flat[own[0] : own[-1]]), own - own[0])
 
     return F.arrow_udf(over_ids, result_type)(ids)
 
 
+def _spell(tokens: pa.Array, ids: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    spelt = tokens.take(ids)
+    if spelt.null_count:
+        raise ValueError("an id is not in the vocabulary")
+    return buffers(spelt)
+
+
+def _joined_bytes(data: np.ndarray, cuts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return blobs(data, cuts[bounds])
+
+
 def _whole_characters(data: np.ndarray, cuts: np.ndarray, bounds: np.ndarray) -> pa.Array:
     starts = np.append(character_starts(data), True)
     starts[cuts[bounds]] = True
