@@ -2,7 +2,8 @@
 
 1. A census counts every shingle, here called a token. One that no other document holds can be in no intersection,
    so it counts towards its set's size and is otherwise forgotten.
-2. Equal sets are folded into one, and similar sets are partitioned into *groups* of bounded size.
+2. Sets that now look the same, such as copies that each have a word of their own in one place, are alike to every
+   other set. They are folded into one, and similar sets are partitioned into *groups* of bounded size.
 3. The matrix stores each group's token union. A set overlaps no member of a group more than it overlaps the union,
    which bounds its similarity to all of them at once.
 4. A group is opened only for the sets whose bound reaches the threshold. One matrix product compares them with its
@@ -36,7 +37,7 @@ GROUP_TOKENS = 1 << 16
 MEMBER_TOKENS = 128
 PRODUCT_COLUMNS = 4096
 
-PROFILE = "doc_id long, size long, digest binary, leader long, n_probes int, tokens array<long>"
+PROFILE = "doc_id long, size long, digest binary, leader long, n_probes int, cohesive boolean, tokens array<long>"
 NODE = "struct<doc_id: long, digest: binary>"
 
 
@@ -94,13 +95,14 @@ def token_group_matrix(profiles: DataFrame, group_tokens: int) -> DataFrame:
 
     Sets with the same min-hash are similar and share a group, unless they are so many that they must share several.
     """
-    sets = profiles.groupBy("digest", "size", "leader", "n_probes").agg(
+    sets = profiles.groupBy("digest", "size", "leader", "n_probes", "cohesive").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("tokens").alias("tokens")
     )
     charge = F.greatest("size", F.lit(MEMBER_TOKENS))
     weighed = with_group_value(sets, "leader", "weight", F.sum, charge, salt_by="digest")
     part = F.pmod(F.xxhash64("digest"), F.ceil(F.col("weight") / group_tokens))
-    member = F.struct(F.struct("doc_id", "digest").alias("node"), "copies", "size", "n_probes", "tokens")
+    node, inner_links = F.struct("doc_id", "digest"), F.when(F.col("cohesive"), F.col("copies") - 1).otherwise(0)
+    member = F.struct(node.alias("node"), inner_links.alias("links"), "copies", "size", "n_probes", "tokens")
     groups = weighed.groupBy(F.xxhash64("leader", part).alias("group")).agg(F.collect_list(member).alias("members"))
     rarest = F.transform("members", lambda one: F.slice(one.tokens, 1, one.n_probes))
     return groups.withColumns(
@@ -134,13 +136,12 @@ def qualifying_groups(matrix: DataFrame, share: Fraction) -> DataFrame:
 
 
 def _outcomes(matrix: DataFrame, forest: DataFrame) -> DataFrame:
-    """``component_id`` and ``n_links`` for the ``digest`` of each distinct set."""
-    sets = matrix.select(F.inline(F.arrays_zip("members.node", "members.copies")))
-    copies = sets.select("node.digest", "node.doc_id", (F.col("copies") - 1).alias("links"))
-    partners = forest.select("node.digest", "node.doc_id", "links")
+    """``component_id`` and ``n_links`` for the ``digest`` of each folded set that has a link."""
+    inner = matrix.select(F.inline(F.arrays_zip("members.node", "members.links")))
+    links = inner.unionByName(forest.drop("root")).select("node.digest", "node.doc_id", "links").where("links > 0")
     roots = connected_components(forest.select("node", "root")).select("node.digest", "root.doc_id", F.lit(0))
-    facts = copies.union(partners).union(roots)
-    return facts.groupBy("digest").agg(F.min("doc_id").alias("component_id"), F.sum("links").alias("n_links"))
+    facts = links.union(roots).groupBy("digest")
+    return facts.agg(F.min("doc_id").alias("component_id"), F.sum("links").alias("n_links"))
 
 
 def _sets(width: int, chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +162,10 @@ def _rarity(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _profile(width: int, share: Fraction, chunk: pa.Table, answers: np.ndarray) -> pa.Table:
-    """Each document's size and, if enough of its tokens occur elsewhere for a link, those tokens, rarest first."""
+    """Each document's size and, if enough of its tokens occur elsewhere for a link, those tokens, rarest first.
+
+    ``digest`` names the size and those tokens, and ``cohesive`` says if two documents with that digest are linked.
+    """
     tokens, sizes = _sets(width, chunk)
     bounds, rarity = bounds_of(sizes), answers[np.unique(tokens, return_inverse=True)[1]]
     n_shared = row_counts(rarity > 0, bounds)
@@ -171,7 +175,7 @@ def _profile(width: int, share: Fraction, chunk: pa.Table, answers: np.ndarray)
     for row in np.flatnonzero(linkable):
         own = slice(bounds[row], bounds[row + 1])
         shared = tokens[own][np.argsort(rarity[own], kind="stable")[-n_shared[row] :]]
-        digests[row] = hashlib.blake2b(tokens[own], digest_size=16).digest()
+        digests[row] = hashlib.blake2b(shared, digest_size=16, salt=sizes[row].tobytes()).digest()
         # The min-hash is of the rarer half, lest boilerplate put unrelated documents into one group.
         leaders[row] = shared[: len(shared) // 2 + 1].min().view(np.int64)
         kept.append(shared.view(np.int64))
@@ -182,6 +186,7 @@ def _profile(width: int, share: Fraction, chunk: pa.Table, answers: np.ndarray)
             "digest": pa.array(digests, pa.binary(), mask=chunk["doc_id"].is_null().to_numpy()),
             "leader": leaders,
             "n_probes": (n_shared - needed + 1).astype(np.int32),
+            "cohesive": n_shared * share.denominator >= (2 * sizes - n_shared) * share.numerator,
             "tokens": lists(np.concatenate(kept), bounds_of(n_shared * linkable)),
         }
     )

@@ -29,9 +29,20 @@ def test_the_threshold_itself_links_and_links_chain(spark):
     assert values(joined, *joined.columns) == [(1, 72, 1, 0), (2, 81, 2, 1), (3, 90, 2, 2), (4, 100, 2, 1)]
 
 
+def test_folded_near_copies_are_linked_only_if_they_reach_the_threshold(spark):
+    def family(name, n_shared, n_own):
+        shared = [f"{name}{n}" for n in range(n_shared)]
+        return [" ".join([*shared, *(f"{name}-{copy}-{n}" for n in range(n_own))]) for copy in range(3)]
+
+    texts = [*family("close", 18, 1), *family("apart", 17, 1), *family("bridged", 17, 1), family("bridged", 17, 0)[0]]
+    joined = jaccard.jaccard_join(table(spark, documents(texts)), width=1, threshold=0.9)
+    outcomes = [outcome[1:] for outcome in values(joined, "doc_id", "component_id", "n_links")]
+    assert outcomes == [*[(0, 2)] * 3, (3, 0), (4, 0), (5, 0), *[(6, 1)] * 3, (6, 3)]
+
+
 def test_a_group_is_opened_only_for_sets_whose_bound_qualifies(spark):
     sets = {1: (10, range(10)), 2: (20, range(1, 11)), 3: (30, [1, *range(50, 59)])}
-    rows = [(id, 10, bytes([id]), leader, 3, list(tokens)) for id, (leader, tokens) in sets.items()]
+    rows = [(id, 10, bytes([id]), leader, 3, True, list(tokens)) for id, (leader, tokens) in sets.items()]
     matrix = jaccard.token_group_matrix(spark.createDataFrame(rows, jaccard.PROFILE), jaccard.GROUP_TOKENS)
     opened = collected(jaccard.qualifying_groups(matrix, Fraction(4, 5)))
     assert [{one["node"]["doc_id"] for one in row["queries"] + row["members"]} for row in opened] == [{1, 2}]
