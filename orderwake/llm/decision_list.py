@@ -90,16 +90,21 @@ def _grow(features: Mapping[str, np.ndarray], bad: np.ndarray) -> list[Condition
     return conditions
 
 
-def _best_cut(name: str, above: bool, values: np.ndarray, bad: np.ndarray) -> tuple[tuple, Condition] | None:
-    """The best threshold on one side of a feature, ranked by gain and then by the width of the gap that it lies in."""
+def _best_cut(name: str, above: bool, values: np.ndarray, bad: np.ndarray) -> tuple[float, Condition] | None:
+    """The best threshold on one side of a feature, and its merit.
+
+    That is its gain, raised by up to half if it lies in a wide gap: a threshold that hugs the good examples to catch
+    one more bad one would reject good texts that it hasn't seen.
+    """
     order = np.argsort(-values if above else values, kind="stable")
     values, hits = values[order], bad[order].cumsum()
     cuts = np.flatnonzero((values[1:] != values[:-1]) & (hits[:-1] > 0))
     gains = hits[cuts] * np.log2(hits[cuts] / (cuts + 1) / bad.mean())
-    if not len(cuts) or gains.max() <= 0:
+    merits = gains * (1 + np.minimum(np.abs(np.diff(values))[cuts] / values.std(), 1) / 2)
+    if not len(cuts) or merits.max() <= 0:
         return None
-    low, high = sorted(values[cuts[gains.argmax()] :][:2].tolist())
-    return (gains.max(), (high - low) / values.std()), Condition(name, above, _round_between(low, high))
+    low, high = sorted(values[cuts[merits.argmax()] :][:2].tolist())
+    return merits.max(), Condition(name, above, _round_between(low, high))
 
 
 def _prune(conditions: list[Condition], features: Mapping[str, np.ndarray], bad: np.ndarray) -> Rule:
