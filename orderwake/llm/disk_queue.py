@@ -136,6 +136,12 @@ class DiskQueue(AbstractContextManager):
         rows, self._front = self._front[:n_rows], self._front[n_rows:]
         return rows
 
+    def holds(self, key: int) -> bool:
+        """Whether tuples are left of the ``key`` that was popped last. Ask before pushing anything."""
+        if len(self._front):
+            return self._front[0, 0] == key
+        return key >= self._edges[0] and self._bins[0].size > 0
+
     def drain(self) -> Iterator[np.ndarray]:
         """All tuples in order."""
         while n_rows := len(self.peek()):

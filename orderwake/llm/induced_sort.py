@@ -22,7 +22,8 @@ from orderwake.llm.batches import changes
 from orderwake.llm.disk_queue import BLOCK_ROWS, DiskQueue, Scratch, Tape, mapped
 
 QUEUE_MEMORY = 16 << 20
-WAVE_ROWS = 1024
+WAVE_ROWS = 2048
+MAX_UNROLLED = 256
 
 # The fields of a suffix tuple. KEY is twice the first symbol's place in the sweep's direction, plus one for the tuples
 # that a sweep starts from. MARK tells how much the suffix has in common with its neighbour.
@@ -47,6 +48,8 @@ def sorted_suffixes(
 class _Marks:
     """What tuples carry besides their order; here, nothing."""
 
+    unrolls_runs = True
+
     def seed_fields(self, positions: np.ndarray) -> np.ndarray:
         """Further fields that seeds take along while they are put in order."""
         return np.zeros((len(positions), 0), np.int64)
@@ -71,6 +74,8 @@ class _Classes(_Marks):
         differs = changes(wave[:, KEY]) | changes(wave[:, MARK])
         differs[0] = (wave[0, KEY], wave[0, MARK]) != self._last
         self._last = (wave[-1, KEY], wave[-1, MARK])
+        # The runs of a class that began in an earlier wave would be unrolled out of step, and be told apart.
+        self.unrolls_runs = differs[0]
         wave[:, MARK] = classes = differs.cumsum() + self._count
         self._count = classes[-1]
         return classes[parents]
@@ -82,6 +87,8 @@ class _CommonPrefixes(_Marks):
     Two suffixes that are pushed under one symbol in turn share one byte more than the least mark between their parents.
     """
 
+    unrolls_runs = False
+
     def __init__(self, text: np.ndarray, depth: int):
         self._depth, self._type = depth, np.min_scalar_type(depth + 1)
         self._heads = sliding_window_view(text, -(-depth // 8) * 8)
@@ -207,6 +214,9 @@ class _Level:
             offspring[:, MARK] = marks.hand_on(wave, parents, symbols[parents])
             if len(spent := (offspring[:, BEFORE] == 0).nonzero()[0]):
                 offspring[spent, BEFORE] = self._symbols_before(offspring[spent, POSITION])
+            last = wave[-1, KEY]
+            if marks.unrolls_runs and (repeats := offspring[:, KEY] == last).any() and not queue.holds(last):
+                offspring = np.concatenate([offspring[~repeats], self._unrolled(offspring[repeats])])
             queue.push(offspring)
             done.append(wave)
             if (n_done := n_done + size) >= BLOCK_ROWS or len(done) >= 64:
@@ -215,6 +225,23 @@ class _Level:
         if done:
             yield np.concatenate(done)
 
+    def _unrolled(self, runs: np.ndarray) -> np.ndarray:
+        """The last tuples of a key, followed by all that they would push under that key, one small wave after another.
+
+        Periodic text gives long runs of one name. Only the leftmost tuple of each run keeps its symbols before, so the
+        others push nothing. Neighbours get equal marks if they are equally deep in runs of one class.
+        """
+        depths = np.arange(min(MAX_UNROLLED, 1 + BLOCK_ROWS // len(runs)))
+        symbols = self.text.take(runs[:, POSITION] - depths[:, None], mode="clip")
+        in_run = np.logical_and.accumulate(symbols == symbols[0])
+        depths, owners = in_run.nonzero()
+        rows, leftmost = runs.take(owners, axis=0), depths == in_run.sum(axis=0)[owners] - 1
+        rows[:, POSITION] -= depths
+        rows[:, MARK] = np.where(depths, -(changes(depths) | changes(rows[:, MARK])).cumsum(), rows[:, MARK])
+        rows[:, BEFORE] = 0
+        rows[leftmost, BEFORE] = self._symbols_before(rows[leftmost, POSITION])
+        return rows
+
     def _seeds(self) -> Iterator[np.ndarray]:
         """Seeds in the order of the text: each starts a run of one symbol that lies below both its neighbours."""
         runs, falls = np.zeros(0, np.int64), np.zeros(0, bool)

@@ -8,9 +8,9 @@ get the same route and travel together as a *passage*; windows whose anchor no o
 Each shard then sorts the suffixes of its passages. Equal windows are neighbours there, with a common prefix of
 ``min_bytes``, and all but those of the earliest document are removed.
 
-Two steps keep popular text from flooding a shard. Copies of a whole passage are folded before sorting. And a route
-that is still heavy is routed again with whole windows as anchors, which trims the contexts that kept its passages
-from being equal.
+Two steps keep popular text from flooding a shard. Copies of a whole passage are folded before sorting, after
+which a route with a single document has nothing left to compare. And a route that is still heavy is routed again with
+whole windows as anchors, which trims the contexts that kept its passages from being equal.
 """
 
 from __future__ import annotations
@@ -76,12 +76,13 @@ def repeated_spans(docs: DataFrame, min_bytes: int, shard_bytes: int, queue_memo
     )
     passages, copies = _fold_copies(_passages(texts, _Router(min_bytes, anchor=min_bytes // 2, stretch=512)))
 
-    loads = passages.groupBy("route").agg(F.sum(F.octet_length("text")).alias("load"))
-    heavy = broadcast_if_small(stored(loads.where(F.col("load") > shard_bytes // 16).select("route"), "heavy-routes"))
-    crowded = passages.join(heavy, "route", "semi").select(*texts.columns)
+    is_heavy, is_alone = F.sum(F.octet_length("text")) > shard_bytes // 16, F.min("doc_id") == F.max("doc_id")
+    routes = passages.groupBy("route").agg(is_heavy.alias("heavy"), is_alone.alias("alone"))
+    withdrawn = broadcast_if_small(stored(routes.where(F.col("heavy") | F.col("alone")), "withdrawn-routes"))
+    crowded = passages.join(withdrawn.where(~F.col("alone")), "route", "semi").select(*texts.columns)
     trimmed, more_copies = _fold_copies(_passages(crowded, _Router(min_bytes, anchor=min_bytes, stretch=64)))
 
-    passages = passages.join(heavy, "route", "anti").unionByName(trimmed)
+    passages = passages.join(withdrawn, "route", "anti").unionByName(trimmed)
     n_shards = count_groups(passages, passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0, shard_bytes)
     sharded = passages.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(n_shards)).cast("int"))
 
