@@ -28,6 +28,9 @@ _TERM = re.compile(
       | (?P<bare>(?:\$\{\w+\}|[^\s"'`,;&(){}\[\]<>])++)(?![(\[])""",
     re.VERBOSE,
 )
+# Of a chain such as a=b=c=d only the last link is read again, or each link would read all the rest as its value.
+_LINK = r"""(?:\$\{\w+\}|[^\s"'`,;&(){}\[\]<>:=])*+[:=]++"""
+_CHAINED = re.compile(rf"(?:{_LINK}(?={_LINK}\S))*+")
 _JOINER = re.compile(r"""\s*+(?:\+|\|\|)\s*+|[ \t]++\.[ \t]++|[ \t]*+(?=["'])""")
 _SHELL_REFERENCE = re.compile(r"\$\{(\w+)\}|\$([A-Za-z_]\w*)")
 _FORMAT_REFERENCE = re.compile(r"\{(\w+)\}")
@@ -75,16 +78,13 @@ def assignments(text: str) -> Iterator[tuple[str, Constant]]:
 
 
 def _sites(text: str) -> Iterator[re.Match]:
-    """The assignments' targets and operators. Lines without an operator, most of a corpus, are skipped unread."""
+    """The assignments' targets and operators, also inside quotes. Lines without an operator are skipped unread."""
     line_end = 0
     while operator := _OPERATOR.search(text, line_end):
         position, line_end = text.rfind("\n", 0, operator.start()) + 1, text.find("\n", operator.end()) + 1 or len(text)
         while site := _ASSIGNMENT.search(text, position, line_end):
             yield site
-            # A quoted value may hold assignments of its own; a bare one can only end in the target of the next.
-            value = _TERM.match(text, site.end(), line_end)
-            inner = max(map(value["bare"].rstrip(":=").rfind, ":=")) if value and value["bare"] else -1
-            position = site.end() + (max(value["bare"].rfind(sign, 0, inner) for sign in ":=") + 1 if inner > 0 else 0)
+            position = _CHAINED.match(text, site.end(), line_end).end()
 
 
 def _expression(text: str, position: int, known: dict[str, Constant]) -> Constant | None:
