@@ -86,7 +86,7 @@ class Tape:
         while self._in_memory and n_rows < BLOCK_ROWS:
             parts.append(take())
             n_rows += len(parts[-1])
-        return np.concatenate(parts if oldest else parts[::-1])
+        return _joined(parts if oldest else parts[::-1])
 
     def _read(self, offset: int, shape: tuple[int, int]) -> np.ndarray:
         rows = np.empty(shape, np.int64)
@@ -156,7 +156,7 @@ class DiskQueue(AbstractContextManager):
                 room -= tape.size
                 parts.extend(tape.drain())
             if parts:
-                self._front = _by_key(np.concatenate(parts))
+                self._front = _by_key(_joined(parts))
         elif high - low == 1:
             self._front = first.take_first()
         else:
@@ -168,16 +168,18 @@ class DiskQueue(AbstractContextManager):
 
     def _file_arrivals(self) -> None:
         if self._arrivals:
-            self._distribute(np.concatenate(self._arrivals))
+            self._distribute(_joined(self._arrivals))
             self._arrivals, self._n_arrivals = [], 0
 
     def _distribute(self, rows: np.ndarray) -> None:
-        edges, keys = self._edges, rows[:, 0]
-        one_key_each = edges[-1] - edges[0] == len(self._bins)
-        bins = keys - edges[0] if one_key_each else edges[1:].searchsorted(keys, "right")
-        rows = rows.take(bins.astype(np.uint16).argsort(kind="stable"), axis=0)
-        counts, start = np.bincount(bins), 0
-        filled = counts.nonzero()[0]
+        edges, keys = self._edges, rows[:, 0].copy()
+        if (keys[1:] >= keys[:-1]).all():
+            counts = np.diff(keys.searchsorted(edges))
+        else:
+            one_key_each = edges[-1] - edges[0] == len(self._bins)
+            bins = keys - edges[0] if one_key_each else edges[1:].searchsorted(keys, "right")
+            rows, counts = rows.take(bins.astype(np.uint16).argsort(kind="stable"), axis=0), np.bincount(bins)
+        filled, start = counts.nonzero()[0], 0
         for number, end in zip(filled.tolist(), counts[filled].cumsum().tolist(), strict=True):
             self._bins[number].append(rows[start:end])
             start = end
@@ -187,6 +189,10 @@ def _divide(low: int, high: int, parts: int) -> np.ndarray:
     return np.append(np.arange(low, high, -(-(high - low) // parts)), high)
 
 
+def _joined(blocks: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate(blocks) if len(blocks) > 1 else np.ascontiguousarray(blocks[0])
+
+
 def _by_key(rows: np.ndarray) -> np.ndarray:
     keys = rows[:, 0] - rows[:, 0].min()
     return rows.take(keys.astype(np.min_scalar_type(keys.max())).argsort(kind="stable"), axis=0)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderwake.session import new_work_folder
+from orderwake.sources.files import Folder
 
 MAX_BROADCAST_BYTES = 32 << 20
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -34,14 +36,16 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
     Nothing needs the shuffle files after that, so Spark is asked to drop them at once.
     """
-    spark = rows.sparkSession
-    path, cleanup = new_work_folder(spark, label), spark.conf.get(CLEANUP_SETTING)
-    spark.conf.set(CLEANUP_SETTING, "true")
-    try:
-        rows.write.options(**TABLE_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(CLEANUP_SETTING, cleanup)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_reread(rows, new_work_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def stored_meanwhile(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``stored``, but the new table is removed at the end of the block, so nothing may read it later."""
+    path = new_work_folder(rows.sparkSession, label)
+    yield _write_and_reread(rows, path)
+    home, _, name = path.rpartition("/")
+    Folder(rows.sparkSession, home).remove(name)
 
 
 def packed(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -94,6 +98,17 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str) ->
     return salted.join(answers, [key, "_salt"], "left").drop("_salt")
 
 
+def _write_and_reread(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    cleanup = spark.conf.get(CLEANUP_SETTING)
+    spark.conf.set(CLEANUP_SETTING, "true")
+    try:
+        rows.write.options(**TABLE_OPTIONS).parquet(path)
+    finally:
+        spark.conf.set(CLEANUP_SETTING, cleanup)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _salted(rows: DataFrame, salt_by: str) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(shuffle_partitions(rows.sparkSession))))
 

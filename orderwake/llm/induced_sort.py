@@ -151,8 +151,11 @@ class _Level:
         self.length = len(self.text) - 1 - padding
         self._top, self._bits, self._memory = top, max(top, 1).bit_length(), memory
 
-    def induce(self, seeds: Iterable[np.ndarray], marks: _Marks) -> Iterator[np.ndarray]:
-        """Sweep up from the seeds and down again, and yield all suffix tuples in descending order."""
+    def induce(self, seeds: Iterable[np.ndarray], marks: _Marks, only_small: bool = False) -> Iterator[np.ndarray]:
+        """Sweep up from the seeds and down again, and yield all suffix tuples in descending order.
+
+        If ``only_small`` suffixes are needed, large ones that lead to none are left out.
+        """
         limit = 2 * self._top + 2
         with DiskQueue(limit, self._memory, WAVE_ROWS) as down:
             with Scratch(self._memory) as scratch, DiskQueue(limit, self._memory, WAVE_ROWS) as up:
@@ -161,7 +164,10 @@ class _Level:
                 for rows in seeds:
                     up.push(rows)
                 for rows in self._sweep(up, marks, descending=False):
-                    large.append(rows.compress(rows[:, KEY] & 1 == 0, axis=0))
+                    wanted = rows[:, KEY] & 1 == 0
+                    if only_small:
+                        wanted &= 2 * self._symbol_before(rows) < rows[:, KEY]
+                    large.append(rows.compress(wanted, axis=0))
                 for rows in marks.turn(large):
                     rows[:, KEY] = limit - 1 - rows[:, KEY]
                     down.push(rows)
@@ -181,7 +187,7 @@ class _Level:
         """The rank, from 1, of each seed in the order of the text."""
         n_names, last_class = 0, -1
         with DiskQueue(self.length + 1, self._memory) as by_position:
-            for rows in self.induce(self._seeds(), _Classes()):
+            for rows in self.induce(self._seeds(), _Classes(), only_small=True):
                 follows_large = 2 * (self._top - self._symbol_before(rows)) < rows[:, KEY]
                 rows = rows.compress(follows_large & (rows[:, KEY] & 1 == 0), axis=0)
                 if len(rows):

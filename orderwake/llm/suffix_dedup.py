@@ -27,11 +27,13 @@ from orderwake.llm import batches
 from orderwake.llm.batches import blobs, bounds_of, buffers, changes, ranges, slices, whole_text
 from orderwake.llm.census import count_groups, dealt, take_census
 from orderwake.llm.disk_queue import DiskQueue, Scratch, Tape, mapped
-from orderwake.llm.frames import broadcast_if_small, packed, stored, unpacked, with_group_value
+from orderwake.llm.frames import broadcast_if_small, packed, stored, stored_meanwhile, unpacked, with_group_value
 from orderwake.llm.induced_sort import QUEUE_MEMORY, sorted_suffixes
 from orderwake.llm.words import GOLDEN, eight_bytes, scramble
 
 SHARD_BYTES = 2 << 20
+STRETCH_BYTES = 512
+HEAVY_ROUTE_BYTES = 3 * STRETCH_BYTES
 MAX_PASSAGE_WINDOWS = 1024
 # No UTF-8 text holds this byte.
 SEPARATOR = 0xFE
@@ -74,13 +76,15 @@ def repeated_spans(docs: DataFrame, min_bytes: int, shard_bytes: int, queue_memo
         F.lit(0).cast("long").alias("start"),
         text.cast("binary").alias("text"),
     )
-    passages, copies = _fold_copies(_passages(texts, _Router(min_bytes, anchor=min_bytes // 2, stretch=512)))
+    coarse = _Router(min_bytes, anchor=min_bytes // 2, stretch=STRETCH_BYTES)
+    fine = _Router(min_bytes, anchor=min_bytes, stretch=STRETCH_BYTES // 4)
+    passages, copies = _fold_copies(_passages(texts, coarse))
 
-    is_heavy, is_alone = F.sum(F.octet_length("text")) > shard_bytes // 16, F.min("doc_id") == F.max("doc_id")
+    is_heavy, is_alone = F.sum(F.octet_length("text")) > HEAVY_ROUTE_BYTES, F.min("doc_id") == F.max("doc_id")
     routes = passages.groupBy("route").agg(is_heavy.alias("heavy"), is_alone.alias("alone"))
     withdrawn = broadcast_if_small(stored(routes.where(F.col("heavy") | F.col("alone")), "withdrawn-routes"))
     crowded = passages.join(withdrawn.where(~F.col("alone")), "route", "semi").select(*texts.columns)
-    trimmed, more_copies = _fold_copies(_passages(crowded, _Router(min_bytes, anchor=min_bytes, stretch=64)))
+    trimmed, more_copies = _fold_copies(_passages(crowded, fine))
 
     passages = passages.join(withdrawn, "route", "anti").unionByName(trimmed)
     n_shards = count_groups(passages, passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0, shard_bytes)
@@ -168,10 +172,10 @@ def _later_windows(windows: Iterable[np.ndarray], scratch: Scratch) -> Iterator[
 def _fold_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The passages that no earlier document has in just that form, and the spans of those that one has."""
     measures = {"digest": F.unhex(F.sha2("text", 256)), "end": F.col("start") + F.octet_length("text")}
-    passages = stored(passages.withColumns(measures), "passages")
-    marked = with_group_value(passages, "digest", "first_id", F.min, "doc_id", salt_by="doc_id")
     text = F.when(F.col("doc_id") == F.col("first_id"), F.col("text")).alias("text")
-    folded = stored(marked.select("doc_id", "variant", "start", "end", "route", text), "folded-passages")
+    with stored_meanwhile(passages.withColumns(measures), "passages") as measured:
+        marked = with_group_value(measured, "digest", "first_id", F.min, "doc_id", salt_by="doc_id")
+        folded = stored(marked.select("doc_id", "variant", "start", "end", "route", text), "folded-passages")
     is_copy = F.col("text").isNull()
     return folded.where(~is_copy).drop("end"), folded.where(is_copy).drop("route", "text")
 
