@@ -93,3 +93,16 @@ def test_reports_can_be_defined_in_sql(spark, site, tmp_path):
     run("sql-job", "--keys", "hour", "status", **source, **paths, statement=statement, lateness="2m")
     hours = KeyedTable.load(spark, site.output).read()
     assert values(hours, *hours.columns) == [(at(0), "New", 1), (at(0), "Shipped", 1)]
+
+
+def test_a_state_report_and_a_stored_catalog_show_the_same_orders(spark, site, tmp_path):
+    write_tables(site.feed, order_messages=[order_message(1, "New", "a"), order_message(2, "Shipped", "a")])
+    orders, catalog = table_path(site.feed, "order_messages"), f"{tmp_path}/catalog"
+    statement = "SELECT status, count(*) AS n FROM orders GROUP BY ALL"
+
+    paths = {"orders": orders, "report": site.output, "checkpoint": site.checkpoint}
+    run("state-report", **paths, statement=statement, keys="status", scope="status")
+    run("declare-topics", orders=orders, couriers=f"{tmp_path}/couriers", routes=f"{tmp_path}/routes", catalog=catalog)
+    run("catalog-sql", catalog=catalog, statement=statement, output=site.updates)
+    for rows in (KeyedTable.load(spark, site.output).read(), spark.read.parquet(site.updates)):
+        assert values(rows, "status", "n") == [("Shipped", 1)]
