@@ -125,13 +125,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the bytes that they decode to."""
-    tokenizer = default_tokenizer()
-    encoded = read_corpus(spark, data_dir).select("doc_id", tokenizer.encode("text", packed=True).alias("ids"))
+    tokens = default_tokenizer().round_trip("text", packed=True)
+    encoded = read_corpus(spark, data_dir).select("doc_id", tokens.alias("tokens"))
     return encoded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode_bytes("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
