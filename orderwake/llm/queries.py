@@ -109,7 +109,7 @@ FROM compared"""
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict under ``SITE_RULES`` and, where none fits, the patterns of addresses without content."""
+    """Each page's verdict under ``SITE_RULES`` and, where none fits, the patterns of spam and non-content."""
     judged = filter_urls(read_corpus(spark, data_dir, "pages").select("page_id", "url"), SITE_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "glob")
 

@@ -47,6 +47,16 @@ class GlobRule:
     pattern: str
 
 
+def host_word_rules(verdict: str, words: Sequence[str]) -> tuple[GlobRule, ...]:
+    """Rules for hosts in which one of the words has a dot, hyphen or digit after it, and such or nothing before."""
+    starts = ("", "*[0-9.-]")
+    return tuple(GlobRule(verdict, f"{start}{escape(word)}[0-9.-]**") for word in words for start in starts)
+
+
+# Words by which hosts advertise gambling, pills and pornography.
+SPAM_WORDS = ("bets", "betting", "casino", "casinos", "jackpot", "pills", "poker", "porn", "viagra", "xxx")
+SPAM_HOSTS = host_word_rules(BLOCK, SPAM_WORDS)
+
 # Addresses that seldom hold prose: advertising hosts, account and shop pages, and binary downloads.
 NON_CONTENT = tuple(
     GlobRule(BLOCK, pattern)
@@ -56,10 +66,11 @@ NON_CONTENT = tuple(
         *("*/**.apk", "*/**.dmg", "*/**.exe", "*/**.iso", "*/**.msi", "*/**.zip"),
     )
 )
+DEFAULT_GLOBS = SPAM_HOSTS + NON_CONTENT
 
 
 def filter_urls(
-    pages: DataFrame, sites: Sequence[SiteRule], globs: Sequence[GlobRule] = NON_CONTENT, default: str = ALLOW
+    pages: DataFrame, sites: Sequence[SiteRule], globs: Sequence[GlobRule] = DEFAULT_GLOBS, default: str = ALLOW
 ) -> DataFrame:
     """Judge each row's ``url``, and add or replace ``host``, ``path``, ``rule``, ``glob`` and ``verdict``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import struct
 from collections import Counter
 from itertools import cycle
@@ -10,6 +11,7 @@ import duckdb
 import pytest
 
 from orderwake.llm import queries
+from orderwake.llm.url_filter import SPAM_WORDS
 from tests.llm import brute_force
 from tests.llm.brute_force import digest
 from tests.support.rows import assert_same_rows, collected, load
@@ -98,7 +100,8 @@ def test_the_longest_site_rule_decides(rows, corpus_dirs, data):
     for page, row in beside(rows, load(corpus_dirs[data], "pages"), "page_id"):
         host, path, rule, verdict = brute_force.site_verdict(page["url"], queries.SITE_RULES)
         assert (row["host"], row["path"], row["rule"]) == (host, path, rule)
-        assert row["verdict"] == (verdict or ("block" if path.endswith(".exe") else "allow"))
+        spam = set(re.split("[0-9.-]", host)[:-1]) & set(SPAM_WORDS)
+        assert row["verdict"] == (verdict or ("block" if spam or path.endswith(".exe") else "allow"))
 
 
 @on_all_data(queries.quality_verdicts)

@@ -61,6 +61,15 @@ def test_site_rules_come_before_globs_and_globs_before_the_default(spark):
     assert len(rows) == len(expected) + 1 and all(row["decided"] == row["a.b"] == "mine" for row in rows)
 
 
+def test_spam_words_block_only_as_whole_words_of_the_host(spark):
+    # These hosts are made up for the test.
+    blocked = ["casino.example", "m.Casino-royal.example/a", "best-pills.example/", "24poker7.example/a/b"]
+    allowed = ["alphabets.example/", "spills.example", "pokerface.example/", "x.example/casino-night", "x.poker/a."]
+    pages = table(spark, [{"url": f"https://{address}"} for address in blocked + allowed], "pages")
+    verdicts = {row["url"].removeprefix("https://"): row["verdict"] for row in collected(filter_urls(pages, []))}
+    assert verdicts == dict.fromkeys(blocked, BLOCK) | dict.fromkeys(allowed, ALLOW)
+
+
 @pytest.mark.parametrize("rule", [SiteRule("maybe", "x.example"), SiteRule(BLOCK, "x.example", "no-slash")])
 def test_a_malformed_rule_is_refused(spark, rule):
     with pytest.raises(ValueError, match="not"):
