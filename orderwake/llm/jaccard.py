@@ -11,6 +11,9 @@
 
 The matrix is sparse, and is entered by its rarest tokens: two sets that reach the threshold share one of the
 ``size - ceil(threshold * size) + 1`` rarest tokens of each, so no other group can hold a partner.
+
+To count links, all groups of a large family must meet. To find components they need not: the family's groups first
+meet along a binary tree, and after that only where sets that are still apart share a rare token.
 """
 
 from __future__ import annotations
@@ -42,13 +45,14 @@ NODE = "struct<doc_id: long, digest: binary>"
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, group_tokens: int = GROUP_TOKENS
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, group_tokens: int = GROUP_TOKENS, count_links: bool = True
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Reads ``doc_id`` and ``text``, and ignores other columns. Returns one row for each input row: ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own included) and ``n_links`` (the other
     rows that it is linked with). Shingles are compared by 64-bit hashes; ``group_tokens`` changes no result.
+    Without ``count_links`` there is no ``n_links``, and the same components cost far less in large families.
 
     A text with fewer than ``width`` words is one shingle. A null or wordless text has none and is linked with
     nothing, and so is a row without an id. Every row is a document of its own, so repeated rows are linked copies.
@@ -62,17 +66,22 @@ def jaccard_join(
     linkable = profiles.where(F.col("digest").isNotNull())
 
     matrix = stored(token_group_matrix(linkable, group_tokens), "token-groups")
-    opened = qualifying_groups(matrix, share)
-    forest = stored(opened.mapInArrow(partial(_open_groups, share), f"node {NODE}, root {NODE}, links long"), "links")
+    if count_links:
+        forest = _forest(qualifying_groups(matrix, share), share)
+    else:
+        kin = _forest(_within_bound(matrix, _along_trees(matrix), share), share)
+        known = connected_components(kin.select("node", "root"))
+        forest = _forest(qualifying_groups(matrix, share, known), share).union(kin)
 
     rows = profiles.select("doc_id", "size", "digest")
     linked = salted_lookup(rows.where(F.col("digest").isNotNull()), _outcomes(matrix, forest), "digest", "doc_id")
-    return linked.unionByName(rows.where(F.col("digest").isNull()), allowMissingColumns=True).select(
+    joined = linked.unionByName(rows.where(F.col("digest").isNull()), allowMissingColumns=True).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -82,7 +91,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     but only once for each text.
     """
     leads = F.bool_or(F.col("component_id") == F.col("doc_id")).alias("leads")
-    ids = jaccard_join(docs, width, threshold).groupBy("doc_id").agg(leads, F.count("*").alias("n_rows"))
+    components = jaccard_join(docs, width, threshold, count_links=False)
+    ids = components.groupBy("doc_id").agg(leads, F.count("*").alias("n_rows"))
     affected = stored(ids.where(~F.col("leads") | (F.col("n_rows") > 1)), "duplicates")
     untouched = docs.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "anti")
     repeated = docs.join(broadcast_if_small(affected.where("leads").select("doc_id")), "doc_id", "semi")
@@ -94,6 +104,7 @@ def token_group_matrix(profiles: DataFrame, group_tokens: int) -> DataFrame:
     """One row per group: its ``members``, the ``union`` of their tokens, and their rarest tokens as ``probes``.
 
     Sets with the same min-hash are similar and share a group, unless they are so many that they must share several.
+    Those form a binary tree, in which each names its ``parent`` and the top one names itself.
     """
     sets = profiles.groupBy("digest", "size", "leader", "n_probes", "cohesive").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("tokens").alias("tokens")
@@ -103,7 +114,9 @@ def token_group_matrix(profiles: DataFrame, group_tokens: int) -> DataFrame:
     part = F.pmod(F.xxhash64("digest"), F.ceil(F.col("weight") / group_tokens))
     node, inner_links = F.struct("doc_id", "digest"), F.when(F.col("cohesive"), F.col("copies") - 1).otherwise(0)
     member = F.struct(node.alias("node"), inner_links.alias("links"), "copies", "size", "n_probes", "tokens")
-    groups = weighed.groupBy(F.xxhash64("leader", part).alias("group")).agg(F.collect_list(member).alias("members"))
+    above = F.shiftright(F.greatest(part - 1, F.lit(0)), 1)
+    group, parent = F.xxhash64("leader", part), F.when(F.col("weight") > group_tokens, F.xxhash64("leader", above))
+    groups = weighed.groupBy(group.alias("group"), parent.alias("parent")).agg(F.collect_list(member).alias("members"))
     rarest = F.transform("members", lambda one: F.slice(one.tokens, 1, one.n_probes))
     return groups.withColumns(
         {
@@ -114,15 +127,51 @@ def token_group_matrix(profiles: DataFrame, group_tokens: int) -> DataFrame:
     )
 
 
-def qualifying_groups(matrix: DataFrame, share: Fraction) -> DataFrame:
+def qualifying_groups(matrix: DataFrame, share: Fraction, known: DataFrame | None = None) -> DataFrame:
     """The ``members`` of each group to open, with the ``queries`` of another group that may be linked with them.
 
-    Null ``queries`` stand for the group's own members, whose bound always qualifies.
+    Null ``queries`` stand for the group's own members, whose bound always qualifies. Given ``known`` components, as
+    ``node`` and ``root``, two groups meet only if that could connect two of them.
     """
+    touching = _touching(matrix) if known is None else _touching_apart(matrix, known)
+    own = matrix.where(F.size("members") > 1).select("members")
+    return _within_bound(matrix, touching.distinct(), share).unionByName(own, allowMissingColumns=True)
+
+
+def _touching(matrix: DataFrame) -> DataFrame:
+    """A ``source`` and a later ``group`` for each rare token that two groups share."""
     cells = matrix.select("group", F.explode("probes").alias("token"))
-    touching = cells.withColumnRenamed("group", "source").join(cells, "token").where(F.col("source") < F.col("group"))
+    met = cells.withColumnRenamed("group", "source").join(cells, "token")
+    return met.where(F.col("source") < F.col("group")).select("source", "group")
+
+
+def _along_trees(matrix: DataFrame) -> DataFrame:
+    """Each group with its parent, and the trees' tops with each other, since edits give a family several min-hashes."""
+    is_top = F.col("parent") == F.col("group")
+    branches = matrix.where(~is_top).select(F.col("parent").alias("source"), "group")
+    return branches.union(_touching(matrix.where(is_top)).distinct())
+
+
+def _touching_apart(matrix: DataFrame, known: DataFrame) -> DataFrame:
+    """``_touching``, but never forming a pair in which all sets with the token are of one ``known`` component."""
+    rarest = F.slice("tokens", 1, F.col("n_probes")).alias("probes")
+    sets = matrix.select("group", F.inline("members")).select("group", "node", rarest)
+    placed = sets.join(broadcast_if_small(known, 128), "node", "left").select(
+        "group", F.xxhash64(F.coalesce("root", "node")).alias("side"), F.explode("probes").alias("token")
+    )
+    # A cell that holds several components is a side of its own, and so meets every other cell of its token.
+    side = F.when(F.min("side") == F.max("side"), F.min("side")).otherwise(F.col("group"))
+    cells = stored(placed.groupBy("token", "group").agg(side.alias("side")), "cells")
+    sides = cells.select("token", "side").distinct()
+    asking = cells.select("token", F.col("group").alias("source"), F.col("side").alias("own"))
+    met = asking.join(sides, "token").where(F.col("own") < F.col("side")).join(cells, ["token", "side"])
+    return met.select(F.least("source", "group").alias("source"), F.greatest("source", "group").alias("group"))
+
+
+def _within_bound(matrix: DataFrame, pairs: DataFrame, share: Fraction) -> DataFrame:
+    """For each pair, the ``members`` of its ``group`` and the ``queries`` of its ``source`` that the union admits."""
     sources = matrix.select(F.col("group").alias("source"), F.col("members").alias("queries"))
-    met = touching.select("source", "group").distinct().join(sources, "source").join(matrix, "group")
+    met = pairs.join(sources, "source").join(matrix, "group")
 
     def qualifies(query: Column) -> Column:
         overlap = F.size(F.array_intersect(query.tokens, "union")).cast("long")
@@ -131,8 +180,11 @@ def qualifying_groups(matrix: DataFrame, share: Fraction) -> DataFrame:
 
     # Exploding a one-element array keeps the optimizer from evaluating the bound a second time for the filter.
     bounded = met.select(F.explode(F.array(F.filter("queries", qualifies))).alias("queries"), "members")
-    own = matrix.where(F.size("members") > 1).select("members")
-    return bounded.where(F.size("queries") > 0).unionByName(own, allowMissingColumns=True)
+    return bounded.where(F.size("queries") > 0)
+
+
+def _forest(opened: DataFrame, share: Fraction) -> DataFrame:
+    return stored(opened.mapInArrow(partial(_open_groups, share), f"node {NODE}, root {NODE}, links long"), "links")
 
 
 def _outcomes(matrix: DataFrame, forest: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 import pytest
@@ -16,11 +16,31 @@ from tests.support.rows import assert_same_rows, collected, values
 
 
 @pytest.mark.parametrize(("width", "percent", "group_tokens"), [(5, 80, 400), (1, 50, jaccard.GROUP_TOKENS)])
-def test_no_link_is_lost_however_sets_are_grouped(spark, width, percent, group_tokens):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_no_link_is_lost_however_sets_are_grouped(spark, width, percent, group_tokens, count_links):
     rows = awkward_documents()
     rows += [rows[-1], rows[40] | {"doc_id": None}, rows[100] | {"doc_id": rows[120]["doc_id"]}]
-    joined = jaccard.jaccard_join(with_clashing_columns(table(spark, rows)), width, percent / 100, group_tokens)
-    assert_same_rows(joined, brute_force.jaccard_components(rows, width, percent))
+    docs = with_clashing_columns(table(spark, rows))
+    joined = jaccard.jaccard_join(docs, width, percent / 100, group_tokens, count_links)
+    columns = ["doc_id", "n_shingles", "component_id", *["n_links"] * count_links]
+    expected = brute_force.jaccard_components(rows, width, percent)
+    assert_same_rows(joined, [{name: row[name] for name in columns} for row in expected])
+
+
+def test_a_large_family_is_connected_by_few_meetings_per_group(spark, monkeypatch):
+    meetings, n_groups, within_bound = [], [], jaccard._within_bound
+
+    def counting(matrix, pairs, share):
+        meetings.append(pairs.count())
+        n_groups.append(matrix.count())
+        return within_bound(matrix, pairs, share)
+
+    monkeypatch.setattr(jaccard, "_within_bound", counting)
+    texts = [" ".join(f"w{n}" for n in range(60) if n not in gaps) for gaps in combinations(range(60), 2)]
+    joined = jaccard.jaccard_join(table(spark, documents(texts)), 1, 0.9, group_tokens=2048, count_links=False)
+    assert values(joined, "component_id") == [(0,)] * len(texts)
+    # One meeting per group along the trees, and one with the lone set that lacks the two smallest hashes.
+    assert max(meetings) < n_groups[0] and n_groups[0] > 100
 
 
 def test_the_threshold_itself_links_and_links_chain(spark):
