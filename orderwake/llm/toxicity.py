@@ -1,8 +1,8 @@
 """Score toxicity by logistic regression on character n-grams scaled by naive Bayes ratios (Wang and Manning, 2012).
 
 A feature is the presence of a hashed n-gram, times the logarithm of how much likelier a toxic document is to hold it
-than a clean one. The ratios come from all training documents. Only n-grams whose ratio is well supported are used:
-otherwise the noise of thousands of harmless ones would drown a few insults in a long text.
+than a clean one. The ratios come from all distinct training texts. Every n-gram whose ratio is well supported is used,
+and no other: the noise of thousands of harmless ones would drown a few insults in a long text.
 """
 
 from __future__ import annotations
@@ -13,11 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderwake.llm.batches import Kernel, blobs, bounds_of, buffers, distinct, map_texts, rows_of, slices
-from orderwake.llm.frames import bounded_sample, stored, thinned
+from orderwake.llm.batches import Kernel, bounds_of, distinct, lists, map_texts, record, rows_of, slices
+from orderwake.llm.frames import bounded_sample, broadcast_if_small, stored, stored_meanwhile
 
 NGRAM_LENGTHS = range(3, 7)
 HASH_BITS = 20
@@ -26,7 +29,6 @@ EVERY_TEXT = 1 << HASH_BITS
 # The 32-bit multiplier of Fibonacci hashing.
 MULTIPLIER = np.uint32(0x9E3779B1)
 
-MAX_FEATURES = 1024
 MAX_TRAINING_ROWS = 20_000
 # The least G statistic of a feature; chance reaches it once in about 16,000 n-grams.
 MIN_EVIDENCE = 16.0
@@ -47,43 +49,26 @@ class ToxicityModel:
 
         def start_task() -> Kernel:
             features = _Features(buckets)
-            return lambda texts: pa.array(_sigmoid(np.where(features.of(texts), effects, 0).sum(axis=1) + bias))
-
-        return map_texts(text, start_task, "double")
 
+            def score_texts(texts: pa.Array) -> pa.Array:
+                held, bounds = features.of(texts)
+                return pa.array(_sigmoid(np.bincount(rows_of(bounds), effects[held], len(texts)) + bias))
 
-def train_toxicity(
-    examples: DataFrame, max_features: int = MAX_FEATURES, max_rows: int = MAX_TRAINING_ROWS, penalty: float = 4.0
-) -> ToxicityModel:
-    """Learn from rows with ``doc_id``, a non-null ``text`` and a ``label`` of 1 (toxic) or 0.
+            return score_texts
 
-    N-grams are counted in all rows. The weights are fitted, with an L2 ``penalty``, on at most ``max_rows`` of them,
-    chosen by the hash of the id. Repeated rows count as often as they occur. Without examples, every text scores 1/3.
-    """
-    partial = examples.select("text", "label").mapInArrow(_count_ngrams, "bucket int, toxic long, clean long")
-    counts = stored(partial.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean"))), "n-grams")
-    n_toxic, n_clean = counts.where(F.col("bucket") == EVERY_TEXT).select("toxic", "clean").first() or (0, 0)
-    if not n_toxic or not n_clean:
-        return ToxicityModel(np.zeros(0, int), np.zeros(0), np.zeros(0), np.log((n_toxic + 1) / (n_clean + 2)))
+        return map_texts(text, start_task, "double")
 
-    ratio = F.log((F.col("toxic") + 1) / (n_toxic + 2)) - F.log((F.col("clean") + 1) / (n_clean + 2))
-    judged = counts.select("bucket", ratio.alias("ratio"), _evidence(n_toxic, n_clean).alias("evidence"))
-    best = judged.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "bucket").limit(max_features)
-    chosen = best.toArrow()
-    buckets, ratios = chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
 
-    def start_task() -> Kernel:
-        features, width = _Features(buckets), -(-len(buckets) // 8)
-        return lambda texts: blobs(np.packbits(features.of(texts), axis=1).ravel(), width * np.arange(len(texts) + 1))
+def train_toxicity(examples: DataFrame, max_rows: int = MAX_TRAINING_ROWS, penalty: float = 4.0) -> ToxicityModel:
+    """Learn from rows with a non-null ``text`` and a ``label`` of 1 (toxic) or 0.
 
-    n_rows, present = n_toxic + n_clean, map_texts("text", start_task, "binary").alias("present")
-    described = thinned(examples, "doc_id", n_rows, max_rows).select("doc_id", "label", present)
-    sample = bounded_sample(described, "doc_id", n_rows, max_rows).toArrow()
-    bits = buffers(sample["present"].combine_chunks())[0].reshape(len(sample), -1)
-    patterns, which, totals = np.unique(bits, axis=0, return_inverse=True, return_counts=True)
-    scaled = np.unpackbits(patterns, axis=1, count=len(buckets)) * ratios.astype(np.float32)
-    weights, bias = _fit_logistic(scaled, np.bincount(which, sample["label"].to_numpy()), totals, penalty)
-    return ToxicityModel(buckets, ratios, weights, bias)
+    Copies are no fresh evidence, so each distinct text counts once, as toxic if at least half of its rows say so.
+    N-grams are counted in all texts. The weights are fitted, with an L2 ``penalty``, on at most ``max_rows`` of them,
+    chosen by their hash. Without examples, every text scores 1/3.
+    """
+    voted = examples.groupBy("text").agg((F.avg("label") >= 0.5).cast("int").alias("label"))
+    with stored_meanwhile(voted.withColumn("key", F.xxhash64("text")), "distinct-texts") as texts:
+        return _train(texts, max_rows, penalty)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -96,21 +81,42 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score("text") < 0.5)
 
 
+def _train(texts: DataFrame, max_rows: int, penalty: float) -> ToxicityModel:
+    partial = texts.select("text", "label").mapInArrow(_count_ngrams, "bucket int, toxic long, clean long")
+    counts = stored(partial.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean"))), "n-grams")
+    n_toxic, n_clean = counts.where(F.col("bucket") == EVERY_TEXT).select("toxic", "clean").first() or (0, 0)
+    if not n_toxic or not n_clean:
+        return ToxicityModel(np.zeros(0, int), np.zeros(0), np.zeros(0), np.log((n_toxic + 1) / (n_clean + 2)))
+
+    ratio = F.log((F.col("toxic") + 1) / (n_toxic + 2)) - F.log((F.col("clean") + 1) / (n_clean + 2))
+    judged = counts.select("bucket", ratio.alias("ratio"), _evidence(n_toxic, n_clean).alias("evidence"))
+    chosen = judged.where(F.col("evidence") >= MIN_EVIDENCE).toArrow().sort_by("bucket")
+    buckets, ratios = chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
+    if not len(buckets):
+        return ToxicityModel(buckets, ratios, np.zeros(0), np.log(n_toxic / n_clean))
+
+    keys = bounded_sample(texts.select("key"), "key", n_toxic + n_clean, max_rows)
+    sample = texts.join(broadcast_if_small(keys), "key", "semi")
+    return ToxicityModel(buckets, ratios, *_fit_logistic(sample, buckets, ratios, penalty))
+
+
 class _Features:
     """Tells which of some buckets each text holds."""
 
     def __init__(self, buckets: np.ndarray):
-        self._numbers, self._width = np.zeros(EVERY_TEXT + 1, np.min_scalar_type(len(buckets))), len(buckets)
+        self._numbers = np.zeros(EVERY_TEXT + 1, np.min_scalar_type(len(buckets)))
         self._numbers[buckets] = np.arange(1, len(buckets) + 1)
 
-    def of(self, texts: pa.Array) -> np.ndarray:
-        present = np.zeros((len(texts), self._width + 1), bool)
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``buckets`` of those that each text holds, in order, as ragged data."""
         bounds, ngrams = _hash_ngrams(texts)
+        pairs = []
         for buckets in ngrams:
             numbers = self._numbers.take(buckets)
             hits = np.flatnonzero(numbers > 0)
-            present[bounds.searchsorted(hits, "right") - 1, numbers[hits]] = True
-        return present[:, 1:]
+            pairs.append((rows_of(hits.searchsorted(bounds)) << 32) | (numbers[hits] - 1))
+        held = distinct(np.concatenate(pairs))
+        return (held & 0xFFFFFFFF).astype(np.int32), held.searchsorted(np.arange(len(texts) + 1) << 32)
 
 
 def _hash_ngrams(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -157,31 +163,24 @@ def _evidence(n_toxic: int, n_clean: int) -> Column:
 
 
 def _fit_logistic(
-    features: np.ndarray, positives: np.ndarray, totals: np.ndarray, penalty: float
+    sample: DataFrame, buckets: np.ndarray, ratios: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias by Newton's method, halving any step that does not lower the loss."""
-    design = np.column_stack([features, np.ones(len(features), np.float32)])
-    ridge = np.append(np.full(features.shape[1], penalty), 1e-3)
-
-    def logits(parameters: np.ndarray) -> np.ndarray:
-        return (design @ parameters.astype(np.float32)).astype(np.float64)
-
-    def loss(parameters: np.ndarray) -> float:
-        values = logits(parameters)
-        return totals @ np.logaddexp(0, values) - positives @ values + ridge @ parameters**2 / 2
-
-    parameters = np.zeros(len(ridge))
-    for _ in range(50):
-        chances = _sigmoid(logits(parameters))
-        gradient = (totals * chances - positives).astype(np.float32) @ design + ridge * parameters
-        weighed = design * np.sqrt(totals * chances * (1 - chances) + 1e-12).astype(np.float32)[:, None]
-        step = np.linalg.solve(weighed.T @ weighed + np.diag(ridge), gradient)
-        while gradient @ step > 1e-3 and loss(parameters - step) >= loss(parameters):
-            step /= 2
-        if gradient @ step <= 1e-3:
-            break
-        parameters -= step
-    return parameters[:-1], float(parameters[-1])
+    """Weights and bias. The texts' sparse vectors stay on the executors, as each may hold thousands of features."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features = _Features(buckets)
+        for batch in batches:
+            for part in slices(batch["text"]):
+                labels, (held, bounds) = batch["label"][part], features.of(batch["text"][part])
+                kinds, sizes = np.zeros(len(labels), np.int8), np.full(len(labels), len(buckets), np.int32)
+                sparse = record(type=kinds, size=sizes, indices=lists(held, bounds), values=lists(ratios[held], bounds))
+                yield pa.record_batch({"label": labels, "features": sparse})
+
+    layout = StructType().add("label", "integer").add("features", VectorUDT())
+    # Spark takes the mean of the losses, whereas the penalty is weighed against their sum.
+    learner = LogisticRegression(regParam=penalty / sample.count(), standardization=False, maxIter=1000)
+    fitted = learner.fit(sample.select("text", "label").mapInArrow(describe, layout))
+    return fitted.coefficients.toArray(), fitted.intercept
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +44,42 @@ def test_one_insult_at_the_end_of_a_very_long_text_is_enough(spark, model):
 
 
 def test_features_are_scaled_by_their_log_count_ratios(spark):
-    rows = [(id, "a" if id < 30 else "b", int(id < 30)) for id in range(100)]
+    rows = [(id, ("a " if id < 30 else "b ") + chr(0x4E00 + id), int(id < 30)) for id in range(100)]
     fitted = toxicity.train_toxicity(spark.createDataFrame(rows, "doc_id long, text string, label int"))
     assert sorted(fitted.ratios) == pytest.approx([np.log(1 / 32 / (71 / 72)), np.log(31 / 32 / (1 / 72))])
 
 
+def insulting(random, insult):
+    return f"{prose(random, 30)} {insult} {prose(random, 30)}"
+
+
+def rejections(spark, fitted, texts):
+    return len(texts) - toxicity.drop_toxic(table(spark, documents(texts)), fitted).count()
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_text_that_makes_up_a_third_of_the_examples_hides_no_insult(spark, label):
+    random, labels = Random(1), [int(n % 10 == 0) for n in range(600)]
+    texts = [insulting(random, random.choice(INSULTS) * toxic) for toxic in labels]
+    copied = " ".join("".join(random.choices(ascii_lowercase, k=6)) for _ in range(300))
+    rows = examples(spark, texts + [copied] * 300, labels + [label] * 300, "toxic")
+    fitted = toxicity.train_toxicity(rows)
+    assert rejections(spark, fitted, [insulting(random, insult) for insult in INSULTS * 10]) == 30
+    assert rejections(spark, fitted, [prose(random, 60) for _ in range(30)]) == 0
+    once = toxicity.train_toxicity(rows.dropDuplicates(["text"]))
+    assert fitted.buckets.tolist() == once.buckets.tolist()
+
+
+def test_rarer_insults_are_learned_beside_thousands_of_better_supported_ngrams(spark):
+    random = Random(2)
+    insults = ["".join(random.choices(ascii_lowercase, k=12)) for _ in range(80)]
+    used = insults[:40] * 30 + insults[40:] * 20 + [""] * 6000
+    texts, labels = [insulting(random, insult) for insult in used], [int(bool(insult)) for insult in used]
+    fitted = toxicity.train_toxicity(examples(spark, texts, labels, "toxic"))
+    assert rejections(spark, fitted, [insulting(random, insult) for insult in insults]) == 80
+    assert rejections(spark, fitted, [prose(random, 60) for _ in range(30)]) == 0
+
+
 def test_odd_rows_get_a_score_and_keep_their_columns(spark, model):
     docs = with_clashing_columns(table(spark, documents(["wyxface", *ODD_TEXTS], [None] * (len(ODD_TEXTS) + 1))))
     toxic, null, empty, *_ = collected(toxicity.score_toxicity(docs, model))
