@@ -73,6 +73,16 @@ def trip_time() -> Column:
     return _spread_delay(F.col("distance"))
 
 
+def trip_micros(distance: int, hashed: int) -> int:
+    """``trip_time`` of a single order, from its ``delay_hash``."""
+    return (distance + hashed % distance) * micros(SECOND) if distance > 0 else 0
+
+
+def delay_hash() -> Column:
+    """The hash of an order that its delays follow from."""
+    return F.xxhash64("id", "event_time")
+
+
 def or_zero(value: Column | str) -> Column:
     """A number, with 0 for null."""
     return F.coalesce(value, F.lit(0))
@@ -85,5 +95,5 @@ def _spread_delay(seconds: Column) -> Column:
     generator, so a retried task, a replayed batch and a repeated message all arrive at the same delay.
     """
     least = seconds.cast("long")
-    extra = F.pmod(F.xxhash64("id", "event_time"), least)
+    extra = F.pmod(delay_hash(), least)
     return F.when(least > 0, (least + extra) * micros(SECOND)).otherwise(0)

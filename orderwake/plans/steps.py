@@ -35,7 +35,11 @@ def deliver(shipped: DataFrame) -> DataFrame:
     return _advance(shipped, DELIVERED, shifted("event_time", trip_time()))
 
 
+def sendable(event_time: Column) -> Column:
+    """``event_time``, or the last time that a message can name if it is later."""
+    return F.when(event_time > instant(LAST_MESSAGE_TIME), instant(LAST_MESSAGE_TIME)).otherwise(event_time)
+
+
 def _advance(orders: DataFrame, status: str, event_time: Column) -> DataFrame:
     origin = {"source_seq": F.col("seq"), "arrived_at": F.current_timestamp()}
-    sendable = F.when(event_time > instant(LAST_MESSAGE_TIME), instant(LAST_MESSAGE_TIME)).otherwise(event_time)
-    return orders.withColumns({**origin, "status": F.lit(status), "event_time": sendable})
+    return orders.withColumns({**origin, "status": F.lit(status), "event_time": sendable(event_time)})
