@@ -14,7 +14,7 @@ from orderwake.llm.frames import limit_arrow_batches
 from orderwake.llm.jaccard import jaccard_join
 from orderwake.llm.labels import is_held_out, training_examples
 from orderwake.llm.quality import judge_quality, learn_quality_rules
-from orderwake.llm.secret_scan import PATTERNS, find_secrets
+from orderwake.llm.secret_scan import KINDS, PATTERNS, find_secrets
 from orderwake.llm.suffix_dedup import remove_repeated_passages
 from orderwake.llm.toxicity import score_toxicity, train_toxicity
 from orderwake.llm.url_filter import ALLOW, BLOCK, SiteRule, filter_urls
@@ -52,10 +52,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the fixed patterns' findings, and the spans of all."""
+    """Each document's secrets: counts and a digest of the fixed patterns' whole matches, and the spans of all."""
+
+    def as_span(one: Column) -> Column:
+        start, rank = F.coalesce(one.match_start, one.start), F.array_position(F.lit(list(KINDS)), one.kind)
+        return F.struct(start.alias("start"), rank.alias("rank"), one.end.alias("end"), one.kind.alias("kind"))
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+        spans = F.sort_array(F.transform(findings, as_span))
+        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda one: one.kind.isin(*kinds))
