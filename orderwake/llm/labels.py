@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.llm.batches import whole_text
-from orderwake.llm.frames import broadcast_if_small
+from orderwake.llm.frames import selective_join
 
 FOLDS = 5
 
@@ -23,5 +23,5 @@ def training_examples(docs: DataFrame, labels: DataFrame, column: str) -> DataFr
     """
     usable = labels.where(~is_held_out() & F.col(column).isin(0, 1))
     known = usable.groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
-    joined = docs.select("doc_id", "text").join(broadcast_if_small(known), "doc_id")
+    joined = selective_join(docs.select("doc_id", "text"), known, "doc_id")
     return joined.withColumn("text", whole_text("text"))

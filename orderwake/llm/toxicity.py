@@ -13,14 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from orderwake.llm.batches import Kernel, bounds_of, distinct, lists, map_texts, record, rows_of, slices
+from orderwake.llm.batches import Kernel, bounds_of, distinct, map_texts, rows_of, slices
 from orderwake.llm.frames import bounded_sample, broadcast_if_small, stored, stored_meanwhile
+from orderwake.llm.logistic import fit_logistic, sigmoid
 
 NGRAM_LENGTHS = range(3, 7)
 HASH_BITS = 20
@@ -52,7 +50,7 @@ class ToxicityModel:
 
             def score_texts(texts: pa.Array) -> pa.Array:
                 held, bounds = features.of(texts)
-                return pa.array(_sigmoid(np.bincount(rows_of(bounds), effects[held], len(texts)) + bias))
+                return pa.array(sigmoid(np.bincount(rows_of(bounds), effects[held], len(texts)) + bias))
 
             return score_texts
 
@@ -89,15 +87,25 @@ def _train(texts: DataFrame, max_rows: int, penalty: float) -> ToxicityModel:
         return ToxicityModel(np.zeros(0, int), np.zeros(0), np.zeros(0), np.log((n_toxic + 1) / (n_clean + 2)))
 
     ratio = F.log((F.col("toxic") + 1) / (n_toxic + 2)) - F.log((F.col("clean") + 1) / (n_clean + 2))
-    judged = counts.select("bucket", ratio.alias("ratio"), _evidence(n_toxic, n_clean).alias("evidence"))
+    judged = counts.select("*", ratio.alias("ratio"), _evidence(n_toxic, n_clean).alias("evidence"))
     chosen = judged.where(F.col("evidence") >= MIN_EVIDENCE).toArrow().sort_by("bucket")
     buckets, ratios = chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
     if not len(buckets):
         return ToxicityModel(buckets, ratios, np.zeros(0), np.log(n_toxic / n_clean))
 
-    keys = bounded_sample(texts.select("key"), "key", n_toxic + n_clean, max_rows)
-    sample = texts.join(broadcast_if_small(keys), "key", "semi")
-    return ToxicityModel(buckets, ratios, *_fit_logistic(sample, buckets, ratios, penalty))
+    drawn = bounded_sample(texts.select("key", "label"), "key", n_toxic + n_clean, max_rows)
+    keys, labels = (column.to_numpy() for column in drawn.toArrow().sort_by("key").columns)
+    sample = texts.join(broadcast_if_small(drawn.select("key")), "key", "semi")
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        features = _Features(buckets)
+        for batch in batches:
+            for part in slices(batch["text"]):
+                held, bounds = features.of(batch["text"][part])
+                yield np.repeat(keys.searchsorted(batch["key"][part].to_numpy()), np.diff(bounds)), held
+
+    per_text = pc.sum(pc.add(chosen["toxic"], chosen["clean"])).as_py() / (n_toxic + n_clean)
+    return ToxicityModel(buckets, ratios, *fit_logistic(sample, entries, per_text * len(keys), labels, ratios, penalty))
 
 
 class _Features:
@@ -160,28 +168,3 @@ def _evidence(n_toxic: int, n_clean: int) -> Column:
     for present, total in ((F.col("toxic"), n_toxic), (F.col("clean"), n_clean)):
         cells += [(present, total * rate), (total - present, total * (1 - rate))]
     return 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-
-
-def _fit_logistic(
-    sample: DataFrame, buckets: np.ndarray, ratios: np.ndarray, penalty: float
-) -> tuple[np.ndarray, float]:
-    """Weights and bias. The texts' sparse vectors stay on the executors, as each may hold thousands of features."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features = _Features(buckets)
-        for batch in batches:
-            for part in slices(batch["text"]):
-                labels, (held, bounds) = batch["label"][part], features.of(batch["text"][part])
-                kinds, sizes = np.zeros(len(labels), np.int8), np.full(len(labels), len(buckets), np.int32)
-                sparse = record(type=kinds, size=sizes, indices=lists(held, bounds), values=lists(ratios[held], bounds))
-                yield pa.record_batch({"label": labels, "features": sparse})
-
-    layout = StructType().add("label", "integer").add("features", VectorUDT())
-    # Spark takes the mean of the losses, whereas the penalty is weighed against their sum.
-    learner = LogisticRegression(regParam=penalty / sample.count(), standardization=False, maxIter=1000)
-    fitted = learner.fit(sample.select("text", "label").mapInArrow(describe, layout))
-    return fitted.coefficients.toArray(), fitted.intercept
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))

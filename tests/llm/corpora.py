@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from random import Random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -58,6 +59,13 @@ def edited(random, text, n_edits):
     return " ".join(words)
 
 
+def labelled_families(random, n_families):
+    """Texts and labels: families of near copies, each with words of its own, of which every fourth is labelled 1."""
+    originals = [" ".join("".join(random.choices(ascii_lowercase, k=6)) for _ in range(60)) for _ in range(n_families)]
+    texts = [edited(random, original, 15) for original in originals for _ in range(20)]
+    return texts, [int(n // 20 % 4 == 0) for n in range(len(texts))]
+
+
 def documents(texts, ids=None, sources=("web", "web", "books", "Éclair", None)):
     """Rows of the table ``documents``."""
     numbered = zip(ids or range(len(texts)), texts, strict=True)

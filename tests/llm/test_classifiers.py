@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderwake.llm import quality, toxicity
+from orderwake.llm import frames, quality, toxicity
 from orderwake.llm.decision_list import first_rule, learn_rules
 from orderwake.llm.labels import training_examples
-from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, labelled_families, prose, table, with_clashing_columns
+from tests.support.costs import shuffled_bytes
 from tests.support.rows import collected, values
 
 INSULTS = ["gloptwit", "wyxface", "fjordcow"]
@@ -80,6 +81,30 @@ def test_rarer_insults_are_learned_beside_thousands_of_better_supported_ngrams(s
     assert rejections(spark, fitted, [prose(random, 60) for _ in range(30)]) == 0
 
 
+def test_a_fit_shuffles_the_same_however_many_iterations_it_needs(spark, tmp_path_factory):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = examples(session, *labelled_families(Random(3), 40), "toxic")
+
+    def cost(penalty):
+        events = tmp_path_factory.mktemp("events")
+        return shuffled_bytes(spark, events, lambda: toxicity.train_toxicity(rows, penalty=penalty))
+
+    assert 0 < cost(4.0) == pytest.approx(cost(1e9), rel=0.01)
+
+
+def test_unlabelled_texts_are_not_shuffled_when_the_labels_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
+    session, random = spark.newSession(), Random(4)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts, labels = [prose(random, 200) for _ in range(2000)], [1, *[None] * 19] * 100
+    expected, found = values(examples(session, texts, labels, "toxic"), "doc_id", "text", "label"), []
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    rows = examples(session, texts, labels, "toxic")
+    shuffled = shuffled_bytes(session, tmp_path, lambda: found.extend(values(rows, "doc_id", "text", "label")))
+    assert found == expected and 0 < shuffled < sum(map(len, texts)) / 10
+
+
 def test_odd_rows_get_a_score_and_keep_their_columns(spark, model):
     docs = with_clashing_columns(table(spark, documents(["wyxface", *ODD_TEXTS], [None] * (len(ODD_TEXTS) + 1))))
     toxic, null, empty, *_ = collected(toxicity.score_toxicity(docs, model))

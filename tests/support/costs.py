@@ -88,6 +88,14 @@ def cost_of_small_batch(site, log, job, size):
     return dict(rows)
 
 
+def shuffled_bytes(spark, folder, action):
+    """The bytes that ``action()`` writes to shuffle files."""
+    with event_log(spark, folder) as log:
+        action()
+        tasks = [event.get("Task Metrics") for event in _events(spark, log, "SparkListenerTaskEnd")]
+    return sum(metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"] for metrics in tasks if metrics)
+
+
 def _events(spark, log, *kinds):
     spark._jsc.sc().listenerBus().waitUntilEmpty(120_000)
     starts = tuple(f'{{"Event":"{kind}"' for kind in kinds)
