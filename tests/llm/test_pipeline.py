@@ -7,15 +7,24 @@ import subprocess
 import sys
 from collections import Counter
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark import cloudpickle
 
 import corpus_pipeline
-from orderwake.llm import frames, jaccard, queries, suffix_dedup
+from orderwake.llm import frames, jaccard, queries, suffix_dedup, toxicity
 from orderwake.llm.frames import stored
 from tests.llm import brute_force
-from tests.llm.corpora import awkward_documents, documents, table, with_clashing_columns
+from tests.llm.corpora import (
+    awkward_documents,
+    documents,
+    labelled_families,
+    table,
+    with_clashing_columns,
+    write_corpus,
+)
+from tests.support.costs import shuffled_bytes
 from tests.support.rows import assert_same_rows, collected, load
 
 
@@ -46,6 +55,23 @@ def test_toxic_documents_go_and_clean_ones_stay(spark, data_dirs):
     assert fates[1, False] >= 9 * fates[1, True] and fates[0, True] >= 100 * fates[0, False]
 
 
+def test_the_first_stage_shuffles_in_proportion_to_the_texts(spark, tmp_path_factory):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts, labels = labelled_families(Random(5), 40)
+    marks = [{"doc_id": id, "toxic": label} for id, label in enumerate(labels)]
+    data_dir, kept = write_corpus(tmp_path_factory.mktemp("families"), documents=documents(texts), labels=marks), []
+
+    def run():
+        kept.extend(collected(corpus_pipeline.remove_toxic(session, queries.read_corpus(session, data_dir), data_dir)))
+
+    shuffled = shuffled_bytes(spark, tmp_path_factory.mktemp("events"), run)
+    n_ngrams = len(toxicity.NGRAM_LENGTHS) * sum(map(len, texts))
+    assert 0 < shuffled < 8 * n_ngrams
+    assert sorted(row["doc_id"] for row in kept) == [id for id, label in enumerate(labels) if not label]
+
+
 def test_labels_that_mean_nothing_cost_no_document(passed):
     data, (given, kept, *_) = passed
     if data == "sample":
